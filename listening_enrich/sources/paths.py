@@ -1,0 +1,78 @@
+"""Single operations on folders, through the same file systems that Spark reads and writes."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark's readers don't take any of its characters for wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+class StoragePath:
+    """A path on any storage that the session can reach. `str()` gives it with its scheme."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(path)
+        self._text = self._path.toString()
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> StoragePath:
+        return StoragePath(self._spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
+    def names(self) -> list[str]:
+        """The names in this folder. Meant for folders with few entries, such as a commit log."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def make_empty_file(self) -> None:
+        if not self._system.createNewFile(self._path):
+            raise FileExistsError(str(self))
+
+    def rename(self, target: StoragePath) -> None:
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self} to {target}")
+
+    def new_subfolder(self, prefix: str) -> OwnFolder:
+        """Name a folder in this one that nothing else uses."""
+        return OwnFolder(self._spark, str(self), prefix)
+
+
+class OwnFolder(StoragePath):
+    """A folder with a fresh random name. Only such a folder can be removed.
+
+    As a context manager it is removed when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def __enter__(self) -> OwnFolder:
+        self.make_folder()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()

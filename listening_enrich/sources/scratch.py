@@ -1,0 +1,60 @@
+"""Intermediate results on shared storage, where they outlive the executor that made them."""
+
+from __future__ import annotations
+
+import atexit
+import shutil
+import tempfile
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from listening_enrich.sources.paths import OwnFolder, StoragePath
+
+_scratch_by_application: dict[str, OwnFolder] = {}
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """Name a new folder under ``spark.checkpoint.dir`` that lasts until `clear_scratch`."""
+    application = spark.sparkContext.applicationId
+    if application not in _scratch_by_application:
+        shared = StoragePath(spark, _shared_folder(spark))
+        _scratch_by_application.setdefault(application, shared.new_subfolder("listening-enrich"))
+    return _scratch_by_application[application].new_subfolder(purpose)
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove this application's intermediate results. Frames built on them become unreadable."""
+    folder = _scratch_by_application.pop(spark.sparkContext.applicationId, None)
+    if folder is not None:
+        folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, once, into a scratch table and return that table.
+
+    This cuts the lineage, keeps side effects from being repeated, and tells the planner the real
+    size of the rows, which it needs in order to choose between broadcasting and shuffling them.
+    """
+    spark = rows.sparkSession
+    folder = str(scratch_folder(spark, "table"))
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and evaluate the named aggregates `measures` in the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *measures)), observation.get
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    folder = tempfile.mkdtemp(prefix="listening-enrich-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
