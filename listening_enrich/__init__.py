@@ -1,0 +1,28 @@
+"""Enrich music listening histories with catalog ids, audio features and genres, on Spark."""
+
+from listening_enrich.matching.catalog import Catalog
+from listening_enrich.matching.enrich import enrich_tracks, hydrate, track_details
+from listening_enrich.plans.folder_job import FolderJob, RunReport
+from listening_enrich.service.lookup import Lookup
+from listening_enrich.service.remote import Service
+from listening_enrich.session import build_session, tune_session
+from listening_enrich.sources.histories import MalformedHistoryError, read_histories
+from listening_enrich.sources.scratch import clear_scratch
+from listening_enrich.study import Study
+
+__all__ = [
+    "Catalog",
+    "FolderJob",
+    "Lookup",
+    "MalformedHistoryError",
+    "RunReport",
+    "Service",
+    "Study",
+    "build_session",
+    "clear_scratch",
+    "enrich_tracks",
+    "hydrate",
+    "read_histories",
+    "track_details",
+    "tune_session",
+]

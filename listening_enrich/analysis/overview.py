@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listening_enrich.analysis.plays import timed, with_artist, with_tracks
+from listening_enrich.analysis.plays import timed, with_artist
 from listening_enrich.matching.catalog import Catalog
-from listening_enrich.matching.enrich import add_artist_info, add_audio_features, tally
-from listening_enrich.matching.resolve import count_pairs, matched_only
+from listening_enrich.matching.enrich import enrich_pairs, with_track_columns
+from listening_enrich.matching.resolve import count_pairs
 from listening_enrich.operators.windows import with_ranks
 from listening_enrich.sources.scratch import materialize
 
@@ -21,15 +21,16 @@ PERCENTILES = (10, 50, 90)
 
 def listening_clock(history: DataFrame, catalog: Catalog) -> DataFrame:
     """Plays, persons, valence and energy by weekday (1 is Monday) and hour, with all subtotals."""
-    clocked = timed(history).selectExpr("*", "weekday(ended_at) + 1 weekday", "hour(ended_at) hour")
-    cell = ["weekday", "hour", "personID"]
-    plays = with_tracks(tally(clocked, *cell), history, catalog, audio_features=True)
-    sums, means = ["sum(plays) AS n"], []
+    sums, means = ["count(*) AS n"], []
     for name in ("valence", "energy"):
-        sums.append(f"sum({name} * plays) AS {name}_sum")
-        sums.append(f"sum(plays) FILTER (WHERE {name} IS NOT NULL) AS {name}_plays")
-        means.append(f"sum({name}_sum) / sum({name}_plays) AS {name}")
-    cells = plays.groupBy(*cell).agg(*map(F.expr, sums))
+        sums += [f"sum({name}) AS {name}_sum", f"count({name}) AS {name}_plays"]
+        means.append(f"try_divide(sum({name}_sum), sum({name}_plays)) AS {name}")
+    cells = (
+        timed(with_track_columns(history, catalog, "valence", "energy"))
+        .selectExpr("*", "weekday(ended_at) + 1 AS weekday", "hour(ended_at) AS hour")
+        .groupBy("weekday", "hour", "personID")
+        .agg(*map(F.expr, sums))
+    )
     # An empty cell keeps the overall row in being when there are no plays at all.
     nothing = history.sparkSession.sql("SELECT 1 AS weekday, 0 AS hour, 0L AS n")
     return (
@@ -46,12 +47,13 @@ def artist_reach(history: DataFrame, catalog: Catalog) -> DataFrame:
     One HyperLogLog sketch is built for each quarter, and those are merged for the whole time.
     """
     quarter = "format_string('%04d-Q%d', year(quarter), quarter(quarter))"
-    dated = timed(history).selectExpr("*", "trunc(date(ended_at), 'quarter') AS quarter")
+    # A sketch ignores the empty text, which may be somebody's id.
+    sketch = f"hll_sketch_agg(concat('#', personID), {SKETCH_BITS}) AS sketch"
     plays = F.expr("sum(plays) AS plays")
     return (
-        with_artist(tally(dated, "personID", "quarter"), history, catalog)
-        .groupBy("artistID", "quarter")
-        .agg(plays, F.expr(f"hll_sketch_agg(concat('#', personID), {SKETCH_BITS}) AS sketch"))
+        timed(with_artist(history, catalog))
+        .groupBy("artistID", F.expr("trunc(date(ended_at), 'quarter') AS quarter"))
+        .agg(F.expr("count(*) AS plays"), F.expr(sketch))
         .selectExpr("*", f"explode(array({quarter}, 'all')) AS period")
         .groupBy("artistID", "period")
         .agg(plays, F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS listeners"))
@@ -64,10 +66,8 @@ def genre_quantiles(history: DataFrame, catalog: Catalog) -> DataFrame:
     All plays of a track have its values, so they are counted per pair first. What is left is of the
     size of the catalog, and the percentiles of that weighted histogram are exact.
     """
-    tracks = matched_only(catalog.match(count_pairs(history)))
-    tracks = add_audio_features(tracks, catalog.audio_features())
     histogram = materialize(
-        add_artist_info(tracks, catalog.artist_info())
+        enrich_pairs(count_pairs(history), catalog, return_all=True)
         .selectExpr("explode(array_distinct(genres)) AS genre", "plays", *QUANTILE_FEATURES)
         .unpivot(["genre", "plays"], QUANTILE_FEATURES, "feature", "value")
         .where("genre IS NOT NULL AND value IS NOT NULL")

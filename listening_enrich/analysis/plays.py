@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from listening_enrich.functions.times import valid_time
 from listening_enrich.matching.catalog import Catalog
-from listening_enrich.matching.enrich import enrich_tracks
-from listening_enrich.matching.resolve import matched_only
-from listening_enrich.operators.joins import join_on
-from listening_enrich.schemas import PAIR
+from listening_enrich.matching.enrich import with_track_columns
 
 
 def heard(history: DataFrame) -> DataFrame:
@@ -25,16 +22,7 @@ def timed(history: DataFrame) -> DataFrame:
     return history.select("*", ended_at).where("ended_at IS NOT NULL")
 
 
-def with_tracks(rows: DataFrame, history: DataFrame, catalog: Catalog, **flags: bool) -> DataFrame:
-    """Keep the matched `rows`, which derive from `history`, and add their track's columns.
-
-    The pairs to resolve are taken from `history` itself, which needs only its two name columns to
-    be read and none of the work that went into `rows` to be done again.
-    """
-    return join_on(rows, matched_only(enrich_tracks(history, catalog, **flags)), PAIR, "inner")
-
-
-def with_artist(rows: DataFrame, history: DataFrame, catalog: Catalog, **flags: bool) -> DataFrame:
-    """Like `with_tracks`, and keep only the rows that have both a person and an artistID."""
-    matched = with_tracks(rows, history, catalog, **flags)
-    return matched.where("personID IS NOT NULL AND artistID IS NOT NULL")
+def with_artist(history: DataFrame, catalog: Catalog, *columns: str) -> DataFrame:
+    """The plays that have a person and an artistID, which is added along with `columns`."""
+    owned = history.where("personID IS NOT NULL")
+    return with_track_columns(owned, catalog, "artistID", *columns).where("artistID IS NOT NULL")

@@ -7,8 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listening_enrich.analysis.plays import timed, with_tracks
+from listening_enrich.analysis.plays import timed
 from listening_enrich.matching.catalog import Catalog
+from listening_enrich.matching.enrich import with_track_columns
 from listening_enrich.operators.joins import join_on
 from listening_enrich.operators.windows import SlicedWindow, first_per_group
 from listening_enrich.service.responses import ARTISTS, NEWEST_FIRST, flatten_responses
@@ -44,12 +45,12 @@ def popularity_at_play(history: DataFrame, catalog: Catalog, artist_log: DataFra
     which the last observation is carried forward. Plays are never paired with observations.
     """
     columns = ["personID", "endTime", "trackID", "artistID"]
-    matched = with_tracks(timed(history), history, catalog)
-    plays = materialize(matched.selectExpr(*columns, "ended_at AS moment"))
+    matched = timed(with_track_columns(history, catalog, "trackID", "artistID"))
+    plays = matched.selectExpr(*columns, "ended_at AS moment")
     seen = materialize(observations(artist_log)).selectExpr(
         "artistID", "observed_at AS moment", "false AS played", "(popularity, observed_at) AS seen"
     )
     minutes = plays.select("artistID", "moment").distinct().selectExpr("*", "true", "NULL")
-    timeline = SlicedWindow(["artistID"], ["moment", "played"], "trunc(date(moment), 'week')")
+    timeline = SlicedWindow(["artistID"], ["moment", "played"], "trunc(date(moment), 'month')")
     known = timeline.last_before(seen.union(minutes), "seen", "last").where("played")
     return join_on(plays, known, ["artistID", "moment"]).select(*columns, "last.*")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listening_enrich.analysis import overview, popularity, sessions, taste
+from listening_enrich.analysis import likeness, overview, popularity, sessions, taste
+from listening_enrich.matching.catalog import features_by_track
 from listening_enrich.sources.scratch import materialize
 from listening_enrich.study import Study
 
@@ -80,3 +81,20 @@ def popularity_at_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     log = study.table("artist_responses")
     return popularity.popularity_at_play(study.plays, study.catalog(), log)
+
+
+def artist_co_listening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every artist, the ten artists whose audiences overlap most with theirs."""
+    study = Study(spark, data_dir)
+    return likeness.related_artists(likeness.audiences(study.plays, study.catalog()))
+
+
+def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of persons who listen to largely the same artists."""
+    study = Study(spark, data_dir)
+    return likeness.taste_twins(likeness.audiences(study.plays, study.catalog()))
+
+
+def similar_tracks_by_audio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every track, five that sound most like it."""
+    return likeness.sound_alikes(features_by_track(Study(spark, data_dir).table("audio_features")))

@@ -9,11 +9,10 @@ from listening_enrich.analysis.plays import timed, with_artist
 from listening_enrich.functions.names import is_matched
 from listening_enrich.functions.times import time_slot
 from listening_enrich.matching.catalog import Catalog
-from listening_enrich.matching.enrich import enrich_tracks, join_back
-from listening_enrich.operators.graphs import page_rank
+from listening_enrich.matching.enrich import with_track_columns
 from listening_enrich.operators.joins import join_on
+from listening_enrich.operators.page_rank import page_rank
 from listening_enrich.operators.windows import with_run_start
-from listening_enrich.schemas import PAIR
 from listening_enrich.sources.scratch import materialize
 
 # A play that ends more than this long after the one before starts a new session.
@@ -45,13 +44,11 @@ def with_session_start(pieces: DataFrame) -> DataFrame:
 
 def sessions(history: DataFrame, catalog: Catalog) -> DataFrame:
     """Each person's sessions with their plays, time, distinct matched tracks and mean valence."""
-    plays = slotted(history).select("personID", "slot", "ended_at", "msPlayed", *PAIR)
-    starts = with_session_start(slot_totals(plays)).select("personID", "slot", "run_start")
-    tracks = enrich_tracks(history, catalog, audio_features=True).select(
-        *PAIR, "valence", F.when(is_matched(), F.col("trackID")).alias("trackID")
-    )
+    starts = with_session_start(slot_totals(slotted(history)))
+    plays = with_track_columns(history, catalog, "trackID", "valence", keep_unmatched=True)
+    plays = slotted(plays).withColumn("trackID", F.when(is_matched(), F.col("trackID")))
     return (
-        join_on(join_back(plays, tracks), starts, ["personID", "slot"], "inner")
+        join_on(plays, starts.select("personID", "slot", "run_start"), ["personID", "slot"])
         .groupBy("personID", F.expr("run_start AS first_end"))
         .agg(
             F.expr("max(ended_at) AS last_end"),
@@ -70,7 +67,7 @@ def artist_transitions(history: DataFrame, catalog: Catalog) -> DataFrame:
     by artistID. Each person's days are sorted apart from one another, and the plays just before
     midnight are lent to the next day to be looked back at.
     """
-    plays = with_artist(timed(history), history, catalog)
+    plays = timed(with_artist(history, catalog))
     days = f"array_distinct(array(date(ended_at), date(ended_at + {_GAP})))"
     in_order = "OVER (PARTITION BY personID, day ORDER BY ended_at, artistID)"
     follows = f"ended_at - lag(ended_at) {in_order} <= {_GAP}"

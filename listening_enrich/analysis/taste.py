@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listening_enrich.analysis.plays import heard, timed, with_artist, with_tracks
+from listening_enrich.analysis.plays import heard, timed, with_artist
 from listening_enrich.matching.catalog import Catalog
-from listening_enrich.matching.enrich import add_artist_info, enrich_tracks, join_back, tally
+from listening_enrich.matching.enrich import add_artist_info, with_track_columns
 from listening_enrich.operators.windows import top_per_group
-from listening_enrich.schemas import MEASURED_FEATURES, PAIR
+from listening_enrich.schemas import MEASURED_FEATURES
 
 
 def audio_profiles(history: DataFrame, catalog: Catalog) -> DataFrame:
     """Per person, the mean of each measured feature over their matched plays, weighted by time."""
-    plays = with_tracks(tally(heard(history), "personID"), history, catalog, audio_features=True)
+    plays = with_track_columns(heard(history), catalog, *MEASURED_FEATURES)
     means = [f"{_weighted(name)} / {_weight(name)} AS {name}" for name in MEASURED_FEATURES]
-    totals = ["sum(plays) AS plays", "sum(ms_played) AS ms_played"]
+    totals = ["count(*) AS plays", "sum(msPlayed) AS ms_played"]
     return plays.groupBy("personID").agg(*map(F.expr, totals + means))
 
 
@@ -25,10 +25,9 @@ def daily_mood(history: DataFrame, catalog: Catalog) -> DataFrame:
 
     The trailing window runs over one row a day, so its size does not depend on a person's plays.
     """
-    dated = timed(heard(history)).selectExpr("*", "date(ended_at) AS day")
-    plays = with_tracks(tally(dated, "personID", "day"), history, catalog, audio_features=True)
-    days = plays.groupBy("personID", "day").agg(
-        F.expr("sum(plays) AS plays"),
+    plays = timed(with_track_columns(heard(history), catalog, "valence", "energy"))
+    days = plays.groupBy("personID", F.expr("date(ended_at) AS day")).agg(
+        F.expr("count(*) AS plays"),
         F.expr(f"{_weighted('valence')} AS weighted"),
         F.expr(f"{_weight('valence')} AS weight"),
         F.expr(f"{_weighted('energy')} / {_weight('energy')} AS energy"),
@@ -49,10 +48,14 @@ def genre_shares(history: DataFrame, catalog: Catalog) -> DataFrame:
 
     Plays without a match or a genre go to the genre null, so that a person's shares add up to 1.
     """
-    tracks = enrich_tracks(history, catalog, artist_info=True)
-    genres = tracks.selectExpr(*PAIR, "array_distinct(array_compact(genres)) AS genres")
+    artists = (
+        with_track_columns(heard(history), catalog, "artistID", keep_unmatched=True)
+        .groupBy("personID", "artistID")
+        .agg(F.expr("sum(msPlayed) AS ms_played"))
+    )
+    genres = "array_distinct(array_compact(genres)) AS genres"
     return (
-        join_back(tally(heard(history), "personID"), genres)
+        add_artist_info(artists, catalog.artist_info().selectExpr("artistID", genres))
         .selectExpr(
             "personID",
             "ms_played / greatest(array_size(genres), 1) AS part",
@@ -69,11 +72,10 @@ def monthly_taste(history: DataFrame, catalog: Catalog) -> DataFrame:
 
     `effective_artists` is the number of equally played artists that would have the same entropy.
     """
-    dated = timed(history).selectExpr("*", "trunc(date(ended_at), 'month') AS month")
-    plays = with_artist(tally(dated, "personID", "month"), history, catalog, artist_info=True)
     artists = (
-        plays.groupBy("personID", "artistID", "month")
-        .agg(F.expr("sum(plays) AS n"), F.expr("max(popularity) AS fame"))
+        timed(with_artist(history, catalog, "popularity"))
+        .groupBy("personID", "artistID", F.expr("trunc(date(ended_at), 'month') AS month"))
+        .agg(F.expr("count(*) AS n"), F.expr("max(popularity) AS fame"))
         .selectExpr("*", "month = min(month) OVER (PARTITION BY personID, artistID) AS is_new")
     )
     measures = [
@@ -89,11 +91,11 @@ def monthly_taste(history: DataFrame, catalog: Catalog) -> DataFrame:
 def top_artists(history: DataFrame, catalog: Catalog, count: int = 10) -> DataFrame:
     """Each person's `count` most heard artists by time, all spellings of an artist together."""
     totals = (
-        with_artist(tally(heard(history), "personID"), history, catalog)
+        with_artist(heard(history), catalog, "trackID")
         .groupBy("personID", "artistID")
         .agg(
-            F.expr("sum(ms_played) AS ms_played"),
-            F.expr("sum(plays) AS plays"),
+            F.expr("sum(msPlayed) AS ms_played"),
+            F.expr("count(*) AS plays"),
             F.expr("count(DISTINCT trackID) AS tracks"),
         )
     )
@@ -104,8 +106,8 @@ def top_artists(history: DataFrame, catalog: Catalog, count: int = 10) -> DataFr
 
 
 def _weighted(feature: str) -> str:
-    return f"sum({feature} * ms_played)"
+    return f"sum({feature} * msPlayed)"
 
 
 def _weight(feature: str) -> str:
-    return f"sum(ms_played) FILTER (WHERE {feature} IS NOT NULL)"
+    return f"sum(msPlayed) FILTER (WHERE {feature} IS NOT NULL)"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,16 @@ def strip_literal(name: Column | str, literal: str) -> Column:
     return F.replace(name, F.lit(literal))
 
 
+def words(name: Column | str) -> Column:
+    """The distinct words of a name, without case, accents and apostrophes.
+
+    A name without letters or digits is its own single word.
+    """
+    plain = F.regexp_replace(F.translate(fold(name), *_accented_letters()), r"[\p{M}'’]", "")
+    found = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+|\A[^\p{L}\p{N}]*\z"), 0)
+    return F.array_distinct(found)
+
+
 def search_query(artist: Column | str, title: Column | str) -> Column:
     """The text sent to the service's search, unescaped. Null if either name is null."""
     return F.concat(F.lit("artist:"), artist, F.lit(" track:"), title)
@@ -33,19 +46,31 @@ def is_matched() -> Column:
     return F.expr(f"trackID NOT IN ('{MISSING}', '{ERROR}')")
 
 
-def outcome_counts(weight: str = "1") -> list[Column]:
-    """Aggregates `found`, `missing` and `errors`, in which each row counts `weight` times."""
-    outcomes = {
-        "found": f"trackID NOT IN ('{MISSING}', '{ERROR}')",
-        "missing": f"trackID = '{MISSING}'",
-        "errors": f"trackID = '{ERROR}'",
-    }
+def outcome_counts() -> list[Column]:
+    """Aggregates that count the rows `found`, `missing` and in `errors`."""
     return [
-        F.expr(f"coalesce(sum(IF({condition}, {weight}, 0)), 0) AS {name}")
-        for name, condition in outcomes.items()
+        F.count_if(is_matched()).alias("found"),
+        F.expr(f"count_if(trackID = '{MISSING}') AS missing"),
+        F.expr(f"count_if(trackID = '{ERROR}') AS errors"),
     ]
 
 
 def main_genre() -> Column:
     """The first entry of a row's `genres` that is not null."""
     return F.expr("get(array_compact(genres), 0)")
+
+
+def genre_family() -> Column:
+    """The broad family of a row's main genre, which is its last word."""
+    return F.substring_index(main_genre(), " ", -1)
+
+
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """The letters that Unicode composes of a plain letter and marks, and those plain letters."""
+    plain = {}
+    for letter in map(chr, range(0xC0, 0x3100)):
+        base, *marks = unicodedata.normalize("NFD", letter)
+        if marks and letter.isalpha() and not letter.isupper():
+            plain[letter] = base
+    return "".join(plain), "".join(plain.values())

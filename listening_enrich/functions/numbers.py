@@ -1,0 +1,6 @@
+"""Expressions over measured values."""
+
+
+def is_finite(column: str) -> str:
+    """SQL that is true unless the number is null, NaN or infinite."""
+    return f"abs({column}) < double('infinity')"

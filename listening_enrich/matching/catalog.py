@@ -42,6 +42,10 @@ class Catalog:
             raise ValueError("Artist attributes were asked of a catalog without an artists table")
         return artists_by_id(self.artists)
 
+    def main_artists(self) -> DataFrame:
+        """Every trackID with the artistID of its first credit, or null."""
+        return self.tracks.selectExpr("track_id AS trackID", "get(artists, 0).artist_id artistID")
+
     def credits(self) -> DataFrame:
         """One row per trackID and distinct artistID that it credits, in any position."""
         return self.tracks.selectExpr(

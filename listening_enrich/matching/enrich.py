@@ -6,12 +6,11 @@ import logging
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from listening_enrich.functions.names import outcome_counts
-from listening_enrich.matching.resolve import distinct_pairs
-from listening_enrich.operators.joins import join_on
-from listening_enrich.schemas import LINKS, PAIR
+from listening_enrich.matching.resolve import count_pairs, distinct_pairs, matched_only
+from listening_enrich.operators.joins import join_on, lookup_join
+from listening_enrich.schemas import ARTIST_COLUMNS, FEATURES, LINKS, PAIR
 from listening_enrich.sources.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
@@ -30,8 +29,8 @@ class TrackSource(Protocol):
         """One row per artistID, covering the artists in `matches` that are known."""
 
 
-def enrich_tracks(
-    history: DataFrame,
+def enrich_pairs(
+    pairs: DataFrame,
     source: TrackSource,
     *,
     audio_features: bool = False,
@@ -39,17 +38,17 @@ def enrich_tracks(
     return_all: bool = False,
     report: bool = False,
 ) -> DataFrame:
-    """One row per distinct pair of `history`, with its match.
+    """Add the match columns, and on request more, to distinct pairs.
 
     Args:
-        history: Any rows with `artistName` and `trackName`.
+        pairs: One row for each `artistName` and `trackName`. Other columns pass through.
         source: The catalog or service to look the names up in.
         audio_features: Add the matched track's audio features.
         artist_info: Add the genres and popularity of its main artist.
         return_all: Add both.
         report: Match right away, and log how many pairs were found, missing and in error.
     """
-    matches = source.match(distinct_pairs(history))
+    matches = source.match(pairs)
     if report:
         matches = report_matches(matches)
     tracks = matches
@@ -60,23 +59,32 @@ def enrich_tracks(
     return prune_columns(tracks)
 
 
+def enrich_tracks(history: DataFrame, source: TrackSource, **options: bool) -> DataFrame:
+    """One enriched row per distinct pair of `history`. Takes the options of `enrich_pairs`."""
+    return enrich_pairs(distinct_pairs(history), source, **options)
+
+
 def hydrate(history: DataFrame, source: TrackSource, **options: bool) -> DataFrame:
-    """Every row of `history` once, with what `enrich_tracks` finds for its names.
+    """Every row of `history` once, with all its columns and what was found for its names.
 
-    Takes the options of `enrich_tracks`. All columns of `history` pass through.
+    Takes the options of `enrich_pairs`. The names are looked up when this is called, and the
+    result is then joined to the plays lazily.
     """
-    return join_back(history, enrich_tracks(history, source, **options))
-
+    return join_back(history, enrich_pairs(count_pairs(history), source, **options))
 
-def tally(history: DataFrame, *by: str) -> DataFrame:
-    """Reduce a history to `plays` and positive `ms_played` per pair and value of `by`.
 
-    Summaries hydrate this in place of the plays. Repeats collapse before the first shuffle, so a
-    hit song reaches the join once per group and not once per play.
-    """
-    return history.groupBy(*by, *PAIR).agg(
-        F.expr("count(*) AS plays"), F.expr("sum(greatest(msPlayed, 0)) AS ms_played")
+def with_track_columns(
+    history: DataFrame, source: TrackSource, *columns: str, keep_unmatched: bool = False
+) -> DataFrame:
+    """The matched rows of `history` with just these `columns` of `hydrate`, for a narrow join."""
+    tracks = enrich_pairs(
+        count_pairs(history),
+        source,
+        audio_features=any(name in FEATURES for name in columns),
+        artist_info=any(name in ARTIST_COLUMNS for name in columns),
     )
+    wanted = tracks if keep_unmatched else matched_only(tracks)
+    return join_back(history, wanted.select(*PAIR, "plays", *columns), "inner")
 
 
 def report_matches(matches: DataFrame) -> DataFrame:
@@ -101,13 +109,19 @@ def prune_columns(tracks: DataFrame) -> DataFrame:
     return tracks.drop(*LINKS, "id", "request_id", "fetched_at")
 
 
-def join_back(history: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Give each row of `history` the row of `tracks` with its exact names; personID comes last."""
+def join_back(history: DataFrame, tracks: DataFrame, how: str = "left") -> DataFrame:
+    """Give each row of `history` the row of `tracks` with its exact names; personID comes last.
+
+    Plays of much-played pairs are never shuffled. Which these are is told by the column `plays` of
+    `count_pairs`; if `tracks` has not kept it, the pairs are counted again.
+    """
+    if "plays" not in tracks.columns:
+        tracks = join_on(count_pairs(history), tracks, PAIR, "inner")
     own = {name.lower() for name in history.columns}
-    clashes = [name for name in tracks.columns if name not in PAIR and name.lower() in own]
+    clashes = [name for name in tracks.drop(*PAIR, "plays").columns if name.lower() in own]
     if clashes:
         raise ValueError(f"The history already has the columns {clashes}; rename or drop them")
-    plays = join_on(history, tracks, PAIR)
+    plays = lookup_join(history, tracks, PAIR, "plays", how)
     if "personID" in history.columns:
         return plays.selectExpr("* EXCEPT (personID)", "personID")
     return plays

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listening_enrich.matching import enrich, resolve
+from listening_enrich.matching import enrich, near_misses, resolve
 from listening_enrich.matching.by_duration import choose_by_duration
+from listening_enrich.matching.text_search import search_by_words
 from listening_enrich.schemas import MATCH_COLUMNS, PLAY_COLUMNS
+from listening_enrich.sources.histories import load_histories
 from listening_enrich.study import Study
 
 
@@ -16,6 +18,13 @@ def hydrate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.hydrate(study.plays, study.catalog(features=True, artists=True), return_all=True)
 
 
+def hydrate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every play of the well-formed uploads, fully enriched, as a table and not as files."""
+    study = Study(spark, data_dir)
+    plays = load_histories(study.table("history_files"), skip_malformed=True).plays
+    return enrich.hydrate(plays, study.catalog(features=True, artists=True), return_all=True)
+
+
 def enrich_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct pair with its match, audio features and artist attributes."""
     study = Study(spark, data_dir)
@@ -102,3 +111,21 @@ def resolve_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """For pairs with several hits, the hit whose length fits the plays beside the first hit."""
     study = Study(spark, data_dir)
     return choose_by_duration(study.plays, study.catalog(features=True))
+
+
+def fuzzy_match_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each missing pair, the track that it would be but for a small typo."""
+    study = Study(spark, data_dir)
+    return near_misses.correct_typos(study.plays, study.catalog())
+
+
+def near_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each missing pair, the tracks with a similar artist and title."""
+    study = Study(spark, data_dir)
+    return near_misses.near_names(study.plays, study.catalog())
+
+
+def ranked_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct pair with its most relevant track by full-text search, and the score."""
+    study = Study(spark, data_dir)
+    return search_by_words(study.plays, study.catalog())

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from listening_enrich.operators.joins import join_on
 from listening_enrich.sources.scratch import materialize, materialize_measured
 
-# PageRank steps that are planned and run together before their result is stored.
-STEPS_PER_PASS = 6
-
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add `name`: the smallest node that the column `node` is connected to, or else itself.
@@ -59,58 +56,6 @@ def nearest_source(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, reached).distinct()
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
-) -> DataFrame:
-    """The weighted PageRank `score` of each `node`, given `edges` of source, target and weight.
-
-    Jumps, and the score of nodes without outgoing edges, spread evenly over all nodes. Iteration
-    ends when one more step would move the scores, which add up to 1, by less than `tolerance`.
-    """
-    edges = edges.toDF("node", "target", "weight")
-    outflow = edges.groupBy("node").agg(F.expr("sum(weight) AS outflow"))
-    flows = join_on(edges, outflow, ["node"], "inner").selectExpr(
-        "node", "target", "weight / outflow AS share", "0 AS own", "0 AS dead_end"
-    )
-    # A link from each node to itself that carries nothing keeps the node in every step.
-    loops = join_on(nodes.toDF("node"), outflow, ["node"]).selectExpr(
-        "node", "node", "0", "1", "int(outflow IS NULL)"
-    )
-    links, sums = materialize_measured(
-        flows.union(loops), F.expr("sum(own) AS total"), F.expr("sum(dead_end) AS stranded")
-    )
-    count = sums["total"]
-    scores = links.where("own = 1").selectExpr("node", "1D AS score")
-    if not count:
-        return scores
-
-    def even_part() -> float:
-        return ((1 - damping) * sums["total"] + damping * sums["stranded"]) / count
-
-    while True:
-        # The part that spreads evenly only sets the scale of the fixed point. It is therefore held
-        # constant within a pass, which spares each step a sum over all nodes.
-        base = even_part()
-        for _ in range(STEPS_PER_PASS):
-            scores = (
-                links.join(scores.select("node", "score"), "node")
-                .groupBy(F.expr("target AS node"))
-                .agg(
-                    F.expr(f"{base}D + {damping}D * sum(share * score) AS score"),
-                    F.expr("sum(own * score) AS earlier"),
-                    F.expr("max(dead_end) AS dead_end"),
-                )
-            )
-        scores, sums = materialize_measured(
-            scores,
-            F.expr("sum(score) AS total"),
-            F.expr("sum(dead_end * score) AS stranded"),
-            F.expr("sum(abs(score - earlier)) AS moved"),
-        )
-        if sums["moved"] < tolerance * sums["total"]:
-            return scores.selectExpr("node", f"score / {sums['total']}D AS score")
-
-
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.expr("min(parent) AS lowest"))
 

@@ -6,6 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from listening_enrich.sources.scratch import materialize_measured
+
+# The most that `lookup_join` broadcasts, counted as the rows' size in memory.
+BROADCAST_BYTES = 128 * 1024 * 1024
 
 # The most row combinations that `bucket_join` asks of one task for one bucket.
 COMBINATIONS_PER_TASK = 1_000_000
@@ -28,6 +34,31 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
     return joined if how in ("semi", "anti") else joined.drop(*aliases.values())
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "left"
+) -> DataFrame:
+    """`join_on` a table with one row per key, without shuffling the rows of the frequent keys.
+
+    The lookup's column `weight`, which is dropped, says how many of `rows` have each key. The
+    lookup is stored and measured, and broadcast if it fits in `BROADCAST_BYTES`. If not, a key is
+    broadcast when its share of the rows is at least its share of that budget. The shares add up to
+    1, so these keys fit, and every key that is left to the shuffle has a tiny share of the rows.
+    """
+    sized = lookup.selectExpr("*", f"{_row_bytes(lookup.schema, keys)} AS _bytes")
+    stored, total = materialize_measured(
+        sized, F.expr("coalesce(sum(_bytes), 0) AS bytes"), F.expr(f"sum({weight}) AS weight")
+    )
+    if total["bytes"] <= BROADCAST_BYTES:
+        return join_on(rows, F.broadcast(stored.drop("_bytes", weight)), keys, how)
+
+    is_frequent = f"{weight} / {total['weight']} >= _bytes / {BROADCAST_BYTES}"
+    frequent = stored.where(is_frequent).drop("_bytes", weight)
+    rare = stored.where(f"NOT ({is_frequent})").drop("_bytes", weight)
+    rest = join_on(rows, F.broadcast(frequent.select(*keys)), keys, "anti")
+    shuffled = join_on(rest, rare.hint("merge"), keys, how)
+    return join_on(rows, F.broadcast(frequent), keys, "inner").union(shuffled)
+
+
 def bucket_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Inner join on the numeric column `bucket`, which may hold many rows on both sides.
 
@@ -53,3 +84,14 @@ def bucket_join(left: DataFrame, right: DataFrame) -> DataFrame:
     dealt = spread(left, f"pmod(xxhash64({', '.join(left.columns)}), coalesce(_shares, 1))")
     copied = spread(right, "explode(sequence(0L, coalesce(_shares, 1) - 1))")
     return dealt.join(copied.hint("merge"), ["bucket", "_share"]).drop("_share")
+
+
+def _row_bytes(schema: StructType, keys: Sequence[str]) -> str:
+    """SQL for about the memory that a row takes in a hash table, which holds its keys twice."""
+    sizes = [str(32 + 16 * (len(schema) + len(keys)))]
+    for field in [*schema, *(schema[key] for key in keys)]:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            sizes.append(f"2 * coalesce(octet_length(string(`{field.name}`)), 0)")
+    return " + ".join(sizes)

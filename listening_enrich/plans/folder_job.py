@@ -123,7 +123,7 @@ class FolderJob:
         """Write one person's output from their well-formed files, replacing an earlier one."""
         files = self._input_files().where(F.col("personID") == person)
         if files.isEmpty():
-            raise KeyError(f"{self.input_folder} holds no history of {person!r}")
+            raise FileNotFoundError(f"{self.input_folder} holds no history of {person!r}")
         return self._write_persons(files, files, hold_back=False)
 
     def run_combined(self, *, single_file: bool = False) -> RunReport:

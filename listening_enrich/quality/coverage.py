@@ -10,13 +10,11 @@ from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.enrich import (
     add_artist_info,
     add_audio_features,
-    enrich_tracks,
-    hydrate,
     join_back,
-    tally,
+    with_track_columns,
 )
 from listening_enrich.matching.resolve import count_pairs, resolve
-from listening_enrich.schemas import MISSING, PAIR
+from listening_enrich.schemas import MATCH_COLUMNS, MISSING, PAIR
 
 # The outcome of a pair that is matched by attempt 1, 2 and 3.
 ATTEMPT_OUTCOMES = ("as_given", "no_apostrophe", "no_dash")
@@ -24,7 +22,8 @@ ATTEMPT_OUTCOMES = ("as_given", "no_apostrophe", "no_dash")
 
 def match_summary(history: DataFrame, catalog: Catalog) -> DataFrame:
     """Per person, the number of distinct pairs and how many were found, missing and in error."""
-    own_pairs = hydrate(history.select("personID", *PAIR).distinct(), catalog)
+    plays = with_track_columns(history, catalog, "trackID", keep_unmatched=True)
+    own_pairs = plays.select("personID", *PAIR, "trackID").distinct()
     return own_pairs.groupBy("personID").agg(F.expr("count(*) AS pairs"), *outcome_counts())
 
 
@@ -60,15 +59,17 @@ def enrichment_coverage(history: DataFrame, catalog: Catalog) -> DataFrame:
     """Per person, the plays with a match, features and genres, and the time share with features."""
     analysed = catalog.audio_features().selectExpr("trackID", "true AS has_features")
     genres = catalog.artist_info().selectExpr("artistID", "array_max(genres) IS NOT NULL has_genre")
-    tracks = add_artist_info(add_audio_features(enrich_tracks(history, catalog), analysed), genres)
+    matches = catalog.match(count_pairs(history)).withColumn("has_match", is_matched())
+    tracks = add_artist_info(add_audio_features(matches, analysed), genres)
+    plays = join_back(history, tracks.drop(*MATCH_COLUMNS))
+    time = "greatest(msPlayed, 0)"
     measures = [
-        "sum(plays) AS plays",
-        "sum(IF(has_match, plays, 0)) AS matched",
-        "sum(IF(has_features, plays, 0)) AS with_features",
-        "sum(IF(has_genre, plays, 0)) AS with_genres",
-        "try_divide(sum(IF(has_features, ms_played, 0)), sum(ms_played)) AS feature_time_share",
+        "count(*) AS plays",
+        "count_if(has_match) AS matched",
+        "count_if(has_features) AS with_features",
+        "count_if(has_genre) AS with_genres",
+        f"try_divide(sum(IF(has_features, {time}, 0)), sum({time})) AS feature_time_share",
     ]
-    plays = join_back(tally(history, "personID"), tracks.withColumn("has_match", is_matched()))
     return plays.groupBy("personID").agg(*map(F.expr, measures))
 
 

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from listening_enrich.functions.names import fold
 from listening_enrich.matching.catalog import Catalog
-from listening_enrich.matching.enrich import enrich_tracks
+from listening_enrich.matching.enrich import (
+    enrich_pairs,
+    enrich_tracks,
+    join_back,
+    with_track_columns,
+)
 from listening_enrich.matching.resolve import count_pairs, matched_only
 from listening_enrich.operators.graphs import with_component
 from listening_enrich.operators.joins import join_on
@@ -20,7 +25,7 @@ from listening_enrich.sources.scratch import materialize
 def overlong_plays(history: DataFrame, catalog: Catalog) -> DataFrame:
     """The plays that last longer than their matched track, and by how much."""
     return (
-        join_on(history, _durations(history, catalog), PAIR, "inner")
+        with_track_columns(history, catalog, "trackID", "duration_ms")
         .where("msPlayed > duration_ms")
         .selectExpr(
             *PLAY_COLUMNS, "personID", "trackID", "duration_ms", "msPlayed - duration_ms excess_ms"
@@ -34,9 +39,13 @@ def track_completion(history: DataFrame, catalog: Catalog) -> DataFrame:
     The median is read off a histogram of play lengths, so no task holds a hit song's plays.
     """
     timed = history.where("msPlayed >= 0")
-    spellings = materialize(_durations(timed, catalog).where("duration_ms > 0"))
+    spellings = materialize(
+        enrich_pairs(count_pairs(timed), catalog, audio_features=True)
+        .where("duration_ms > 0")
+        .select(*PAIR, "plays", "trackID", "duration_ms")
+    )
     lengths = materialize(
-        join_on(timed, spellings, PAIR, "inner")
+        join_back(timed, spellings, "inner")
         .groupBy("trackID", F.expr("msPlayed AS value"))
         .agg(F.expr("count(*) AS weight"))
     )
@@ -44,7 +53,7 @@ def track_completion(history: DataFrame, catalog: Catalog) -> DataFrame:
     lower_middle = "max(IF(below <= (total - 1) DIV 2, value / duration_ms, NULL))"
     upper_middle = "max(IF(below <= total DIV 2, value / duration_ms, NULL))"
     return (
-        join_on(with_ranks(lengths, ["trackID"]), tracks, ["trackID"], "inner")
+        join_on(with_ranks(lengths, ["trackID"]), tracks, ["trackID"])
         .groupBy("trackID", F.expr("total AS plays"), "spellings")
         .agg(
             F.expr(f"({lower_middle} + {upper_middle}) / 2 AS median_completion"),
@@ -100,8 +109,3 @@ def search_disagreements(history: DataFrame, catalog: Catalog, search_log: DataF
         .where("trackID != catalog_trackID")
         .selectExpr(*PAIR, "catalog_trackID", "trackID AS search_trackID", kind, "plays")
     )
-
-
-def _durations(history: DataFrame, catalog: Catalog) -> DataFrame:
-    tracks = matched_only(enrich_tracks(history, catalog, audio_features=True))
-    return tracks.select(*PAIR, "trackID", "duration_ms")

@@ -15,6 +15,7 @@ from listening_enrich.matching.resolve import (
 from listening_enrich.operators.joins import join_on
 from listening_enrich.schemas import MISSING, PAIR
 from listening_enrich.service.responses import ARTISTS, AUDIO_FEATURES
+from listening_enrich.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB a sketch.
 SKETCH_BITS = 14
@@ -39,9 +40,9 @@ def lookup_ids(history: DataFrame, catalog: Catalog) -> DataFrame:
 def call_budget(history: DataFrame, catalog: Catalog) -> DataFrame:
     """The calls each person needs alone (scope ``person``), and all of them together (``all``)."""
     searches = f"coalesce(attempt, IF(trackID = '{MISSING}', {len(ATTEMPT_REMOVALS)}, 0))"
-    costs = resolve(distinct_pairs(history), catalog.tracks).selectExpr(
-        *PAIR, f"{searches} AS searches", "IF(attempt > 0, trackID, NULL) AS trackID", "artistID"
-    )
+    needs = [f"{searches} AS searches", "IF(attempt > 0, trackID, NULL) AS trackID", "artistID"]
+    matches = resolve(distinct_pairs(history), catalog.tracks)
+    costs = materialize(matches.selectExpr(*PAIR, *needs))
     totals = [
         "count(*) AS pairs",
         "coalesce(sum(searches), 0) AS search_calls",

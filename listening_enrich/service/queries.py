@@ -27,6 +27,14 @@ def resolve_by_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_tracks(study.plays, service, report=True)
 
 
+def search_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send every search that a pair may need, and say how many calls it took and if it failed."""
+    study = Study(spark, data_dir)
+    queries = search.search_queries(distinct_pairs(study.plays))
+    calls = search.send_searches(queries, replayed_search(study.table("search_responses")))
+    return calls.selectExpr("query_text", "calls", "error IS NOT NULL AS failed")
+
+
 def search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every search that a pair with both names may need."""
     return search.search_queries(distinct_pairs(Study(spark, data_dir).plays).dropna())

@@ -65,7 +65,8 @@ def first_calls(log: DataFrame) -> DataFrame:
     return top_per_group(calls, ["query_text"], "fetched_at, request_id", MAX_CALLS, "call_no")
 
 
-def _ask(queries: DataFrame, search: Lookup) -> DataFrame:
+def send_searches(queries: DataFrame, search: Lookup) -> DataFrame:
+    """Send each distinct query_text, and give its `calls` and its `response_body` or `error`."""
     calls = batched_lookup(
         queries.select("query_text"),
         search,
@@ -73,7 +74,12 @@ def _ask(queries: DataFrame, search: Lookup) -> DataFrame:
         on_error="mark",
         check=partial(require_first_id, SEARCH.list_path),
     )
-    responses = calls.selectExpr("keys[0] AS query_text", "200 AS http_status", "response_body")
+    return calls.selectExpr("keys[0] AS query_text", "calls", "response_body", "error")
+
+
+def _ask(queries: DataFrame, search: Lookup) -> DataFrame:
+    calls = send_searches(queries, search)
+    responses = calls.selectExpr("query_text", "200 AS http_status", "response_body")
     return extract_hit(responses).drop("hits")
 
 

@@ -11,7 +11,12 @@ RUNTIME_SETTINGS = {
     # A hit song makes one join key huge. Adaptive execution splits such a key over many tasks,
     # but by default gives up when the split would cost the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # History folders hold many small files, and the default of 4 MB a file starves each task.
+    # Plays compress so well that a partition is slow long before it reaches the default limits.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Where every partition of the track side is measured to be this small, plays need no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Outputs are many small files, and the default of 4 MB a file starves each task.
     "spark.sql.files.openCostInBytes": "256k",
     # The ICU case tables take many seconds to load in every new JVM; the JVM's own do not.
     "spark.sql.icu.caseMappings.enabled": "false",

@@ -71,20 +71,15 @@ def read_texts(files: DataFrame, folder: str) -> DataFrame:
 
 
 def write_files(lines: DataFrame, folder: str, header_of: Callable[[str], str]) -> DataFrame:
-    """Write each `line` to the file `file_name`, ordered by `position`, and return the names.
+    """Write each `line` to the file `file_name`, and return the names.
 
-    Lines are cut into even ranges whatever file they belong to, so a huge file is written by many
-    tasks. The parts go to a hidden folder, and each finished file then takes its name in a single
-    rename. A stop at any moment leaves every file either as it was or complete.
+    Within a partition, a file's lines must follow one another. A file may go on in later
+    partitions, so that a huge one is written by many tasks. The parts go to a hidden folder, and
+    each finished file then takes its name in a single rename. A stop at any moment leaves every
+    file either as it was or complete.
     """
     target = StoragePath(lines.sparkSession, folder)
-    ordered = (
-        # The number of the task that holds a line tells apart lines that are otherwise the same.
-        lines.selectExpr("*", "spark_partition_id() AS origin")
-        .repartitionByRange("file_name", "position", "origin")
-        .sortWithinPartitions("file_name", "position", "line")
-        .selectExpr("file_name", "line", "spark_partition_id() AS part_no")
-    )
+    ordered = lines.selectExpr("file_name", "line", "spark_partition_id() AS part_no")
     with target.new_subfolder("_writing") as staging:
         parts = ordered.mapInArrow(
             partial(_write_parts, str(staging), header_of),

@@ -24,7 +24,8 @@ _PROBLEM = r"""
         WHEN complete AND misfit IS NULL AND size(documents) = 1
             AND forall(get(documents, 0), play -> play IS NOT NULL) THEN NULL
         WHEN NOT file_text RLIKE r'\A\s*\[' THEN 'not a JSON array'
-        WHEN json_array_length(concat('[', file_text, ',0]')) <=> 2
+        WHEN size(from_json(
+            concat('[', file_text, ',0]'), 'array<string>', map('allowSingleQuotes', 'false'))) = 2
             THEN 'an element is not an object, or a field has the wrong type'
         ELSE 'broken or cut-off JSON'
     END

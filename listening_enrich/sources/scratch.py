@@ -5,6 +5,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from listening_enrich.sources.paths import OwnFolder, StoragePath
 
 _scratch_by_application: dict[str, OwnFolder] = {}
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Name a new folder under ``spark.checkpoint.dir`` that lasts until `clear_scratch`."""
+    if scope := _scope.get():
+        return scope.new_subfolder(purpose)
     application = spark.sparkContext.applicationId
     if application not in _scratch_by_application:
         shared = StoragePath(spark, _shared_folder(spark))
@@ -23,6 +29,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return _scratch_by_application[application].new_subfolder(purpose)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are named within the block as soon as it ends."""
+    with scratch_folder(spark, "scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove this application's intermediate results. Frames built on them become unreadable."""
     folder = _scratch_by_application.pop(spark.sparkContext.applicationId, None)

@@ -28,6 +28,9 @@ logger = logging.getLogger(__name__)
 
 NULL_TEXT = "NA"
 
+# A history starts with the four fields of a play, so these put a file in order of time.
+_SORT_COLUMNS = 4
+
 _DIALECT = {
     "sep": "\t",
     "lineSep": "\n",
@@ -43,20 +46,23 @@ _DIALECT = {
 def write_person_tsv(plays: DataFrame, folder: str, persons: DataFrame | None = None) -> DataFrame:
     """Write one ``<personID>_hydrated.tsv`` per person and return the names written.
 
-    Rows are sorted by their first column. Those without a person go to ``hydrated.tsv``, which has
+    Rows are sorted by their first columns. Those without a person go to ``hydrated.tsv``, which has
     no personID column. Everyone in `persons` gets a file, if need be with the header only. Earlier
     files of the same names are replaced, each in one step, and all others stay as they are.
     """
-    lines = plays.select(
-        output_name().alias("file_name"),
-        F.expr(f"{_quoted(plays.columns[0])} AS position"),
-        F.expr(f"{_line(plays.schema)} AS line"),
-    )
+    rows = plays.selectExpr("*", "true AS _is_play")
     if persons is not None:
-        blank = persons.select(output_name().alias("file_name"), F.lit("").alias("line"))
-        lines = lines.unionByName(blank, allowMissingColumns=True)
-    lines = lines.withColumn("file_name", escape_name("file_name"))
-
+        rows = rows.unionByName(persons.select("personID"), allowMissingColumns=True)
+    plain = [_quoted(field.name) for field in plays.schema if field not in _nested(plays.schema)]
+    lines = (
+        # Even ranges split a large person, and the number of its task tells a row from its copies.
+        rows.selectExpr("*", "spark_partition_id() AS _origin")
+        .repartitionByRange("personID", plain[0], "_origin")
+        .sortWithinPartitions("personID", *plain[:_SORT_COLUMNS])
+        .withColumn("_name", output_name())
+        .select(escape_name("_name"), F.expr(f"IF(_is_play, {_line(plays.schema)}, '')"))
+        .toDF("file_name", "line")
+    )
     header = "\t".join(plays.columns) + "\n"
     shorter_header = "\t".join(name for name in plays.columns if name != "personID") + "\n"
     written = write_files(

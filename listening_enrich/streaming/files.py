@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from listening_enrich.functions.file_names import person_of_input, source_file_name
 from listening_enrich.matching.enrich import TrackSource, hydrate
 from listening_enrich.sources.files import scan_folder
-from listening_enrich.sources.histories import parse_files, plays_in
+from listening_enrich.sources.histories import load_histories
 from listening_enrich.sources.paths import StoragePath, literal_path
 from listening_enrich.sources.stored_table import StoredTable
-from listening_enrich.streaming.base import StreamJob, cached
+from listening_enrich.streaming.base import StreamJob
 
 
 class FileHydration(StreamJob):
@@ -61,12 +61,12 @@ class FileHydration(StreamJob):
         return self._quarantine.read()
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(parse_files(batch.union(self._empty_files()))) as parsed:
-            malformed = parsed.where("problem IS NOT NULL")
-            self._quarantine.append(malformed.join(self.quarantined(), "file_name", "anti"), label)
-            self._plays.append(hydrate(plays_in(parsed), self._source, **self._flags), label)
+        files = load_histories(batch.union(self._empty_files()), skip_malformed=True)
+        self._quarantine.append(files.malformed, label)
+        self._plays.append(hydrate(files.plays, self._source, **self._flags), label)
 
     def _empty_files(self) -> DataFrame:
-        """Spark's file source has no row for a file of no bytes, so these are looked up."""
-        files = scan_folder(self.spark, self._input_folder).where("size_bytes = 0")
+        """Spark's file source has no row for a file of no bytes, so new ones are looked up."""
+        empty = scan_folder(self.spark, self._input_folder).where("size_bytes = 0")
+        files = empty.join(self.quarantined(), "file_name", "anti")
         return files.where(person_of_input().isNotNull()).selectExpr("file_name", "'' AS file_text")

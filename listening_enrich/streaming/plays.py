@@ -10,11 +10,12 @@ from listening_enrich.analysis.sessions import slot_totals, slotted, with_sessio
 from listening_enrich.functions.names import outcome_counts, search_query
 from listening_enrich.functions.times import valid_time
 from listening_enrich.matching.catalog import Catalog
-from listening_enrich.matching.enrich import enrich_tracks, join_back, tally
+from listening_enrich.matching.enrich import with_track_columns
 from listening_enrich.matching.resolve import distinct_pairs
 from listening_enrich.schemas import MISSING, PAIR, PLAY_COLUMNS
+from listening_enrich.sources.scratch import materialize
 from listening_enrich.sources.stored_table import StoredTable
-from listening_enrich.streaming.base import StreamJob, cached
+from listening_enrich.streaming.base import StreamJob
 
 
 class LookupQueue(StreamJob):
@@ -56,9 +57,9 @@ class DailyMatchRates(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        dated = batch.withColumn("day", valid_time().cast("date"))
-        plays = join_back(tally(dated, "day"), enrich_tracks(batch, self._catalog))
-        added = plays.groupBy("day").agg(*outcome_counts("plays"), F.expr("true AS touched"))
+        plays = with_track_columns(batch, self._catalog, "trackID", keep_unmatched=True)
+        day = valid_time().cast("date").alias("day")
+        added = plays.groupBy(day).agg(*outcome_counts(), F.expr("true AS touched"))
         sums = [f"sum({name}) AS {name}" for name in self._COUNTS]
         days = (
             added.unionByName(self._days.read(), allowMissingColumns=True)
@@ -91,21 +92,20 @@ class LiveSessions(StreamJob):
         return super().start(stream.select("personID", *PLAY_COLUMNS).dropDuplicates(), every)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(slot_totals(slotted(batch)).drop("slot")) as pieces:
-            # The state store only learns a batch that is read to its end, even a repeated one.
-            pieces.count()
-            stored = self.read().join(pieces.select("personID").distinct(), "personID", "semi")
-            chained = with_session_start(
-                stored.selectExpr("*", "false AS is_new").union(pieces.selectExpr("*", "true"))
-            )
-            session = "OVER (PARTITION BY personID, run_start)"
-            changes = chained.selectExpr(
-                "personID",
-                "first_end",
-                f"max(last_end) {session} AS last_end",
-                f"sum(plays) {session} AS plays",
-                f"sum(ms_played) {session} AS ms_played",
-                "first_end > run_start AS absorbed",
-                f"any(is_new) {session} AND NOT (is_new AND first_end > run_start) AS matters",
-            )
-            self._sessions.merge(changes.where("matters").distinct(), label, delete_if="absorbed")
+        # This reads the batch to its end, even a repeated one, as the state store needs it to be.
+        pieces = materialize(slot_totals(slotted(batch)).drop("slot"))
+        stored = self.read().join(pieces.select("personID").distinct(), "personID", "semi")
+        chained = with_session_start(
+            stored.selectExpr("*", "false AS is_new").union(pieces.selectExpr("*", "true"))
+        )
+        session = "OVER (PARTITION BY personID, run_start)"
+        changes = chained.selectExpr(
+            "personID",
+            "first_end",
+            f"max(last_end) {session} AS last_end",
+            f"sum(plays) {session} AS plays",
+            f"sum(ms_played) {session} AS ms_played",
+            "first_end > run_start AS absorbed",
+            f"any(is_new) {session} AND NOT (is_new AND first_end > run_start) AS matters",
+        )
+        self._sessions.merge(changes.where("matters").distinct(), label, delete_if="absorbed")

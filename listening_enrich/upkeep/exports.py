@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listening_enrich.operators.joins import join_on
+from listening_enrich.operators.joins import join_on, lookup_join
 from listening_enrich.schemas import PLAY_COLUMNS, PLAY_FIELDS
 from listening_enrich.sources.scratch import materialize_measured
 from listening_enrich.sources.stored_table import StoredTable
@@ -43,20 +43,25 @@ class MergedHistory:
         Exports that were merged before are passed over. Plays without a person are left out, and
         their number is logged.
         """
-        counted, left_out = materialize_measured(
-            plays.groupBy(*_PLAY, F.expr("string(export) AS export")).count(),
+        plays = plays.selectExpr(*_PLAY, "string(export) AS export")
+        # The ledger is written first, but its entries only count once their merge has committed.
+        merged = self._ledger.read().where(F.col("merged_by").isin(self._plays.labels()))
+        new, left_out = materialize_measured(
+            join_on(plays.groupBy(*_EXPORT).count(), merged, _EXPORT, "anti"),
             F.expr("sum(IF(personID IS NULL, count, 0)) AS plays"),
         )
         if left_out["plays"]:
             logger.warning("Leaving out %(plays)d play(s) without a person", left_out)
+        new, label = new.where("personID IS NOT NULL"), uuid.uuid4().hex
+        self._ledger.append(new.withColumn("merged_by", F.lit(label)))
 
-        # The ledger is written first, but its entries only count once their merge has committed.
-        merged = self._ledger.read().where(F.col("merged_by").isin(self._plays.labels()))
-        new = join_on(counted.where("personID IS NOT NULL"), merged, _EXPORT, "anti")
-        label = uuid.uuid4().hex
-        self._ledger.append(new.select(*_EXPORT, F.lit(label).alias("merged_by")).distinct())
-
-        added = new.groupBy(*_PLAY).agg(F.expr("max(count) AS most"), F.expr("count(*) AS holders"))
+        added = (
+            lookup_join(plays, new, _EXPORT, "count", "inner")
+            .groupBy(*_PLAY, "export")
+            .count()
+            .groupBy(*_PLAY)
+            .agg(F.expr("max(count) AS most"), F.expr("count(*) AS holders"))
+        )
         changed = join_on(added, self.read(), _PLAY).selectExpr(
             *_PLAY, "greatest(copies, most) AS copies", "coalesce(exports, 0) + holders AS exports"
         )
