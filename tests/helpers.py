@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,8 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from listening_enrich import Catalog
+from listening_enrich.schemas import PLAY_FIELDS
 from listening_enrich.study import TABLE_SCHEMAS
 
+PAIRS = "artistName string, trackName string"
+PLAYS = f"{PLAY_FIELDS}, personID string"
+CALLS = "request_id bigint, fetched_at timestamp_ntz, response_body string, http_status int"
+
 
 def study_dir(scale: str) -> str:
     """The folder of study tables at a scale such as ``sf0.01``."""
@@ -40,6 +48,50 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict] = ()) -
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def play(artist, title, *, at="2024-01-01 10:00", ms=1000, person="P1") -> tuple:
+    return at, artist, title, ms, person
+
+
+def history(spark: SparkSession, *plays: tuple) -> DataFrame:
+    return frame(spark, PLAYS, plays)
+
+
+def track(track_id, title, *artists, rank=1) -> tuple:
+    """A catalog row, in which the artist Ada has the id ``id-Ada``."""
+    credits = [{"artist_id": name and f"id-{name}", "artist_name": name} for name in artists]
+    return track_id, title, credits, rank
+
+
+def catalog_of(spark: SparkSession, tracks, features=(), artists=()) -> Catalog:
+    return Catalog(
+        frame(spark, TABLE_SCHEMAS["catalog_tracks"], tracks),
+        frame(spark, TABLE_SCHEMAS["audio_features"], features),
+        frame(spark, TABLE_SCHEMAS["catalog_artists"], artists),
+    )
+
+
+def call_log(spark: SparkSession, *calls: tuple) -> DataFrame:
+    """A log of successful calls, each given as request id, time and body."""
+    return frame(spark, CALLS, [(*call, 200) for call in calls])
+
+
+def export(*pairs: tuple) -> str:
+    """The text of a history file with one play of each artist and title."""
+    rest = {"endTime": "2024-01-01 10:00", "msPlayed": 1000}
+    return json.dumps([{"artistName": a, "trackName": t, **rest} for a, t in pairs], indent=2)
+
+
+def write_folder(folder: Path, texts: dict[str, str]) -> None:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+
+
+def contents(folder: Path) -> dict[str, str]:
+    """The text of everything in a folder, which must hold only files."""
+    return {path.name: path.read_bytes().decode() for path in folder.iterdir()}
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result, or some of its columns, as tuples in a fixed order with nulls first."""
     chosen = result.select(*columns) if columns else result
