@@ -4,7 +4,7 @@ from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.enrich import enrich_tracks, hydrate, track_details
 from listening_enrich.plans.folder_job import FolderJob, RunReport
 from listening_enrich.service.lookup import Lookup
-from listening_enrich.service.remote import Service
+from listening_enrich.service.remote import CatalogFirst, Service
 from listening_enrich.session import build_session, tune_session
 from listening_enrich.sources.histories import MalformedHistoryError, read_histories
 from listening_enrich.sources.scratch import clear_scratch
@@ -12,6 +12,7 @@ from listening_enrich.study import Study
 
 __all__ = [
     "Catalog",
+    "CatalogFirst",
     "FolderJob",
     "Lookup",
     "MalformedHistoryError",

@@ -12,7 +12,7 @@ from listening_enrich.functions.numbers import is_finite
 from listening_enrich.learning.folds import Evaluated
 from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.enrich import add_artist_info, add_audio_features
-from listening_enrich.operators.joins import join_on
+from listening_enrich.operators.joins import lookup_join
 from listening_enrich.sources.scratch import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
@@ -48,7 +48,8 @@ def impute_features(
     shrunken = F.expr(f"({others} + {PRIOR_TRACKS} * predicted) / ({weight})")
     sums = F.expr("sum(amount) AS total"), F.expr("count(amount) AS known")
     for group in (["feature"], ["feature", "family"], ["feature", "artistID"]):
-        estimates = join_on(estimates, values.groupBy(*group).agg(*sums), group)
+        totals = values.groupBy(*group).agg(*sums, F.expr("count(*) AS size"))
+        estimates = lookup_join(estimates, totals, group, "size")
         estimates = estimates.withColumn("predicted", shrunken).drop("total", "known")
 
     measures = []

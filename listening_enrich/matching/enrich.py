@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from listening_enrich.functions.names import outcome_counts
 from listening_enrich.matching.resolve import count_pairs, distinct_pairs, matched_only
@@ -15,6 +15,8 @@ from listening_enrich.sources.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 
+_OUTCOMES = "Tracks found: %(found)d, missing: %(missing)d, in error: %(errors)d"
+
 
 class TrackSource(Protocol):
     """Where matches, features and artist attributes come from: a `Catalog` or a `Service`."""
@@ -36,7 +38,6 @@ def enrich_pairs(
     audio_features: bool = False,
     artist_info: bool = False,
     return_all: bool = False,
-    report: bool = False,
 ) -> DataFrame:
     """Add the match columns, and on request more, to distinct pairs.
 
@@ -46,12 +47,8 @@ def enrich_pairs(
         audio_features: Add the matched track's audio features.
         artist_info: Add the genres and popularity of its main artist.
         return_all: Add both.
-        report: Match right away, and log how many pairs were found, missing and in error.
     """
-    matches = source.match(pairs)
-    if report:
-        matches = report_matches(matches)
-    tracks = matches
+    tracks = matches = source.match(pairs)
     if audio_features or return_all:
         tracks = add_audio_features(tracks, source.audio_features(matches))
     if artist_info or return_all:
@@ -59,18 +56,31 @@ def enrich_pairs(
     return prune_columns(tracks)
 
 
-def enrich_tracks(history: DataFrame, source: TrackSource, **options: bool) -> DataFrame:
-    """One enriched row per distinct pair of `history`. Takes the options of `enrich_pairs`."""
-    return enrich_pairs(distinct_pairs(history), source, **options)
+def enrich_tracks(
+    history: DataFrame, source: TrackSource, *, report: bool = False, **flags: bool
+) -> DataFrame:
+    """One enriched row per distinct pair of `history`. Takes the flags of `enrich_pairs`.
 
+    With `report`, the rows are computed right away and their outcomes are logged.
+    """
+    tracks = enrich_pairs(distinct_pairs(history), source, **flags)
+    if report:
+        tracks, outcomes = materialize_measured(tracks, *outcome_counts())
+        logger.info(_OUTCOMES, outcomes)
+    return tracks
 
-def hydrate(history: DataFrame, source: TrackSource, **options: bool) -> DataFrame:
+
+def hydrate(history: DataFrame, source: TrackSource, **flags: bool) -> DataFrame:
     """Every row of `history` once, with all its columns and what was found for its names.
 
-    Takes the options of `enrich_pairs`. The names are looked up when this is called, and the
-    result is then joined to the plays lazily.
+    Takes the flags of `enrich_pairs`. The names are looked up, and their outcomes logged, when this
+    is called; only the join with the plays is lazy.
     """
-    return join_back(history, enrich_pairs(count_pairs(history), source, **options))
+    outcomes = Observation()
+    tracks = enrich_pairs(count_pairs(history), source, **flags)
+    plays = join_back(history, tracks.observe(outcomes, *outcome_counts()))
+    logger.info(_OUTCOMES, outcomes.get)
+    return plays
 
 
 def with_track_columns(
@@ -87,13 +97,6 @@ def with_track_columns(
     return join_back(history, wanted.select(*PAIR, "plays", *columns), "inner")
 
 
-def report_matches(matches: DataFrame) -> DataFrame:
-    """Compute `matches` once, logging their outcomes on the way."""
-    stored, counts = materialize_measured(matches, *outcome_counts())
-    logger.info("Tracks found: %(found)d, missing: %(missing)d, in error: %(errors)d", counts)
-    return stored
-
-
 def add_audio_features(matches: DataFrame, features: DataFrame) -> DataFrame:
     """Add every column of `features` by trackID. Rows without features get nulls."""
     return join_on(matches, features, ["trackID"])

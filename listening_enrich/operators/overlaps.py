@@ -31,6 +31,7 @@ HUB_SETS = 2_000
 MAX_HUBS = 8
 
 _PAIRS_AT_ONCE = 2_000_000
+_TASKS_PER_BLOCK = 16
 
 
 def closest_sets(members: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -53,14 +54,15 @@ def closest_sets(members: DataFrame, count: int, min_shared: int) -> DataFrame:
         )
     )
     partners = lists.where("size(partners) > 0").selectExpr("member", "block AS other", "partners")
+    tasks = blocks * min(blocks, _TASKS_PER_BLOCK)
     tiles = (
         lists.drop("partners")
         .join(partners.hint("merge"), "member")
         .where("block != other OR size(sets) > 1")
-        .selectExpr(f"block * {blocks} + other AS tile", "is_hub", "sets", "partners")
-        .repartition(min(blocks * blocks, 64 * blocks), "tile")
+        .selectExpr("* EXCEPT (member)", f"int(pmod(block * {blocks} + other, {tasks})) AS task")
+        .repartitionById(tasks, "task")
     )
-    best = tiles.groupBy("tile").applyInArrow(
+    best = tiles.groupBy("task", "block", "other").applyInArrow(
         lambda tile: _best_in_tile(tile, count, min_shared),
         "id string, other_id string, shared bigint, jaccard double",
     )

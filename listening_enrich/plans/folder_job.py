@@ -148,7 +148,6 @@ class FolderJob:
             audio_features=self.audio_features,
             artist_info=self.artist_info,
             return_all=self.return_all,
-            report=True,
         )
 
     def _write_persons(self, files: DataFrame, chosen: DataFrame, *, hold_back: bool) -> RunReport:

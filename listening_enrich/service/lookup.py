@@ -13,6 +13,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from listening_enrich.sources.scratch import materialize
 
@@ -23,7 +24,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_CALLS = 2
 
 _ANSWERS_PER_BATCH = 256
-_ANSWER_SCHEMA = "batch string, keys array<string>, calls int, response_body string, error string"
+_ANSWER = pa.schema(
+    {
+        "batch": pa.string(),
+        "keys": pa.list_(pa.string()),
+        "calls": pa.int32(),
+        "found": pa.int32(),
+        "response_body": pa.string(),
+        "error": pa.string(),
+    }
+)
 
 Client = Callable[[Any], Any]
 
@@ -55,7 +65,7 @@ def batched_lookup(
     batch_size: int,
     *,
     on_error: str = "raise",
-    check: Callable[[str], Any] | None = None,
+    check: Callable[[str], int] | None = None,
 ) -> DataFrame:
     """Call `lookup` for the distinct non-null values of the one column of `keys`.
 
@@ -67,7 +77,8 @@ def batched_lookup(
         batch_size: Keys in a call. At 1, the client is given the key itself and not a list.
         on_error: When the retry fails too, ``raise`` fails the job, while ``mark`` goes on and
             leaves the batch with an `error` and no body.
-        check: Raises for a body that should count as a failed call.
+        check: Says how many entries a body has, which is kept as `found`. If it raises, the call
+            counts as failed.
     """
     if on_error not in ("raise", "mark"):
         raise ValueError(f"on_error must be 'raise' or 'mark', not {on_error!r}")
@@ -78,25 +89,20 @@ def batched_lookup(
     return materialize(
         requests.repartition(callers, "key")
         .sortWithinPartitions("key")
-        .mapInArrow(partial(_call_in_batches, caller, batch_size), _ANSWER_SCHEMA)
+        .mapInArrow(partial(_call_in_batches, caller, batch_size), from_arrow_schema(_ANSWER))
     )
 
 
-def require_list(path: tuple[str, ...], body: str) -> list:
-    """A `check` that the body is complete JSON with a list at `path`. Returns that list."""
-    value = json.loads(body)
+def count_entries(path: tuple[str, ...], body: str, *, first_needs_id: bool = False) -> int:
+    """A `check` that the body is complete JSON with a list at `path`. Returns its length."""
+    entries = json.loads(body)
     for field in path:
-        value = value[field]
-    if not isinstance(value, list):
+        entries = entries[field]
+    if not isinstance(entries, list):
         raise ValueError("The response holds no list")
-    return value
-
-
-def require_first_id(path: tuple[str, ...], body: str) -> None:
-    """A `check` that, moreover, the list is empty or starts with an entry that has an id."""
-    entries = require_list(path, body)
-    if entries and entries[0]["id"] is None:
+    if first_needs_id and entries and entries[0]["id"] is None:
         raise ValueError("The first entry of the response has no id")
+    return len(entries)
 
 
 @dataclass
@@ -104,7 +110,7 @@ class _Caller:
     """One task's connection to the service."""
 
     connect: Callable[[], Client]
-    check: Callable[[str], Any] | None
+    check: Callable[[str], int] | None
     give_up: bool
     client: Client | None = None
 
@@ -113,36 +119,25 @@ class _Caller:
             # Being unable to sign in is no fault of one key, so it always fails the task.
             self.client = self.client or self.connect()
             try:
-                return {"calls": calls, "response_body": self._call(request)}
+                return {"calls": calls, **self._call(request)}
             except Exception as error:
                 self.client, failure = None, error
         if self.give_up:
             raise RuntimeError(f"A lookup failed {MAX_CALLS} times: {failure!r}") from failure
         return {"calls": MAX_CALLS, "error": repr(failure)}
 
-    def _call(self, request: Any) -> str:
+    def _call(self, request: Any) -> dict[str, Any]:
         response = self.client(request)
         if isinstance(response, bytes):
             response = response.decode()
         body = response if isinstance(response, str) else json.dumps(response)
-        if self.check:
-            self.check(body)
-        return body
+        return {"response_body": body, "found": self.check(body) if self.check else None}
 
 
 def _call_in_batches(
     caller: _Caller, batch_size: int, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
-    schema = pa.schema(
-        {
-            "batch": pa.string(),
-            "keys": pa.list_(pa.string()),
-            "calls": pa.int32(),
-            "response_body": pa.string(),
-            "error": pa.string(),
-        }
-    )
 
     def answers() -> Iterator[dict[str, Any]]:
         wanted = (row for chunk in rows for row in chunk.to_pylist())
@@ -152,7 +147,7 @@ def _call_in_batches(
             yield {"batch": f"{task}-{number}", "keys": [row["key"] for row in batch], **answer}
 
     for chunk in _chunks(answers(), _ANSWERS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(chunk, schema)
+        yield pa.RecordBatch.from_pylist(chunk, _ANSWER)
 
 
 def _chunks(items: Iterable, size: int) -> Iterator[list]:

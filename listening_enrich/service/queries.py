@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listening_enrich.matching.enrich import enrich_tracks, hydrate
 from listening_enrich.matching.resolve import distinct_pairs
 from listening_enrich.service import planning, responses, search
-from listening_enrich.service.remote import Service
+from listening_enrich.service.remote import CatalogFirst, Service
 from listening_enrich.service.replay import replayed_search, replayed_service
 from listening_enrich.study import Study
 
@@ -17,7 +17,15 @@ def hydrate_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     known = study.catalog(features=True, artists=True)
     service = replayed_service(study.table("search_responses"), known)
-    return hydrate(study.plays.drop("received_at"), service, return_all=True, report=True)
+    return hydrate(study.plays.drop("received_at"), service, return_all=True)
+
+
+def enrich_catalog_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct pair enriched from the catalog, and through calls where the catalog fails."""
+    study = Study(spark, data_dir)
+    catalog = study.catalog(features=True, artists=True)
+    source = CatalogFirst(catalog, replayed_service(study.table("search_responses"), catalog))
+    return enrich_tracks(study.plays, source, return_all=True)
 
 
 def resolve_by_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.resolve import matched_only
-from listening_enrich.service.lookup import Lookup, batched_lookup, require_list
+from listening_enrich.operators.joins import join_on
+from listening_enrich.schemas import MISSING
+from listening_enrich.service.lookup import Lookup, batched_lookup, count_entries
 from listening_enrich.service.responses import ARTISTS, AUDIO_FEATURES, Endpoint, with_entries
 from listening_enrich.service.search import resolve_by_search
+from listening_enrich.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -24,19 +28,44 @@ class Service:
 
     def match(self, pairs: DataFrame) -> DataFrame:
         """Add the match columns to distinct pairs."""
-        return resolve_by_search(pairs, self.search)
+        return materialize(resolve_by_search(pairs, self.search))
 
     def audio_features(self, matches: DataFrame) -> DataFrame:
         """Features by trackID for the matched tracks."""
         if self.features is None:
             raise ValueError("Audio features were asked of a service without a features lookup")
-        return fetch(matches, self.features, AUDIO_FEATURES).drop("found", "batch", "calls")
+        return _entries(fetch(matches, self.features, AUDIO_FEATURES))
 
     def artist_info(self, matches: DataFrame) -> DataFrame:
         """Genres and popularity by artistID for the matched artists."""
         if self.artists is None:
             raise ValueError("Artist attributes were asked of a service without an artists lookup")
-        return fetch(matches, self.artists, ARTISTS).drop("found", "batch", "calls")
+        return _entries(fetch(matches, self.artists, ARTISTS))
+
+
+@dataclass(frozen=True)
+class CatalogFirst:
+    """A catalog backed by a service, which is called only for what the catalog lacks."""
+
+    catalog: Catalog
+    service: Service
+
+    def match(self, pairs: DataFrame) -> DataFrame:
+        """Add the match columns to distinct pairs."""
+        local = materialize(self.catalog.match(pairs))
+        missing = local.where(f"trackID = '{MISSING}'").select(*pairs.columns)
+        return local.where(f"trackID != '{MISSING}'").union(self.service.match(missing))
+
+    def audio_features(self, matches: DataFrame) -> DataFrame:
+        """Features by trackID."""
+        known = self.catalog.audio_features()
+        fetched = self.service.audio_features(_lacking(matches, known, "trackID"))
+        return known.unionByName(fetched, allowMissingColumns=True)
+
+    def artist_info(self, matches: DataFrame) -> DataFrame:
+        """Genres and popularity by artistID."""
+        known = self.catalog.artist_info()
+        return known.unionByName(self.service.artist_info(_lacking(matches, known, "artistID")))
 
 
 def fetch(matches: DataFrame, lookup: Lookup, endpoint: Endpoint) -> DataFrame:
@@ -47,7 +76,7 @@ def fetch(matches: DataFrame, lookup: Lookup, endpoint: Endpoint) -> DataFrame:
     answer is a failed call, and a batch that fails twice fails the job.
     """
     ids = matched_only(matches).select(endpoint.id_column)
-    check = partial(require_list, endpoint.list_path)
+    check = partial(count_entries, endpoint.list_path)
     calls = batched_lookup(ids, lookup, endpoint.batch_size, check=check)
     parsed = f"transform(entries, entry -> {endpoint.parse_entry('entry')})"
     own_entry = "get(parsed, int(array_position(parsed.id, key)) - 1)"
@@ -59,3 +88,11 @@ def fetch(matches: DataFrame, lookup: Lookup, endpoint: Endpoint) -> DataFrame:
         .selectExpr(endpoint.id_column, "entry IS NOT NULL AS found", "entry.*", "batch", "calls")
         .drop("id")
     )
+
+
+def _entries(fetched: DataFrame) -> DataFrame:
+    return fetched.where("found").drop("found", "batch", "calls")
+
+
+def _lacking(matches: DataFrame, known: DataFrame, id_column: str) -> DataFrame:
+    return join_on(matches, known.select(id_column), [id_column], "anti")

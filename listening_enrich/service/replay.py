@@ -16,6 +16,7 @@ from listening_enrich.matching.catalog import Catalog
 from listening_enrich.service.lookup import Lookup
 from listening_enrich.service.remote import Service
 from listening_enrich.service.search import first_calls
+from listening_enrich.sources.scratch import materialize
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,14 +33,9 @@ def replayed_service(search_log: DataFrame, catalog: Catalog) -> Service:
 
 def replayed_search(log: DataFrame) -> Lookup:
     """A search that answers each query with its logged calls in turn, failures included."""
-
-    def with_logged_calls(queries: DataFrame) -> DataFrame:
-        asked = log.join(queries.selectExpr("key AS query_text"), "query_text", "semi")
-        in_turn = "sort_array(collect_list(struct(call_no, http_status, response_body)))"
-        calls = first_calls(asked).groupBy("query_text").agg(F.expr(f"{in_turn} AS request"))
-        return queries.join(calls.withColumnRenamed("query_text", "key"), "key", "left")
-
-    return Lookup(connect=lambda: _next_logged_call, requests=with_logged_calls)
+    in_turn = "sort_array(collect_list(struct(call_no, http_status, response_body))) AS request"
+    calls = materialize(first_calls(log).groupBy(F.expr("query_text AS key")).agg(F.expr(in_turn)))
+    return Lookup(lambda: _next_logged_call, requests=lambda keys: keys.join(calls, "key", "left"))
 
 
 def table_lookup(table: DataFrame, id_column: str) -> Lookup:
@@ -48,7 +44,7 @@ def table_lookup(table: DataFrame, id_column: str) -> Lookup:
         "id AS key", "to_json(struct(*)) AS request"
     )
     client = _artist_list if id_column == "artistID" else _bare_list
-    return Lookup(connect=lambda: client, requests=lambda ids: ids.join(entries, "key", "left"))
+    return Lookup(lambda: client, requests=lambda keys: keys.join(entries, "key", "left"))
 
 
 def _next_logged_call(calls: list[dict] | None) -> str:

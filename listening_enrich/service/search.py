@@ -5,13 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from listening_enrich.functions.names import search_query
+from listening_enrich.functions.names import search_query, strip_literal
 from listening_enrich.matching.resolve import ATTEMPT_REMOVALS, search_attempts
 from listening_enrich.operators.joins import join_on
 from listening_enrich.operators.windows import first_per_group, top_per_group
 from listening_enrich.schemas import ERROR, MATCH_COLUMNS, MISSING, PAIR
-from listening_enrich.service.lookup import MAX_CALLS, Lookup, batched_lookup, require_first_id
+from listening_enrich.service.lookup import MAX_CALLS, Lookup, batched_lookup, count_entries
 from listening_enrich.service.responses import SEARCH, distinct_calls, extract_hit
 from listening_enrich.sources.scratch import materialize
 
@@ -40,13 +41,15 @@ def resolve_by_search(pairs: DataFrame, search: Lookup) -> DataFrame:
     far came back empty, and never for a query that has been asked before. A query that fails twice
     marks its pairs ERROR.
     """
-    queries = materialize(search_queries(pairs))
-    answers = _ask(queries.where("attempt = 1"), search)
-    for _ in ATTEMPT_REMOVALS[1:]:
-        fallbacks = queries.join(queries.where("attempt > 1"), PAIR, "semi")
-        undecided = _deciding_attempts(fallbacks, answers).where("trackID IS NULL")
-        answers = answers.union(_ask(undecided, search))
-    return _matches(queries, answers)
+    waiting = planned = materialize(_with_queries(pairs))
+    calls = send_searches(planned.selectExpr("queries[0] AS query_text"), search)
+    for step in range(1, len(ATTEMPT_REMOVALS)):
+        came_back_empty = F.expr(f"query_text = get(queries, {step - 1}) AND hits = 0")
+        waiting = waiting.where(f"size(queries) > {step}").join(calls, came_back_empty, "semi")
+        fallbacks = waiting.selectExpr(f"get(queries, {step}) AS query_text")
+        calls = calls.union(send_searches(fallbacks.join(calls, "query_text", "anti"), search))
+    responses = calls.selectExpr("query_text", "200 AS http_status", "response_body")
+    return _matches(planned, extract_hit(responses))
 
 
 def resolve_from_log(pairs: DataFrame, log: DataFrame) -> DataFrame:
@@ -55,8 +58,7 @@ def resolve_from_log(pairs: DataFrame, log: DataFrame) -> DataFrame:
     A query's first two logged calls are its call and its retry. One that was never asked fails.
     """
     usable = extract_hit(first_calls(log)).where(f"trackID != '{ERROR}'")
-    answers = first_per_group(usable, ["query_text"], "call_no")
-    return _matches(search_queries(pairs), answers.select("query_text", *MATCH_COLUMNS))
+    return _matches(_with_queries(pairs), first_per_group(usable, ["query_text"], "call_no"))
 
 
 def first_calls(log: DataFrame) -> DataFrame:
@@ -66,32 +68,34 @@ def first_calls(log: DataFrame) -> DataFrame:
 
 
 def send_searches(queries: DataFrame, search: Lookup) -> DataFrame:
-    """Send each distinct query_text, and give its `calls` and its `response_body` or `error`."""
+    """Send each distinct query_text, and give its `calls`, `hits`, `response_body` and `error`."""
     calls = batched_lookup(
         queries.select("query_text"),
         search,
         SEARCH.batch_size,
         on_error="mark",
-        check=partial(require_first_id, SEARCH.list_path),
+        check=partial(count_entries, SEARCH.list_path, first_needs_id=True),
+    )
+    return calls.selectExpr(
+        "keys[0] AS query_text", "calls", "found AS hits", "response_body", "error"
     )
-    return calls.selectExpr("keys[0] AS query_text", "calls", "response_body", "error")
-
-
-def _ask(queries: DataFrame, search: Lookup) -> DataFrame:
-    calls = send_searches(queries, search)
-    responses = calls.selectExpr("query_text", "200 AS http_status", "response_body")
-    return extract_hit(responses).drop("hits")
 
 
-def _deciding_attempts(queries: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each pair's first attempt that did not come back empty, or an empty one if all did."""
-    answered = join_on(queries, answers, ["query_text"])
-    return first_per_group(answered, PAIR, f"trackID <=> '{MISSING}', attempt")
+def _with_queries(pairs: DataFrame) -> DataFrame:
+    """Add each pair's distinct `queries`, in the order in which they are tried."""
+    texts = [
+        search_query(*(strip_literal(name, removed) for name in PAIR))
+        for removed in ATTEMPT_REMOVALS
+    ]
+    return pairs.withColumn("queries", F.array_distinct(F.array(*texts)))
 
 
-def _matches(queries: DataFrame, answers: DataFrame) -> DataFrame:
-    return _deciding_attempts(queries, answers).selectExpr(
-        *queries.drop("attempt", "query_text").columns,
+def _matches(planned: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give each pair its first answer that is not empty, or an empty one if all are."""
+    tried = planned.selectExpr("* EXCEPT (queries)", "posexplode(queries) AS (step, query_text)")
+    answered = join_on(tried, answers.select("query_text", *MATCH_COLUMNS), ["query_text"])
+    return first_per_group(answered, PAIR, f"trackID <=> '{MISSING}', step").selectExpr(
+        *planned.drop("queries").columns,
         f"coalesce(trackID, '{ERROR}') AS trackID",
         *MATCH_COLUMNS[1:],
     )

@@ -95,7 +95,7 @@ def test_hydrate_keeps_every_play_and_unknown_columns(spark, catalog, caplog):
         spark, play("Ada", "Harbor"), play("Ada", "Harbor"), play("ADA", "harbor"), play(None, None)
     ).selectExpr("*", "7 AS `device id`")
     with caplog.at_level("INFO", "listening_enrich"):
-        enriched = hydrate(plays, catalog, return_all=True, report=True)
+        enriched = hydrate(plays, catalog, return_all=True)
     assert enriched.columns[-1] == "personID"
     assert rows_of(enriched, "trackID", "key", "popularity", "device id") == [
         ("ERROR", None, None, 7),
@@ -105,7 +105,7 @@ def test_hydrate_keeps_every_play_and_unknown_columns(spark, catalog, caplog):
 
 
 def test_an_empty_history_has_the_full_schema(spark, catalog):
-    enriched = hydrate(history(spark), catalog, return_all=True, report=True)
+    enriched = hydrate(history(spark), catalog, return_all=True)
     assert (len(enriched.columns), enriched.count()) == (25, 0)
 
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from listening_enrich import FolderJob, Lookup, Service, hydrate
+from listening_enrich import CatalogFirst, FolderJob, Lookup, Service, hydrate
 from listening_enrich.service.lookup import batched_lookup
 from listening_enrich.service.responses import ARTISTS, extract_hit, flatten_responses
 from listening_enrich.study import TABLE_SCHEMAS
@@ -87,6 +87,22 @@ def test_hydration_makes_only_the_calls_it_needs_and_makes_them_once(spark, tmp_
     assert calls_in(tmp_path / "artists") == [["a1"]]
 
 
+def test_behind_a_catalog_the_service_only_gets_what_the_catalog_lacks(spark, tmp_path, catalog):
+    service = service_in(tmp_path, {"artist:Zed track:New": hits(hit("t8", "id-Ada"))})
+    plays = history(spark, play("Ada", "Harbor"), play("Cy", "Moss Live"), play("Zed", "New"))
+    enriched = hydrate(plays, CatalogFirst(catalog, service), return_all=True)
+    assert rows_of(enriched, "trackID", "valence", "popularity") == [
+        ("t1", 0.25, 70),
+        ("t4", 0.5, 9),
+        ("t8", 0.5, 70),
+    ]
+    assert [calls_in(tmp_path / name) for name in ("search", "features", "artists")] == [
+        ["artist:Zed track:New"],
+        [["t4", "t8"]],
+        [["id-Cy"]],
+    ]
+
+
 def test_tracks_go_in_hundreds_and_artists_in_fifties(spark, tmp_path):
     answers = {f"artist:Ada track:{i}": hits(hit(f"t{i}", f"a{i % 51}")) for i in range(101)}
     uploads = {"P1_History_music_0.json": export(*(("Ada", str(i)) for i in range(101)))}
