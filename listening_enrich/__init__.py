@@ -7,7 +7,7 @@ from listening_enrich.service.lookup import Lookup
 from listening_enrich.service.remote import CatalogFirst, Service
 from listening_enrich.session import build_session, tune_session
 from listening_enrich.sources.histories import MalformedHistoryError, read_histories
-from listening_enrich.sources.scratch import clear_scratch
+from listening_enrich.storage.scratch import clear_scratch
 from listening_enrich.study import Study
 
 __all__ = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from listening_enrich.analysis.plays import with_artist
-from listening_enrich.functions.numbers import is_finite
+from listening_enrich.functions.sql_text import is_finite
 from listening_enrich.matching.catalog import Catalog
 from listening_enrich.operators.neighbours import nearest_neighbours
 from listening_enrich.operators.overlaps import closest_sets

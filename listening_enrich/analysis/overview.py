@@ -10,7 +10,7 @@ from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.enrich import enrich_pairs, with_track_columns
 from listening_enrich.matching.resolve import count_pairs
 from listening_enrich.operators.windows import with_ranks
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.storage.scratch import materialize
 
 # 2^13 registers give a standard error of 1.2%; a small audience takes far less than their 8 kB.
 SKETCH_BITS = 13

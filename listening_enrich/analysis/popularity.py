@@ -13,7 +13,7 @@ from listening_enrich.matching.enrich import with_track_columns
 from listening_enrich.operators.joins import join_on
 from listening_enrich.operators.windows import SlicedWindow, first_per_group
 from listening_enrich.service.responses import ARTISTS, NEWEST_FIRST, flatten_responses
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.storage.scratch import materialize
 
 
 def observations(artist_log: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def popularity_periods(artist_log: DataFrame) -> DataFrame:
     """The periods in which each artist's popularity stayed the same; the last one has no end."""
     forwards = SlicedWindow(["artistID"], ["observed_at"], "date(observed_at)")
     seen = forwards.last_before(materialize(observations(artist_log)), "popularity", "previous")
-    seen = materialize(seen.selectExpr("*", "IF(popularity = previous, NULL, observed_at) opens"))
+    opens = "IF(popularity = previous, NULL, observed_at) AS opens"
+    seen = materialize(seen.selectExpr("*", opens))
     # The observations of one period are those that see the same next period ahead of them.
     ahead = replace(forwards, descending=True).last_before(seen, "opens", "valid_to")
     return (
@@ -50,7 +51,8 @@ def popularity_at_play(history: DataFrame, catalog: Catalog, artist_log: DataFra
     seen = materialize(observations(artist_log)).selectExpr(
         "artistID", "observed_at AS moment", "false AS played", "(popularity, observed_at) AS seen"
     )
-    minutes = plays.select("artistID", "moment").distinct().selectExpr("*", "true", "NULL")
+    minutes = plays.select("artistID", "moment").distinct().selectExpr("*", "true AS played")
     timeline = SlicedWindow(["artistID"], ["moment", "played"], "trunc(date(moment), 'month')")
-    known = timeline.last_before(seen.union(minutes), "seen", "last").where("played")
+    events = seen.unionByName(minutes, allowMissingColumns=True)
+    known = timeline.last_before(events, "seen", "last").where("played")
     return join_on(plays, known, ["artistID", "moment"]).select(*columns, "last.*")

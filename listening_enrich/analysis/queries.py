@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listening_enrich.analysis import likeness, overview, popularity, sessions, taste
 from listening_enrich.matching.catalog import features_by_track
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.storage.scratch import materialize
 from listening_enrich.study import Study
 
 

@@ -13,7 +13,7 @@ from listening_enrich.matching.enrich import with_track_columns
 from listening_enrich.operators.joins import join_on
 from listening_enrich.operators.page_rank import page_rank
 from listening_enrich.operators.windows import with_run_start
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.storage.scratch import materialize
 
 # A play that ends more than this long after the one before starts a new session.
 GAP_MINUTES = 30

@@ -1,4 +1,4 @@
-"""The command line: enrich a folder of histories, or run a named query over a study."""
+"""The command line: enrich or watch a folder of histories, or run a named query over a study."""
 
 from __future__ import annotations
 
@@ -12,10 +12,12 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from listening_enrich.functions.file_names import PERSON_PATTERN
+from listening_enrich.matching.enrich import TrackSource
 from listening_enrich.plans.folder_job import FolderJob
 from listening_enrich.session import build_session
 from listening_enrich.sources.histories import MalformedHistoryError
-from listening_enrich.sources.scratch import scratch_scope
+from listening_enrich.storage.scratch import scratch_scope
+from listening_enrich.streaming.files import FileHydration
 from listening_enrich.study import Study
 
 logger = logging.getLogger(__name__)
@@ -63,19 +65,33 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run_folder(spark: SparkSession, options: argparse.Namespace) -> None:
-    features, artists = options.audio_features or options.all, options.artist_info or options.all
+def _flags(options: argparse.Namespace) -> dict[str, bool]:
+    return {
+        "audio_features": options.audio_features or options.all,
+        "artist_info": options.artist_info or options.all,
+    }
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> TrackSource:
     if options.service:
-        source = pkgutil.resolve_name(options.service)
-    else:
-        source = Study(spark, options.catalog).catalog(features=features, artists=artists)
+        return pkgutil.resolve_name(options.service)
+    features, artists = _flags(options).values()
+    return Study(spark, options.catalog).catalog(features=features, artists=artists)
+
+
+def _watch_folder(spark: SparkSession, options: argparse.Namespace) -> None:
+    folders = options.table_folder, options.input_folder
+    job = FileHydration(spark, *folders, _source(spark, options), **_flags(options))
+    job.start(job.arrivals(), options.every).awaitTermination()
+
+
+def _run_folder(spark: SparkSession, options: argparse.Namespace) -> None:
     job = FolderJob(
         spark,
         options.input_folder,
         options.output_folder,
-        source,
-        audio_features=features,
-        artist_info=artists,
+        _source(spark, options),
+        **_flags(options),
         extra_fields=options.extra_fields,
         skip_malformed=options.skip_malformed,
         person_pattern=options.person_pattern,
@@ -111,26 +127,30 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="the folder of the study's Parquet tables")
     query.add_argument("--output", help="a new folder for the result; by default it is shown")
 
-    run = commands.add_parser("run", help="enrich a folder of JSON histories into TSV files")
-    run.set_defaults(action=_run_folder)
-    run.add_argument("input_folder")
-    run.add_argument("output_folder")
-    source = run.add_mutually_exclusive_group(required=True)
+    enriching = argparse.ArgumentParser(add_help=False)
+    enriching.add_argument("input_folder")
+    source = enriching.add_mutually_exclusive_group(required=True)
     source.add_argument("--catalog", metavar="FOLDER", help="the folder of the catalog tables")
     source.add_argument("--service", metavar="MODULE:NAME", help="a Service to call instead")
+    enriching.add_argument("--audio-features", action="store_true", help="add audio features")
+    enriching.add_argument("--artist-info", action="store_true", help="add genres and popularity")
+    enriching.add_argument("--all", action="store_true", help="add both")
+
+    watch = commands.add_parser("watch", parents=[enriching], help="enrich files as they arrive")
+    watch.set_defaults(action=_watch_folder)
+    watch.add_argument("table_folder", help="where the plays, quarantine and checkpoint are kept")
+    watch.add_argument("--every", help="keep looking at this interval, such as '1 minute'")
+
+    run = commands.add_parser("run", parents=[enriching], help="enrich a folder into TSV files")
+    run.set_defaults(action=_run_folder)
+    run.add_argument("output_folder")
     who = run.add_mutually_exclusive_group()
     who.add_argument("--person", help="only this person, replacing their output")
-    for group, flag, meaning in (
-        (who, "--combined", "all files into one output, without persons"),
-        (who, "--redo-stale", "only persons whose output is empty or older than their files"),
-        (who, "--overwrite", "everyone, even those who have an output"),
-        (run, "--audio-features", "add each track's audio features"),
-        (run, "--artist-info", "add the main artist's genres and popularity"),
-        (run, "--all", "add both"),
-        (run, "--skip-malformed", "go on despite malformed files"),
-        (run, "--single-file", "write a combined output as one file and not in parts"),
-    ):
-        group.add_argument(flag, action="store_true", help=meaning)
+    who.add_argument("--combined", action="store_true", help="all files together, without persons")
+    who.add_argument("--redo-stale", action="store_true", help="only empty and outdated outputs")
+    who.add_argument("--overwrite", action="store_true", help="even those who have an output")
+    run.add_argument("--skip-malformed", action="store_true", help="go on despite malformed files")
+    run.add_argument("--single-file", action="store_true", help="a combined output in one piece")
     run.add_argument("--extra-fields", default="", help="more fields to keep: 'platform string'")
     run.add_argument("--person-pattern", default=PERSON_PATTERN, help="group 1 is the person")
     run.add_argument("--report", metavar="FOLDER", help="write each file's outcome here, as JSON")

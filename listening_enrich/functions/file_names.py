@@ -24,6 +24,9 @@ _ESCAPES = [
     (r"^\.", "2E"),
 ]
 
+# Everyone's output on storage. That of the empty id starts with its underscore, which is escaped.
+OUTPUT_GLOB = "{*_,%5F}hydrated.tsv"
+
 
 def source_file_name() -> Column:
     """The name of the file that a row was read from. Spark URL-encodes it, except for ``+``."""

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listening_enrich.functions.names import genre_family
-from listening_enrich.functions.numbers import is_finite
+from listening_enrich.functions.sql_text import is_finite
 from listening_enrich.learning.folds import Evaluated, Predictor, predict_out_of_fold, with_fold
 from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.enrich import add_artist_info
 from listening_enrich.schemas import MEASURED_FEATURES
-from listening_enrich.sources.scratch import materialize_measured
+from listening_enrich.storage.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 
 from listening_enrich.functions.names import genre_family
-from listening_enrich.functions.numbers import is_finite
+from listening_enrich.functions.sql_text import is_finite
 from listening_enrich.learning.folds import Evaluated
 from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.enrich import add_artist_info, add_audio_features
 from listening_enrich.operators.joins import lookup_join
-from listening_enrich.sources.scratch import materialize, materialize_measured
+from listening_enrich.storage.scratch import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 

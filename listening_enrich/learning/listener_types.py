@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listening_enrich.functions.numbers import is_finite
+from listening_enrich.functions.sql_text import is_finite
 from listening_enrich.schemas import UNIT_FEATURES
-from listening_enrich.sources.scratch import materialize_measured
+from listening_enrich.storage.scratch import materialize_measured
 
 # Whether a group holds different points.
 _MIXED = "min(xxhash64(point)) != max(xxhash64(point)) AS mixed"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from listening_enrich.functions.names import words
 from listening_enrich.learning.folds import Evaluated, Predictor, predict_out_of_fold, with_fold
 from listening_enrich.operators.joins import join_on
-from listening_enrich.sources.scratch import materialize, materialize_measured
+from listening_enrich.storage.scratch import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 

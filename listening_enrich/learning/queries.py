@@ -10,7 +10,7 @@ from listening_enrich.learning.imputation import impute_features
 from listening_enrich.learning.listener_types import cluster_profiles
 from listening_enrich.learning.match_scorer import learn_scorer
 from listening_enrich.learning.recommendation import recommend_held_out
-from listening_enrich.sources.scratch import scratch_folder
+from listening_enrich.storage.scratch import scratch_folder
 from listening_enrich.study import Study
 
 

@@ -13,7 +13,7 @@ from listening_enrich.learning.folds import Evaluated
 from listening_enrich.matching.catalog import Catalog
 from listening_enrich.operators.joins import join_on
 from listening_enrich.operators.windows import SlicedWindow, top_per_group
-from listening_enrich.sources.scratch import materialize, materialize_measured
+from listening_enrich.storage.scratch import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -28,17 +28,18 @@ def recommend(listeners: DataFrame, count: int = 10) -> DataFrame:
     A list that the votes leave short is filled with the artists who have the most listeners.
     """
     related = related_artists(listeners, NEIGHBOURS)
-    known = listeners.selectExpr("personID", "artistID", "0D AS votes", "true AS known", "0L fame")
     votes = join_on(listeners, related, ["artistID"], "inner").selectExpr(
-        "personID", "other_artistID", "jaccard", "false", "0"
+        "personID", "other_artistID AS artistID", "jaccard AS votes"
     )
-    fillers = _most_heard(listeners, count).selectExpr("personID", "artistID", "0", "false", "fame")
+    fillers = _most_heard(listeners, count).select("personID", "artistID", "fame")
+    known = listeners.selectExpr("personID", "artistID", "true AS known")
+    totals = ["sum(votes) AS votes", "max(fame) AS fame", "any(known) AS known"]
     candidates = (
-        known.union(votes)
-        .union(fillers)
+        votes.unionByName(fillers, allowMissingColumns=True)
+        .unionByName(known, allowMissingColumns=True)
         .groupBy("personID", "artistID")
-        .agg(F.expr("sum(votes) AS votes"), F.expr("any(known) known"), F.expr("max(fame) AS fame"))
-        .where("NOT known")
+        .agg(*map(F.expr, totals))
+        .where("known IS NULL")
     )
     best = top_per_group(candidates, ["personID"], "votes DESC, fame DESC, artistID", count)
     return best.select("personID", "place", "artistID")
@@ -55,9 +56,10 @@ def recommend_held_out(history: DataFrame, catalog: Catalog, count: int = 10) ->
         .groupBy("personID", "artistID")
         .agg(F.expr("min(ended_at) AS first_play"))
     )
+    latest = "max((first_play, artistID)).artistID AS artistID"
     held_out, tested = materialize_measured(
         discoveries.groupBy("personID")
-        .agg(F.expr("max((first_play, artistID)).artistID AS artistID"), F.expr("count(*) artists"))
+        .agg(F.expr(latest), F.expr("count(*) AS artists"))
         .where("artists > 1"),
         F.expr("count(*) AS persons"),
     )

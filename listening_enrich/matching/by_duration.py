@@ -16,7 +16,7 @@ from listening_enrich.matching.resolve import (
 from listening_enrich.operators.joins import join_on
 from listening_enrich.operators.windows import SlicedWindow, first_per_group
 from listening_enrich.schemas import PAIR
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.storage.scratch import materialize
 
 
 def choose_by_duration(history: DataFrame, catalog: Catalog) -> DataFrame:

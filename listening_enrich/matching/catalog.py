@@ -44,7 +44,8 @@ class Catalog:
 
     def main_artists(self) -> DataFrame:
         """Every trackID with the artistID of its first credit, or null."""
-        return self.tracks.selectExpr("track_id AS trackID", "get(artists, 0).artist_id artistID")
+        first_credit = "get(artists, 0).artist_id"
+        return self.tracks.selectExpr("track_id AS trackID", f"{first_credit} AS artistID")
 
     def credits(self) -> DataFrame:
         """One row per trackID and distinct artistID that it credits, in any position."""

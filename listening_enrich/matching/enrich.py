@@ -11,7 +11,7 @@ from listening_enrich.functions.names import outcome_counts
 from listening_enrich.matching.resolve import count_pairs, distinct_pairs, matched_only
 from listening_enrich.operators.joins import join_on, lookup_join
 from listening_enrich.schemas import ARTIST_COLUMNS, FEATURES, LINKS, PAIR
-from listening_enrich.sources.scratch import materialize_measured
+from listening_enrich.storage.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 

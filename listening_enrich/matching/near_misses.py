@@ -17,7 +17,7 @@ from listening_enrich.operators.joins import bucket_join, join_on
 from listening_enrich.operators.similar_texts import similar_texts
 from listening_enrich.operators.windows import first_per_group
 from listening_enrich.schemas import MISSING, PAIR
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.storage.scratch import materialize
 
 
 def missing_pairs(history: DataFrame, catalog: Catalog) -> DataFrame:

@@ -22,7 +22,7 @@ from listening_enrich.matching.resolve import (
 from listening_enrich.operators.joins import bucket_join, join_on
 from listening_enrich.operators.windows import first_per_group
 from listening_enrich.schemas import MATCH_COLUMNS, MISSING, PAIR
-from listening_enrich.sources.scratch import materialize, materialize_measured
+from listening_enrich.storage.scratch import materialize, materialize_measured
 
 # A word that no catalog name holds is most likely a typo or a remark, and counts for little.
 UNKNOWN_WORD_WEIGHT = 1.0
@@ -51,8 +51,8 @@ def _best_hits(queries: DataFrame, catalog: Catalog, min_agreement: float) -> Da
     )
     names = materialize(_weigh_names(entries, size["tracks"], min_agreement))
     for field in _FIELDS:
-        of_field = names.where(f"field = '{field}'").selectExpr(f"name {field}_key", f"bag {field}")
-        entries = join_on(entries, of_field, [f"{field}_key"], "inner")
+        bags = names.where(f"field = '{field}'").select("name", "bag")
+        entries = join_on(entries, bags.toDF(f"{field}_key", field), [f"{field}_key"])
     entries = materialize(entries.withColumn("id", F.xxhash64(*NAME_KEYS)))
     asked = entries.where("trackID IS NULL").selectExpr("id AS query_id", "struct(*) AS query")
     tracks = entries.where("trackID IS NOT NULL")
@@ -93,7 +93,7 @@ def _weigh_names(entries: DataFrame, tracks: int, min_agreement: float) -> DataF
     rest = "aggregate(slice(terms.weight, i + 1, size(terms)), 0D, (sum, weight) -> sum + weight)"
     leads = f"filter(terms.word, (word, i) -> {rest} >= {min_agreement**2} * total - 1e-9) AS leads"
     return (
-        join_on(terms, weights, ["field", "word"], "inner")
+        join_on(terms, weights, ["field", "word"])
         .groupBy("field", "name")
         .agg(
             F.expr("sort_array(collect_list(struct(weight, word)), false) AS terms"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listening_enrich.operators.joins import join_on
-from listening_enrich.sources.scratch import materialize, materialize_measured
+from listening_enrich.storage.scratch import materialize, materialize_measured
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -69,7 +69,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node only its lowest parent, and point its other parents at that one."""
     hooked = join_on(edges, _lowest_parents(edges), ["node"], "inner")
-    return hooked.selectExpr("IF(parent = lowest, node, parent) node", "lowest parent").distinct()
+    moved = hooked.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
+    return moved.distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from listening_enrich.sources.scratch import materialize_measured
+from listening_enrich.storage.scratch import materialize_measured
 
 # The most that `lookup_join` broadcasts, counted as the rows' size in memory.
 BROADCAST_BYTES = 128 * 1024 * 1024
@@ -66,7 +66,9 @@ def bucket_join(left: DataFrame, right: DataFrame) -> DataFrame:
     the two sides. So buckets are counted first, the left rows of a large one are dealt into
     shares, and its right rows are copied to each share. No combination is lost or repeated.
     """
-    sides = left.selectExpr("bucket", "true AS on_left").union(right.selectExpr("bucket", "false"))
+    sides = left.selectExpr("bucket", "true AS on_left").union(
+        right.selectExpr("bucket", "false AS on_left")
+    )
     work = "double(count_if(on_left)) * count_if(NOT on_left)"
     shares = f"least(ceil({work} / {COMBINATIONS_PER_TASK}), count_if(on_left)) AS _shares"
     large = F.broadcast(

@@ -9,19 +9,17 @@ clump, and the work grows in proportion to their number.
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from listening_enrich.operators.windows import top_per_group
+from listening_enrich.session import ship_with_tasks
 
-# The task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Points are taken a block at a time, and compared with the block and this margin on either side.
 BLOCK = 128

@@ -7,22 +7,21 @@ each set's best few leave the task, so the pairs of sets that share a member nev
 from __future__ import annotations
 
 import math
-import sys
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listening_enrich.operators.joins import join_on
 from listening_enrich.operators.windows import top_per_group
-from listening_enrich.sources.scratch import materialize, materialize_measured
+from listening_enrich.session import ship_with_tasks
+from listening_enrich.storage.scratch import materialize, materialize_measured
 
-# The task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 ROWS_PER_BLOCK = 1_000_000
 
@@ -110,12 +109,14 @@ class _Lists:
 
 
 def _best_in_tile(tile: pa.Table, count: int, min_shared: int) -> pa.Table:
+    """Each of a tile's `sets` with its best `partners`. A tile has one row for each member."""
     left, right = _Lists(tile["sets"]), _Lists(tile["partners"])
     found = []
     for own, other, shared in _count_meetings(left, right, ~tile["is_hub"].to_numpy()):
         shared = shared + np.bitwise_count(left.hubs[own] & right.hubs[other])
         own, other, shared = (values[shared >= min_shared] for values in (own, other, shared))
         jaccard = shared / (left.sizes[own] + right.sizes[other] - shared)
+        # The sort is stable, so tied partners stay in order of id.
         order = np.lexsort((-jaccard, own))
         # One more than needed, as a set may have met itself.
         best = order[np.arange(len(own)) - np.searchsorted(own, own) <= count]
@@ -125,7 +126,9 @@ def _best_in_tile(tile: pa.Table, count: int, min_shared: int) -> pa.Table:
     return table.filter(pc.not_equal(table["id"], table["other_id"]))
 
 
-def _count_meetings(left: _Lists, right: _Lists, counted: np.ndarray):
+def _count_meetings(
+    left: _Lists, right: _Lists, counted: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield, a few left sets at a time and in order, the right sets that they share a row with.
 
     With each such pair comes the number of those rows that are `counted`.

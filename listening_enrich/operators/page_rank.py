@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listening_enrich.operators.joins import join_on
-from listening_enrich.sources.scratch import materialize_measured
+from listening_enrich.storage.scratch import materialize_measured
 
 # Steps that are planned and run together before their result is stored.
 STEPS_PER_PASS = 6

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from listening_enrich.operators.joins import bucket_join, join_on
 from listening_enrich.operators.windows import SlicedWindow
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.storage.scratch import materialize
 
 # Keeps a product such as 0.7 * 10 from being rounded up to the next whole number.
 _SLACK = 1e-9

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listening_enrich.operators.joins import bucket_join, join_on
+from listening_enrich.functions.sql_text import once
+from listening_enrich.operators.joins import bucket_join, join_on, lookup_join
 from listening_enrich.operators.similar_sets import least_overlap, with_tokens_behind
-from listening_enrich.sources.scratch import materialize, materialize_measured
+from listening_enrich.session import ship_with_tasks
+from listening_enrich.storage.scratch import materialize, materialize_measured
 
-# The task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 HASHES_PER_BAND = 5
 
@@ -35,10 +34,7 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     Both tables have one column, and are read more than once. Every row has its exact Jaccard
     `similarity` of at least `threshold`; a few such rows may be missed.
     """
-    left, right = (
-        side.toDF("text").where("length(text) >= 3").distinct().selectExpr("xxhash64(text) id", "*")
-        for side in (left, right)
-    )
+    left, right = _distinct_texts(left), _distinct_texts(right)
     candidates = materialize(_candidates(left, right, threshold))
 
     def with_trigrams(texts: DataFrame, id_column: str) -> DataFrame:
@@ -50,22 +46,31 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     jaccard = "shared / (size(trigrams) + size(other_trigrams) - shared)"
     return (
         pairs.selectExpr("*", "size(array_intersect(trigrams, other_trigrams)) AS shared")
-        .selectExpr("text", "other_text", f"explode(array({jaccard})) AS similarity")
+        .selectExpr("text", "other_text", f"{once(jaccard)} AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
 
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    with_trigrams = texts.toDF("text").where("length(text) >= 3")
+    return with_trigrams.distinct().selectExpr("xxhash64(text) AS id", "text")
+
+
 def _trigrams(text: str) -> str:
     places = f"sequence(1, length({text}) - 2)"
     return f"array_distinct(transform({places}, i -> xxhash64(substr({text}, i, 3))))"
 
 
 def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """The `id` and `other_id` of the texts that share a bucket and may be similar."""
     bands = max(1, math.ceil(math.log(MISS_RATE, max(1 - threshold**HASHES_PER_BAND, MISS_RATE))))
-    hashed = partial(_band_buckets, bands), "id bigint, bucket bigint"
-    asking = materialize(left.mapInArrow(*hashed))
-    demand = asking.groupBy("bucket").agg(F.expr("count(*) AS askers"))
-    offered = materialize(join_on(right.mapInArrow(*hashed), demand, ["bucket"], "inner"))
+
+    def buckets(texts: DataFrame) -> DataFrame:
+        return texts.mapInArrow(partial(_band_buckets, bands), "id bigint, bucket bigint")
+
+    asking = materialize(buckets(left))
+    demand = asking.groupBy("bucket").count().selectExpr("*", "count AS askers")
+    offered = materialize(lookup_join(buckets(right), demand, ["bucket"], "count", "inner"))
     crowded, found = materialize_measured(
         offered.where(f"askers > {CROWD}").groupBy("bucket").count().where(f"count > {CROWD}"),
         F.expr("count(*) AS buckets"),
@@ -86,10 +91,11 @@ def _search_crowds(left: DataFrame, right: DataFrame, threshold: float) -> DataF
 
     What crowds a bucket, such as the name of a prolific artist, is common there and so comes last.
     """
-    texts = left.selectExpr("*", "true AS asks").union(right.selectExpr("*", "false"))
+    texts = left.selectExpr("*", "true AS asks").union(right.selectExpr("*", "false AS asks"))
     members = materialize(
-        texts.selectExpr("*", f"explode(array({_trigrams('text')})) AS trigrams")
-        .selectExpr("id", "bucket", "asks", "size(trigrams) AS size", "explode(trigrams) trigram")
+        texts.selectExpr("*", f"{once(_trigrams('text'))} AS trigrams")
+        .selectExpr("*", "size(trigrams) AS size")
+        .selectExpr("* EXCEPT (trigrams)", "explode(trigrams) AS trigram")
         .selectExpr("(id, bucket, asks) AS id", "size", "xxhash64(bucket, trigram) AS token")
     )
     prefixes = materialize(

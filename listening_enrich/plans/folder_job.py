@@ -20,11 +20,12 @@ from listening_enrich.sources.histories import (
     tag_person,
 )
 from listening_enrich.sources.tsv import list_outputs, write_combined_tsv, write_person_tsv
+from listening_enrich.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 _NOTICES = {
-    "skipped": "Skipped %d person(s) whose output already exists or was not asked for: %s",
+    "skipped": "Skipped %d person(s) whose output already exists: %s",
     "held_back": "Held back %d person(s) because of a malformed file: %s",
     "ignored": "Ignored %d file(s) that are no person's history: %s",
 }
@@ -36,7 +37,7 @@ class RunReport:
 
     Attributes:
         plays: The enriched plays that were written.
-        files: One row per file of the input folder, with its personID, the `problem` if it is
+        files: One row per file that the run considered, with its personID, the `problem` if it is
             malformed, and its `outcome`: written, left_out, held_back, skipped or ignored.
     """
 
@@ -117,7 +118,8 @@ class FolderJob:
         files = self._input_files()
         outputs = list_outputs(self.spark, self.output_folder)
         stale = audit(files, outputs, self.person_pattern).where("stale").select("personID")
-        return self._write_persons(files, files.join(stale, "personID", "semi"), hold_back=True)
+        chosen = materialize(join_on(files, stale, ["personID"], "semi"))
+        return self._write_persons(chosen, chosen, hold_back=True)
 
     def run_person(self, person: str) -> RunReport:
         """Write one person's output from their well-formed files, replacing an earlier one."""

@@ -1,13 +1,16 @@
-"""Who is done and who is not, judged from the listings of the two folders."""
+"""Who is done and who is not, as the input and output folders tell it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listening_enrich.functions.file_names import PERSON_PATTERN, person_of_output
+from listening_enrich.functions.names import is_matched
 from listening_enrich.operators.joins import join_on
 from listening_enrich.sources.histories import discover_persons
+from listening_enrich.sources.tsv import list_outputs, read_person_tsv
 
 
 def finished_persons(outputs: DataFrame) -> DataFrame:
@@ -37,3 +40,14 @@ def audit(inputs: DataFrame, outputs: DataFrame, person_pattern: str = PERSON_PA
         "coalesce(files, 0) AS input_files",
         "status = 'done' AND (size_bytes = 0 OR written_at < newest_file_at) AS stale",
     )
+
+
+def written_counts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """For each person with an output in `folder`, its `plays` and how many of them `matched`."""
+    counts = (
+        read_person_tsv(spark, folder, schema)
+        .groupBy(person_of_output().alias("personID"))
+        .agg(F.expr("count(*) AS plays"), F.count_if(is_matched()).alias("matched"))
+    )
+    finished = finished_persons(list_outputs(spark, folder)).select("personID")
+    return finished.join(counts, "personID", "left").fillna(0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listening_enrich.functions.names import is_matched, outcome_counts
+from listening_enrich.functions.names import is_matched, main_genre, outcome_counts
 from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.enrich import (
     add_artist_info,
@@ -35,6 +35,7 @@ def fallback_yield(history: DataFrame, catalog: Catalog) -> DataFrame:
         resolve(count_pairs(history), catalog.tracks)
         .groupBy(F.expr(outcome))
         .agg(F.expr("count(*) AS pairs"), F.expr("sum(plays) AS plays"))
+        # The window holds one row for each of the five outcomes.
         .selectExpr(
             "*",
             "pairs / sum(pairs) OVER () AS pair_share",
@@ -58,7 +59,7 @@ def top_missing(history: DataFrame, catalog: Catalog, count: int = 100) -> DataF
 def enrichment_coverage(history: DataFrame, catalog: Catalog) -> DataFrame:
     """Per person, the plays with a match, features and genres, and the time share with features."""
     analysed = catalog.audio_features().selectExpr("trackID", "true AS has_features")
-    genres = catalog.artist_info().selectExpr("artistID", "array_max(genres) IS NOT NULL has_genre")
+    genres = catalog.artist_info().select("artistID", main_genre().isNotNull().alias("has_genre"))
     matches = catalog.match(count_pairs(history)).withColumn("has_match", is_matched())
     tracks = add_artist_info(add_audio_features(matches, analysed), genres)
     plays = join_back(history, tracks.drop(*MATCH_COLUMNS))
@@ -77,6 +78,7 @@ def reconcile(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare any two histories person by person, by their numbers of plays and distinct pairs."""
     rows_in = before.selectExpr("personID", *PAIR, "true AS is_input")
     rows_out = after.selectExpr("personID", *PAIR, "false AS is_input")
+    per_pair = ["count_if(is_input) AS plays_in", "count_if(NOT is_input) AS plays_out"]
     totals = [
         "sum(plays_in) AS plays_in",
         "sum(plays_out) AS plays_out",
@@ -86,7 +88,7 @@ def reconcile(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         rows_in.union(rows_out)
         .groupBy("personID", *PAIR)
-        .agg(F.expr("count_if(is_input) AS plays_in"), F.expr("count_if(NOT is_input) plays_out"))
+        .agg(*map(F.expr, per_pair))
         .groupBy("personID")
         .agg(*map(F.expr, totals))
         .selectExpr("*", "plays_in = plays_out AND pairs_in = pairs_out AS balanced")

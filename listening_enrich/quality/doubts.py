@@ -19,7 +19,7 @@ from listening_enrich.operators.joins import join_on
 from listening_enrich.operators.windows import with_ranks
 from listening_enrich.schemas import ERROR, MISSING, PAIR, PLAY_COLUMNS
 from listening_enrich.service.search import resolve_from_log
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.storage.scratch import materialize
 
 
 def overlong_plays(history: DataFrame, catalog: Catalog) -> DataFrame:
@@ -27,9 +27,8 @@ def overlong_plays(history: DataFrame, catalog: Catalog) -> DataFrame:
     return (
         with_track_columns(history, catalog, "trackID", "duration_ms")
         .where("msPlayed > duration_ms")
-        .selectExpr(
-            *PLAY_COLUMNS, "personID", "trackID", "duration_ms", "msPlayed - duration_ms excess_ms"
-        )
+        .select(*PLAY_COLUMNS, "personID", "trackID", "duration_ms")
+        .withColumn("excess_ms", F.expr("msPlayed - duration_ms"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listening_enrich.matching.catalog import Catalog
 from listening_enrich.schemas import UNIT_FEATURES
 from listening_enrich.sources.histories import parse_files
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.storage.scratch import materialize
 
 
 def validate_files(files: DataFrame, quarantine_folder: str) -> DataFrame:
@@ -57,7 +57,8 @@ def catalog_problems(catalog: Catalog) -> DataFrame:
     )
     of_tracks = (
         tracks.join(features, "trackID", "full")
-        .selectExpr("*", "bad_duration IS NULL AS no_features", "no_title IS NULL orphan_features")
+        .withColumn("no_features", F.isnull("bad_duration"))
+        .withColumn("orphan_features", F.isnull("no_title"))
         .unpivot("trackID", None, "problem", "applies")
         .where("applies")
         .selectExpr("problem", "trackID AS subject_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listening_enrich.matching.enrich import hydrate
 from listening_enrich.quality import coverage, doubts, inputs
-from listening_enrich.sources.scratch import materialize, scratch_folder
+from listening_enrich.storage.scratch import materialize, scratch_folder
 from listening_enrich.study import Study
 
 

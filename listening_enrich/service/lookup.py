@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -11,14 +10,15 @@ from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.session import ship_with_tasks
+from listening_enrich.storage.scratch import materialize
 
-# The task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # A call and one retry.
 MAX_CALLS = 2
@@ -83,11 +83,12 @@ def batched_lookup(
     if on_error not in ("raise", "mark"):
         raise ValueError(f"on_error must be 'raise' or 'mark', not {on_error!r}")
     wanted = keys.toDF("key").where("key IS NOT NULL").distinct()
-    requests = lookup.requests(wanted) if lookup.requests else wanted.selectExpr("*", "key request")
+    requests = (lookup.requests or _keys_as_requests)(wanted)
     callers = lookup.parallel_calls or keys.sparkSession.sparkContext.defaultParallelism
     caller = _Caller(lookup.connect, check, give_up=on_error == "raise")
     return materialize(
-        requests.repartition(callers, "key")
+        # Spark would drop a second shuffle by the key itself, and with it the number of callers.
+        requests.repartition(callers, F.xxhash64("key"))
         .sortWithinPartitions("key")
         .mapInArrow(partial(_call_in_batches, caller, batch_size), from_arrow_schema(_ANSWER))
     )
@@ -134,6 +135,10 @@ class _Caller:
         return {"response_body": body, "found": self.check(body) if self.check else None}
 
 
+def _keys_as_requests(keys: DataFrame) -> DataFrame:
+    return keys.selectExpr("key", "key AS request")
+
+
 def _call_in_batches(
     caller: _Caller, batch_size: int, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

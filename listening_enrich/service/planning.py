@@ -15,7 +15,7 @@ from listening_enrich.matching.resolve import (
 from listening_enrich.operators.joins import join_on
 from listening_enrich.schemas import MISSING, PAIR
 from listening_enrich.service.responses import ARTISTS, AUDIO_FEATURES
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.storage.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB a sketch.
 SKETCH_BITS = 14
@@ -61,10 +61,12 @@ def lookup_volume(history: DataFrame) -> DataFrame:
     One pass builds a HyperLogLog sketch for each month; no pair is ever shuffled.
     """
     pair = "concat(length(artistName), ':', artistName, trackName)"
+    sketch = f"hll_sketch_agg({pair}, {SKETCH_BITS}) AS sketch"
+    # The window holds one row a month.
     so_far = "hll_union_agg(sketch) OVER (ORDER BY month)"
     return (
         history.groupBy(F.expr("trunc(date(received_at), 'month') AS month"))
-        .agg(F.expr("count(*) AS plays"), F.expr(f"hll_sketch_agg({pair}, {SKETCH_BITS}) sketch"))
+        .agg(F.expr("count(*) AS plays"), F.expr(sketch))
         .selectExpr(
             "month",
             "plays",

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listening_enrich.functions.sql_text import once
 from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.resolve import matched_only
 from listening_enrich.operators.joins import join_on
@@ -15,7 +16,7 @@ from listening_enrich.schemas import MISSING
 from listening_enrich.service.lookup import Lookup, batched_lookup, count_entries
 from listening_enrich.service.responses import ARTISTS, AUDIO_FEATURES, Endpoint, with_entries
 from listening_enrich.service.search import resolve_by_search
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def fetch(matches: DataFrame, lookup: Lookup, endpoint: Endpoint) -> DataFrame:
     own_entry = "get(parsed, int(array_position(parsed.id, key)) - 1)"
     return (
         with_entries(calls.withColumn("http_status", F.lit(200)), endpoint)
-        .selectExpr("*", f"explode(array({parsed})) AS parsed")
+        .selectExpr("*", f"{once(parsed)} AS parsed")
         .selectExpr("batch", "calls", "parsed", "explode(keys) AS key")
         .selectExpr("batch", "calls", f"key AS {endpoint.id_column}", f"{own_entry} AS entry")
         .selectExpr(endpoint.id_column, "entry IS NOT NULL AS found", "entry.*", "batch", "calls")

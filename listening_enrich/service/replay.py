@@ -1,14 +1,11 @@
 """Lookups that answer from stored tables, to repeat a run without the network.
 
-The stored answers are joined to the keys and reach each task as its requests, so neither table is
-ever collected or broadcast.
+The stored answers are joined to the keys and reach each task as its requests, so a table of
+any size can answer.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +13,10 @@ from listening_enrich.matching.catalog import Catalog
 from listening_enrich.service.lookup import Lookup
 from listening_enrich.service.remote import Service
 from listening_enrich.service.search import first_calls
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.session import ship_with_tasks
+from listening_enrich.storage.scratch import materialize
 
-# The task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def replayed_service(search_log: DataFrame, catalog: Catalog) -> Service:

@@ -14,7 +14,7 @@ from listening_enrich.operators.windows import first_per_group, top_per_group
 from listening_enrich.schemas import ERROR, MATCH_COLUMNS, MISSING, PAIR
 from listening_enrich.service.lookup import MAX_CALLS, Lookup, batched_lookup, count_entries
 from listening_enrich.service.responses import SEARCH, distinct_calls, extract_hit
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.storage.scratch import materialize
 
 
 def search_queries(pairs: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# None of these changes a result. They can be applied to a session that already runs.
+# These are for speed, and can be applied to a session that already runs.
 RUNTIME_SETTINGS = {
     # A hit song makes one join key huge. Adaptive execution splits such a key over many tasks,
     # but by default gives up when the split would cost the next step a shuffle.
@@ -18,6 +20,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Outputs are many small files, and the default of 4 MB a file starves each task.
     "spark.sql.files.openCostInBytes": "256k",
+    # A stream looks up each file of a batch in a task of its own, up to this many tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The ICU case tables take many seconds to load in every new JVM; the JVM's own do not.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Streams remember every play they have seen, which is more than fits on a heap.
@@ -25,6 +29,7 @@ RUNTIME_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # These only take effect when a session starts.
@@ -33,6 +38,10 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which hides skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Jobs share most of their steps, and iterations all of them, so generated code is reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -54,3 +63,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return tune_session(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with their tasks, so executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import re
 import shutil
-import sys
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
@@ -20,16 +19,15 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listening_enrich.functions.times import in_utc
-from listening_enrich.sources.paths import StoragePath
-from listening_enrich.sources.scratch import materialize
+from listening_enrich.session import ship_with_tasks
+from listening_enrich.storage.paths import StoragePath
+from listening_enrich.storage.scratch import materialize
 
-# The task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _MEGABYTE = 1024 * 1024
 _BYTES_PER_TASK = 128 * _MEGABYTE

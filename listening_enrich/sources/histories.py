@@ -13,7 +13,7 @@ from listening_enrich.functions.file_names import PERSON_PATTERN, is_history_fil
 from listening_enrich.functions.json_text import parse_document
 from listening_enrich.schemas import PLAY_FIELDS
 from listening_enrich.sources.files import list_files, read_texts
-from listening_enrich.sources.scratch import materialize_measured
+from listening_enrich.storage.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listening_enrich.functions.file_names import COMBINED_OUTPUT
 from listening_enrich.schemas import PLAY_COLUMNS
 from listening_enrich.sources import histories, tsv
-from listening_enrich.sources.scratch import scratch_folder
+from listening_enrich.storage.scratch import scratch_folder
 from listening_enrich.study import Study
 
 

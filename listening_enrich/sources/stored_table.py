@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from listening_enrich.operators.joins import join_on
 from listening_enrich.operators.windows import first_per_group
-from listening_enrich.sources.paths import StoragePath, literal_path
+from listening_enrich.storage.paths import StoragePath, literal_path
 
 # Reading gets slower with every pending merge, so after this many the table is written anew.
 MERGES_PER_REWRITE = 32
@@ -47,15 +47,15 @@ class StoredTable:
         self._log = self._root / "_log"
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
-        self._commits = sorted(map(_parse_commit, self._log.names()))
+        self._known = sorted(map(_parse_commit, self._log.names()))
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self._commits)
+        return bool(self._commits())
 
     def labels(self) -> list[str]:
         """The labels of the changes that are part of the table."""
-        return [commit.label for commit in self._commits if commit.label]
+        return [commit.label for commit in self._commits() if commit.label]
 
     def read(self) -> DataFrame:
         """The rows as of now; none if the table does not exist."""
@@ -86,11 +86,24 @@ class StoredTable:
             return
         self._commit(rows, "merge", label, delete_if)
         if sum(commit.kind == "merge" for commit in self._current_commits()) >= MERGES_PER_REWRITE:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the table anew as one folder, to speed up reading after many changes."""
+        self.replace(self.read())
+
+    def _commits(self) -> list[_Commit]:
+        known = list(self._known)
+        while newer := self._log.names(f"{len(known):09d}.*"):
+            if len(newer) > 1:
+                raise RuntimeError(f"Two jobs wrote to {self._root} at the same time: {newer}")
+            known.append(_parse_commit(newer[0]))
+        self._known = known
+        return known
 
     def _current_commits(self) -> list[_Commit]:
-        start = max((c.number for c in self._commits if c.kind == "replace"), default=0)
-        return [commit for commit in self._commits if commit.number >= start]
+        commits = self._commits()
+        return commits[max((c.number for c in commits if c.kind == "replace"), default=0) :]
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         folders = [literal_path(f"{self._root}/{commit.folder}") for commit in commits]
@@ -108,14 +121,13 @@ class StoredTable:
             return
         if self._schema is None:
             self._schema = (self.read() if self.exists() else rows).schema
-        number = len(self._commits)
+        number = len(self._commits())
         folder = self._root.new_subfolder("rows")
         columns = [f"`{name}`" for name in self._schema.names]
         stamped = rows.selectExpr(*columns, f"{number} AS _commit", f"{delete_if} AS _deleted")
         stamped.write.parquet(str(folder))
         entry = f"{number:09d}.{kind}.{folder.name}.{quote(label, safe='')}"
         (self._log / entry).make_empty_file()
-        self._commits.append(_parse_commit(entry))
 
 
 def _parse_commit(entry: str) -> _Commit:

@@ -15,14 +15,14 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from listening_enrich.functions.file_names import (
     COMBINED_OUTPUT,
-    OUTPUT_SUFFIX,
+    OUTPUT_GLOB,
     escape_name,
     output_name,
     source_file_name,
     unescape_name,
 )
 from listening_enrich.sources.files import list_files, write_files
-from listening_enrich.sources.paths import StoragePath, literal_path
+from listening_enrich.storage.paths import StoragePath, literal_path
 
 logger = logging.getLogger(__name__)
 
@@ -107,7 +107,7 @@ def list_outputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_person_tsv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All persons' outputs in `folder`, with `file_name`. Each header must agree with `schema`."""
-    rows = _read(spark, folder, schema, pathGlobFilter=f"*{OUTPUT_SUFFIX}")
+    rows = _read(spark, folder, schema, pathGlobFilter=OUTPUT_GLOB)
     named = rows.withColumn("file_name", source_file_name())
     return named.withColumn("file_name", unescape_name("file_name"))
 

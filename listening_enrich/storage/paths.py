@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def literal_path(path: str) -> str:
+def literal_path(path: StoragePath | str) -> str:
     """Escape a path so that Spark's readers don't take any of its characters for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
@@ -18,7 +18,8 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._path_class(str(location))
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(path)
         self._text = self._path.toString()
@@ -35,11 +36,10 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
-    def names(self) -> list[str]:
-        """The names in this folder. Meant for folders with few entries, such as a commit log."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names in this folder that fit a glob. Meant for a few, as in a commit log."""
+        found = self._system.globStatus(self._path_class(f"{literal_path(self)}/{pattern}"))
+        return [status.getPath().getName() for status in found or []]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

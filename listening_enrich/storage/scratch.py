@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from listening_enrich.sources.paths import OwnFolder, StoragePath
+from listening_enrich.storage.paths import OwnFolder, StoragePath
 
 _scratch_by_application: dict[str, OwnFolder] = {}
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)

@@ -9,16 +9,17 @@ from listening_enrich.functions.file_names import person_of_input, source_file_n
 from listening_enrich.matching.enrich import TrackSource, hydrate
 from listening_enrich.sources.files import scan_folder
 from listening_enrich.sources.histories import load_histories
-from listening_enrich.sources.paths import StoragePath, literal_path
 from listening_enrich.sources.stored_table import StoredTable
+from listening_enrich.storage.paths import StoragePath, literal_path
 from listening_enrich.streaming.base import StreamJob
 
 
 class FileHydration(StreamJob):
     """Watches an input folder and appends the enriched plays of each person's file, exactly once.
 
-    Files should be moved into the folder when they are complete. A malformed file is quarantined
-    and holds back no other. `flags` are those of `hydrate`.
+    A file should get its name only when it is complete; until then, a leading ``_`` or ``.`` hides
+    it from the stream. A malformed file is quarantined and holds back no other. `flags` are those
+    of `hydrate`.
     """
 
     def __init__(
@@ -54,7 +55,10 @@ class FileHydration(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        return self._plays.read()
+        if self._plays.exists():
+            return self._plays.read()
+        nothing = load_histories(self._empty_files().limit(0)).plays
+        return hydrate(nothing, self._source, **self._flags)
 
     def quarantined(self) -> DataFrame:
         """The malformed files so far, each with its `problem`."""

@@ -13,8 +13,8 @@ from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.enrich import with_track_columns
 from listening_enrich.matching.resolve import distinct_pairs
 from listening_enrich.schemas import MISSING, PAIR, PLAY_COLUMNS
-from listening_enrich.sources.scratch import materialize
 from listening_enrich.sources.stored_table import StoredTable
+from listening_enrich.storage.scratch import materialize
 from listening_enrich.streaming.base import StreamJob
 
 
@@ -89,15 +89,16 @@ class LiveSessions(StreamJob):
         return self._sessions.read()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return super().start(stream.select("personID", *PLAY_COLUMNS).dropDuplicates(), every)
+        owned = stream.where("personID IS NOT NULL").select("personID", *PLAY_COLUMNS)
+        return super().start(owned.dropDuplicates(), every)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         # This reads the batch to its end, even a repeated one, as the state store needs it to be.
         pieces = materialize(slot_totals(slotted(batch)).drop("slot"))
         stored = self.read().join(pieces.select("personID").distinct(), "personID", "semi")
-        chained = with_session_start(
-            stored.selectExpr("*", "false AS is_new").union(pieces.selectExpr("*", "true"))
-        )
+        new = pieces.selectExpr("*", "true AS is_new")
+        chained = with_session_start(stored.selectExpr("*", "false AS is_new").union(new))
+        # A chain's earliest piece becomes the whole session, and stored ones after it are deleted.
         session = "OVER (PARTITION BY personID, run_start)"
         changes = chained.selectExpr(
             "personID",

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from listening_enrich.operators.joins import join_on, lookup_join
 from listening_enrich.schemas import PLAY_COLUMNS, PLAY_FIELDS
-from listening_enrich.sources.scratch import materialize_measured
 from listening_enrich.sources.stored_table import StoredTable
+from listening_enrich.storage.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listening_enrich.schemas import FEATURES
 from listening_enrich.sources.histories import load_histories
-from listening_enrich.sources.scratch import scratch_folder
+from listening_enrich.storage.scratch import scratch_folder
 from listening_enrich.study import Study
 from listening_enrich.upkeep import refresh, relations
 from listening_enrich.upkeep.exports import MergedHistory

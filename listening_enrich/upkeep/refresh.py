@@ -9,8 +9,8 @@ from listening_enrich.matching.catalog import features_by_track
 from listening_enrich.matching.resolve import count_pairs, resolve
 from listening_enrich.schemas import FEATURES, LINKS, PAIR, STORED_FEATURE_NAMES
 from listening_enrich.service.responses import AUDIO_FEATURES, SEARCH, Endpoint, latest_entries
-from listening_enrich.sources.scratch import materialize
 from listening_enrich.sources.stored_table import StoredTable
+from listening_enrich.storage.scratch import materialize
 
 
 def stored_copy(rows: DataFrame, folder: str, id_column: str) -> StoredTable:
@@ -23,7 +23,7 @@ def stored_copy(rows: DataFrame, folder: str, id_column: str) -> StoredTable:
 
 def with_call_columns(rows: DataFrame) -> DataFrame:
     """Add the empty fetched_at and request_id in which a table remembers who wrote each row."""
-    return rows.selectExpr("*", "CAST(NULL AS timestamp_ntz) fetched_at", "bigint(NULL) request_id")
+    return rows.selectExpr("*", "NULL::timestamp_ntz AS fetched_at", "NULL::bigint AS request_id")
 
 
 def newer_entries(stored: DataFrame, log: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -33,6 +33,7 @@ def newer_entries(stored: DataFrame, log: DataFrame, endpoint: Endpoint) -> Data
     """
     before = stored.selectExpr(endpoint.id_column, "struct(*) AS before")
     entries = latest_entries(log, endpoint).join(before, endpoint.id_column, "left")
+    # Within a record null sorts first, so any call is newer than none.
     return entries.where("(fetched_at, request_id) > (before.fetched_at, before.request_id)")
 
 

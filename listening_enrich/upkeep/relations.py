@@ -43,8 +43,9 @@ def recordings(catalog: Catalog, tolerance_ms: int = 2000) -> DataFrame:
         F.expr("min(trackID) AS lowest"),
     )
     chains = with_run_start(slots, ["core", "artistID"], "shortest", "longest", str(tolerance_ms))
-    hubs = chains.selectExpr("*", "min(lowest) OVER (PARTITION BY core, artistID, run_start) hub")
-    links = join_on(releases, hubs, ["core", "artistID", "slot"], "inner").select("trackID", "hub")
+    chain = "OVER (PARTITION BY core, artistID, run_start)"
+    hubs = chains.selectExpr("core", "artistID", "slot", f"min(lowest) {chain} AS hub")
+    links = join_on(releases, hubs, ["core", "artistID", "slot"]).select("trackID", "hub")
 
     grouped = with_component(tracks.select("trackID"), "trackID", links, "recordingID")
     sizes = grouped.groupBy("recordingID").agg(F.expr("count(*) AS releases"))

@@ -6,6 +6,8 @@ import json
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -98,6 +100,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(chosen.toArrow())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and the same rows in any order, up to float noise."""
     assert actual.column_names == expected.column_names
@@ -123,5 +132,6 @@ def _in_order(table: pa.Table) -> list[tuple]:
 
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted

@@ -9,6 +9,8 @@ import pytest
 
 from listening_enrich import FolderJob, MalformedHistoryError
 from listening_enrich.cli import main
+from listening_enrich.plans.progress import written_counts
+from listening_enrich.sources.stored_table import StoredTable
 from tests.helpers import contents, export, rows_of, study_dir, write_folder
 
 UPLOADS = {
@@ -59,6 +61,8 @@ def test_a_run_writes_the_pending_and_a_second_run_only_the_mended(job, tmp_path
     job.run()
     second = contents(tmp_path / "out")
     assert second == {**first, "P4_hydrated.tsv": second["P4_hydrated.tsv"]}
+    counts = written_counts(job.spark, job.output_folder, report.plays.schema)
+    assert rows_of(counts) == [("003", 0, 0), ("P1", 4, 2), ("P10", 0, 0), ("P4", 1, 1)]
     assert job.run().plays.count() == 0
     assert contents(tmp_path / "out") == second
 
@@ -110,6 +114,9 @@ def test_the_command_line(spark, tmp_path, capsys):
     assert main([*run, "--artist-info", "--skip-malformed", "--overwrite"]) == 0
     assert read_output(tmp_path, "P1_hydrated.tsv").shape == (4, 11)
 
+    assert main(["watch", run[1], str(tmp_path / "live"), *run[3:]]) == 0
+    assert StoredTable(spark, str(tmp_path / "live" / "plays")).read().count() == 6
+
     assert main(["list"]) == main(["query", "discover_persons", study_dir("sf0.001")]) == 0
     printed = capsys.readouterr().out
     assert "hydrate_plays" in printed and "newest_file_at" in printed

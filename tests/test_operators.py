@@ -13,7 +13,7 @@ from listening_enrich.operators.neighbours import nearest_neighbours
 from listening_enrich.operators.page_rank import page_rank
 from listening_enrich.operators.similar_sets import similar_sets
 from listening_enrich.operators.windows import SlicedWindow
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, plan_of, rows_of
 
 
 def largest_partition(rows):
@@ -47,7 +47,7 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, settings):
     rows = rows.selectExpr("id", "nullif(k, 1) AS k")
     joined = joins.join_on(rows, rows.groupBy("k").count(), ["k"])
     assert len(joined.collect()) == 30_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)
 
 
 def test_a_large_bucket_is_shared_out_without_losing_a_combination(spark, settings, monkeypatch):

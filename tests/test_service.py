@@ -114,6 +114,14 @@ def test_tracks_go_in_hundreds_and_artists_in_fifties(spark, tmp_path):
     assert [len(ids) for ids in calls_in(tmp_path / "artists")] == [50, 1]
 
 
+def test_every_parallel_caller_gets_keys_and_leaves_one_batch_short_at_most(spark):
+    callers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = spark.range(500).selectExpr("string(id)")
+    batches = rows_of(batched_lookup(keys, Lookup(lambda: list, callers), 10), "batch", "keys")
+    assert len({label.split("-")[0] for label, _ in batches}) == callers
+    assert sum(len(batch) < 10 for _, batch in batches) <= callers
+
+
 def test_expired_credentials_are_renewed_for_the_retry(spark, tmp_path):
     def good_for_two_calls(ids, calls):
         if calls > 2:

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from listening_enrich.sources import scratch, stored_table
+from listening_enrich.sources import stored_table
 from listening_enrich.sources.stored_table import StoredTable
+from listening_enrich.storage import scratch
 from tests.helpers import frame, rows_of
 
 COLUMNS = "name string, n int"
@@ -18,13 +19,14 @@ def open_table(spark, folder):
 
 def test_merges_insert_replace_and_delete_across_a_rewrite(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "MERGES_PER_REWRITE", 3)
-    assert rows_of(open_table(spark, tmp_path).read()) == []
+    reader = open_table(spark, tmp_path)
+    assert rows_of(reader.read()) == []
     expected = {}
     changes = [{"a": 1, None: 1, "z": 0}, {None: 2, "b": 1}, {"a": 0, "b": 2}, {"a": 3}, {"b": 0}]
     for change in changes:
         open_table(spark, tmp_path).merge(frame(spark, COLUMNS, change.items()), delete_if="n = 0")
         expected = {name: n for name, n in {**expected, **change}.items() if n}
-        rows = rows_of(open_table(spark, tmp_path).read())
+        rows = rows_of(reader.read())
         assert (dict(rows), len(rows)) == (expected, len(expected))
 
 

@@ -45,6 +45,7 @@ def test_each_file_is_enriched_once_and_bad_ones_are_quarantined(spark, tmp_path
     inbox, good = tmp_path / "in box", export(("Ada", "Harbor"), ("NA", ""))
     write_folder(inbox / "sub", {"P9_History_music_0.json": good})
     write_folder(inbox, {"P2_History_music_0.json": ""})
+    assert FileHydration(spark, str(tmp_path / "job"), str(inbox), catalog).read().count() == 0
     for arrivals in (
         {"a b+6_History_music_0.json": good, "a b+6_History_music_1.json": "["},
         {"a b+6_History_music_2.json": export(("Bo", "Kiln")), "History_music_0.json": good},

@@ -38,15 +38,17 @@ def test_the_format_byte_for_byte(spark, tmp_path):
 
 
 def test_awkward_titles_and_ids_survive(spark, tmp_path):
-    persons = ["003", "lab b+6", "../up", "_hidden", ".dot", "a:b", "50%", "%2F", "[x]*"]
-    rows = [play("Ada", title, person=persons[i % 9]) for i, title in enumerate(AWKWARD)]
+    persons = ["003", "lab b+6", "../up", "_hidden", ".dot", "a:b", "50%", "%2F", "[x]*", ""]
+    rows = [play("Ada", title, person=persons[i % 10]) for i, title in enumerate(AWKWARD)]
     plays, folder = history(spark, *rows), str(tmp_path / "out [1]")
     written = tsv.write_person_tsv(plays, folder)
 
     names = sorted((f"{person}_hydrated.tsv",) for person in persons)
     assert rows_of(written) == rows_of(tsv.list_outputs(spark, folder), "file_name") == names
     assert [path.name for path in tmp_path.iterdir()] == ["out [1]"]
-    expected = plays.selectExpr("*", "personID || '_hydrated.tsv' AS file_name")
+    expected = plays.selectExpr(
+        "* EXCEPT (personID)", "nullif(personID, '')", "personID || '_hydrated.tsv'"
+    )
     assert rows_of(tsv.read_person_tsv(spark, folder, plays.schema)) == rows_of(expected)
 
 
