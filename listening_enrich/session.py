@@ -49,7 +49,11 @@ STARTUP_SETTINGS = {
 
 def tune_session(spark: SparkSession) -> SparkSession:
     """Apply each runtime setting that the owner of the session has not chosen already."""
-    for key, value in RUNTIME_SETTINGS.items():
+    settings = dict(RUNTIME_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # A stream keeps a state store for each partition, and 200 of them swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
