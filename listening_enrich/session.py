@@ -16,6 +16,7 @@ RUNTIME_SETTINGS = {
     # Plays compress so well that a partition is slow long before it reaches the default limits.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Where every partition of the track side is measured to be this small, plays need no sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Outputs are many small files, and the default of 4 MB a file starves each task.
