@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from listening_enrich.functions.file_names import PERSON_PATTERN, is_history_file
 from listening_enrich.matching.enrich import TrackSource, hydrate
 from listening_enrich.operators.joins import join_on
+from listening_enrich.operators.windows import top_per_group
 from listening_enrich.plans.progress import audit, skip_done
 from listening_enrich.sources.files import list_files, read_texts
 from listening_enrich.sources.histories import (
@@ -24,6 +25,9 @@ from listening_enrich.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+# The log names this many persons or files of each kind. `RunReport.files` has them all.
+NAMES_IN_LOG = 20
+
 _NOTICES = {
     "skipped": "Skipped %d person(s) whose output already exists: %s",
     "held_back": "Held back %d person(s) because of a malformed file: %s",
@@ -50,15 +54,18 @@ class RunReport:
         return chosen.select("personID").distinct()
 
     def log(self) -> RunReport:
-        """Warn of everything that was passed over, in one line for each kind."""
-        subject = "IF(outcome = 'ignored', file_name, personID)"
-        summary = self.files.groupBy("outcome").agg(
-            F.expr(f"count(DISTINCT {subject})"),
-            F.expr(f"array_join(array_distinct(array(min({subject}), max({subject}))), ' ... ')"),
+        """Warn of what was passed over: one line for each kind, with its count and first names."""
+        subjects = (
+            self.files.where(F.col("outcome").isin(*_NOTICES))
+            .selectExpr("outcome", "IF(outcome = 'ignored', file_name, personID) AS subject")
+            .distinct()
         )
-        for outcome, count, examples in sorted(summary.collect()):
-            if outcome in _NOTICES:
-                logger.warning(_NOTICES[outcome], count, examples)
+        first = top_per_group(subjects, ["outcome"], "subject", NAMES_IN_LOG)
+        named = first.groupBy("outcome").agg(F.expr("sort_array(collect_list(subject))"))
+        summary = subjects.groupBy("outcome").count().join(named, "outcome")
+        for outcome, count, names in sorted(summary.collect()):
+            more = ", ..." if count > len(names) else ""
+            logger.warning(_NOTICES[outcome], count, ", ".join(names) + more)
         return self
 
 

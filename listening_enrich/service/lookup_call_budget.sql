@@ -12,3 +12,5 @@ FROM scoped
 JOIN track_matches
   ON artist_name IS NOT DISTINCT FROM artistName AND track_name IS NOT DISTINCT FROM trackName
 GROUP BY scope, personID
+UNION ALL
+SELECT 'all', NULL, 0, 0, 0, 0 WHERE NOT EXISTS (FROM plays)

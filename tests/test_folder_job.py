@@ -53,8 +53,11 @@ def test_a_run_writes_the_pending_and_a_second_run_only_the_mended(job, tmp_path
     assert read_output(tmp_path, "003_hydrated.tsv").shape == (0, 25)
     assert rows_of(report.persons("skipped")) == [("P10",)]
     assert rows_of(report.persons("held_back")) == [("P4",)]
-    for notice in ("Skipped 1 person", "Held back 1 person", "Ignored 2 file"):
-        assert notice in caplog.text
+    assert caplog.messages[-3:] == [
+        "Held back 1 person(s) because of a malformed file: P4",
+        "Ignored 2 file(s) that are no person's history: History_music_0.json, P1_notes.txt",
+        "Skipped 1 person(s) whose output already exists: P10",
+    ]
 
     late = {"P4_History_music_1.json": "[]", "P1_History_music_2.json": export(("Bo", "Kiln"))}
     write_folder(tmp_path / "in", late)
