@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from listening_enrich.storage.scratch import materialize_measured
 
-# The most that `lookup_join` broadcasts, counted as the rows' size in memory.
+# The most that a measured side may take in memory and still be broadcast.
 BROADCAST_BYTES = 128 * 1024 * 1024
 
+# A share of a hot key in `lookup_join` is at most this many times smaller than an average task.
+SHARES_PER_TASK = 4
+
 # The most row combinations that `bucket_join` asks of one task for one bucket.
 COMBINATIONS_PER_TASK = 1_000_000
 
@@ -34,29 +38,41 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
     return joined if how in ("semi", "anti") else joined.drop(*aliases.values())
 
 
+def broadcast_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store and measure a side to be joined on `keys`; broadcast it up to `BROADCAST_BYTES`."""
+    stored, total = _store_sized(rows, keys)
+    return F.broadcast(stored) if total["bytes"] <= BROADCAST_BYTES else stored
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "left"
 ) -> DataFrame:
-    """`join_on` a table with one row per key, without shuffling the rows of the frequent keys.
+    """`join_on` a table with one row per key, reading `rows` once and overloading no task.
 
     The lookup's column `weight`, which is dropped, says how many of `rows` have each key. The
-    lookup is stored and measured, and broadcast if it fits in `BROADCAST_BYTES`. If not, a key is
-    broadcast when its share of the rows is at least its share of that budget. The shares add up to
-    1, so these keys fit, and every key that is left to the shuffle has a tiny share of the rows.
+    lookup is stored and measured, and broadcast if it fits in `BROADCAST_BYTES`. If not, both sides
+    are shuffled, and a key with more rows than a fraction of a task is dealt into shares of that
+    size. There are only `SHARES_PER_TASK` such keys for each task, so their list is broadcast.
     """
-    sized = lookup.selectExpr("*", f"{_row_bytes(lookup.schema, keys)} AS _bytes")
-    stored, total = materialize_measured(
-        sized, F.expr("coalesce(sum(_bytes), 0) AS bytes"), F.expr(f"sum({weight}) AS weight")
-    )
+    stored, total = _store_sized(lookup, keys, F.expr(f"sum({weight}) AS weight"))
     if total["bytes"] <= BROADCAST_BYTES:
-        return join_on(rows, F.broadcast(stored.drop("_bytes", weight)), keys, how)
+        return join_on(rows, F.broadcast(stored.drop(weight)), keys, how)
 
-    is_frequent = f"{weight} / {total['weight']} >= _bytes / {BROADCAST_BYTES}"
-    frequent = stored.where(is_frequent).drop("_bytes", weight)
-    rare = stored.where(f"NOT ({is_frequent})").drop("_bytes", weight)
-    rest = join_on(rows, F.broadcast(frequent.select(*keys)), keys, "anti")
-    shuffled = join_on(rest, rare.hint("merge"), keys, how)
-    return join_on(rows, F.broadcast(frequent), keys, "inner").union(shuffled)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.ceil(F.col(weight) / max(total["weight"] or 0, 1) * tasks * SHARES_PER_TASK)
+    key_hash = F.xxhash64(*keys)
+    hot = F.broadcast(
+        stored.where(shares > 1).groupBy(key_hash.alias("_hot")).agg(F.max(shares).alias("_shares"))
+    )
+
+    def with_share(side: DataFrame, share: str) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_share", F.expr(share)).drop("_hot", "_shares")
+
+    # The number of its task tells a row from its copies, and stays the same when a task is rerun.
+    dealt = with_share(rows, "pmod(spark_partition_id(), coalesce(_shares, 1))")
+    copied = with_share(stored.drop(weight), "explode(sequence(0L, coalesce(_shares, 1) - 1))")
+    return join_on(dealt, copied.hint("merge"), [*keys, "_share"], how).drop("_share")
 
 
 def bucket_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -88,6 +104,13 @@ def bucket_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return dealt.join(copied.hint("merge"), ["bucket", "_share"]).drop("_share")
 
 
+def _store_sized(
+    rows: DataFrame, keys: Sequence[str], *measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    size = F.expr(f"coalesce(sum({_row_bytes(rows.schema, keys)}), 0) AS bytes")
+    return materialize_measured(rows, size, *measures)
+
+
 def _row_bytes(schema: StructType, keys: Sequence[str]) -> str:
     """SQL for about the memory that a row takes in a hash table, which holds its keys twice."""
     sizes = [str(32 + 16 * (len(schema) + len(keys)))]

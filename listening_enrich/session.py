@@ -19,6 +19,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Where every partition of the track side is measured to be this small, plays need no sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A Python task holds several copies of a batch, and rows may be whole files or texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Outputs are many small files, and the default of 4 MB a file starves each task.
     "spark.sql.files.openCostInBytes": "256k",
     # A stream looks up each file of a batch in a task of its own, up to this many tasks.
@@ -48,10 +50,15 @@ STARTUP_SETTINGS = {
 }
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the tasks run in the same process as the session."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune_session(spark: SparkSession) -> SparkSession:
     """Apply each runtime setting that the owner of the session has not chosen already."""
     settings = dict(RUNTIME_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
+    if is_single_machine(spark):
         # A stream keeps a state store for each partition, and 200 of them swamp one machine.
         settings["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
     for key, value in settings.items():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,10 @@ class StoragePath:
         if not self._system.createNewFile(self._path):
             raise FileExistsError(str(self))
 
+    def write_new_file(self, content: bytes) -> None:
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(content)
+
     def rename(self, target: StoragePath) -> None:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")

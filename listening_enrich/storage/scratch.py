@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from listening_enrich.session import is_single_machine
 from listening_enrich.storage.paths import OwnFolder, StoragePath
 
 _scratch_by_application: dict[str, OwnFolder] = {}
@@ -24,8 +25,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
         return scope.new_subfolder(purpose)
     application = spark.sparkContext.applicationId
     if application not in _scratch_by_application:
-        shared = StoragePath(spark, _shared_folder(spark))
-        _scratch_by_application.setdefault(application, shared.new_subfolder("listening-enrich"))
+        folder = shared_folder(spark).new_subfolder("listening-enrich")
+        _scratch_by_application.setdefault(application, folder)
     return _scratch_by_application[application].new_subfolder(purpose)
 
 
@@ -65,13 +66,14 @@ def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *measures)), observation.get
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> StoragePath:
+    """The folder that ``spark.checkpoint.dir`` names. Only a single machine may do without."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return configured
-    if not context.master.startswith("local"):
+        return StoragePath(spark, configured)
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     folder = tempfile.mkdtemp(prefix="listening-enrich-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return StoragePath(spark, f"file:{folder}")
