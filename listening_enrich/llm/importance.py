@@ -21,6 +21,13 @@ from listening_enrich.llm.frames import bounded_sample, kth_largest, uniform
 from listening_enrich.llm.words import BY_SPACE_AND_PUNCTUATION, Words, text_slices
 from listening_enrich.storage.scratch import materialize
 
+# Weights are comparable between examples of one length, here 128 tokens with their bigrams. A
+# longer text weighs what its average example does, or its length would outweigh its quality.
+NGRAMS_PER_EXAMPLE = 256
+
+# One in this many good labels stays out of the target, to show how unseen good text is weighed.
+_CALIBRATION_FOLDS = 4
+
 # Every token that is followed by itself counts in this bucket. Hashed apart, such bigrams would
 # each be too rare to give away a text that is stuffed with keywords.
 _STUTTER_BUCKET = 0
@@ -56,7 +63,7 @@ class ImportanceModel:
                 for found, owners in _ngram_buckets(texts[part], len(log_ratios)):
                     sums[part] += np.bincount(owners, log_ratios[found], len(sums[part]))
                     counts[part] += np.bincount(owners, minlength=len(sums[part]))
-            return pa.array(sums, mask=counts == 0)
+            return pa.array(sums / np.maximum(counts / NGRAMS_PER_EXAMPLE, 1), mask=counts == 0)
 
         return log_weights(text)
 
@@ -105,19 +112,23 @@ def resample_by_quality(
     judged = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
     verdicts = judged.agg(F.expr("min(quality) > 0 AS good"))
     verdicts = F.broadcast(materialize(bounded_sample(verdicts, ["doc_id"], max_labels, seed + 1)))
-    model = ImportanceModel.fit(docs.join(verdicts.where("good"), "doc_id", "semi"), docs)
+    in_target = F.col("good") & (uniform(seed + 2, "doc_id") * _CALIBRATION_FOLDS > 1)
+    model = ImportanceModel.fit(docs.join(verdicts.where(in_target), "doc_id", "semi"), docs)
     keys = gumbel_keys(docs, model, seed)
-    return gumbel_top_k(keys, _separating_count(keys, verdicts) if k is None else k)
+    if k is None:
+        k = _separating_count(keys, verdicts.withColumn("in_target", in_target))
+    return gumbel_top_k(keys, k)
 
 
 def _separating_count(keys: DataFrame, verdicts: DataFrame) -> int:
     """How many documents lie above the lowest cut in weight that misjudges the fewest labels."""
-    # On this scale the weights of even the longest texts fall into fewer than 2,000 bins.
+    vote = f"IF(good, IF(in_target, 1, {_CALIBRATION_FOLDS}), IF(NOT good, -1, 0))"
+    # On this scale all possible weights fall into fewer than 1,000 bins.
     bins = (
         keys.where("log_weight IS NOT NULL")
         .join(verdicts, "doc_id", "left")
         .groupBy(F.expr("floor(32 * asinh(log_weight))"))
-        .agg(F.count("*"), F.expr("count_if(good) - count_if(NOT good)"))
+        .agg(F.count("*"), F.expr(f"sum({vote})"))
     )
     best, gain, above = (0, 0), 0, 0
     for _, count, surplus_of_good in sorted(bins.collect(), reverse=True):
