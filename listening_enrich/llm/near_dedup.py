@@ -64,8 +64,8 @@ def near_duplicates(
 
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = _spokes_and_hubs(linkable.select("fingerprint", "doc_id"), "fingerprint")
-    copies = materialize(copies.where("doc_id != star").select("doc_id", "star"))
-    in_buckets = linkable.join(copies, "doc_id", "anti").select(
+    copies = materialize(copies.where("doc_id != star"))
+    in_buckets = linkable.join(copies, ["doc_id", "fingerprint"], "anti").select(
         F.explode("buckets").alias("bucket"), "doc_id", "n_shingles"
     )
     members = materialize(_spokes_and_hubs(in_buckets, "bucket"))
@@ -83,7 +83,7 @@ def near_duplicates(
     placed = materialize(with_component(members, "doc_id", links, "component"))
     missed = _confirmed_links(_stars_of_strays(placed), sets, least)
 
-    all_links = placed.select("doc_id", "component").union(missed).union(copies)
+    all_links = placed.select("doc_id", "component").union(missed).union(copies.drop("fingerprint"))
     rows = with_component(sketches.select("doc_id", "n_shingles"), "doc_id", all_links, "component")
     return rows.selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"

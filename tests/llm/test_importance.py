@@ -39,7 +39,7 @@ def test_documents_are_drawn_in_proportion_to_their_weight(spark):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'a', 'b') AS text")
     target = documents(spark, enumerate(["a", "a", "a", "b"]))
     keys = gumbel_keys(docs, ImportanceModel.fit(target, docs, smoothing=1e-9))
-    drawn = [doc_id % 2 for (doc_id,) in rows_of(gumbel_top_k(keys, 1000).where("selected"), "doc_id")]
+    drawn = [row.doc_id % 2 for row in gumbel_top_k(keys, 1000).where("selected").collect()]
     assert len(drawn) == 1000 and drawn.count(0) == pytest.approx(750, abs=45)
 
 
