@@ -44,6 +44,11 @@ def person_of_input(column: str = "file_name", pattern: str = PERSON_PATTERN) ->
     return F.when(has_person, F.regexp_extract(column, pattern, 1))
 
 
+def prefix_of(person: str, pattern: str = PERSON_PATTERN) -> str:
+    """What all of a person's file names start with; nothing is known under another `pattern`."""
+    return f"{person}_" if pattern == PERSON_PATTERN else ""
+
+
 def person_of_output(column: str = "file_name") -> Column:
     """The person an output file was written for, or null for any other file."""
     return F.expr(

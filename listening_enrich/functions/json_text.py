@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,20 +15,45 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# The keys before and after a text in its envelope. A text cannot know them, so it cannot forge one.
+_OPENING, _CLOSING = secrets.token_hex(8), secrets.token_hex(8)
+
 # The parsed value, given the columns of `parse_document`. Null unless all of the text fitted.
-WHOLE_DOCUMENT = "IF(complete AND misfit IS NULL AND size(documents) = 1, documents[0], NULL)"
+WHOLE_DOCUMENT = (
+    f"IF(misfit IS NULL AND map_keys(documents) = array('{_OPENING}', '{_CLOSING}'),"
+    f" documents['{_OPENING}'], NULL)"
+)
+
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
+_RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
 
 
-def parse_document(column: str, data_type: str) -> Column:
+def parse_document(column: Column | str, data_type: str) -> Column:
     """Parse a text that should be exactly one JSON value of `data_type`.
 
     On its own, `from_json` ignores whatever follows the first value, takes a lone object for a
     list and keeps the readable half of a cut-off text. Inside an envelope each of these shows.
 
-    Gives three columns: `documents` (the values found), `complete` (whether parsing reached the
-    end) and `misfit` (not null if anything was unreadable or of the wrong type). They come from a
-    generator, which keeps the optimizer from parsing the text again for every use of them.
+    Gives the two columns that `WHOLE_DOCUMENT` reads. They come from a generator, which keeps the
+    optimizer from parsing the text again for every use of them.
     """
-    envelope = F.concat(F.lit('{"documents":['), column, F.lit('],"complete":true}'))
-    schema = f"documents array<{data_type}>, complete boolean, misfit string"
-    return F.inline(F.array(F.from_json(envelope, schema, _STANDARD_JSON)))
+    return F.inline(F.array(_in_envelope(column, data_type)))
+
+
+def is_one_value(column: Column | str) -> Column:
+    """Whether a text is exactly one JSON value, of whatever type."""
+    keys = F.map_keys(_in_envelope(column, "string")["documents"])
+    return keys.eqNullSafe(F.lit([_OPENING, _CLOSING]))
+
+
+def numbers_as_text(column: str, fields: Sequence[str]) -> Column:
+    """Quote the numbers in these fields of a JSON text. Read bare, ``1.50`` would be ``1.5``."""
+    field = rf'("(?:{"|".join(map(re.escape, fields))})"\s*:\s*)'
+    quoted = F.regexp_replace(column, f"{field}({_NUMBER})", '$1"$2"')
+    return F.when(F.col(column).rlike(_RESPELLED_NUMBER), quoted).otherwise(F.col(column))
+
+
+def _in_envelope(column: Column | str, data_type: str) -> Column:
+    before, after = '{"documents":{"' + _OPENING + '":', ',"' + _CLOSING + '":null}}'
+    schema = f"documents map<string, {data_type}>, misfit string"
+    return F.from_json(F.concat(F.lit(before), column, F.lit(after)), schema, _STANDARD_JSON)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from listening_enrich.matching.resolve import resolve
+from listening_enrich.matching.resolve import best_tracks, resolve_in
 from listening_enrich.schemas import ARTIST_COLUMNS, STORED_FEATURE_NAMES
+from listening_enrich.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -20,15 +21,25 @@ class Catalog:
             artist first) and `search_rank` (order among hits, lower first).
         features: `track_id` and the audio features. Only needed for jobs that ask for them.
         artists: `artist_id`, `genres` and `popularity`. Only needed for jobs that ask for them.
+        index: The track that each artist and title leads to, once `prepared` has stored it.
     """
 
     tracks: DataFrame
     features: DataFrame | None = None
     artists: DataFrame | None = None
+    index: DataFrame | None = None
+
+    def prepared(self) -> Catalog:
+        """The catalog, checked for repeated ids and ranked once for all later matches."""
+        if self.index is not None:
+            return self
+        self.require_unique_ids()
+        return replace(self, index=materialize(best_tracks(self.tracks)))
 
     def match(self, pairs: DataFrame) -> DataFrame:
         """Add the match columns to distinct pairs."""
-        return resolve(pairs, self.tracks).drop("attempt")
+        index = best_tracks(self.tracks) if self.index is None else self.index
+        return resolve_in(pairs, index).drop("attempt")
 
     def audio_features(self, matches: DataFrame | None = None) -> DataFrame:
         """Features by trackID. The table is at hand, so it is not narrowed down to `matches`."""

@@ -5,12 +5,21 @@ from __future__ import annotations
 import logging
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from listening_enrich.functions.names import outcome_counts
+from listening_enrich.functions.names import is_matched, outcome_counts
 from listening_enrich.matching.resolve import count_pairs, distinct_pairs, matched_only
 from listening_enrich.operators.joins import join_on, lookup_join
-from listening_enrich.schemas import ARTIST_COLUMNS, FEATURES, LINKS, PAIR
+from listening_enrich.schemas import (
+    ARTIST_COLUMNS,
+    ERROR,
+    FAILURE_FIELDS,
+    FEATURES,
+    LINKS,
+    MATCH_COLUMNS,
+    PAIR,
+)
 from listening_enrich.storage.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
@@ -21,8 +30,11 @@ _OUTCOMES = "Tracks found: %(found)d, missing: %(missing)d, in error: %(errors)d
 class TrackSource(Protocol):
     """Where matches, features and artist attributes come from: a `Catalog` or a `Service`."""
 
+    def prepared(self) -> TrackSource:
+        """The source, checked and made ready for a job that writes outputs or uses it often."""
+
     def match(self, pairs: DataFrame) -> DataFrame:
-        """Add the match columns to distinct pairs."""
+        """Add the match columns to distinct pairs, and their `failure` if searches can fail."""
 
     def audio_features(self, matches: DataFrame) -> DataFrame:
         """One row per trackID, covering the tracks in `matches` that have features."""
@@ -31,24 +43,29 @@ class TrackSource(Protocol):
         """One row per artistID, covering the artists in `matches` that are known."""
 
 
-def enrich_pairs(
-    pairs: DataFrame,
+def enrich_pairs(pairs: DataFrame, source: TrackSource, **flags: bool) -> DataFrame:
+    """Add the match columns to distinct pairs, and what the flags of `enrich_matches` ask for."""
+    return enrich_matches(source.match(pairs), source, **flags)
+
+
+def enrich_matches(
+    matches: DataFrame,
     source: TrackSource,
     *,
     audio_features: bool = False,
     artist_info: bool = False,
     return_all: bool = False,
 ) -> DataFrame:
-    """Add the match columns, and on request more, to distinct pairs.
+    """Add what is asked for to pairs that have their match columns.
 
     Args:
-        pairs: One row for each `artistName` and `trackName`. Other columns pass through.
-        source: The catalog or service to look the names up in.
+        matches: One row for each `artistName` and `trackName`. Other columns pass through.
+        source: The catalog or service to look the ids up in.
         audio_features: Add the matched track's audio features.
         artist_info: Add the genres and popularity of its main artist.
         return_all: Add both.
     """
-    tracks = matches = source.match(pairs)
+    tracks = matches
     if audio_features or return_all:
         tracks = add_audio_features(tracks, source.audio_features(matches))
     if artist_info or return_all:
@@ -59,7 +76,7 @@ def enrich_pairs(
 def enrich_tracks(
     history: DataFrame, source: TrackSource, *, report: bool = False, **flags: bool
 ) -> DataFrame:
-    """One enriched row per distinct pair of `history`. Takes the flags of `enrich_pairs`.
+    """One enriched row per distinct pair of `history`. Takes the flags of `enrich_matches`.
 
     With `report`, the rows are computed right away and their outcomes are logged.
     """
@@ -73,16 +90,39 @@ def enrich_tracks(
 def hydrate(history: DataFrame, source: TrackSource, **flags: bool) -> DataFrame:
     """Every row of `history` once, with all its columns and what was found for its names.
 
-    Takes the flags of `enrich_pairs`. The names are looked up, and their outcomes logged, when this
-    is called; only the join with the plays is lazy.
+    Takes the flags of `enrich_matches`. The names are looked up, and their outcomes logged, when
+    this is called; only the join with the plays is lazy.
     """
+    return hydrate_matched(history, source.match(count_pairs(history)), source, **flags)
+
+
+def hydrate_matched(
+    history: DataFrame, matches: DataFrame, source: TrackSource, **flags: bool
+) -> DataFrame:
+    """`hydrate`, given the `matches` of the history's counted pairs."""
     outcomes = Observation()
-    tracks = enrich_pairs(count_pairs(history), source, **flags)
+    tracks = enrich_matches(matches, source, **flags)
     plays = join_back(history, tracks.observe(outcomes, *outcome_counts()))
     logger.info(_OUTCOMES, outcomes.get)
     return plays
 
 
+def error_reasons(matches: DataFrame) -> DataFrame:
+    """The pairs of `matches` that are in ERROR, with the `reason` in place of the match columns.
+
+    The reason is ``null_name``, or that of the failed call, whose `attempt`, `query_text`,
+    `http_status` and `error` follow.
+    """
+    if "failure" not in matches.columns:
+        matches = matches.withColumn("failure", F.lit(None).cast(f"struct<{FAILURE_FIELDS}>"))
+    return matches.where(f"trackID = '{ERROR}'").selectExpr(
+        *PAIR,
+        "IF(artistName IS NULL OR trackName IS NULL, 'null_name', failure.reason) AS reason",
+        *(f"failure.{name}" for name in ("attempt", "query_text", "http_status", "error")),
+        *matches.drop(*PAIR, *MATCH_COLUMNS, "failure").columns,
+    )
+
+
 def with_track_columns(
     history: DataFrame, source: TrackSource, *columns: str, keep_unmatched: bool = False
 ) -> DataFrame:
@@ -99,23 +139,23 @@ def with_track_columns(
 
 def add_audio_features(matches: DataFrame, features: DataFrame) -> DataFrame:
     """Add every column of `features` by trackID. Rows without features get nulls."""
-    return join_on(matches, features, ["trackID"])
+    return _join_by_id(matches, features, "trackID", is_matched())
 
 
 def add_artist_info(matches: DataFrame, artists: DataFrame) -> DataFrame:
     """Add genres and popularity by artistID. Rows without a known artist get nulls."""
-    return join_on(matches, artists.where("artistID IS NOT NULL"), ["artistID"])
+    return _join_by_id(matches, artists, "artistID", F.col("artistID").isNotNull())
 
 
 def prune_columns(tracks: DataFrame) -> DataFrame:
     """Drop what only served the lookup: the links, a repeated id and the call that answered."""
-    return tracks.drop(*LINKS, "id", "request_id", "fetched_at")
+    return tracks.drop(*LINKS, "id", "request_id", "fetched_at", "failure")
 
 
 def join_back(history: DataFrame, tracks: DataFrame, how: str = "left") -> DataFrame:
     """Give each row of `history` the row of `tracks` with its exact names; personID comes last.
 
-    Plays of much-played pairs are never shuffled. Which these are is told by the column `plays` of
+    The plays of a much-played pair never meet in one task. Which these are is told by `plays` of
     `count_pairs`; if `tracks` has not kept it, the pairs are counted again.
     """
     if "plays" not in tracks.columns:
@@ -153,4 +193,13 @@ def track_details(
             "trackID", "struct(* EXCEPT (trackID)) AS audio_features"
         )
         details = add_audio_features(details, records)
-    return details
+    return details.drop("failure")
+
+
+def _join_by_id(matches: DataFrame, table: DataFrame, id_column: str, has_id: Column) -> DataFrame:
+    """Left join. A row without an id gets a key of its own that fits nothing, so none is hot."""
+    identity = [name for name in (id_column, *PAIR, "personID") if name in matches.columns]
+    stand_in = F.concat(F.lit("no id "), F.xxhash64(*identity).cast("string"))
+    key = F.when(has_id, F.col(id_column)).otherwise(stand_in)
+    by_id = table.withColumnRenamed(id_column, "_id")
+    return matches.join(by_id, key == F.col("_id"), "left").drop("_id")

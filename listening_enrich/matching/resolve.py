@@ -106,8 +106,13 @@ def resolve(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
     The catalog is cut down to one track per name before the join, so a name with very many
     releases costs no more than any other, and all attempts share that one join.
     """
+    return resolve_in(pairs, best_tracks(tracks))
+
+
+def resolve_in(pairs: DataFrame, index: DataFrame) -> DataFrame:
+    """`resolve`, given the catalog's `best_tracks`."""
     attempts = search_attempts(pairs).select("*", *name_keys("tried_artist", "tried_title"))
-    hits = attempts.join(best_tracks(tracks), NAME_KEYS, "left")
+    hits = attempts.join(index, NAME_KEYS, "left")
     nameless = F.expr("artistName IS NULL OR trackName IS NULL")
     return first_per_group(hits, PAIR, "trackID IS NULL, attempt").select(
         *pairs.columns,

@@ -33,8 +33,10 @@ _FIELDS = ("artist", "title")
 def search_by_words(history: DataFrame, catalog: Catalog, min_agreement: float = 0.55) -> DataFrame:
     """Each pair's most relevant track that agrees enough in both names, and its `score`.
 
-    A pair that the plain match finds keeps that track with the top score of 1, so only the others
-    go through the word index. Without a hit the pair keeps its marker, and has no score.
+    Hits are in one order: the track that `resolve` finds by the exact names, which has the top
+    score of 1; then the higher score; then the lower search_rank, nulls last; then the smaller id.
+    So a pair with an exact match need not go through the word index. Without a hit the pair keeps
+    its marker, and has no score.
     """
     matches = materialize(catalog.match(distinct_pairs(history)))
     missing = matches.where(f"trackID = '{MISSING}'").select(*PAIR, *name_keys(*PAIR))

@@ -9,6 +9,9 @@ ARTIST_COLUMNS = ["genres", "popularity"]
 MISSING = "MISSING"
 ERROR = "ERROR"
 
+# Why a search could not be made, as a source that makes calls records it beside the marker.
+FAILURE_FIELDS = "reason string, query_text string, http_status int, error string, attempt int"
+
 # The fields of one play in an exported history file.
 PLAY_FIELDS = "endTime string, artistName string, trackName string, msPlayed bigint"
 PLAY_COLUMNS = ["endTime", "artistName", "trackName", "msPlayed"]

@@ -9,12 +9,15 @@ only the chosen files are opened.
 from __future__ import annotations
 
 import math
+import os
 import re
 import shutil
 import uuid
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,25 +36,46 @@ _MEGABYTE = 1024 * 1024
 _BYTES_PER_TASK = 128 * _MEGABYTE
 _BYTES_PER_BATCH = 8 * _MEGABYTE
 _NAMES_PER_BATCH = 50_000
+_MAX_LISTING_TASKS = 64
+_LISTING = "file_name string, size_bytes bigint, modified_at timestamp"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A snapshot of the files directly in `folder`: file_name, size_bytes and modified_at."""
-    return materialize(scan_folder(spark, folder))
+def list_files(
+    spark: SparkSession, folder: str, *, prefix: str = "", manifest: DataFrame | None = None
+) -> DataFrame:
+    """A snapshot of the files directly in `folder`: file_name, size_bytes and modified_at.
 
+    A mounted folder is walked by several tasks at once, each of which looks up its own share of the
+    names and holds only a batch of them. Other storage can only be listed whole, so give a large
+    folder there a `manifest`.
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `list_files`, but the folder is listed anew whenever the frame is computed."""
+    Args:
+        prefix: Only names that start with it are looked up.
+        manifest: A table of the folder's file_name, such as a bucket's inventory, to use in place
+            of listing it. If it lacks size_bytes or modified_at, tasks look them up name by name,
+            and names without a file are left out.
+    """
     location = StoragePath(spark, folder)
     if not location.is_folder():
         raise FileNotFoundError(f"{location} is not a folder")
-    listing = spark.range(1, numPartitions=1).mapInArrow(
-        partial(_list, str(location)), "file_name string, size_bytes bigint, modified_at timestamp"
-    )
-    return listing.withColumn("modified_at", in_utc("modified_at"))
+    if manifest is None:
+        mounted = str(location).startswith("file:")
+        shares = min(spark.sparkContext.defaultParallelism, _MAX_LISTING_TASKS) if mounted else 1
+        listing = spark.range(shares, numPartitions=shares).mapInArrow(
+            partial(_list, str(location), prefix, shares), _LISTING
+        )
+    else:
+        named = manifest.where(F.col("file_name").startswith(prefix)).dropDuplicates(["file_name"])
+        if {"size_bytes", "modified_at"} <= set(manifest.columns):
+            listing = named.select("file_name", "size_bytes", "modified_at")
+        else:
+            listing = named.mapInArrow(partial(_look_up, str(location)), _LISTING)
+    if dict(listing.dtypes)["modified_at"] == "timestamp":
+        listing = listing.withColumn("modified_at", in_utc("modified_at"))
+    return materialize(listing)
 
 
 def read_texts(files: DataFrame, folder: str) -> DataFrame:
@@ -97,11 +121,29 @@ def open_folder(location: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
-def _list(location: str, _: Batches) -> Batches:
+def _list(location: str, prefix: str, shares: int, numbers: Batches) -> Batches:
+    system, folder = open_folder(location)
+    if not isinstance(system, fs.LocalFileSystem):
+        entries = system.get_file_info(fs.FileSelector(folder))
+        yield from _described(entry for entry in entries if entry.base_name.startswith(prefix))
+        return
+    (share,) = (number for batch in numbers for number in batch["id"].to_pylist())
+    with os.scandir(folder) as entries:
+        names = (entry.name for entry in entries if entry.name.startswith(prefix))
+        own = (name for name in names if zlib.crc32(os.fsencode(name)) % shares == share)
+        yield from _described(system.get_file_info(f"{folder}/{name}") for name in own)
+
+
+def _look_up(location: str, batches: Batches) -> Batches:
     system, folder = open_folder(location)
-    entries = [entry for entry in system.get_file_info(fs.FileSelector(folder)) if entry.is_file]
-    for start in range(0, len(entries), _NAMES_PER_BATCH):
-        batch = entries[start : start + _NAMES_PER_BATCH]
+    for batch in batches:
+        paths = [f"{folder}/{name}" for name in batch["file_name"].to_pylist()]
+        yield from _described(system.get_file_info(paths))
+
+
+def _described(entries: Iterable[fs.FileInfo]) -> Batches:
+    files = (entry for entry in entries if entry.is_file)
+    while batch := list(islice(files, _NAMES_PER_BATCH)):
         micros = [entry.mtime_ns // 1000 for entry in batch]
         yield pa.record_batch(
             {

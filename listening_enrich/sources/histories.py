@@ -6,31 +6,28 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from listening_enrich.functions.file_names import PERSON_PATTERN, is_history_file, person_of_input
-from listening_enrich.functions.json_text import parse_document
+from pyspark.sql.types import StringType, StructType
+
+from listening_enrich.functions.file_names import (
+    PERSON_PATTERN,
+    is_history_file,
+    person_of_input,
+    prefix_of,
+)
+from listening_enrich.functions.json_text import (
+    WHOLE_DOCUMENT,
+    is_one_value,
+    numbers_as_text,
+    parse_document,
+)
 from listening_enrich.schemas import PLAY_FIELDS
 from listening_enrich.sources.files import list_files, read_texts
 from listening_enrich.storage.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 
-_PROBLEM = r"""
-    CASE
-        WHEN NOT is_valid_utf8(file_text) THEN 'not UTF-8 text'
-        WHEN size(documents) = 0 THEN 'no content'
-        WHEN complete AND misfit IS NULL AND size(documents) = 1
-            AND forall(get(documents, 0), play -> play IS NOT NULL) THEN NULL
-        WHEN NOT file_text RLIKE r'\A\s*\[' THEN 'not a JSON array'
-        WHEN size(from_json(
-            concat('[', file_text, ',0]'), 'array<string>', map('allowSingleQuotes', 'false'))) = 2
-            THEN 'an element is not an object, or a field has the wrong type'
-        ELSE 'broken or cut-off JSON'
-    END
-"""
-
 
 class MalformedHistoryError(ValueError):
     """A history file is not one JSON array of plays."""
@@ -76,10 +73,12 @@ def parse_files(
     texts = files.select(
         "file_name", F.when(is_history_file(), F.col("file_text")).alias("file_text")
     )
-    parsed = texts.select("*", parse_document("file_text", f"array<struct<{fields}>>")).selectExpr(
-        "file_name",
-        f"IF(file_text IS NULL, NULL, {_PROBLEM}) AS problem",
-        "IF(problem IS NULL, get(documents, 0), NULL) AS plays",
+    of_text = [field.name for field in StructType.fromDDL(fields) if field.dataType == StringType()]
+    documents = parse_document(numbers_as_text("file_text", of_text), f"array<struct<{fields}>>")
+    parsed = (
+        texts.select("*", documents)
+        .withColumn("problem", _problem())
+        .selectExpr("file_name", "problem", f"IF(problem IS NULL, {WHOLE_DOCUMENT}, NULL) AS plays")
     )
     return tag_person(parsed, person_pattern)
 
@@ -128,9 +127,14 @@ def read_histories(
     extra_fields: str = "",
     skip_malformed: bool = False,
     person_pattern: str = PERSON_PATTERN,
+    manifest: DataFrame | None = None,
 ) -> Histories:
-    """Load the history files directly in `folder`; with `person`, no other file is opened."""
-    files = list_files(spark, folder).where(is_history_file())
+    """Load the history files directly in `folder`; with `person`, no other file is opened.
+
+    `manifest` stands in for listing the folder, as in `list_files`.
+    """
+    prefix = "" if person is None else prefix_of(person, person_pattern)
+    files = list_files(spark, folder, prefix=prefix, manifest=manifest).where(is_history_file())
     if person is not None:
         files = files.where(person_of_input(pattern=person_pattern) == person)
     return load_histories(
@@ -144,3 +148,18 @@ def read_histories(
 def union_histories(*histories: DataFrame) -> DataFrame:
     """Stack histories by column name. Repeats stay, and a column that a part lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), histories)
+
+
+def _problem() -> Column:
+    """Why a parsed file_text is malformed, or null."""
+    text = F.col("file_text")
+    return (
+        F.when(text.isNull(), None)
+        .when(~F.is_valid_utf8(text), "not UTF-8 text")
+        .when(F.expr(f"forall({WHOLE_DOCUMENT}, play -> play IS NOT NULL)"), None)
+        .when(text.rlike(r"\A\s*\z"), "no content")
+        .when(text.startswith("\N{BYTE ORDER MARK}"), "starts with a byte order mark")
+        .when(~text.rlike(r"\A\s*\["), "not a JSON array")
+        .when(is_one_value(text), "an element is not an object, or a field has the wrong type")
+        .otherwise("broken or cut-off JSON")
+    )

@@ -1,25 +1,35 @@
-"""Enriching history files as they arrive."""
+"""Enriching history files as they arrive.
+
+Spark's file source passes over empty files and names that start with ``_`` or ``.``, and stops at a
+name with a colon. So the stream follows a manifest of the names that have arrived, and each batch
+opens just its own files, in the same way as a folder run.
+"""
 
 from __future__ import annotations
 
+import math
+import time
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from listening_enrich.functions.file_names import person_of_input, source_file_name
+from listening_enrich.functions.file_names import PERSON_PATTERN, person_of_input
 from listening_enrich.matching.enrich import TrackSource, hydrate
-from listening_enrich.sources.files import scan_folder
-from listening_enrich.sources.histories import load_histories
+from listening_enrich.sources.files import list_files, read_texts
+from listening_enrich.sources.histories import Histories, load_histories
 from listening_enrich.sources.stored_table import StoredTable
 from listening_enrich.storage.paths import StoragePath, literal_path
+from listening_enrich.storage.scratch import materialize, scratch_scope
 from listening_enrich.streaming.base import StreamJob
 
+_ARRIVAL = "file_name string, size_bytes bigint"
+
 
 class FileHydration(StreamJob):
     """Watches an input folder and appends the enriched plays of each person's file, exactly once.
 
-    A file should get its name only when it is complete; until then, a leading ``_`` or ``.`` hides
-    it from the stream. A malformed file is quarantined and holds back no other. `flags` are those
-    of `hydrate`.
+    A file should get its ending ``.json`` only when it is complete. A malformed file is quarantined
+    and holds back no other. `extra_fields` and `person_pattern` are those of `FolderJob`, and
+    `flags` those of `hydrate`.
     """
 
     def __init__(
@@ -28,49 +38,67 @@ class FileHydration(StreamJob):
         folder: str,
         input_folder: str,
         source: TrackSource,
+        *,
+        extra_fields: str = "",
+        person_pattern: str = PERSON_PATTERN,
         **flags: bool,
     ) -> None:
         super().__init__(spark, folder)
-        self._input_folder = str(StoragePath(spark, input_folder))
-        self._source = source
-        self._flags = flags
+        self._input_folder = input_folder
+        self._source = source.prepared()
+        self._extra_fields, self._person_pattern, self._flags = extra_fields, person_pattern, flags
+        self._manifest = StoragePath(spark, f"{folder}/arrivals")
+        self._manifest.make_folder()
         self._plays = StoredTable(spark, f"{folder}/plays")
         self._quarantine = StoredTable(
             spark, f"{folder}/quarantine", "file_name string, personID string, problem string"
         )
 
-    def arrivals(self, files_per_batch: int = 10_000) -> DataFrame:
-        """The stream to `start` with: file_name and file_text of the persons' files."""
-        depth = len([step for step in self._input_folder.split("/") if step])
-        return (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-            # An upload may keep the date of its export, and must not be dropped for being old.
-            .option("maxFileAge", "36500d")
-            .load(literal_path(self._input_folder))
-            .where(f"size(split(_metadata.file_path, '/+')) = {depth + 1}")
-            .select(source_file_name().alias("file_name"), F.expr("string(content) AS file_text"))
-            .where(person_of_input().isNotNull())
-        )
+    def arrivals(self, files_per_batch: int = 10_000, named: DataFrame | None = None) -> DataFrame:
+        """Add the persons' new files to the manifest, and return it as the stream to `start` with.
+
+        The input folder is listed once, unless `named` has the file_name of what is new, as upload
+        notifications do. A stream that already runs gets the added files too.
+        """
+        path = literal_path(self._manifest)
+        with scratch_scope(self.spark):
+            files = list_files(self.spark, self._input_folder, manifest=named)
+            owned = files.where(person_of_input(pattern=self._person_pattern).isNotNull())
+            known = self.spark.read.schema(_ARRIVAL).parquet(path, recursiveFileLookup=True)
+            new = materialize(owned.join(known, "file_name", "anti").to(known.schema))
+            if count := new.count():
+                with StoragePath(self.spark, self.folder).new_subfolder("arriving") as staging:
+                    parts = new.repartition(math.ceil(count / files_per_batch))
+                    parts.write.parquet(str(staging / "names"))
+                    (staging / "names").rename(self._manifest / staging.name)
+        stream = self.spark.readStream.schema(_ARRIVAL).option("maxFilesPerTrigger", 1)
+        return stream.parquet(path, recursiveFileLookup=True)
+
+    def watch(self, pause_seconds: float) -> None:
+        """Keep looking for new files and enriching them, until the process is stopped."""
+        while True:
+            self.catch_up(self.arrivals())
+            time.sleep(pause_seconds)
 
     def read(self) -> DataFrame:
         if self._plays.exists():
             return self._plays.read()
-        nothing = load_histories(self._empty_files().limit(0)).plays
-        return hydrate(nothing, self._source, **self._flags)
+        nothing = self._load(self.spark.createDataFrame([], _ARRIVAL))
+        return hydrate(nothing.plays, self._source, **self._flags)
 
     def quarantined(self) -> DataFrame:
         """The malformed files so far, each with its `problem`."""
         return self._quarantine.read()
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        files = load_histories(batch.union(self._empty_files()), skip_malformed=True)
+        files = self._load(batch)
         self._quarantine.append(files.malformed, label)
         self._plays.append(hydrate(files.plays, self._source, **self._flags), label)
 
-    def _empty_files(self) -> DataFrame:
-        """Spark's file source has no row for a file of no bytes, so new ones are looked up."""
-        empty = scan_folder(self.spark, self._input_folder).where("size_bytes = 0")
-        files = empty.join(self.quarantined(), "file_name", "anti")
-        return files.where(person_of_input().isNotNull()).selectExpr("file_name", "'' AS file_text")
+    def _load(self, files: DataFrame) -> Histories:
+        return load_histories(
+            read_texts(files, self._input_folder),
+            extra_fields=self._extra_fields,
+            skip_malformed=True,
+            person_pattern=self._person_pattern,
+        )

@@ -27,6 +27,8 @@ CALLS = "request_id bigint, fetched_at timestamp_ntz, response_body string, http
 
 def study_dir(scale: str) -> str:
     """The folder of study tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

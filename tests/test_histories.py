@@ -31,6 +31,12 @@ PROBLEMS = {
     "[{}]\n[{}]": "broken or cut-off JSON",
     "[{}],[{}]": "broken or cut-off JSON",
     "[{}] and more": "broken or cut-off JSON",
+    '[{}]],"x":[1': "broken or cut-off JSON",
+    '[{}],"x":[{}]': "broken or cut-off JSON",
+    "[{}]}} junk": "broken or cut-off JSON",
+    '[{}]],"complete":true} junk': "broken or cut-off JSON",
+    '[{}]},"documents":{"x":[{}]': "broken or cut-off JSON",
+    "\N{BYTE ORDER MARK}[]": "starts with a byte order mark",
     "[{'trackName': 'Kiln'}]": "broken or cut-off JSON",
 }
 
@@ -50,6 +56,12 @@ def test_values_are_decoded_and_otherwise_unchanged(spark):
     ]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    text = r'[{"endTime": "\"trackName\": 2.0", "artistName" : 1e3, "trackName":1.50,"msPlayed":7}]'
+    plays = plays_in(parse_files(frame(spark, FILES, [("a.json", text)])))
+    assert rows_of(plays) == [("a.json", '"trackName": 2.0', "1e3", "1.50", 7, None)]
+
+
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("uploads") / "wave [1] 50%"
@@ -86,6 +98,17 @@ def test_persons_come_from_names_alone(spark, folder):
     assert ("P2",) in rows_of(discover_persons(files, r"^(P\d+)_"), "personID")
 
 
+def test_a_listing_is_shared_among_tasks_or_taken_from_a_manifest(spark, folder):
+    listing = list_files(spark, folder)
+    assert listing.select("_metadata.file_name").distinct().count() > 1
+    assert rows_of(list_files(spark, folder, manifest=listing)) == rows_of(listing)
+
+    own = rows_of(listing.where("startswith(file_name, 'P1_')"))
+    names = frame(spark, FILES, [*(row[:1] for row in own * 2), ("P1_absent.json",)])
+    assert rows_of(list_files(spark, folder, prefix="P1_")) == own
+    assert rows_of(list_files(spark, folder, manifest=names)) == own
+
+
 def test_one_person_is_read_without_touching_the_files_of_others(spark, folder):
     plays = read_histories(spark, folder, "P1").plays
     assert rows_of(plays, "trackName") == [("Harbor",), ("Harbor",), ("Kiln",)]
