@@ -31,6 +31,9 @@ NULL_TEXT = "NA"
 # A history starts with the four fields of a play, so these put a file in order of time.
 _SORT_COLUMNS = 4
 
+_NESTED_TYPES = (ArrayType, MapType, StructType)
+_STAGED, _SET_ASIDE = "_writing", "_replaced"
+
 _DIALECT = {
     "sep": "\t",
     "lineSep": "\n",
@@ -49,7 +52,16 @@ def write_person_tsv(plays: DataFrame, folder: str, persons: DataFrame | None =
     Rows are sorted by their first columns. Those without a person go to ``hydrated.tsv``, which has
     no personID column. Everyone in `persons` gets a file, if need be with the header only. Earlier
     files of the same names are replaced, each in one step, and all others stay as they are.
+
+    What a name on storage cannot hold is %-coded there (see `escape_name`), so person ``lab:1`` has
+    the file ``lab%3A1_hydrated.tsv``. The names that this module returns are decoded.
     """
+    combined = StoragePath(plays.sparkSession, folder) / COMBINED_OUTPUT
+    if combined.is_folder() and not (unowned := plays.where("personID IS NULL")).isEmpty():
+        write_combined_tsv(unowned, folder, single_file=True)
+        written = write_person_tsv(plays.where("personID IS NOT NULL"), folder, persons)
+        return written.union(plays.sparkSession.range(1).select(F.lit(COMBINED_OUTPUT)))
+
     rows = plays.selectExpr("*", "true AS _is_play")
     if persons is not None:
         rows = rows.unionByName(persons.select("personID"), allowMissingColumns=True)
@@ -76,27 +88,37 @@ def write_combined_tsv(plays: DataFrame, folder: str, *, single_file: bool = Fal
 
     That is a folder of parts, each with a header, unless `single_file` is set. A file can be
     replaced in one step but a folder cannot, so whenever one is involved the earlier output is kept
-    under a hidden name, which is logged.
+    under a hidden name, which is logged and listed by `superseded_outputs`. If a run stops between
+    the two renames, the next write or read of the folder finishes them.
     """
     parent = StoragePath(plays.sparkSession, folder)
-    target = parent / COMBINED_OUTPUT
+    target = _recovered_combined(parent)
     plays = plays.drop("personID")
     if single_file and not target.is_folder():
         write_person_tsv(plays.selectExpr("*", "string(NULL) AS personID"), folder)
         return
 
-    with parent.new_subfolder("_writing") as staging:
+    with parent.new_subfolder(_STAGED) as staging:
         if single_file:
             write_combined_tsv(plays, str(staging), single_file=True)
         else:
             as_json = {field.name: F.to_json(field.name) for field in _nested(plays.schema)}
             writer = plays.withColumns(as_json).write.options(**_DIALECT, extension="tsv")
             writer.csv(str(staging / COMBINED_OUTPUT), emptyValue="")
-        if target.exists():
-            earlier = parent.new_subfolder("_replaced")
-            target.rename(earlier)
-            logger.warning("The earlier %s was kept as %s", COMBINED_OUTPUT, earlier)
-        (staging / COMBINED_OUTPUT).rename(target)
+        earlier = parent / staging.name.replace(_STAGED, _SET_ASIDE)
+        try:
+            if target.exists():
+                target.rename(earlier)
+                logger.warning("The earlier %s was kept as %s", COMBINED_OUTPUT, earlier)
+        finally:
+            if not target.exists():
+                (staging / COMBINED_OUTPUT).rename(target)
+
+
+def superseded_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the combined outputs that later runs set aside. Nothing reads them any more."""
+    parent = StoragePath(spark, folder)
+    return [str(parent / name) for name in parent.names(f"{_SET_ASIDE}-*")]
 
 
 def list_outputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +136,28 @@ def read_person_tsv(spark: SparkSession, folder: str, schema: StructType) -> Dat
 
 def read_combined_tsv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The combined output in `folder`, be it a file or a folder of parts."""
-    return _read(spark, f"{folder}/{COMBINED_OUTPUT}", schema)
+    return _read(spark, str(_recovered_combined(StoragePath(spark, folder))), schema)
+
+
+def field_text(field: StructField) -> str:
+    """SQL for a column's value as it stands in a file, quoted if need be; null for null."""
+    nested = isinstance(field.dataType, _NESTED_TYPES)
+    text = f"{'to_json' if nested else 'string'}({_quoted(field.name)})"
+    if nested or isinstance(field.dataType, StringType):
+        awkward = " OR ".join(f"contains({text}, '{c}')" for c in ('"', r"\t", r"\n", r"\r"))
+        return f"""IF({awkward}, concat('"', replace({text}, '"', '""'), '"'), {text})"""
+    return text
+
+
+def _recovered_combined(parent: StoragePath) -> StoragePath:
+    """The combined output's path. A staged one is complete once its forerunner is set aside."""
+    target = parent / COMBINED_OUTPUT
+    for name in [] if target.exists() else parent.names(f"{_STAGED}-*"):
+        staged = parent / name / COMBINED_OUTPUT
+        if staged.exists() and (parent / name.replace(_STAGED, _SET_ASIDE)).exists():
+            staged.rename(target)
+            break
+    return target
 
 
 def _read(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -132,8 +175,7 @@ def _read(spark: SparkSession, path: str, schema: StructType, **options: str) ->
 
 
 def _nested(schema: StructType) -> list[StructField]:
-    kinds = (ArrayType, MapType, StructType)
-    return [field for field in schema if isinstance(field.dataType, kinds)]
+    return [field for field in schema if isinstance(field.dataType, _NESTED_TYPES)]
 
 
 def _quoted(name: str) -> str:
@@ -142,12 +184,8 @@ def _quoted(name: str) -> str:
 
 def _line(schema: StructType) -> str:
     """SQL for a row as one line. A null personID is left out, as it is from that file's header."""
-    nested = _nested(schema)
     fields = []
     for field in schema:
-        text = f"{'to_json' if field in nested else 'string'}({_quoted(field.name)})"
-        if field in nested or isinstance(field.dataType, StringType):
-            awkward = " OR ".join(f"contains({text}, '{c}')" for c in ('"', r"\t", r"\n", r"\r"))
-            text = f"""IF({awkward}, concat('"', replace({text}, '"', '""'), '"'), {text})"""
+        text = field_text(field)
         fields.append(text if field.name == "personID" else f"coalesce({text}, '{NULL_TEXT}')")
     return rf"concat(concat_ws('\t', {', '.join(fields)}), '\n')"

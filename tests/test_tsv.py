@@ -102,3 +102,20 @@ def test_a_file_with_other_columns_is_not_misread(spark, tmp_path):
     schema = frame(spark, "trackID string, personID string").schema
     with pytest.raises(Exception, match="P1_hydrated.tsv"):
         tsv.read_person_tsv(spark, str(tmp_path), schema).collect()
+
+
+def test_plays_without_a_person_replace_a_combined_folder(spark, tmp_path):
+    plays = spark.range(2).selectExpr("id", "IF(id = 0, NULL, 'P1') AS personID")
+    tsv.write_combined_tsv(plays, str(tmp_path))
+    written = tsv.write_person_tsv(plays, str(tmp_path))
+    assert rows_of(written) == [("P1_hydrated.tsv",), ("hydrated.tsv",)]
+    assert (tmp_path / "hydrated.tsv").read_text() == "id\n0\n"
+    (earlier,) = tsv.superseded_outputs(spark, str(tmp_path))
+    assert spark.read.csv(f"{earlier}/*.tsv", header=True).count() == 2
+
+
+def test_a_stop_between_the_two_renames_is_made_good(spark, tmp_path):
+    write_folder(tmp_path / "_writing-0" / "hydrated.tsv", {"part.tsv": "id\n0\n"})
+    write_folder(tmp_path / "_replaced-1", {"part.tsv": "id\n1\n"})
+    write_folder(tmp_path / "_writing-1" / "hydrated.tsv", {"part.tsv": "id\n2\n"})
+    assert rows_of(tsv.read_combined_tsv(spark, str(tmp_path), spark.range(0).schema)) == [(2,)]
