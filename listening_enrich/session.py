@@ -25,14 +25,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A stream looks up each file of a batch in a task of its own, up to this many tasks.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # The ICU case tables take many seconds to load in every new JVM; the JVM's own do not.
+    # The ICU case tables take many seconds to load in every new JVM; the JVM's own do not. They
+    # fold names alike, but for letters that are newer than the JVM's version of Unicode.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Streams remember every play they have seen, which is more than fits on a heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # These only take effect when a session starts.
@@ -59,7 +54,7 @@ def tune_session(spark: SparkSession) -> SparkSession:
     """Apply each runtime setting that the owner of the session has not chosen already."""
     settings = dict(RUNTIME_SETTINGS)
     if is_single_machine(spark):
-        # A stream keeps a state store for each partition, and 200 of them swamp one machine.
+        # A stored table has a bucket for each partition, and 200 of them swamp one machine.
         settings["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:

@@ -32,7 +32,10 @@ class StoredTable:
     applied once only, which makes a repeated delivery or micro-batch harmless. Earlier folders are
     never removed, so frames that were read before a change stay valid. One writer at a time.
 
-    Without a `schema`, the table takes that of the first rows written to it.
+    Without a `schema`, the table takes that of the first rows written to it. With `bucket_by`, SQL
+    expressions that never change for a key, rows are stored in buckets by their hash, so that a
+    reader can leave out the others. There is a bucket for each shuffle partition of the session
+    that first opens the table.
     """
 
     def __init__(
@@ -41,6 +44,7 @@ class StoredTable:
         folder: str,
         schema: StructType | str | None = None,
         keys: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._root = StoragePath(spark, folder)
@@ -48,6 +52,9 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._known = sorted(map(_parse_commit, self._log.names()))
+        self._bucket = None
+        if bucket_by:
+            self._bucket = f"pmod(xxhash64({', '.join(bucket_by)}), {self._buckets()}) AS _bucket"
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -57,13 +64,16 @@ class StoredTable:
         """The labels of the changes that are part of the table."""
         return [commit.label for commit in self._commits() if commit.label]
 
-    def read(self) -> DataFrame:
-        """The rows as of now; none if the table does not exist."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, or only the buckets that the rows of `near` would be stored in."""
+        buckets = None
+        if near is not None and self._bucket and self.exists():
+            buckets = [bucket for (bucket,) in near.selectExpr(self._bucket).distinct().collect()]
         commits = self._current_commits()
-        settled = self._scan([commit for commit in commits if commit.kind != "merge"])
+        settled = self._scan([commit for commit in commits if commit.kind != "merge"], buckets)
         merges = [commit for commit in commits if commit.kind == "merge"]
         if merges:
-            changes = self._scan(merges)
+            changes = self._scan(merges, buckets)
             newest = first_per_group(changes, self._keys, "_commit DESC") if merges[1:] else changes
             unchanged = join_on(settled, changes.select(*self._keys), self._keys, "anti")
             settled = unchanged.union(newest.where("NOT _deleted"))
@@ -92,6 +102,17 @@ class StoredTable:
         """Write the table anew as one folder, to speed up reading after many changes."""
         self.replace(self.read())
 
+    def superseded(self) -> list[str]:
+        """The folders that only frames read before the last rewrite can still need."""
+        earlier = self._commits()[: -len(self._current_commits())]
+        return [f"{self._root}/{commit.folder}" for commit in earlier]
+
+    def _buckets(self) -> int:
+        recorded = self._root / "_buckets"
+        if not recorded.names():
+            (recorded / self._spark.conf.get("spark.sql.shuffle.partitions")).make_empty_file()
+        return int(recorded.names()[0])
+
     def _commits(self) -> list[_Commit]:
         known = list(self._known)
         while newer := self._log.names(f"{len(known):09d}.*"):
@@ -105,16 +126,21 @@ class StoredTable:
         commits = self._commits()
         return commits[max((c.number for c in commits if c.kind == "replace"), default=0) :]
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        folders = [literal_path(f"{self._root}/{commit.folder}") for commit in commits]
+    def _scan(self, commits: list[_Commit], buckets: list[int] | None) -> DataFrame:
+        folders = [self._root / commit.folder for commit in commits]
+        if buckets is not None:
+            wanted = "_bucket={" + ",".join(map(str, buckets)) + "}"
+            folders = [f"{folder}/{name}" for folder in folders for name in folder.names(wanted)]
+        folders = list(map(literal_path, folders))
         if self._schema is None:
             if not folders:
                 raise FileNotFoundError(f"Nothing has been written to {self._root} yet")
-            self._schema = self._spark.read.parquet(folders[0]).drop("_commit", "_deleted").schema
+            first = self._spark.read.parquet(folders[0], recursiveFileLookup=True)
+            self._schema = first.drop("_commit", "_deleted").schema
         schema = StructType(list(self._schema)).add("_commit", "integer").add("_deleted", "boolean")
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*folders)
+        return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _commit(self, rows: DataFrame, kind: str, label: str, delete_if: str = "false") -> None:
         if label in self.labels():
@@ -125,7 +151,11 @@ class StoredTable:
         folder = self._root.new_subfolder("rows")
         columns = [f"`{name}`" for name in self._schema.names]
         stamped = rows.selectExpr(*columns, f"{number} AS _commit", f"{delete_if} AS _deleted")
-        stamped.write.parquet(str(folder))
+        if self._bucket:
+            bucketed = stamped.selectExpr("*", self._bucket).hint("rebalance", "_bucket")
+            bucketed.write.partitionBy("_bucket").parquet(str(folder))
+        else:
+            stamped.write.parquet(str(folder))
         entry = f"{number:09d}.{kind}.{folder.name}.{quote(label, safe='')}"
         (self._log / entry).make_empty_file()
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from listening_enrich.analysis.sessions import slot_totals, slotted, with_session_start
 from listening_enrich.functions.names import outcome_counts, search_query
@@ -12,7 +11,8 @@ from listening_enrich.functions.times import valid_time
 from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.enrich import with_track_columns
 from listening_enrich.matching.resolve import distinct_pairs
-from listening_enrich.schemas import MISSING, PAIR, PLAY_COLUMNS
+from listening_enrich.operators.joins import join_on
+from listening_enrich.schemas import MISSING, PAIR, PLAY_COLUMNS, PLAY_FIELDS
 from listening_enrich.sources.stored_table import StoredTable
 from listening_enrich.storage.scratch import materialize
 from listening_enrich.streaming.base import StreamJob
@@ -26,17 +26,17 @@ class LookupQueue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog) -> None:
         super().__init__(spark, folder)
-        self._catalog = catalog
-        self._queue = StoredTable(
-            spark, f"{folder}/queue", "artistName string, trackName string, query_text string"
-        )
+        self._catalog = catalog.prepared()
+        columns = "artistName string, trackName string, query_text string"
+        self._queue = StoredTable(spark, f"{folder}/queue", columns, bucket_by=PAIR)
 
     def read(self) -> DataFrame:
         return self._queue.read()
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        missing = self._catalog.match(distinct_pairs(batch)).where(f"trackID = '{MISSING}'")
-        new = missing.join(self.read(), PAIR, "anti")
+        matches = self._catalog.match(distinct_pairs(batch))
+        missing = materialize(matches.where(f"trackID = '{MISSING}'").select(*PAIR))
+        new = missing.join(self._queue.read(near=missing), PAIR, "anti")
         self._queue.append(new.withColumn("query_text", search_query(*PAIR)), label)
 
 
@@ -47,7 +47,7 @@ class DailyMatchRates(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog) -> None:
         super().__init__(spark, folder)
-        self._catalog = catalog
+        self._catalog = catalog.prepared()
         columns = "day date, found bigint, missing bigint, errors bigint"
         self._days = StoredTable(spark, f"{folder}/days", columns, keys=["day"])
 
@@ -72,8 +72,8 @@ class DailyMatchRates(StreamJob):
 class LiveSessions(StreamJob):
     """Keeps each person's listening sessions, counting a play that is sent again only once.
 
-    The state store drops the repeats. New plays are then chained together with the stored sessions
-    of their persons, and only the sessions that they extend, join or open are written.
+    A batch is compared with the stored plays of its own persons. The new plays are chained together
+    with those persons' sessions, and only the sessions that they extend, join or open are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -83,19 +83,25 @@ class LiveSessions(StreamJob):
             " plays bigint, ms_played bigint"
         )
         keys = ["personID", "first_end"]
-        self._sessions = StoredTable(spark, f"{folder}/sessions", columns, keys)
+        self._sessions = StoredTable(spark, f"{folder}/sessions", columns, keys, ["personID"])
+        self._counted = StoredTable(
+            spark, f"{folder}/plays", f"personID string, {PLAY_FIELDS}", bucket_by=["personID"]
+        )
 
     def read(self) -> DataFrame:
         return self._sessions.read()
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        owned = stream.where("personID IS NOT NULL").select("personID", *PLAY_COLUMNS)
-        return super().start(owned.dropDuplicates(), every)
-
     def apply(self, batch: DataFrame, label: str) -> None:
-        # This reads the batch to its end, even a repeated one, as the state store needs it to be.
-        pieces = materialize(slot_totals(slotted(batch)).drop("slot"))
-        stored = self.read().join(pieces.select("personID").distinct(), "personID", "semi")
+        arrived = slotted(batch).select("personID", *PLAY_COLUMNS)
+        counted = self._counted.read(near=arrived)
+        plays = materialize(join_on(arrived.distinct(), counted, arrived.columns, "anti"))
+        # The plays are recorded last, so a batch that stops halfway finds the same ones new again.
+        self._extend_sessions(slot_totals(slotted(plays)).drop("slot"), label)
+        self._counted.append(plays, label)
+
+    def _extend_sessions(self, pieces: DataFrame, label: str) -> None:
+        persons = pieces.select("personID").distinct()
+        stored = self._sessions.read(near=persons).join(persons, "personID", "semi")
         new = pieces.selectExpr("*", "true AS is_new")
         chained = with_session_start(stored.selectExpr("*", "false AS is_new").union(new))
         # A chain's earliest piece becomes the whole session, and stored ones after it are deleted.

@@ -15,7 +15,7 @@ from listening_enrich.storage.scratch import materialize
 
 def stored_copy(rows: DataFrame, folder: str, id_column: str) -> StoredTable:
     """The table in `folder`, which starts as a copy of `rows` if it does not exist yet."""
-    table = StoredTable(rows.sparkSession, folder, rows.schema, keys=[id_column])
+    table = StoredTable(rows.sparkSession, folder, rows.schema, [id_column], bucket_by=[id_column])
     if not table.exists():
         table.replace(rows)
     return table

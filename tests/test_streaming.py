@@ -11,10 +11,11 @@ from functools import partial
 
 import pyarrow.parquet as pq
 
+from listening_enrich import hydrate, read_histories
 from listening_enrich.streaming.calls import ArtistUpserts, SearchRetries
 from listening_enrich.streaming.files import FileHydration
 from listening_enrich.streaming.plays import DailyMatchRates, LiveSessions, LookupQueue
-from tests.helpers import CALLS, PLAYS, arrow_table, export, play, rows_of, write_folder
+from tests.helpers import CALLS, PLAYS, arrow_table, export, history, play, rows_of, write_folder
 
 START = datetime(2024, 3, 10)
 
@@ -62,6 +63,32 @@ def test_each_file_is_enriched_once_and_bad_ones_are_quarantined(spark, tmp_path
     assert rows_of(job.quarantined(), "problem") == [("broken or cut-off JSON",), ("no content",)]
 
 
+def test_the_stream_reads_the_same_files_and_fields_as_a_batch(spark, tmp_path, catalog):
+    upload = export(("Ada", "Harbor")).replace('"msPlayed"', '"platform": "tv", "msPlayed"')
+    inbox, extra = str(tmp_path / "in"), {"extra_fields": "platform string"}
+    persons = ["P1", "", ".p", "lab:1"]
+    write_folder(tmp_path / "in", {f"{person}_H_m_0.json": upload for person in persons})
+    job = FileHydration(spark, str(tmp_path / "job"), inbox, catalog, **extra)
+    job.catch_up(job.arrivals(files_per_batch=3))
+    expected = rows_of(hydrate(read_histories(spark, inbox, **extra).plays, catalog))
+    assert len(expected) == 4 and rows_of(job.read()) == expected
+
+
+def test_a_batch_opens_only_the_buckets_of_its_persons(spark, tmp_path):
+    job = LiveSessions(spark, str(tmp_path))
+    job.apply(history(spark, *(play("a", "b", person=f"P{n}") for n in range(50))), "first")
+    stored = list(tmp_path.rglob("*.parquet"))
+    others = [path for path in stored if "P1" not in pq.read_table(path)["personID"].to_pylist()]
+    assert len(others) == len(stored) - 2 > 0
+    originals = {path: path.read_bytes() for path in others}
+    for path in others:
+        path.write_bytes(b"broken on purpose")
+    job.apply(history(spark, play("a", "b", at="2024-01-01 10:10")), "second")
+    for path, original in originals.items():
+        path.write_bytes(original)
+    assert rows_of(job.read().where("plays > 1"), "personID", "plays") == [("P1", 2)]
+
+
 def test_a_missing_pair_is_queued_in_its_first_batch_only(spark, tmp_path, catalog):
     first = [play("Ada", "Harbor"), play("Zed", "x"), play("Zed", "x"), play(None, "x")]
     second = [play("Zed", "x"), play("ZED", "x")]
