@@ -8,11 +8,14 @@ from dataclasses import KW_ONLY, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listening_enrich.functions.file_names import PERSON_PATTERN, is_history_file
-from listening_enrich.matching.enrich import TrackSource, hydrate
+from listening_enrich.functions.file_names import PERSON_PATTERN, is_history_file, prefix_of
+from listening_enrich.functions.names import outcome_counts
+from listening_enrich.matching.enrich import TrackSource, error_reasons, hydrate_matched
+from listening_enrich.matching.resolve import count_pairs
 from listening_enrich.operators.joins import join_on
 from listening_enrich.operators.windows import top_per_group
 from listening_enrich.plans.progress import audit, skip_done
+from listening_enrich.schemas import ERROR, PAIR
 from listening_enrich.sources.files import list_files, read_texts
 from listening_enrich.sources.histories import (
     Histories,
@@ -43,10 +46,36 @@ class RunReport:
         plays: The enriched plays that were written.
         files: One row per file that the run considered, with its personID, the `problem` if it is
             malformed, and its `outcome`: written, left_out, held_back, skipped or ignored.
+        errors: Each pair that ended in ERROR, with its `reason` (see `error_reasons`) and `plays`.
     """
 
     plays: DataFrame
     files: DataFrame
+    errors: DataFrame
+
+    def summary(self) -> DataFrame:
+        """Each person's `status`: written, skipped or held_back. A combined output's is null's.
+
+        Those written have their `plays` and distinct `pairs`, how many of these were `found`,
+        `missing` and in `errors`, and how many errors are `failed_searches`, which can be repaired.
+        """
+        owner = "personID" if "personID" in self.plays.columns else "string(NULL) AS personID"
+        status = "IF(outcome = 'left_out', 'written', outcome) AS status"
+        persons = self.files.where("outcome != 'ignored'").selectExpr(owner, status).distinct()
+        failed = f"trackID = '{ERROR}' AND artistName IS NOT NULL AND trackName IS NOT NULL"
+        counts = (
+            self.plays.groupBy(F.expr(owner), *PAIR, "trackID")
+            .count()
+            .groupBy("personID")
+            .agg(
+                F.expr("sum(count) AS plays"),
+                F.expr("count(*) AS pairs"),
+                *outcome_counts(),
+                F.expr(f"count_if({failed}) AS failed_searches"),
+            )
+        )
+        shown = [f"IF(status = 'written', nvl({n}, 0), NULL) AS {n}" for n in counts.columns[1:]]
+        return join_on(persons, counts, ["personID"]).selectExpr("personID", "status", *shown)
 
     def persons(self, outcome: str) -> DataFrame:
         """The personIDs with this outcome, such as ``skipped`` or ``held_back``."""
@@ -74,7 +103,8 @@ class FolderJob:
     """Enriches the histories in one folder and writes them to another.
 
     All persons of a run share one plan, so a track that many of them played is looked up once.
-    Files are chosen from the listings first, and only the chosen ones are opened.
+    Files are chosen from the listings first, and only the chosen ones are opened. A catalog that
+    holds an id twice, which would multiply plays, fails the run before anything is written.
 
     Attributes:
         input_folder: Holds files like ``<person>_StreamingHistory_music_0.json``.
@@ -87,6 +117,7 @@ class FolderJob:
         skip_malformed: Go on despite malformed files. By default they fail the run before anything
             is written.
         person_pattern: A regular expression whose first group finds the person in a file name.
+        manifest: A table of the input folder's files, in place of listing it (see `list_files`).
     """
 
     spark: SparkSession
@@ -100,10 +131,11 @@ class FolderJob:
     extra_fields: str = ""
     skip_malformed: bool = False
     person_pattern: str = PERSON_PATTERN
+    manifest: DataFrame | None = None
 
     def persons(self) -> DataFrame:
         """The persons in the input folder. No file is opened."""
-        return discover_persons(list_files(self.spark, self.input_folder), self.person_pattern)
+        return discover_persons(self._input_files(), self.person_pattern)
 
     def run(self, *, overwrite: bool = False, single_file: bool = False) -> RunReport:
         """Write the output of every person who has none yet, or with `overwrite` of everyone.
@@ -130,7 +162,8 @@ class FolderJob:
 
     def run_person(self, person: str) -> RunReport:
         """Write one person's output from their well-formed files, replacing an earlier one."""
-        files = self._input_files().where(F.col("personID") == person)
+        files = self._input_files(prefix_of(person, self.person_pattern))
+        files = files.where(F.col("personID") == person)
         if files.isEmpty():
             raise FileNotFoundError(f"{self.input_folder} holds no history of {person!r}")
         return self._write_persons(files, files, hold_back=False)
@@ -139,8 +172,9 @@ class FolderJob:
         """Write the plays of all history files, whoever they belong to, as ``hydrated.tsv``."""
         return self._write_combined(self._input_files(), single_file)
 
-    def _input_files(self) -> DataFrame:
-        return tag_person(list_files(self.spark, self.input_folder), self.person_pattern)
+    def _input_files(self, prefix: str = "") -> DataFrame:
+        files = list_files(self.spark, self.input_folder, prefix=prefix, manifest=self.manifest)
+        return tag_person(files, self.person_pattern)
 
     def _load(self, chosen: DataFrame) -> Histories:
         return load_histories(
@@ -150,14 +184,19 @@ class FolderJob:
             person_pattern=self.person_pattern,
         )
 
-    def _hydrate(self, plays: DataFrame) -> DataFrame:
-        return hydrate(
+    def _hydrate(self, plays: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The enriched plays, and their pairs that are in error."""
+        source = self.source.prepared()
+        matches = source.match(count_pairs(plays))
+        enriched = hydrate_matched(
             plays.drop("file_name"),
-            self.source,
+            matches,
+            source,
             audio_features=self.audio_features,
             artist_info=self.artist_info,
             return_all=self.return_all,
         )
+        return enriched, error_reasons(matches)
 
     def _write_persons(self, files: DataFrame, chosen: DataFrame, *, hold_back: bool) -> RunReport:
         histories = self._load(chosen)
@@ -166,17 +205,18 @@ class FolderJob:
             spoiled = histories.malformed.select("personID")
             plays = join_on(plays, spoiled, ["personID"], "anti")
             ready = join_on(chosen, spoiled, ["personID"], "anti")
-        enriched = self._hydrate(plays)
+        enriched, errors = self._hydrate(plays)
         write_person_tsv(enriched, self.output_folder, persons=ready)
         outcomes = _outcomes(files, chosen, ready, histories.malformed)
-        return RunReport(enriched, outcomes).log()
+        return RunReport(enriched, outcomes, errors).log()
 
     def _write_combined(self, files: DataFrame, single_file: bool) -> RunReport:
         chosen = files.where(is_history_file())
         histories = self._load(chosen)
-        enriched = self._hydrate(histories.plays.drop("personID"))
+        enriched, errors = self._hydrate(histories.plays.drop("personID"))
         write_combined_tsv(enriched, self.output_folder, single_file=single_file)
-        return RunReport(enriched, _outcomes(files, chosen, chosen, histories.malformed)).log()
+        outcomes = _outcomes(files, chosen, chosen, histories.malformed)
+        return RunReport(enriched, outcomes, errors).log()
 
 
 def _outcomes(

@@ -3,26 +3,36 @@
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from listening_enrich.session import ship_with_tasks
-from listening_enrich.storage.scratch import materialize
+from listening_enrich.sources.stored_table import StoredTable
+from listening_enrich.storage.scratch import scratch_folder
 
 ship_with_tasks(__name__)
 
 # A call and one retry.
 MAX_CALLS = 2
 
+# The batches that each parallel caller sends before all answers so far are stored. A stop or a lost
+# executor repeats no more than that.
+BATCHES_PER_WAVE = 20_000
+
+# What a failed call is put down to, by its HTTP status. Any other status is an ``http_error``.
+_REASONS = {None: "no_answer", 200: "bad_response", 401: "unauthorized", 429: "rate_limit"}
+
 _ANSWERS_PER_BATCH = 256
 _ANSWER = pa.schema(
     {
@@ -32,12 +42,25 @@ _ANSWER = pa.schema(
         "found": pa.int32(),
         "response_body": pa.string(),
         "error": pa.string(),
+        "reason": pa.string(),
+        "http_status": pa.int32(),
     }
 )
 
 Client = Callable[[Any], Any]
 
 
+class CallFailed(Exception):
+    """What a client can raise to tell a call's HTTP status, and the seconds it was asked to wait.
+
+    The errors of common HTTP libraries tell their status as they are.
+    """
+
+    def __init__(self, http_status: int, retry_after: float | None = None) -> None:
+        super().__init__(http_status)
+        self.http_status, self.retry_after = http_status, retry_after
+
+
 @dataclass(frozen=True)
 class Lookup:
     """One endpoint of the catalog service, as the caller supplies it.
@@ -52,11 +75,17 @@ class Lookup:
         parallel_calls: The most calls in flight at once. By default one for each core.
         requests: Optionally turns the frame of `key`s into one of `key` and `request`, where the
             request is what the client is given in place of the key.
+        retry_wait: The seconds to wait before a retry, unless the failure names its `retry_after`.
+        answers_folder: Where this endpoint's good answers are kept. A key that is answered there is
+            not asked again, so a run that stopped goes on where it was.
     """
 
     connect: Callable[[], Client]
     parallel_calls: int | None = None
     requests: Callable[[DataFrame], DataFrame] | None = None
+    _: KW_ONLY
+    retry_wait: float = 0.0
+    answers_folder: str | None = None
 
 
 def batched_lookup(
@@ -75,23 +104,38 @@ def batched_lookup(
 
     Args:
         batch_size: Keys in a call. At 1, the client is given the key itself and not a list.
-        on_error: When the retry fails too, ``raise`` fails the job, while ``mark`` goes on and
-            leaves the batch with an `error` and no body.
+        on_error: When the retry fails too, ``raise`` fails the job once the answers so far are
+            kept. ``mark`` goes on, and leaves the batch without a body but with the `error`, its
+            `http_status` and its `reason`: no_answer, timeout, unauthorized, rate_limit,
+            http_error or bad_response.
         check: Says how many entries a body has, which is kept as `found`. If it raises, the call
             counts as failed.
     """
     if on_error not in ("raise", "mark"):
         raise ValueError(f"on_error must be 'raise' or 'mark', not {on_error!r}")
+    spark, schema = keys.sparkSession, from_arrow_schema(_ANSWER)
     wanted = keys.toDF("key").where("key IS NOT NULL").distinct()
-    requests = (lookup.requests or _keys_as_requests)(wanted)
-    callers = lookup.parallel_calls or keys.sparkSession.sparkContext.defaultParallelism
-    caller = _Caller(lookup.connect, check, give_up=on_error == "raise")
-    return materialize(
-        # Spark would drop a second shuffle by the key itself, and with it the number of callers.
-        requests.repartition(callers, F.xxhash64("key"))
-        .sortWithinPartitions("key")
-        .mapInArrow(partial(_call_in_batches, caller, batch_size), from_arrow_schema(_ANSWER))
-    )
+    kept = earlier = None
+    if lookup.answers_folder:
+        kept = StoredTable(spark, lookup.answers_folder, schema)
+        wanted, earlier = _split_off_answered(wanted, kept.read())
+
+    folder, run = scratch_folder(spark, "answers"), uuid.uuid4().hex[:12]
+    caller = _Caller(lookup.connect, check, lookup.retry_wait)
+    call = partial(_call_in_batches, caller, run, batch_size > 1, on_error == "raise")
+    waves = _waves((lookup.requests or _keys_as_requests)(wanted), lookup, batch_size)
+    for number, wave in enumerate(waves):
+        outcome, stored = Observation(), f"{folder}/{number}"
+        measures = F.count("*").alias("batches"), F.min("error").alias("error")
+        wave.mapInArrow(call, schema).observe(outcome, *measures).write.parquet(stored)
+        if kept and outcome.get["batches"]:
+            kept.append(spark.read.schema(schema).parquet(stored).where("error IS NULL"))
+        if on_error == "raise" and outcome.get["error"]:
+            raise RuntimeError(f"A lookup failed {MAX_CALLS} times: {outcome.get['error']}")
+        if outcome.get["batches"] < BATCHES_PER_WAVE:
+            break
+    answers = spark.read.schema(schema).parquet(str(folder), recursiveFileLookup=True)
+    return answers if earlier is None else answers.unionByName(earlier)
 
 
 def count_entries(path: tuple[str, ...], body: str, *, first_needs_id: bool = False) -> int:
@@ -112,44 +156,90 @@ class _Caller:
 
     connect: Callable[[], Client]
     check: Callable[[str], int] | None
-    give_up: bool
+    retry_wait: float
     client: Client | None = None
 
     def answer(self, request: Any) -> dict[str, Any]:
         for calls in range(1, MAX_CALLS + 1):
             # Being unable to sign in is no fault of one key, so it always fails the task.
-            self.client = self.client or self.connect()
+            self.client, status = self.client or self.connect(), None
             try:
-                return {"calls": calls, **self._call(request)}
+                response, status = self.client(request), 200
+                return {"calls": calls, **self._checked(response)}
             except Exception as error:
-                self.client, failure = None, error
-        if self.give_up:
-            raise RuntimeError(f"A lookup failed {MAX_CALLS} times: {failure!r}") from failure
-        return {"calls": MAX_CALLS, "error": repr(failure)}
+                self.client, failure = None, _described(error, status or _status_of(error))
+                if calls < MAX_CALLS:
+                    time.sleep(getattr(error, "retry_after", None) or self.retry_wait)
+        return {"calls": MAX_CALLS, **failure}
 
-    def _call(self, request: Any) -> dict[str, Any]:
-        response = self.client(request)
+    def _checked(self, response: Any) -> dict[str, Any]:
         if isinstance(response, bytes):
             response = response.decode()
         body = response if isinstance(response, str) else json.dumps(response)
         return {"response_body": body, "found": self.check(body) if self.check else None}
 
 
+def _status_of(error: Exception) -> int | None:
+    for holder in (error, getattr(error, "response", None)):
+        for name in ("http_status", "status_code", "status"):
+            if isinstance(status := getattr(holder, name, None), int):
+                return status
+    return None
+
+
+def _described(error: Exception, status: int | None) -> dict[str, Any]:
+    timed_out = status is None and any("Timeout" in kind.__name__ for kind in type(error).__mro__)
+    reason = "timeout" if timed_out else _REASONS.get(status, "http_error")
+    return {"error": repr(error), "reason": reason, "http_status": status}
+
+
 def _keys_as_requests(keys: DataFrame) -> DataFrame:
     return keys.selectExpr("key", "key AS request")
 
 
+def _split_off_answered(wanted: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys that still need a call, and the stored batches narrowed to the other keys."""
+    answered = stored.selectExpr("batch", "explode(keys) AS key")
+    narrowed = answered.join(wanted, "key", "semi").groupBy("batch")
+    keys = narrowed.agg(F.expr("sort_array(collect_list(key)) AS keys"))
+    return wanted.join(answered, "key", "anti"), stored.drop("keys").join(keys, "batch")
+
+
+def _waves(requests: DataFrame, lookup: Lookup, batch_size: int) -> Iterator[DataFrame]:
+    """The requests with their `caller` and `batch_no`, wave by wave, in one task for each caller.
+
+    Most runs are a single wave, so the later ones are only stored apart when they are asked for.
+    """
+    spark = requests.sparkSession
+    callers = lookup.parallel_calls or spark.sparkContext.defaultParallelism
+    place = "row_number() OVER (PARTITION BY caller ORDER BY key) - 1"
+    numbered = (
+        requests.selectExpr("key", "request", f"int(pmod(xxhash64(key), {callers})) AS caller")
+        .repartitionById(callers, "caller")
+        .withColumn("batch_no", F.expr(f"({place}) div {batch_size}"))
+        .withColumn("wave", F.expr(f"batch_no div {BATCHES_PER_WAVE}"))
+    )
+    yield numbered.where("wave = 0")
+
+    folder, wave = scratch_folder(spark, "waves"), 1
+    numbered.where("wave > 0").write.partitionBy("wave").parquet(str(folder))
+    while (stored := folder / f"wave={wave}").exists():
+        dealt = spark.read.parquet(str(stored)).repartitionById(callers, "caller")
+        yield dealt.sortWithinPartitions("key")
+        wave += 1
+
+
 def _call_in_batches(
-    caller: _Caller, batch_size: int, rows: Iterator[pa.RecordBatch]
+    caller: _Caller, run: str, as_list: bool, stop_on_error: bool, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    task = TaskContext.get().partitionId()
-
     def answers() -> Iterator[dict[str, Any]]:
         wanted = (row for chunk in rows for row in chunk.to_pylist())
-        for number, batch in enumerate(_chunks(wanted, batch_size)):
-            requests = [row["request"] for row in batch]
-            answer = caller.answer(requests if batch_size > 1 else requests[0])
-            yield {"batch": f"{task}-{number}", "keys": [row["key"] for row in batch], **answer}
+        for (task, number), batch in groupby(wanted, itemgetter("caller", "batch_no")):
+            keys, requests = zip(*map(itemgetter("key", "request"), batch))
+            answer = caller.answer(list(requests) if as_list else requests[0])
+            yield {"batch": f"{task}-{number}-{run}", "keys": keys, **answer}
+            if stop_on_error and "error" in answer:
+                return
 
     for chunk in _chunks(answers(), _ANSWERS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(chunk, _ANSWER)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listening_enrich.matching.enrich import enrich_tracks, hydrate
-from listening_enrich.matching.resolve import distinct_pairs
+from listening_enrich.matching.enrich import enrich_tracks, error_reasons, hydrate
+from listening_enrich.matching.resolve import count_pairs, distinct_pairs
 from listening_enrich.service import planning, responses, search
 from listening_enrich.service.remote import CatalogFirst, Service
-from listening_enrich.service.replay import replayed_search, replayed_service
+from listening_enrich.service.replay import logged_service, replayed_search, replayed_service
 from listening_enrich.study import Study
 
 
@@ -24,8 +24,8 @@ def enrich_catalog_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct pair enriched from the catalog, and through calls where the catalog fails."""
     study = Study(spark, data_dir)
     catalog = study.catalog(features=True, artists=True)
-    source = CatalogFirst(catalog, replayed_service(study.table("search_responses"), catalog))
-    return enrich_tracks(study.plays, source, return_all=True)
+    logs = (study.table(f"{kind}_responses") for kind in ("search", "feature", "artist"))
+    return enrich_tracks(study.plays, CatalogFirst(catalog, logged_service(*logs)), return_all=True)
 
 
 def resolve_by_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,14 @@ def resolve_by_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_tracks(study.plays, service, report=True)
 
 
+def search_error_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each pair in ERROR is so: a null name, a rate limit, an outage or a bad response."""
+    study = Study(spark, data_dir)
+    lookup = replayed_search(study.table("search_responses"))
+    matches = search.resolve_by_search(count_pairs(study.plays, persons=True), lookup)
+    return error_reasons(matches).drop("error")
+
+
 def search_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every search that a pair may need, and say how many calls it took and if it failed."""
     study = Study(spark, data_dir)

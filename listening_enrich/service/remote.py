@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,21 +21,39 @@ from listening_enrich.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class Service:
-    """Three lookups that stand wherever a `Catalog` does. Only `search` is always needed."""
+    """Three lookups that stand wherever a `Catalog` does. Each is needed only if it is used.
 
-    search: Lookup
+    `extra_features` names further fields to keep of a feature answer, such as ``"mood string"``.
+    """
+
+    search: Lookup | None = None
     features: Lookup | None = None
     artists: Lookup | None = None
+    extra_features: str = ""
+
+    def keeping_answers(self, folder: str) -> Service:
+        """The same service, but each lookup keeps its answers in a subfolder of `folder`."""
+        lookups = {name: value for name, value in vars(self).items() if isinstance(value, Lookup)}
+        for name, lookup in lookups.items():
+            lookups[name] = replace(lookup, answers_folder=f"{folder}/{name}")
+        return replace(self, **lookups)
+
+    def prepared(self) -> Service:
+        """A service needs no preparation."""
+        return self
 
     def match(self, pairs: DataFrame) -> DataFrame:
-        """Add the match columns to distinct pairs."""
+        """Add the match columns, and the `failure` of a search that failed, to distinct pairs."""
+        if self.search is None:
+            raise ValueError("Names were given to a service without a search lookup")
         return materialize(resolve_by_search(pairs, self.search))
 
     def audio_features(self, matches: DataFrame) -> DataFrame:
         """Features by trackID for the matched tracks."""
         if self.features is None:
             raise ValueError("Audio features were asked of a service without a features lookup")
-        return _entries(fetch(matches, self.features, AUDIO_FEATURES))
+        fields = ", ".join(filter(None, [AUDIO_FEATURES.entry_fields, self.extra_features]))
+        return _entries(fetch(matches, self.features, replace(AUDIO_FEATURES, entry_fields=fields)))
 
     def artist_info(self, matches: DataFrame) -> DataFrame:
         """Genres and popularity by artistID for the matched artists."""
@@ -51,11 +69,20 @@ class CatalogFirst:
     catalog: Catalog
     service: Service
 
+    def keeping_answers(self, folder: str) -> CatalogFirst:
+        """The same, but the service keeps its answers in `folder`."""
+        return replace(self, service=self.service.keeping_answers(folder))
+
+    def prepared(self) -> CatalogFirst:
+        """The same, with its catalog prepared."""
+        return replace(self, catalog=self.catalog.prepared())
+
     def match(self, pairs: DataFrame) -> DataFrame:
         """Add the match columns to distinct pairs."""
         local = materialize(self.catalog.match(pairs))
         missing = local.where(f"trackID = '{MISSING}'").select(*pairs.columns)
-        return local.where(f"trackID != '{MISSING}'").union(self.service.match(missing))
+        settled = local.where(f"trackID != '{MISSING}'")
+        return settled.unionByName(self.service.match(missing), allowMissingColumns=True)
 
     def audio_features(self, matches: DataFrame) -> DataFrame:
         """Features by trackID."""
@@ -69,6 +96,34 @@ class CatalogFirst:
         return known.unionByName(self.service.artist_info(_lacking(matches, known, "artistID")))
 
 
+@dataclass(frozen=True)
+class LocalSearch:
+    """Names are resolved in a catalog, and features and artist attributes come from a service."""
+
+    catalog: Catalog
+    service: Service
+
+    def keeping_answers(self, folder: str) -> LocalSearch:
+        """The same, but the service keeps its answers in `folder`."""
+        return replace(self, service=self.service.keeping_answers(folder))
+
+    def prepared(self) -> LocalSearch:
+        """The same, with its catalog prepared."""
+        return replace(self, catalog=self.catalog.prepared())
+
+    def match(self, pairs: DataFrame) -> DataFrame:
+        """Add the match columns to distinct pairs."""
+        return materialize(self.catalog.match(pairs))
+
+    def audio_features(self, matches: DataFrame) -> DataFrame:
+        """Features by trackID for the matched tracks."""
+        return self.service.audio_features(matches)
+
+    def artist_info(self, matches: DataFrame) -> DataFrame:
+        """Genres and popularity by artistID for the matched artists."""
+        return self.service.artist_info(matches)
+
+
 def fetch(matches: DataFrame, lookup: Lookup, endpoint: Endpoint) -> DataFrame:
     """Ask a batch endpoint for the distinct ids in `matches`; markers and nulls are never sent.
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listening_enrich.matching.catalog import Catalog
-from listening_enrich.service.lookup import Lookup
+from listening_enrich.service.lookup import CallFailed, Lookup
 from listening_enrich.service.remote import Service
+from listening_enrich.service.responses import ARTISTS, AUDIO_FEATURES, Endpoint, latest_entries
 from listening_enrich.service.search import first_calls
 from listening_enrich.session import ship_with_tasks
 from listening_enrich.storage.scratch import materialize
@@ -28,6 +29,18 @@ def replayed_service(search_log: DataFrame, catalog: Catalog) -> Service:
     )
 
 
+def logged_service(searches: DataFrame, features: DataFrame, artists: DataFrame) -> Service:
+    """A service that answers from three call logs, each id with its latest logged entry."""
+
+    def latest(log: DataFrame, endpoint: Endpoint) -> Lookup:
+        entries = latest_entries(log, endpoint).drop("request_id", "entry_no", "fetched_at")
+        return table_lookup(entries, endpoint.id_column)
+
+    return Service(
+        replayed_search(searches), latest(features, AUDIO_FEATURES), latest(artists, ARTISTS)
+    )
+
+
 def replayed_search(log: DataFrame) -> Lookup:
     """A search that answers each query with its logged calls in turn, failures included."""
     in_turn = "sort_array(collect_list(struct(call_no, http_status, response_body))) AS request"
@@ -46,10 +59,12 @@ def table_lookup(table: DataFrame, id_column: str) -> Lookup:
 
 def _next_logged_call(calls: list[dict] | None) -> str:
     if not calls:
-        raise LookupError("No further call was logged for this query")
-    call = calls.pop(0)
+        raise LookupError("No call was logged for this query")
+    call = calls.pop(0) if len(calls) > 1 else calls[0]
+    if call["http_status"] is None:
+        raise TimeoutError("The logged call got no response")
     if call["http_status"] != 200:
-        raise ConnectionError(f"The logged call ended with status {call['http_status']}")
+        raise CallFailed(call["http_status"])
     return call["response_body"]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listening_enrich.functions.names import search_query, strip_literal
@@ -39,7 +39,7 @@ def resolve_by_search(pairs: DataFrame, search: Lookup) -> DataFrame:
 
     There is one pass of calls for each attempt. A pass asks only for pairs whose every search so
     far came back empty, and never for a query that has been asked before. A query that fails twice
-    marks its pairs ERROR.
+    marks its pairs ERROR, and their `failure` says why.
     """
     waiting = planned = materialize(_with_queries(pairs))
     calls = send_searches(planned.selectExpr("queries[0] AS query_text"), search)
@@ -48,8 +48,11 @@ def resolve_by_search(pairs: DataFrame, search: Lookup) -> DataFrame:
         waiting = waiting.where(f"size(queries) > {step}").join(calls, came_back_empty, "semi")
         fallbacks = waiting.selectExpr(f"get(queries, {step}) AS query_text")
         calls = calls.union(send_searches(fallbacks.join(calls, "query_text", "anti"), search))
-    responses = calls.selectExpr("query_text", "200 AS http_status", "response_body")
-    return _matches(planned, extract_hit(responses))
+    cause = "IF(error IS NULL, NULL, struct(reason, query_text, http_status, error)) AS cause"
+    responses = calls.selectExpr("query_text", cause, "200 AS http_status", "response_body")
+    attempt = F.array_position(_queries(), F.col("cause.query_text")).cast("int")
+    matches = _matches(planned, extract_hit(responses), "cause")
+    return matches.withColumn("failure", F.col("cause").withField("attempt", attempt)).drop("cause")
 
 
 def resolve_from_log(pairs: DataFrame, log: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def first_calls(log: DataFrame) -> DataFrame:
 
 
 def send_searches(queries: DataFrame, search: Lookup) -> DataFrame:
-    """Send each distinct query_text, and give its `calls`, `hits`, `response_body` and `error`."""
+    """Send each distinct query_text, and give its `hits` and the rest of `batched_lookup`."""
     calls = batched_lookup(
         queries.select("query_text"),
         search,
@@ -76,26 +79,30 @@ def send_searches(queries: DataFrame, search: Lookup) -> DataFrame:
         on_error="mark",
         check=partial(count_entries, SEARCH.list_path, first_needs_id=True),
     )
-    return calls.selectExpr(
-        "keys[0] AS query_text", "calls", "found AS hits", "response_body", "error"
-    )
+    return calls.selectExpr("keys[0] AS query_text", "found AS hits", "* EXCEPT (keys, found)")
 
 
-def _with_queries(pairs: DataFrame) -> DataFrame:
-    """Add each pair's distinct `queries`, in the order in which they are tried."""
+def _queries() -> Column:
+    """The query of each attempt for a pair."""
     texts = [
         search_query(*(strip_literal(name, removed) for name in PAIR))
         for removed in ATTEMPT_REMOVALS
     ]
-    return pairs.withColumn("queries", F.array_distinct(F.array(*texts)))
+    return F.array(*texts)
+
+
+def _with_queries(pairs: DataFrame) -> DataFrame:
+    """Add each pair's distinct `queries`, in the order in which they are tried."""
+    return pairs.withColumn("queries", F.array_distinct(_queries()))
 
 
-def _matches(planned: DataFrame, answers: DataFrame) -> DataFrame:
+def _matches(planned: DataFrame, answers: DataFrame, *kept: str) -> DataFrame:
     """Give each pair its first answer that is not empty, or an empty one if all are."""
     tried = planned.selectExpr("* EXCEPT (queries)", "posexplode(queries) AS (step, query_text)")
-    answered = join_on(tried, answers.select("query_text", *MATCH_COLUMNS), ["query_text"])
+    answered = join_on(tried, answers.select("query_text", *MATCH_COLUMNS, *kept), ["query_text"])
     return first_per_group(answered, PAIR, f"trackID <=> '{MISSING}', step").selectExpr(
         *planned.drop("queries").columns,
         f"coalesce(trackID, '{ERROR}') AS trackID",
         *MATCH_COLUMNS[1:],
+        *kept,
     )

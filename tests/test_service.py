@@ -1,16 +1,19 @@
 """Calling a service. The service, its answers and its failures are all made up."""
 
 import json
+import time
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
-from listening_enrich import CatalogFirst, FolderJob, Lookup, Service, hydrate
+from listening_enrich import CallFailed, CatalogFirst, FolderJob, Lookup, Service, hydrate
+from listening_enrich.service import lookup, queries
 from listening_enrich.service.lookup import batched_lookup
 from listening_enrich.service.responses import ARTISTS, extract_hit, flatten_responses
 from listening_enrich.study import TABLE_SCHEMAS
-from tests.helpers import export, frame, history, play, rows_of, write_folder
+from tests.helpers import export, frame, history, play, rows_of, study_dir, write_folder
 
 
 def hits(*items):
@@ -144,6 +147,72 @@ def test_a_second_failure_fails_the_job_or_marks_the_batch(spark, tmp_path):
         batched_lookup(keys, Lookup(lambda: 1 / 0), 2, on_error="mark")
 
 
+def test_a_stopped_lookup_goes_on_without_repeating_an_answered_call(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "BATCHES_PER_WAVE", 4)
+    keys = spark.range(10, 53).selectExpr("string(id)")
+
+    def run(log, answer, wanted=keys):
+        resumable = replace(logged(tmp_path / log, answer, 2), answers_folder=f"{tmp_path}/kept")
+        return [batch for (batch,) in rows_of(batched_lookup(wanted, resumable, 2), "keys")]
+
+    with pytest.raises(RuntimeError, match="failed 2 times"):
+        run("first", lambda ids, _: 1 / 0 if "35" in ids else ids)
+    batches = run("second", lambda ids, _: ids)
+    answered = [ids for ids in calls_in(tmp_path / "first") if "35" not in ids]
+    assert len(answered) > 8 and sorted(answered + calls_in(tmp_path / "second")) == batches
+    assert sorted(sum(batches, [])) == [str(n) for n in range(10, 53)]
+    assert run("third", None, keys.where("id = 35")) == [["35"]]
+
+
+def test_a_retry_waits_as_long_as_it_is_told(spark, tmp_path):
+    def limited(key, _):
+        with open(tmp_path / key, "a") as times:
+            times.write(f"{time.time()} ")
+        raise CallFailed(429, retry_after=0.6 if key == "told" else None)
+
+    keys = frame(spark, "key string", [("told",), ("untold",)])
+    patient = replace(logged(tmp_path / "log", limited), retry_wait=0.3)
+    batched_lookup(keys, patient, 1, on_error="mark")
+    for key, seconds in {"told": 0.6, "untold": 0.3}.items():
+        first, second = map(float, (tmp_path / key).read_text().split())
+        assert second - first >= seconds
+
+
+def test_a_run_reports_why_searches_failed_and_keeps_further_fields(spark, tmp_path):
+    failures = {"Its": CallFailed(429), "Late": TimeoutError(), "Lost": OSError()}
+    answers = {"It's": hits(), "Cut": "{", "Found": hits(hit("t1"))}
+
+    def search(query, _):
+        if (title := query.rpartition(":")[2]) in failures:
+            raise failures[title]
+        return answers[title]
+
+    features = logged(tmp_path / "features", lambda ids, _: [{"id": "t1", "mood": "calm"}])
+    service = Service(logged(tmp_path / "search", search), features, extra_features="mood string")
+    upload = export(*(("Ada", title) for title in ["Late", "Lost", *answers, None]))
+    upload = upload.replace('"msPlayed"', '"platform": "tv", "msPlayed"')
+    write_folder(tmp_path / "in", {"P1_History_music_0.json": upload})
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+    job = FolderJob(spark, *folders, service, audio_features=True, extra_fields="platform string")
+    report = job.run()
+    assert rows_of(report.errors, "trackName", "reason", "attempt", "http_status") == [
+        (None, "null_name", None, None),
+        ("Cut", "bad_response", 1, 200),
+        ("It's", "rate_limit", 2, 429),
+        ("Late", "timeout", 1, None),
+        ("Lost", "no_answer", 1, None),
+    ]
+    assert rows_of(report.summary()) == [("P1", "written", 6, 6, 1, 0, 5, 4)]
+    assert rows_of(report.plays.where("trackID = 't1'"), "platform", "mood") == [("tv", "calm")]
+
+
+def test_the_logged_service_supplies_features_that_the_table_lacks(spark):
+    tracks = queries.enrich_catalog_first(spark, study_dir("sf0.01"))
+    stored = spark.read.parquet(f"{study_dir('sf0.01')}/audio_features.parquet")
+    lacking = tracks.join(stored, tracks.trackID == stored.track_id, "anti")
+    assert not lacking.where("valence IS NOT NULL").isEmpty()
+
+
 def test_first_hits_of_good_and_bad_responses(spark):
     nothing = (None, None, None)
     cases = [
