@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
     ),
     "history_files": "file_name string, modified_at timestamp_ntz, file_text string",
     "output_files": "file_name string, size_bytes bigint, modified_at timestamp_ntz",
+    "output_texts": "file_name string, file_text string",
     "catalog_tracks": (
         "track_id string, title string,"
         " artists array<struct<artist_id: string, artist_name: string>>, search_rank int"
