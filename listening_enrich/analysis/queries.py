@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listening_enrich.analysis import likeness, overview, popularity, sessions, taste
 from listening_enrich.matching.catalog import features_by_track
-from listening_enrich.storage.scratch import materialize
+from listening_enrich.storage.scratch import folder_or_scratch
 from listening_enrich.study import Study
 
 
@@ -70,10 +70,14 @@ def artist_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.flow_rank(study.plays, study.catalog())
 
 
-def artist_popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_popularity_history(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """The periods in which each artist's popularity held, written as a table."""
     log = Study(spark, data_dir).table("artist_responses")
-    return materialize(popularity.popularity_periods(log))
+    folder = folder_or_scratch(spark, save_to, "periods")
+    popularity.popularity_periods(log).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def popularity_at_play_time(spark: SparkSession, data_dir: str) -> DataFrame:

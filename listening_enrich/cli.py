@@ -1,4 +1,4 @@
-"""The command line: enrich or watch a folder of histories, or run a named query over a study."""
+"""The command line: enrich, watch, check and mend folders, or run a named query over a study."""
 
 from __future__ import annotations
 
@@ -9,13 +9,17 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from listening_enrich.functions.file_names import PERSON_PATTERN
 from listening_enrich.matching.enrich import TrackSource
 from listening_enrich.plans.folder_job import FolderJob
+from listening_enrich.plans.repair import repair_failed_searches
+from listening_enrich.quality.outputs import reconcile_folders
 from listening_enrich.session import build_session
 from listening_enrich.sources.histories import MalformedHistoryError
+from listening_enrich.sources.outputs import load_output_folder
 from listening_enrich.storage.scratch import scratch_scope
 from listening_enrich.streaming.files import FileHydration
 from listening_enrich.study import Study
@@ -72,17 +76,29 @@ def _flags(options: argparse.Namespace) -> dict[str, bool]:
     }
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> TrackSource:
-    if options.service:
-        return pkgutil.resolve_name(options.service)
-    features, artists = _flags(options).values()
-    return Study(spark, options.catalog).catalog(features=features, artists=artists)
+def _source(
+    spark: SparkSession, options: argparse.Namespace, audio_features: bool, artist_info: bool
+) -> TrackSource:
+    if not options.service:
+        return Study(spark, options.catalog).catalog(features=audio_features, artists=artist_info)
+    service = pkgutil.resolve_name(options.service)
+    return service.keeping_answers(options.answers) if options.answers else service
 
 
 def _watch_folder(spark: SparkSession, options: argparse.Namespace) -> None:
-    folders = options.table_folder, options.input_folder
-    job = FileHydration(spark, *folders, _source(spark, options), **_flags(options))
-    job.start(job.arrivals(), options.every).awaitTermination()
+    job = FileHydration(
+        spark,
+        options.table_folder,
+        options.input_folder,
+        _source(spark, options, **_flags(options)),
+        **_flags(options),
+        extra_fields=options.extra_fields,
+        person_pattern=options.person_pattern,
+    )
+    if options.every:
+        job.watch(options.every.total_seconds())
+    else:
+        job.catch_up(job.arrivals())
 
 
 def _run_folder(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,11 +106,12 @@ def _run_folder(spark: SparkSession, options: argparse.Namespace) -> None:
         spark,
         options.input_folder,
         options.output_folder,
-        _source(spark, options),
+        _source(spark, options, **_flags(options)),
         **_flags(options),
         extra_fields=options.extra_fields,
         skip_malformed=options.skip_malformed,
         person_pattern=options.person_pattern,
+        manifest=spark.read.parquet(options.manifest) if options.manifest else None,
     )
     if options.person is not None:
         report = job.run_person(options.person)
@@ -105,11 +122,37 @@ def _run_folder(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         report = job.run(overwrite=options.overwrite, single_file=options.single_file)
     if options.report:
-        report.files.write.json(options.report)
+        tables = {"files": report.files, "persons": report.summary(), "errors": report.errors}
+        for name, rows in tables.items():
+            rows.write.json(f"{options.report}/{name}")
+
+
+def _repair_folder(spark: SparkSession, options: argparse.Namespace) -> None:
+    source = _source(spark, options, audio_features=True, artist_info=True)
+    _deliver(repair_failed_searches(spark, options.output_folder, source).files(), options)
+
+
+def _reconcile_folders(spark: SparkSession, options: argparse.Namespace) -> None:
+    folders = options.input_folder, options.output_folder
+    _deliver(reconcile_folders(spark, *folders, options.person_pattern), options)
+
+
+def _load_folder(spark: SparkSession, options: argparse.Namespace) -> None:
+    load_output_folder(spark, options.output_folder, options.table_folder)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.data_dir)
+    query = named_queries()[options.name]
+    saves = "save_to" in inspect.signature(query).parameters
+    if options.save_to and not saves:
+        raise SystemExit(f"{options.name} saves nothing besides its result; use --output")
+    if saves and not options.save_to:
+        logger.warning("Without --save-to, what %s saves is removed at the end", options.name)
+    saving = {"save_to": options.save_to} if saves else {}
+    _deliver(query(spark, options.data_dir, **saving), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -121,17 +164,40 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
 
-    query = commands.add_parser("query", help="run a named query over a study's tables")
+    reporting, naming, matching = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    reporting.add_argument("--output", help="a new folder for the result; by default it is shown")
+    naming.add_argument("input_folder")
+    naming.add_argument("--person-pattern", default=PERSON_PATTERN, help="group 1 is the person")
+    source = matching.add_mutually_exclusive_group(required=True)
+    source.add_argument("--catalog", metavar="FOLDER", help="the folder of the catalog tables")
+    source.add_argument("--service", metavar="MODULE:NAME", help="a Service to call instead")
+    matching.add_argument("--answers", metavar="FOLDER", help="keep the service's answers here")
+
+    query = commands.add_parser("query", parents=[reporting], help="run a named query over a study")
     query.set_defaults(action=_run_query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder of the study's Parquet tables")
-    query.add_argument("--output", help="a new folder for the result; by default it is shown")
+    query.add_argument("--save-to", metavar="FOLDER", help="keep its model, table or files here")
 
-    enriching = argparse.ArgumentParser(add_help=False)
-    enriching.add_argument("input_folder")
-    source = enriching.add_mutually_exclusive_group(required=True)
-    source.add_argument("--catalog", metavar="FOLDER", help="the folder of the catalog tables")
-    source.add_argument("--service", metavar="MODULE:NAME", help="a Service to call instead")
+    repair = commands.add_parser(
+        "repair", parents=[matching, reporting], help="search again where outputs are in ERROR"
+    )
+    repair.set_defaults(action=_repair_folder)
+    repair.add_argument("output_folder")
+
+    reconcile = commands.add_parser(
+        "reconcile", parents=[naming, reporting], help="compare outputs with inputs, play by play"
+    )
+    reconcile.set_defaults(action=_reconcile_folders)
+    reconcile.add_argument("output_folder")
+
+    load = commands.add_parser("load", help="save all outputs of a folder as one typed table")
+    load.set_defaults(action=_load_folder)
+    load.add_argument("output_folder")
+    load.add_argument("table_folder", help="a new folder for the plays and the unreadable files")
+
+    enriching = argparse.ArgumentParser(add_help=False, parents=[naming, matching])
+    enriching.add_argument("--extra-fields", default="", help="more fields: 'platform string'")
     enriching.add_argument("--audio-features", action="store_true", help="add audio features")
     enriching.add_argument("--artist-info", action="store_true", help="add genres and popularity")
     enriching.add_argument("--all", action="store_true", help="add both")
@@ -139,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = commands.add_parser("watch", parents=[enriching], help="enrich files as they arrive")
     watch.set_defaults(action=_watch_folder)
     watch.add_argument("table_folder", help="where the plays, quarantine and checkpoint are kept")
-    watch.add_argument("--every", help="keep looking at this interval, such as '1 minute'")
+    watch.add_argument("--every", type=pd.Timedelta, help="keep looking, such as '1 minute' apart")
 
     run = commands.add_parser("run", parents=[enriching], help="enrich a folder into TSV files")
     run.set_defaults(action=_run_folder)
@@ -151,7 +217,6 @@ def _parser() -> argparse.ArgumentParser:
     who.add_argument("--overwrite", action="store_true", help="even those who have an output")
     run.add_argument("--skip-malformed", action="store_true", help="go on despite malformed files")
     run.add_argument("--single-file", action="store_true", help="a combined output in one piece")
-    run.add_argument("--extra-fields", default="", help="more fields to keep: 'platform string'")
-    run.add_argument("--person-pattern", default=PERSON_PATTERN, help="group 1 is the person")
-    run.add_argument("--report", metavar="FOLDER", help="write each file's outcome here, as JSON")
+    run.add_argument("--manifest", metavar="TABLE", help="the input's file names, as Parquet")
+    run.add_argument("--report", metavar="FOLDER", help="write files, persons and errors as JSON")
     return parser

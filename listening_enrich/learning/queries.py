@@ -10,14 +10,14 @@ from listening_enrich.learning.imputation import impute_features
 from listening_enrich.learning.listener_types import cluster_profiles
 from listening_enrich.learning.match_scorer import learn_scorer
 from listening_enrich.learning.recommendation import recommend_held_out
-from listening_enrich.storage.scratch import scratch_folder
+from listening_enrich.storage.scratch import folder_or_scratch
 from listening_enrich.study import Study
 
 
-def learn_match_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_match_scorer(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Each reviewed match with the learned probability that it is right."""
     study = Study(spark, data_dir)
-    model_folder = str(scratch_folder(spark, "match-scorer"))
+    model_folder = folder_or_scratch(spark, save_to, "match-scorer")
     scored = learn_scorer(study.table("match_reviews"), study.table("catalog_tracks"), model_folder)
     return scored.rows.select("review_id", "is_match", "score", "predicted")
 

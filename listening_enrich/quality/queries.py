@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listening_enrich.matching.enrich import hydrate
 from listening_enrich.quality import coverage, doubts, inputs
-from listening_enrich.storage.scratch import materialize, scratch_folder
+from listening_enrich.storage.scratch import folder_or_scratch, materialize
 from listening_enrich.study import Study
 
 
-def validate_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_history_files(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """Which uploads a run would ignore, fail on, or only get errors from."""
     files = Study(spark, data_dir).table("history_files")
-    return inputs.validate_files(files, str(scratch_folder(spark, "quarantine")))
+    return inputs.validate_files(files, folder_or_scratch(spark, save_to, "quarantine"))
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

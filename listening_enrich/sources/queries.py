@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from listening_enrich.functions.file_names import COMBINED_OUTPUT
 from listening_enrich.schemas import PLAY_COLUMNS
 from listening_enrich.sources import histories, tsv
-from listening_enrich.storage.scratch import scratch_folder
+from listening_enrich.storage.paths import StoragePath
+from listening_enrich.storage.scratch import folder_or_scratch
 from listening_enrich.study import Study
 
 
@@ -29,10 +30,10 @@ def union_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.union_histories(study.plays, histories.plays_in(uploads).drop("file_name"))
 
 
-def write_person_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_person_tsv(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Export the plays as one file per person, and read all the files back."""
     plays = Study(spark, data_dir).plays.select(*PLAY_COLUMNS, "personID")
-    folder = scratch_folder(spark, "export")
+    folder = StoragePath(spark, folder_or_scratch(spark, save_to, "export"))
     tsv.write_person_tsv(plays, str(folder))
     exported = tsv.read_person_tsv(spark, str(folder), plays.schema)
     if not (folder / COMBINED_OUTPUT).exists():
@@ -43,9 +44,9 @@ def write_person_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_combined_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_combined_tsv(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Export all plays together and without persons, and read the export back."""
     plays = Study(spark, data_dir).plays.select(*PLAY_COLUMNS)
-    folder = str(scratch_folder(spark, "export"))
+    folder = folder_or_scratch(spark, save_to, "export")
     tsv.write_combined_tsv(plays, folder)
     return tsv.read_combined_tsv(spark, folder, plays.schema)

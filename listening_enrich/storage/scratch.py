@@ -30,6 +30,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return _scratch_by_application[application].new_subfolder(purpose)
 
 
+def folder_or_scratch(spark: SparkSession, folder: str | None, purpose: str) -> str:
+    """The caller's `folder` for something to be saved, or without one a `scratch_folder`."""
+    return folder or str(scratch_folder(spark, purpose))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that are named within the block as soon as it ends."""

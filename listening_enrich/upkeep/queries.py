@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from listening_enrich.schemas import FEATURES
 from listening_enrich.sources.histories import load_histories
-from listening_enrich.storage.scratch import scratch_folder
+from listening_enrich.storage.scratch import folder_or_scratch
 from listening_enrich.study import Study
 from listening_enrich.upkeep import refresh, relations
 from listening_enrich.upkeep.exports import MergedHistory
 from listening_enrich.upkeep.resolved_tracks import ResolvedTracks
 
 
-def merge_overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_overlapping_exports(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """Each person's loaded exports and new uploads as one history, without double counting."""
     study = Study(spark, data_dir)
-    history = MergedHistory(spark, str(scratch_folder(spark, "history")))
+    history = MergedHistory(spark, folder_or_scratch(spark, save_to, "history"))
     history.merge(study.plays.withColumnRenamed("received_at", "export"))
     uploads = load_histories(study.table("history_files"), skip_malformed=True)
     history.merge(uploads.plays.withColumn("export", F.lit("uploads")))
@@ -27,11 +29,14 @@ def merge_overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_resolved_tracks(
-    spark: SparkSession, data_dir: str, second_delivery: date = date(2024, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    second_delivery: date = date(2024, 1, 1),
+    save_to: str | None = None,
 ) -> DataFrame:
     """The table of resolved names after two deliveries of plays, the second of them sent twice."""
     study = Study(spark, data_dir)
-    table = ResolvedTracks(spark, str(scratch_folder(spark, "resolved")))
+    table = ResolvedTracks(spark, folder_or_scratch(spark, save_to, "resolved"))
     early = F.col("received_at").cast("date") < second_delivery
     deliveries = {1: study.plays.where(early), 2: study.plays.where(~early)}
     for number in (1, 2, 2):
@@ -39,10 +44,12 @@ def update_resolved_tracks(
     return table.read()
 
 
-def upsert_catalog_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_catalog_tracks(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """The track catalog, grown and corrected from the hits of the logged searches."""
     study = Study(spark, data_dir)
-    folder = str(scratch_folder(spark, "tracks"))
+    folder = folder_or_scratch(spark, save_to, "tracks")
     table = refresh.stored_copy(study.table("catalog_tracks"), folder, "track_id")
     return refresh.upsert_tracks(table, study.table("search_responses")).selectExpr(
         "track_id AS trackID",
@@ -54,11 +61,14 @@ def upsert_catalog_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_audio_features(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """The feature table with the logged feature responses merged in, the latest winning."""
     study = Study(spark, data_dir)
     features = refresh.with_call_columns(study.table("audio_features"))
-    table = refresh.stored_copy(features, str(scratch_folder(spark, "features")), "track_id")
+    folder = folder_or_scratch(spark, save_to, "features")
+    table = refresh.stored_copy(features, folder, "track_id")
     merged = refresh.upsert_features(table, study.table("feature_responses"))
     return merged.select("trackID", *FEATURES, "change", "fetched_at")
 

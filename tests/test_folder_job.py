@@ -53,6 +53,13 @@ def test_a_run_writes_the_pending_and_a_second_run_only_the_mended(job, tmp_path
     assert read_output(tmp_path, "003_hydrated.tsv").shape == (0, 25)
     assert rows_of(report.persons("skipped")) == [("P10",)]
     assert rows_of(report.persons("held_back")) == [("P4",)]
+    assert rows_of(report.summary()) == [
+        ("003", "written", 0, 0, 0, 0, 0, 0),
+        ("P1", "written", 4, 3, 1, 1, 1, 0),
+        ("P10", "skipped", *[None] * 6),
+        ("P4", "held_back", *[None] * 6),
+    ]
+    assert rows_of(report.errors, "trackName", "reason") == [("Kiln", "null_name")]
     assert caplog.messages[-3:] == [
         "Held back 1 person(s) because of a malformed file: P4",
         "Ignored 2 file(s) that are no person's history: History_music_0.json, P1_notes.txt",
@@ -77,6 +84,14 @@ def test_a_malformed_file_fails_the_run_before_anything_is_written(job, tmp_path
     assert contents(tmp_path / "out") == {}
 
 
+def test_a_repeated_catalog_id_fails_the_run_before_anything_is_written(job, tmp_path, catalog):
+    write_folder(tmp_path / "in", UPLOADS)
+    doubled = replace(catalog, features=catalog.features.union(catalog.features))
+    with pytest.raises(ValueError, match="more than once"):
+        replace(job, source=doubled, audio_features=True).run()
+    assert contents(tmp_path / "out") == {}
+
+
 def test_without_any_person_all_files_are_combined(job, tmp_path):
     upload = export(("Cy", "Moss - Live"))
     write_folder(tmp_path / "in", {"History_music_0.json": upload, "History_music_1.json": upload})
@@ -123,3 +138,9 @@ def test_the_command_line(spark, tmp_path, capsys):
     assert main(["list"]) == main(["query", "discover_persons", study_dir("sf0.001")]) == 0
     printed = capsys.readouterr().out
     assert "hydrate_plays" in printed and "newest_file_at" in printed
+
+
+def test_what_a_query_saves_outlives_the_command(spark, tmp_path):
+    saved = str(tmp_path / "quarantine")
+    assert main(["query", "validate_history_files", study_dir("sf0.01"), "--save-to", saved]) == 0
+    assert spark.read.parquet(saved).count() > 0
