@@ -24,9 +24,12 @@ def related_artists(listeners: DataFrame, count: int = 10, min_shared: int = 2)
     return closest.withColumnsRenamed({"id": "artistID", "other_id": "other_artistID"})
 
 
-def taste_twins(listeners: DataFrame, threshold: float = 0.4) -> DataFrame:
-    """All pairs of persons in `audiences` whose artists have at least this Jaccard similarity."""
-    twins = similar_sets(listeners.select("personID", "artistID"), threshold)
+def taste_twins(listeners: DataFrame, threshold: float = 0.4, miss_rate: float = 1e-3) -> DataFrame:
+    """The pairs of persons in `audiences` whose artists have at least this Jaccard similarity.
+
+    A pair just at the threshold is missed at most at `miss_rate`. At 0 none is, at a higher cost.
+    """
+    twins = similar_sets(listeners.select("personID", "artistID"), threshold, miss_rate)
     return twins.withColumnsRenamed({"id": "personID", "other_id": "other_personID"})
 
 

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listening_enrich.analysis.likeness import related_artists
 from listening_enrich.analysis.plays import timed, with_artist
 from listening_enrich.learning.folds import Evaluated
 from listening_enrich.matching.catalog import Catalog
@@ -20,16 +19,21 @@ logger = logging.getLogger(__name__)
 # How many related artists each artist votes for.
 NEIGHBOURS = 30
 
+# An artist is related to this many that a person discovered just before, and as many just after.
+# The work is thus in proportion to the listening, however many artists one person knows.
+DISCOVERY_SPAN = 12
+
 
 def recommend(listeners: DataFrame, count: int = 10) -> DataFrame:
     """For each personID in `audiences`, `count` artists they have not played, by `place`.
 
-    Every artist a person knows votes for their related artists, by the overlap of the audiences.
-    A list that the votes leave short is filled with the artists who have the most listeners.
+    Every artist a person knows votes for those that people discovered around the same time, as the
+    optional column `first_play` tells it. A list that the votes leave short is filled with the
+    artists who have the most listeners.
     """
-    related = related_artists(listeners, NEIGHBOURS)
+    related = materialize(_discovered_together(listeners))
     votes = join_on(listeners, related, ["artistID"], "inner").selectExpr(
-        "personID", "other_artistID AS artistID", "jaccard AS votes"
+        "personID", "other_artistID AS artistID", "affinity AS votes"
     )
     fillers = _most_heard(listeners, count).select("personID", "artistID", "fame")
     known = listeners.selectExpr("personID", "artistID", "true AS known")
@@ -74,6 +78,28 @@ def recommend_held_out(history: DataFrame, catalog: Catalog, count: int = 10) ->
     return Evaluated(lists, quality)
 
 
+def _discovered_together(listeners: DataFrame) -> DataFrame:
+    """Each artist's `NEIGHBOURS` by `affinity`: joint discoveries over the two audiences."""
+    timing = ["first_play"] if "first_play" in listeners.columns else []
+    order = ", ".join([*timing, "xxhash64(personID, artistID)"])
+    frame = f"ROWS BETWEEN 1 FOLLOWING AND {DISCOVERY_SPAN} FOLLOWING"
+    later = f"collect_list(artistID) OVER (PARTITION BY personID ORDER BY {order} {frame}) AS later"
+    together = (
+        listeners.selectExpr("artistID", later)
+        .selectExpr("artistID AS a", "explode(later) AS b")
+        .selectExpr("stack(2, a, b, b, a) AS (artistID, other_artistID)")
+        .groupBy("artistID", "other_artistID")
+        .agg(F.expr("count(*) AS shared"))
+    )
+    sizes = listeners.groupBy("artistID").count()
+    for artist, size in (("artistID", "own"), ("other_artistID", "theirs")):
+        together = join_on(together, sizes.toDF(artist, size), [artist])
+    rated = together.withColumn("affinity", F.expr("shared / (own + theirs - shared)"))
+    return top_per_group(
+        rated.where("shared > 1"), ["artistID"], "affinity DESC, other_artistID", NEIGHBOURS
+    )
+
+
 def _most_heard(listeners: DataFrame, count: int) -> DataFrame:
     """For each person, enough of the most heard artists that `count` must be new to them."""
     artists = listeners.groupBy("artistID").agg(F.expr("-count(*) AS obscurity"))

@@ -2,8 +2,8 @@
 
 Points that are close in space tend to be close along a Z-order curve. Spark sorts the points along
 several randomly turned and shifted curves, and each point is compared with a fixed number of points
-around it on each (Zhang, Li and Jestes, 2012). Sorted ranges are equally full however the points
-clump, and the work grows in proportion to their number.
+around it on each (Zhang, Li and Jestes, 2012). A point's window is the same however the sort was
+divided among tasks, and the work grows in proportion to the number of points however they clump.
 """
 
 from __future__ import annotations
@@ -15,16 +15,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from listening_enrich.operators.windows import top_per_group
 from listening_enrich.session import ship_with_tasks
+from listening_enrich.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# Points are taken a block at a time, and compared with the block and this margin on either side.
-BLOCK = 128
+# A point is compared with this many points on either side of it.
 MARGIN = 256
 
+# A curve is scanned in stretches of this many points, each lent the margins around it.
+STRETCH = 4096
+
+_GRID_SAMPLE = 10_000
 _MOST_ROWS_PER_TASK = 500_000
 _FEWEST_ROWS_PER_TASK = 20_000
 _BITS = 24
@@ -33,34 +38,63 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def nearest_neighbours(
-    points: DataFrame, id_column: str, dimensions: Sequence[str], count: int, curves: int = 7
+    points: DataFrame,
+    id_column: str,
+    dimensions: Sequence[str],
+    count: int,
+    curves: int = 7,
+    ranges: int | None = None,
 ) -> DataFrame:
     """For each point `count` near ones, as `id`, `other_id`, `place` and the exact `distance`.
 
-    The coordinates must be finite. More `curves` find more of the truly nearest points.
+    The coordinates must be finite. More `curves` find more of the truly nearest points. `ranges` is
+    the number of tasks that sort, by default as the size suggests; it never changes the result.
     """
     points = points.selectExpr(f"{id_column} AS id", f"array({', '.join(dimensions)}) AS point")
-    size, low, high = points.selectExpr(
-        "count(*)",
-        "coalesce(percentile_approx(array_min(point), 0.001), 0)",
-        "coalesce(percentile_approx(array_max(point), 0.999), 0)",
+    sample = points.orderBy(F.xxhash64("id")).limit(_GRID_SAMPLE)
+    low, high = sample.selectExpr(
+        "coalesce(percentile(array_min(point), 0.001), 0)",
+        "coalesce(percentile(array_max(point), 0.999), 0)",
     ).first()
-    rows = size * curves
-    busy = min(points.sparkSession.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
+    if ranges is None:
+        rows, cores = points.count() * curves, points.sparkSession.sparkContext.defaultParallelism
+        ranges = max(min(cores, rows // _FEWEST_ROWS_PER_TASK), rows // _MOST_ROWS_PER_TASK + 1)
+    on_curves = points.mapInArrow(
+        partial(_place_on_curves, curves, low, high),
+        "id string, point array<double>, curve int, position binary",
+    )
+    margin = max(MARGIN, count)
+    stretches = f"sequence((rank - {margin}) div {STRETCH}, (rank + {margin}) div {STRETCH})"
     found = (
-        points.mapInArrow(
-            partial(_place_on_curves, curves, low, high),
-            "id string, point array<double>, curve int, position binary",
+        _ranked(on_curves, ranges)
+        .selectExpr("*", f"explode({stretches}) AS stretch")
+        .groupBy("curve", "stretch")
+        .applyInArrow(
+            lambda stretch: _scan_stretch(stretch, count, margin),
+            "id string, other_id string, distance double",
         )
-        .repartitionByRange(max(1, busy, math.ceil(rows / _MOST_ROWS_PER_TASK)), "position", "id")
-        .sortWithinPartitions("position", "id")
-        .drop("position")
-        .mapInArrow(partial(_scan_range, count), "id string, other_id string, distance double")
     )
     nearest = top_per_group(found.repartition("id").distinct(), ["id"], "distance, other_id", count)
     return nearest.select("id", "other_id", "place", "distance")
 
 
+def _ranked(on_curves: DataFrame, ranges: int) -> DataFrame:
+    """Replace `position` by each row's `rank` in the order of all rows, counted range by range."""
+    in_order = on_curves.repartitionByRange(ranges, "position", "id")
+    numbered = materialize(
+        in_order.sortWithinPartitions("position", "id").selectExpr(
+            "* EXCEPT (position)", "spark_partition_id() AS part", "monotonically_increasing_id() n"
+        )
+    )
+    shifts = (
+        numbered.groupBy("part")
+        .agg(F.expr("count(*) AS rows"), F.expr("min(n) AS first"))
+        .selectExpr("part", "sum(rows) OVER (ORDER BY part) - rows - first AS shift")
+    )
+    shifted = numbered.join(F.broadcast(shifts), "part")
+    return shifted.selectExpr("id", "point", "curve", "n + shift AS rank")
+
+
 def _coordinates(rows: pa.RecordBatch) -> np.ndarray:
     return rows["point"].flatten().to_numpy().reshape(rows.num_rows, -1)
 
@@ -75,7 +109,9 @@ def _place_on_curves(curves: int, low: float, high: float, batches: Batches) ->
         for curve in range(curves):
             random = np.random.default_rng(curve)
             turn = np.linalg.qr(random.normal(size=(width, width)))[0]
-            moved = np.nan_to_num(points @ turn) + random.uniform(0.25, 0.75, width)
+            # A matrix product would round a row differently depending on its place in the batch.
+            turned = (points[:, :, None] * turn).sum(axis=1)
+            moved = np.nan_to_num(turned) + random.uniform(0.25, 0.75, width)
             cells = np.clip(moved * 2**_BITS, 0, 2**_BITS - 1).astype(">u4")
             bits = np.unpackbits(cells.view(np.uint8).reshape(rows, width, 4), axis=2)[..., -_BITS:]
             woven = np.packbits(bits.transpose(0, 2, 1).reshape(rows, -1), axis=1)
@@ -86,36 +122,20 @@ def _place_on_curves(curves: int, low: float, high: float, batches: Batches) ->
             yield numbered.append_column("position", position.cast(pa.binary()))
 
 
-def _scan_range(count: int, batches: Batches) -> Batches:
-    stretch = list(batches)
-    if not stretch:
-        return
-    rows = pa.concat_batches(stretch)
-    _, starts, lengths = np.unique(rows["curve"].to_numpy(), return_index=True, return_counts=True)
-    for start, length in zip(starts[lengths > 1], lengths[lengths > 1]):
-        curve = rows.slice(start, length)
-        points = _coordinates(curve)
-        for other in _nearest_nearby(points, min(count, length - 1)).T:
-            distance = np.linalg.norm(points - points[other], axis=1)
-            ids = {"id": curve["id"], "other_id": curve["id"].take(other)}
-            yield pa.record_batch({**ids, "distance": distance})
-
-
-def _nearest_nearby(points: np.ndarray, count: int) -> np.ndarray:
-    """For each of the sorted `points`, the indexes of the `count` nearest among those around it."""
-    margin = max(MARGIN, count)
-    nearest = np.empty((len(points), count), np.int64)
-    for start in range(0, len(points), BLOCK):
-        first = max(0, start - margin)
-        around = (points[first : start + BLOCK + margin] - points[start]).clip(-1e100, 1e100)
-        block = around[start - first :][:BLOCK]
-        # Squared distances, less the part that is the same throughout a row.
-        gaps = -2 * block @ around.T
-        gaps += (around**2).sum(axis=1)
-        own = np.arange(len(block))
-        taken = own + start - first
-        for place in range(count):
-            gaps[own, taken] = np.inf
-            taken = gaps.argmin(axis=1)
-            nearest[start : start + BLOCK, place] = first + taken
-    return nearest
+def _scan_stretch(stretch: pa.Table, count: int, margin: int) -> pa.Table:
+    """For each point that is not just lent, the `count` nearest within `margin` places of it."""
+    (rows,) = stretch.sort_by("rank").combine_chunks().to_batches()
+    points = _coordinates(rows)
+    by_axis = np.ascontiguousarray(points.T).clip(-1e100, 1e100)
+    gaps = np.full((2 * margin + 1, len(points)), np.inf)
+    for step in range(1, min(margin + 1, len(points))):
+        squares = ((by_axis[:, step:] - by_axis[:, :-step]) ** 2).sum(axis=0)
+        gaps[margin + step, :-step] = gaps[margin - step, step:] = squares
+
+    own = np.flatnonzero(rows["rank"].to_numpy() // STRETCH == rows["stretch"].to_numpy())
+    gaps = gaps.T[own]
+    nearest = gaps.argpartition(count, axis=1)[:, :count]
+    exists = np.take_along_axis(gaps, nearest, axis=1) < np.inf
+    other, own = (own[:, None] + nearest - margin)[exists], own.repeat(exists.sum(axis=1))
+    ids = {"id": rows["id"].take(own), "other_id": rows["id"].take(other)}
+    return pa.table({**ids, "distance": np.linalg.norm(points[own] - points[other], axis=1)})

@@ -34,6 +34,9 @@ def page_rank(
     """
     links, size = materialize_measured(_links(nodes, edges, damping), F.expr("sum(own) AS nodes"))
     state = links.where("own = 1").selectExpr("node", "0D AS score", "1D AS gain0")
+    # The links are shuffled and sorted once. Each step leaves the state dealt by node as well.
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = links.repartition(tasks, "node").sortWithinPartitions("node").persist()
     products = [f"sum({a} * {b}) AS {a}_{b}" for a, b in combinations_with_replacement(_GAINS, 2)]
     left, extrapolate = 1.0 if size["nodes"] else 0.0, True
     while left > tolerance:
@@ -47,6 +50,7 @@ def page_rank(
         before, left = left, length / math.sqrt(size["nodes"])
         # Extrapolation can stall on long chains, whereas plain steps always converge.
         extrapolate = extrapolate and left < before * damping
+    links.unpersist()
     total = state.agg(F.sum("score")).first()[0] or 1.0
     return state.selectExpr("node", f"score / {total}D AS score")
 

@@ -1,11 +1,14 @@
-"""Exact Jaccard similarity joins by prefix filtering.
+"""Jaccard similarity joins. Candidates come in one of two ways, and each is confirmed exactly.
 
-Put all tokens in one order, rarest first. Two sets that overlap enough must already meet in their
-first tokens, so only those are joined, and a token that nearly every set holds pairs up nothing.
+In MinHash bands, two sets meet only if several of their smallest hashes agree at once, so a token
+that many sets hold pairs up nothing. A prefix filter misses no pair, but costs the square of the
+sets that hold each of the rarer tokens.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +16,14 @@ from listening_enrich.operators.joins import bucket_join, join_on
 from listening_enrich.operators.windows import SlicedWindow
 from listening_enrich.storage.scratch import materialize
 
+# More bands allow wider ones at the same miss rate, in which fewer unlike sets meet by chance.
+MAX_BANDS = 300
+
 # Keeps a product such as 0.7 * 10 from being rounded up to the next whole number.
 _SLACK = 1e-9
 
+_CANDIDATE = ["small.id", "large.id AS other_id", "small.size + large.size AS sizes"]
+
 
 def with_tokens_behind(members: DataFrame) -> DataFrame:
     """Add to distinct rows of `id` and `token` how many of the set's tokens come `behind` it."""
@@ -31,13 +39,55 @@ def least_overlap(share: float, size: str = "size") -> str:
     return f"ceil({share}D * ({size}) - {_SLACK})"
 
 
-def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of sets with a Jaccard similarity of at least `threshold`.
+def similar_sets(members: DataFrame, threshold: float, miss_rate: float = 0.0) -> DataFrame:
+    """The pairs of sets with a Jaccard similarity of at least `threshold`, and no others.
 
     `members` has distinct rows of a set's id and a token. The result has `id`, the greater
-    `other_id`, the number of `shared` tokens and `jaccard`.
+    `other_id`, the exact number of `shared` tokens and `jaccard`. With a `miss_rate` above 0, bands
+    are used: they miss a pair just at the threshold at most that often, and others far less.
     """
-    members = materialize(members.toDF("id", "token"))
+    members = materialize(members.toDF("id", "token").hint("rebalance", "id"))
+    if miss_rate:
+        candidates = _sharing_a_band(members, threshold, miss_rate)
+    else:
+        candidates = _sharing_a_prefix(members, threshold)
+    return (
+        join_on(candidates, members, ["id"], "inner")
+        .join(members.toDF("other_id", "token"), ["other_id", "token"], "semi")
+        .groupBy("id", "other_id", "sizes")
+        .agg(F.expr("count(*) AS shared"))
+        .selectExpr(
+            "least(id, other_id) AS id",
+            "greatest(id, other_id) AS other_id",
+            "shared",
+            "shared / (sizes - shared) AS jaccard",
+        )
+        .where(F.col("jaccard") >= threshold)
+    )
+
+
+def _sharing_a_band(members: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    agreement = min(threshold, 0.9)
+    width = max(int(math.log(1 - miss_rate ** (1 / MAX_BANDS), agreement)), 1)
+    bands = math.ceil(math.log(miss_rate, 1 - agreement**width))
+    smallest = ", ".join(f"min(xxhash64(token, band * {width} + {row}))" for row in range(width))
+    buckets = materialize(
+        members.selectExpr("id", "xxhash64(token) AS token", f"explode(sequence(1, {bands})) band")
+        .groupBy("id", "band")
+        .agg(F.expr(f"xxhash64({smallest}) AS bucket"), F.expr("count(*) AS size"))
+        .drop("band")
+    )
+    small, large = (buckets.selectExpr("bucket", f"(size, id) AS {n}") for n in ("small", "large"))
+    return (
+        bucket_join(small, large)
+        .where(f"small < large AND small.size >= {least_overlap(threshold, 'large.size')}")
+        .selectExpr(*_CANDIDATE)
+        .distinct()
+    )
+
+
+def _sharing_a_prefix(members: DataFrame, threshold: float) -> DataFrame:
+    """With all tokens in one order, rarest first, similar sets must meet in their first tokens."""
     sizes = members.groupBy("id").agg(F.expr("count(*) AS size"))
     ranked = materialize(join_on(with_tokens_behind(members), sizes, ["id"]))
 
@@ -49,24 +99,11 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         )
 
     needed = least_overlap(threshold / (1 + threshold), "small.size + large.size")
-    candidates = (
+    return (
         bucket_join(prefix("small", 2 * threshold / (1 + threshold)), prefix("large", threshold))
         .where(f"(small.size, small.id) < (large.size, large.id) AND small.size >= {needed}")
         .groupBy("small", "large")
         .count()
         .where(f"count + greatest(small.skipped, large.skipped) >= {needed}")
-        .selectExpr("small.id", "large.id AS other_id", "small.size + large.size AS sizes")
-    )
-    return (
-        join_on(candidates, members, ["id"], "inner")
-        .join(members.toDF("other_id", "token"), ["other_id", "token"], "semi")
-        .groupBy("id", "other_id", "sizes")
-        .agg(F.expr("count(*) AS shared"))
-        .selectExpr(
-            "least(id, other_id) AS id",
-            "greatest(id, other_id) AS other_id",
-            "shared",
-            "shared / (sizes - shared) AS jaccard",
-        )
-        .where(F.col("jaccard") >= threshold)
+        .selectExpr(*_CANDIDATE)
     )

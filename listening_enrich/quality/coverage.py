@@ -15,6 +15,7 @@ from listening_enrich.matching.enrich import (
 )
 from listening_enrich.matching.resolve import count_pairs, resolve
 from listening_enrich.schemas import MATCH_COLUMNS, MISSING, PAIR
+from listening_enrich.storage.scratch import materialize
 
 # The outcome of a pair that is matched by attempt 1, 2 and 3.
 ATTEMPT_OUTCOMES = ("as_given", "no_apostrophe", "no_dash")
@@ -22,9 +23,9 @@ ATTEMPT_OUTCOMES = ("as_given", "no_apostrophe", "no_dash")
 
 def match_summary(history: DataFrame, catalog: Catalog) -> DataFrame:
     """Per person, the number of distinct pairs and how many were found, missing and in error."""
-    plays = with_track_columns(history, catalog, "trackID", keep_unmatched=True)
-    own_pairs = plays.select("personID", *PAIR, "trackID").distinct()
-    return own_pairs.groupBy("personID").agg(F.expr("count(*) AS pairs"), *outcome_counts())
+    own_pairs = materialize(history.select("personID", *PAIR).distinct())
+    matched = with_track_columns(own_pairs, catalog, "trackID", keep_unmatched=True)
+    return matched.groupBy("personID").agg(F.expr("count(*) AS pairs"), *outcome_counts())
 
 
 def fallback_yield(history: DataFrame, catalog: Catalog) -> DataFrame:

@@ -1,13 +1,13 @@
 """The general operators against brute force, on inputs with hot keys, ties and long chains."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from listening_enrich.operators import joins, overlaps
+from listening_enrich.operators import joins, neighbours, overlaps
 from listening_enrich.operators.graphs import nearest_source, with_component
 from listening_enrich.operators.neighbours import nearest_neighbours
 from listening_enrich.operators.page_rank import page_rank
@@ -22,7 +22,7 @@ def largest_partition(rows):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_lookup_too_large_to_broadcast_keeps_hot_keys_out_of_the_shuffle(
+def test_a_lookup_too_large_to_broadcast_spreads_hot_keys_over_the_tasks(
     spark, settings, monkeypatch, how
 ):
     settings({"spark.sql.adaptive.enabled": "false"})
@@ -32,7 +32,9 @@ def test_a_lookup_too_large_to_broadcast_keeps_hot_keys_out_of_the_shuffle(
     lookup = rows.where("id > 99").groupBy("name").count().selectExpr("*", "length(name) AS size")
     joined = joins.lookup_join(rows, lookup, ["name"], "count", how)
     assert rows_of(joined) == rows_of(joins.join_on(rows, lookup.drop("count"), ["name"], how))
-    assert largest_partition(joined) == 200
+    for hot in ("name = 'hit'", "name IS NULL"):
+        tasks = rows_of(joined.selectExpr(hot, "spark_partition_id()"))
+        assert max(Counter(task for is_hot, task in tasks if is_hot).values()) <= 400
 
 
 def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, settings):
@@ -147,6 +149,8 @@ def test_similar_sets_are_all_found(spark, threshold):
     ]
     assert any(row[3] == threshold for row in expected)
     assert rows_of(similar_sets(members, threshold)) == expected
+    in_bands = rows_of(similar_sets(members, threshold, miss_rate=0.01))
+    assert set(in_bands) <= set(expected) and len(set(in_bands)) >= 0.99 * len(expected)
 
 
 @pytest.mark.parametrize("size", [0, 1, 4, 6000])
@@ -170,3 +174,15 @@ def test_neighbours_are_distinct_exactly_measured_and_nearly_all_the_nearest(spa
         assert all(distance == distances[other] for _, distance, other in listed)
         good += [distance <= np.partition(distances, count)[count] for _, distance, _ in listed]
     assert sum(good) >= 0.97 * len(good)
+
+
+def test_neighbours_do_not_depend_on_how_the_sort_is_divided(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MARGIN", 8)
+    names = list("abcde")
+    coordinates = [f"pmod(xxhash64(id, '{name}'), 50) / 50 AS {name}" for name in names]
+    results = []
+    for ranges, stretch in [(1, 4096), (4, 100), (16, 333)]:
+        monkeypatch.setattr(neighbours, "STRETCH", stretch)
+        points = spark.range(0, 2000, 1, ranges).selectExpr("string(id) AS n", *coordinates)
+        results.append(rows_of(nearest_neighbours(points, "n", names, 5, curves=2, ranges=ranges)))
+    assert results[0] == results[1] == results[2]

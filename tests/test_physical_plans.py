@@ -30,7 +30,7 @@ def test_plays_are_not_shuffled_while_the_tracks_fit_the_budget(study):
 
 def test_a_file_is_parsed_once(study):
     plays = plays_in(parse_files(study.table("history_files"))).where("msPlayed > 0")
-    assert plan_of(plays).count('{"documents":[') == 1
+    assert plan_of(plays).count("from_json(StructField(documents,MapType(StringType,Array") == 1
 
 
 @pytest.mark.parametrize("name", ["hydrate_plays", "listening_sessions", "track_completion"])
@@ -42,3 +42,10 @@ def test_results_are_the_same_when_almost_nothing_can_be_broadcast(
     data_dir = study_dir("sf0.001")
     expected = duck_over(data_dir).sql(sql_definition(name)).to_arrow_table()
     assert_same_rows(named_queries()[name](spark, data_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name, scans", [("hydrate_plays", 1), ("popularity_at_play_time", 0)])
+def test_a_large_join_back_does_not_read_the_plays_again(spark, monkeypatch, name, scans):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    plan = plan_of(named_queries()[name](spark, study_dir("sf0.001")))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*artist_name", plan)) == scans
