@@ -141,3 +141,13 @@ def test_duration_picks_the_hit_that_the_fewest_plays_outlast(spark):
     assert rows_of(choose_by_duration(plays, catalog)) == [
         ("Ada", "Tide'", 4, "unknown", None, "album", 0)
     ]
+
+
+@pytest.mark.parametrize("icu", ["false", "true"])
+def test_names_fold_alike_with_either_case_tables(spark, settings, icu):
+    settings({"spark.sql.icu.caseMappings.enabled": icu})
+    names = ["ÉCOLE", "ΟΔΟΣ Σ", "İSTANBUL", "STRAẞE", "ЖУК", "ǅ", "\N{KELVIN SIGN}", "Ⅷ"]
+    tracks = [track(f"t{n}", name.lower(), "Ada") for n, name in enumerate(names)]
+    plays = history(spark, *(play("Ada", name) for name in names))
+    found = catalog_of(spark, tracks).match(plays.select("artistName", "trackName"))
+    assert rows_of(found, "trackID", "trackName") == [(f"t{n}", x) for n, x in enumerate(names)]
