@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listening_enrich.operators.joins import join_on
-from listening_enrich.storage.scratch import materialize, materialize_measured
+from listening_enrich.storage.scratch import discard, materialize, materialize_measured
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -28,7 +28,8 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        discard(earlier)
     labelled = join_on(rows, edges.toDF(node, name), [node])
     return labelled.withColumn(name, F.coalesce(name, node))
 

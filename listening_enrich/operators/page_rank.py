@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listening_enrich.operators.joins import join_on
-from listening_enrich.storage.scratch import materialize_measured
+from listening_enrich.storage.scratch import discard, materialize_measured
 
 # Steps that are planned and run together before their result is stored.
 STEPS_PER_PASS = 6
@@ -38,11 +38,14 @@ def page_rank(
     tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = links.repartition(tasks, "node").sortWithinPartitions("node").persist()
     products = [f"sum({a} * {b}) AS {a}_{b}" for a, b in combinations_with_replacement(_GAINS, 2)]
-    left, extrapolate = 1.0 if size["nodes"] else 0.0, True
+    left, extrapolate, stored = 1.0 if size["nodes"] else 0.0, True, None
     while left > tolerance:
         for _ in range(STEPS_PER_PASS):
             state = _pass_on(links, state)
         state, sums = materialize_measured(state, *map(F.expr, products))
+        if stored is not None:
+            discard(stored)
+        stored = state
         gram = np.array([[sums["_".join(sorted((a, b)))] for a in _GAINS] for b in _GAINS])
         weights, length = _best_mix(gram) if extrapolate else _last_step(gram)
         state = _combine(state, weights)

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from listening_enrich.session import is_single_machine
 from listening_enrich.storage.paths import OwnFolder, StoragePath
 
+logger = logging.getLogger(__name__)
+
 _scratch_by_application: dict[str, OwnFolder] = {}
+_folder_of_table: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -27,6 +32,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     if application not in _scratch_by_application:
         folder = shared_folder(spark).new_subfolder("listening-enrich")
         _scratch_by_application.setdefault(application, folder)
+        if str(folder).startswith("file:") and not is_single_machine(spark):
+            logger.warning("%s must be a mount that all executors share", folder)
     return _scratch_by_application[application].new_subfolder(purpose)
 
 
@@ -60,9 +67,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     size of the rows, which it needs in order to choose between broadcasting and shuffling them.
     """
     spark = rows.sparkSession
-    folder = str(scratch_folder(spark, "table"))
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(str(folder))
+    table = spark.read.schema(rows.schema).parquet(str(folder))
+    _folder_of_table[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that `materialize` returned, once nothing will read it again."""
+    _folder_of_table.pop(table).remove()
 
 
 def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:

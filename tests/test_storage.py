@@ -50,6 +50,16 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert kept.count() == 3
 
 
+def test_only_a_scratch_table_can_be_discarded(spark, tmp_path):
+    table = scratch.materialize(spark.range(3))
+    stored = Path(table.inputFiles()[0].removeprefix("file://"))
+    table.write.parquet(str(tmp_path / "own"))
+    scratch.discard(table)
+    with pytest.raises(KeyError):
+        scratch.discard(spark.read.parquet(str(tmp_path / "own")))
+    assert not stored.exists() and (tmp_path / "own").exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="other", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
