@@ -25,10 +25,10 @@ ship_with_tasks(__name__)
 
 ROWS_PER_BLOCK = 1_000_000
 
-# A member of this many sets is a hub, and the largest few hubs are counted through bit masks.
+# A member of this many sets is a hub, and is counted through bit masks wherever that saves work.
 HUB_SETS = 2_000
-MAX_HUBS = 8
 
+_MASK_BITS = 62
 _PAIRS_AT_ONCE = 2_000_000
 _TASKS_PER_BLOCK = 16
 
@@ -45,7 +45,7 @@ def closest_sets(members: DataFrame, count: int, min_shared: int) -> DataFrame:
 
     entry = "struct(id, size, hubs)"
     lists = materialize(
-        _with_hub_masks(members, count)
+        _with_hub_masks(members, count, min_shared)
         .groupBy("member", "is_hub", F.expr(f"pmod(xxhash64(id), {blocks}) AS block"))
         .agg(
             F.expr(f"collect_list({entry}) AS sets"),
@@ -69,26 +69,29 @@ def closest_sets(members: DataFrame, count: int, min_shared: int) -> DataFrame:
     return top.select("id", "place", "other_id", "shared", "jaccard")
 
 
-def _with_hub_masks(members: DataFrame, count: int) -> DataFrame:
+def _with_hub_masks(members: DataFrame, count: int, min_shared: int) -> DataFrame:
     """Add each set's `size` and bit mask of `hubs`, and whether its member has it `offered`.
 
     A hub would pair all its sets with each other. It need not: the hubs that two sets share can be
     read off their masks, and of the partners that share nothing else with a set, only the smallest
-    few of each mask can be among its best. So a hub offers just those as partners.
+    few of each mask can be among its best. So a hub offers just those as partners. Each further
+    hub doubles the masks, and is taken as long as they offer fewer sets than it has.
     """
     degrees = members.groupBy("member").count().where(f"count >= {HUB_SETS}")
-    hubs = [row.member for row in degrees.orderBy(F.desc("count"), "member").take(MAX_HUBS)]
+    largest = enumerate(degrees.orderBy(F.desc("count"), "member").take(_MASK_BITS), start=1)
+    hubs = [member for place, (member, sets) in largest if (count + 1) * 2**place <= sets]
     hub_no = F.array_position(F.lit(hubs).cast("array<string>"), F.col("member"))
     marked = members.withColumn("hub_no", hub_no.cast("int"))
     sets = marked.groupBy("id").agg(
-        F.expr("count(*) AS size"), F.expr("bit_or(IF(hub_no > 0, 1 << hub_no, 0)) AS hubs")
+        F.expr("count(*) AS size"), F.expr("bit_or(IF(hub_no > 0, 1L << hub_no, 0)) AS hubs")
     )
+    sets = sets.where(f"size >= {min_shared}")
     offered = "hub_no = 0"
     if hubs:
         smallest = top_per_group(sets, ["hubs"], "size, id", count + 1).select("id", "place")
         sets = sets.join(smallest, "id", "left")
         offered += " OR place IS NOT NULL"
-    return join_on(marked, sets, ["id"]).selectExpr(
+    return join_on(marked, sets, ["id"], "inner").selectExpr(
         "member", "id", "size", "hubs", "hub_no > 0 AS is_hub", f"{offered} AS offered"
     )
 

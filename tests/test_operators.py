@@ -120,12 +120,11 @@ def random_sets(spark, everywhere):
     return sets, frame(spark, "name string, member string", rows)
 
 
-@pytest.mark.parametrize("hub_sets, max_hubs", [(10**6, 8), (50, 3), (1, 8)])
-def test_closest_sets_are_exact_however_hubs_are_counted(spark, monkeypatch, hub_sets, max_hubs):
+@pytest.mark.parametrize("hub_sets, hubs", [(10**6, 4), (1, 4), (50, 20)])
+def test_closest_sets_are_exact_however_hubs_are_counted(spark, monkeypatch, hub_sets, hubs):
     monkeypatch.setattr(overlaps, "HUB_SETS", hub_sets)
-    monkeypatch.setattr(overlaps, "MAX_HUBS", max_hubs)
     monkeypatch.setattr(overlaps, "_PAIRS_AT_ONCE", 500)
-    sets, members = random_sets(spark, everywhere=4)
+    sets, members = random_sets(spark, everywhere=hubs)
     expected = []
     for name, own in sets.items():
         others = [(other, own & theirs, own | theirs) for other, theirs in sets.items()]
