@@ -99,7 +99,7 @@ def build_tree(html: str) -> Element:
             builder.end(tag)
             continue
         builder.start(tag, attributes)
-        if tag in _RAW_TEXT:
+        if tag in _RAW_TEXT and builder.open[-1].tag == tag:
             start, position = position, _RAW_TEXT_ENDS[tag].search(html, position).start()
             builder.add_raw_text(html[start:position])
     builder.add_text(_decoded(html[position:]))

@@ -103,10 +103,11 @@ def resample_by_quality(
     Returns:
         doc_id, text_hash, log_weight, gumbel_key and selected, for every row of `docs`.
 
-    A text that is null or has no token has null weight and is never selected. Repeated rows count
-    each time and share their verdict, as the noise goes by doc_id (null too) and text. A label with
-    a null in it is ignored, and labels that disagree count as bad. Without labels every text is
-    selected. Other columns are ignored, and no rows give no rows.
+    A text of any length is weighed whole. One that is null or has no token has null weight and is
+    never selected. Repeated rows count each time and tie, as the noise goes by doc_id (null too)
+    and text, and rows that tie with the last one selected are selected. A label with a null in it
+    is ignored, and labels that disagree count as bad. Without labels every text is selected. Other
+    columns are ignored, and no rows give no rows.
     """
     docs = docs.select("doc_id", "text")
     judged = labels.select("doc_id", "quality").dropna().groupBy("doc_id")

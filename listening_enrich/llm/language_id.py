@@ -96,7 +96,8 @@ def fit_language_model(labelled: DataFrame, max_docs: int = 8_000, seed: int = 0
     """Learn from the columns `text` and `lang`.
 
     A seeded sample of about `max_docs` distinct texts is used, in equal parts by language. Rows
-    without a language or without a letter are ignored, and there may be no rows.
+    without a language or without a letter are ignored, as are other columns. A repeated row counts
+    once, a text of any length is used whole, and no rows give a model without languages.
     """
     usable = labelled.select("lang", "text").dropna().where(_has_letter("text"))
     counts = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())

@@ -59,8 +59,8 @@ def mix_sources(
 
     A source's sum of size times copies is its rounded target if the knapsack can reach that, and
     otherwise the nearest sum it can reach. Null is a source like any other. A null size counts as
-    0, and such a document gets no copy. A repeated row counts as a document each time. No rows give
-    no rows.
+    0, and such a document gets no copy. However long, a document is taken whole or not at all. A
+    repeated row counts as a document each time, and a null id is an id. No rows give no rows.
     """
     draw = uniform(seed, *identity)
     rows = docs.select(

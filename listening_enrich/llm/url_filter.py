@@ -76,8 +76,9 @@ def filter_urls(
         For every row: page_id, host, path, rule (null if none fits), verdict, trust and distrust.
 
     A url that is null or lacks ``://`` has an empty host and path, takes no part in the graph and
-    is allowed. Null html has no links. Repeated rows are each judged, and a link between two hosts
-    counts once. Other columns are ignored, and no rows give no rows.
+    is allowed. Null html has no links, and html of any length is searched whole. Of equally long
+    rules, that with the longer host wins. Repeated rows and null ids are judged like any others,
+    and a link between two hosts counts once. Other columns are ignored, and no rows give no rows.
     """
     if unknown := set(rules.values()) - {ALLOW, BLOCK}:
         raise ValueError(f"A rule must {ALLOW} or {BLOCK}, not {sorted(unknown)}")

@@ -33,7 +33,7 @@ VISIBILITY = {
     "<style>.x,#y{display:none}@media print{p{display:none}}</style>"
     "<p class='w x'>a<p id=y>b<p>c": "c",
     "<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>": "a\nc",
-    "<template><td>a</template><svg><defs/><text>b</text></svg><noscript>c</noscript>": "b",
+    "<template><td>a</template><svg><title/><text>b</text></svg><noscript>c</noscript>": "b",
     "a<script>never closed <p>b": "a",
     "a<p class='never closed": "a",
 }
