@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from listening_enrich.functions.sql_text import once
 from listening_enrich.matching.catalog import Catalog
+from listening_enrich.matching.enrich import TrackSource
 from listening_enrich.matching.resolve import matched_only
 from listening_enrich.operators.joins import join_on
 from listening_enrich.schemas import MISSING
@@ -63,20 +64,22 @@ class Service:
 
 
 @dataclass(frozen=True)
-class CatalogFirst:
-    """A catalog backed by a service, which is called only for what the catalog lacks."""
-
+class _CatalogAndService:
     catalog: Catalog
     service: Service
 
-    def keeping_answers(self, folder: str) -> CatalogFirst:
+    def keeping_answers(self, folder: str) -> TrackSource:
         """The same, but the service keeps its answers in `folder`."""
         return replace(self, service=self.service.keeping_answers(folder))
 
-    def prepared(self) -> CatalogFirst:
+    def prepared(self) -> TrackSource:
         """The same, with its catalog prepared."""
         return replace(self, catalog=self.catalog.prepared())
 
+
+class CatalogFirst(_CatalogAndService):
+    """A catalog backed by a service, which is called only for what the catalog lacks."""
+
     def match(self, pairs: DataFrame) -> DataFrame:
         """Add the match columns to distinct pairs."""
         local = materialize(self.catalog.match(pairs))
@@ -96,21 +99,9 @@ class CatalogFirst:
         return known.unionByName(self.service.artist_info(_lacking(matches, known, "artistID")))
 
 
-@dataclass(frozen=True)
-class LocalSearch:
+class LocalSearch(_CatalogAndService):
     """Names are resolved in a catalog, and features and artist attributes come from a service."""
 
-    catalog: Catalog
-    service: Service
-
-    def keeping_answers(self, folder: str) -> LocalSearch:
-        """The same, but the service keeps its answers in `folder`."""
-        return replace(self, service=self.service.keeping_answers(folder))
-
-    def prepared(self) -> LocalSearch:
-        """The same, with its catalog prepared."""
-        return replace(self, catalog=self.catalog.prepared())
-
     def match(self, pairs: DataFrame) -> DataFrame:
         """Add the match columns to distinct pairs."""
         return materialize(self.catalog.match(pairs))

@@ -84,9 +84,13 @@ def read_texts(files: DataFrame, folder: str) -> DataFrame:
     size = files.agg(F.sum("size_bytes")).first()[0] or 1
     cores = spark.sparkContext.defaultParallelism
     tasks = max(math.ceil(size / _BYTES_PER_TASK), min(cores, math.ceil(size / _MEGABYTE)))
+    # Files are dealt out in order of size, from several piles at once, so tasks get equal bytes.
+    piles = math.isqrt(tasks)
+    turn = "row_number() OVER (PARTITION BY pile ORDER BY size_bytes DESC, file_name)"
     return (
-        files.select("file_name")
-        .repartition(tasks, "file_name")
+        files.selectExpr("file_name", "size_bytes", f"pmod(xxhash64(file_name), {piles}) AS pile")
+        .selectExpr("file_name", f"int((pile * {piles} + {turn}) % {tasks}) AS task")
+        .repartitionById(tasks, "task")
         .mapInArrow(partial(_read, str(StoragePath(spark, folder))), "file_name string, raw binary")
         .selectExpr("file_name", "string(raw) AS file_text")
     )
