@@ -29,7 +29,8 @@ from listening_enrich.storage.scratch import shared_folder
 MAX_LEXICON_WORD_BYTES = 64
 
 # Equal words within this much text are counted, split and looked up together.
-_SLICE_BYTES = 16 * 1024 * 1024
+_SLICE_BYTES = 4 * 1024 * 1024
+_LISTS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -105,11 +106,9 @@ class BpeTokenizer:
 
         @F.arrow_udf("string")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            values, offsets = from_lists(lists)
-            values = values.fill_null(-1).to_numpy()
-            unknown = np.flatnonzero((values < 0) | (values >= len(tokens)))
-            texts = tokens.take(np.delete(values, unknown))
-            return pc.binary_join(to_lists(texts, offsets - unknown.searchsorted(offsets)), " ")
+            starts = range(0, max(len(lists), 1), _LISTS_AT_ONCE)
+            parts = (lists.slice(start, _LISTS_AT_ONCE) for start in starts)
+            return pa.concat_arrays([_decode(part, tokens) for part in parts])
 
         return decode_ids(ids)
 
@@ -132,3 +131,11 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, lexicon: Transducer) -> pa.
     ids = scattered(known, looked_up, vocabulary.merge(words.dictionary.filter(~known)))
     ids_of_runs = join_lists(ids.take(words.indices), words_of_runs)
     return join_lists(ids_of_runs.take(runs.indices), runs_of_texts)
+
+
+def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    values, offsets = from_lists(lists)
+    values = values.fill_null(-1).to_numpy()
+    unknown = np.flatnonzero((values < 0) | (values >= len(tokens)))
+    texts = tokens.take(np.delete(values, unknown))
+    return pc.binary_join(to_lists(texts, offsets - unknown.searchsorted(offsets)), " ")

@@ -80,7 +80,8 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_set(struct(start, end))) AS matches"))
     )
-    cleaned = F.arrow_udf(_without_matches, _CLEANED)("doc.text", "matches")
+    # So marked, the function is not run a second time for a filter on its results.
+    cleaned = F.arrow_udf(_without_matches, _CLEANED).asNondeterministic()("doc.text", "matches")
     doc = (
         F.col("doc")
         .withField("text", F.coalesce(F.col("cleaned.text").cast("string"), "doc.text"))

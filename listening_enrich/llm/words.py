@@ -36,10 +36,16 @@ def word_list(text: Column | str) -> Column:
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column into runs of whole texts, each of at most `size` bytes plus one text."""
+    """Cut a column into runs of whole texts, each of at most `size` bytes plus one text.
+
+    After the last run, freed memory goes back to the system. A Python worker serves one task after
+    another, and would otherwise keep the peak of its hungriest task for the life of the executor.
+    """
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = [0, *run_starts(starts // size)[1:].tolist(), len(texts)]
-    return (slice(start, end) for start, end in pairwise(cuts))
+    yield from (slice(start, end) for start, end in pairwise(cuts))
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
