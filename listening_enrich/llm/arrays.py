@@ -68,3 +68,15 @@ def scattered(mask: np.ndarray, where_true: pa.Array, where_false: pa.Array) ->
     """Put the two parts into which `mask` divided a column back in its order."""
     place = np.where(mask, mask.cumsum() - 1, len(where_true) + (~mask).cumsum() - 1)
     return pa.concat_arrays([where_true, where_false]).take(place)
+
+
+def compress(values: np.ndarray) -> bytes:
+    """Compress integers with their bytes of equal weight together."""
+    planes = values.astype(np.int64).reshape(-1, 1).view(np.uint8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def decompress(packed: bytes) -> np.ndarray:
+    """The integers that `compress` was given, in one row."""
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.flatten().view(np.int64)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listening_enrich.llm.arrays import offsets_of, ranges, run_starts
+from listening_enrich.llm.arrays import compress, decompress, offsets_of, ranges, run_starts
 from listening_enrich.llm.words import Words, ngram_hashes, text_slices
 
 # A segment holds the windows that start at this many consecutive words.
@@ -50,11 +50,14 @@ def segment_routes(docs: DataFrame, window: int) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = math.ceil(size / BUCKET_TEXT_BYTES)
+    # Which reference a segment gets depends on the order of the rows. Sorting them makes a task
+    # that is run again after a lost executor send the same routes as before.
     return (
         docs.select("doc_id", "text")
+        .sortWithinPartitions("doc_id", "text")
         .mapInArrow(partial(_deal, window, buckets), "bucket long, windows binary, routes binary")
         .repartition("bucket")
-        .sortWithinPartitions("bucket")
+        .sortWithinPartitions("bucket", "windows")
         .mapInArrow(_meet, ", ".join(f"{name} long" for name in _ROUTE))
         .distinct()
     )
@@ -128,15 +131,11 @@ def _first_occurrences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(rows: np.ndarray) -> bytes:
-    """Compress rows of integers, the second as differences, with bytes of equal weight together."""
-    rows = np.vstack([rows[0], np.diff(rows[1], prepend=0), rows[2:]])
-    planes = rows.reshape(-1, 1).view(np.uint8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    """Compress rows of integers, the second as differences."""
+    return compress(np.vstack([rows[0], np.diff(rows[1], prepend=0), rows[2:]]))
 
 
 def _unpack(packed: bytes, height: int) -> np.ndarray:
-    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
-    values = np.frombuffer(planes, np.uint8).reshape(8, -1).T.flatten().view(np.int64)
-    rows = values.reshape(height, -1)
+    rows = decompress(packed).reshape(height, -1)
     rows[1] = rows[1].cumsum()
     return rows

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +27,23 @@ from listening_enrich.llm.segment_routes import SEGMENT_WINDOWS, segment_routes
 from listening_enrich.llm.suffix_automaton import SuffixAutomaton
 from listening_enrich.llm.words import Words, text_slices
 from listening_enrich.operators.joins import broadcast_if_small, join_on
-from listening_enrich.storage.scratch import materialize_measured
+from listening_enrich.storage.scratch import materialize, materialize_measured
 
 # The reference segments in a shard, and the segments that one task streams through it at a time.
 SEGMENTS_PER_SHARD = 512
 SEGMENTS_PER_STREAM = 8192
 
-# The most bytes of automata that go to every executor. Beyond it, each automaton goes only to the
+# The automata of the most visited shards go to every executor, as many as fit these bytes, so the
+# visitors of a passage that is everywhere are never shuffled. Each other automaton goes only to the
 # tasks that stream its visitors.
-BROADCAST_AUTOMATA_BYTES = 32 * 1024 * 1024
+BROADCAST_AUTOMATA_BYTES = 128 * 1024 * 1024
+_MAX_BROADCAST_SHARDS = 1024
 
 # This many neighbouring segments share a shard, so a match across them costs one visit.
 _NEIGHBOURS = 16
 
-# A word adds at most two states of 16 bytes, three transitions of 12, and an offset to its text.
-_AUTOMATON_BYTES_PER_WORD = 76
+# A word adds at most two states of 24 bytes, three transitions of 16, and an offset to its text.
+_AUTOMATON_BYTES_PER_WORD = 100
 
 _MATCHES = "doc_id long, version long, start long, end long"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -110,33 +112,48 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
     wanted = uses.groupBy("doc_id").agg(
         F.expr("collect_set(struct(segment, shard, is_reference)) AS uses")
     )
-    most_bytes = f"(n_words + 1) * {_AUTOMATON_BYTES_PER_WORD} + length(passage)"
-    segments, reference = materialize_measured(
+    segments = materialize(
         texts.join(broadcast_if_small(wanted, ["doc_id"]), "doc_id").mapInArrow(
             partial(_cut_segments, min_words),
             "shard long, is_reference boolean, doc_id long, version long,"
             " first_word long, n_words long, passage binary",
-        ),
-        F.expr(f"coalesce(sum(IF(is_reference, {most_bytes}, 0)), 0) AS bytes"),
+        )
+    )
+    most_bytes = f"(n_words + 1) * {_AUTOMATON_BYTES_PER_WORD} + length(passage)"
+    loads = materialize(
+        segments.groupBy("shard").agg(
+            F.expr("count_if(NOT is_reference) AS visitors"),
+            F.expr(f"sum(IF(is_reference, {most_bytes}, 0)) AS bytes"),
+        )
     )
-    automata = (
-        segments.where("is_reference")
-        .select("shard", "doc_id", "passage")
-        .groupBy("shard")
-        .applyInArrow(_compile_shard, "shard long, automaton binary")
+    busiest = loads.orderBy(F.desc("visitors"), "shard").take(_MAX_BROADCAST_SHARDS)
+    totals = accumulate(load.bytes for load in busiest)
+    chosen = [load.shard for load, n in zip(busiest, totals) if n <= BROADCAST_AUTOMATA_BYTES]
+    is_chosen = F.col("shard").isin(chosen)
+    return _match_in_place(segments.where(is_chosen), min_words).union(
+        _match_by_shard(segments.where(~is_chosen), loads, min_words)
     )
+
+
+def _automata(segments: DataFrame) -> DataFrame:
+    references = segments.where("is_reference").select("shard", "doc_id", "passage")
+    return references.groupBy("shard").applyInArrow(_compile_shard, "shard long, automaton binary")
+
+
+def _match_in_place(segments: DataFrame, min_words: int) -> DataFrame:
+    automata = segments.sparkSession.sparkContext.broadcast(dict(_automata(segments).collect()))
     visitors = segments.where("NOT is_reference")
-    if reference["bytes"] <= BROADCAST_AUTOMATA_BYTES:
-        everywhere = texts.sparkSession.sparkContext.broadcast(dict(automata.collect()))
-        return visitors.mapInArrow(partial(_stream_past_all, min_words, everywhere), _MATCHES)
-
-    streams = F.ceil(F.count("*") / SEGMENTS_PER_STREAM).alias("streams")
-    loads = broadcast_if_small(visitors.groupBy("shard").agg(streams), ["shard"])
-    dealt = join_on(visitors, loads, ["shard"], "inner").select(
-        *visitors.columns, one_part("streams", "doc_id", "first_word").alias("stream")
+    return visitors.mapInArrow(partial(_stream_past_all, min_words, automata), _MATCHES)
+
+
+def _match_by_shard(segments: DataFrame, loads: DataFrame, min_words: int) -> DataFrame:
+    streams = loads.selectExpr("shard", f"ceil(visitors / {SEGMENTS_PER_STREAM}) AS streams")
+    streams = broadcast_if_small(streams, ["shard"])
+    dealt = join_on(segments.where("NOT is_reference"), streams, ["shard"], "inner").select(
+        *segments.columns, one_part("streams", "doc_id", "first_word").alias("stream")
     )
-    copied = automata.join(loads, "shard").select(
-        *automata.columns, F.explode(every_part(F.col("streams"))).alias("stream")
+    copied = join_on(_automata(segments), streams, ["shard"], "inner").select(
+        "shard", "automaton", F.explode(every_part(F.col("streams"))).alias("stream")
     )
     meetings = dealt.groupBy("shard", "stream").cogroup(copied.groupBy("shard", "stream"))
     return meetings.applyInArrow(partial(_stream_past_one, min_words), _MATCHES)

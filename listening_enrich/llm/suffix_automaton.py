@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from listening_enrich.llm.arrays import from_lists
+from listening_enrich.llm.arrays import compress, decompress, from_lists
 
 _ROOT = 0
 _NO_STATE = -1
@@ -51,23 +51,25 @@ class SuffixAutomaton:
         degrees = np.fromiter(map(len, edges), np.int64)
         moves = np.repeat(np.arange(len(edges)) << 32, degrees)
         moves |= np.fromiter(chain.from_iterable(edges), np.int64)
-        targets = np.fromiter(chain.from_iterable(map(dict.values, edges)), np.int32)
+        targets = np.fromiter(chain.from_iterable(map(dict.values, edges)), np.int64)
         by_move = moves.argsort()
         return cls(
             coded.dictionary,
             moves[by_move],
             targets[by_move],
-            np.array(links, np.int32),
-            np.array(lengths, np.int32),
+            np.array(links),
+            np.array(lengths),
             np.repeat(doc_ids[order], np.diff(offsets) + 1)[first_ends],
         )
 
     def to_bytes(self) -> bytes:
-        return pickle.dumps(vars(self))
+        vocabulary, *arrays = vars(self).values()
+        return pickle.dumps([vocabulary, *(compress(np.diff(each, prepend=0)) for each in arrays)])
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> SuffixAutomaton:
-        return cls(**pickle.loads(stored))
+        vocabulary, *arrays = pickle.loads(stored)
+        return cls(vocabulary, *(decompress(each).cumsum() for each in arrays))
 
     def matching_statistics(self, passages: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
         """For each word: the longest run ending there that a document with a smaller id holds.
@@ -93,7 +95,7 @@ class SuffixAutomaton:
             matched = np.where(extends, matched + 1, self.lengths[shorter])
             statistics[position] = matched
             position = position + (extends | (state == _ROOT))
-            state = np.where(extends, target, shorter).astype(np.int64)
+            state = np.where(extends, target, shorter)
         return statistics
 
 

@@ -77,7 +77,7 @@ def patchwork():
 def test_removed_words_equal_those_of_a_full_scan(spark, monkeypatch, small_tasks):
     if small_tasks:
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-        monkeypatch.setattr(substring_dedup, "BROADCAST_AUTOMATA_BYTES", 0)
+        monkeypatch.setattr(substring_dedup, "BROADCAST_AUTOMATA_BYTES", 500_000)
         monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_SHARD", 8)
         monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_STREAM", 16)
         monkeypatch.setattr(segment_routes, "BUCKET_TEXT_BYTES", 100_000)
