@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-corpus's tables. All but the last return the columns that they were given.
+corpus's tables. All but the last return the columns that they were given, whatever their names.
+
+Every stage works on whole texts of any length, takes nulls in any column, and gives no rows for no
+rows. Between equal documents the smaller doc_id wins.
 """
 
 from __future__ import annotations
@@ -18,11 +21,15 @@ from listening_enrich.llm.substring_dedup import remove_repeated_spans
 from listening_enrich.llm.words import word_list
 from listening_enrich.operators.joins import broadcast_if_small, join_on
 from listening_enrich.session import tune_session
-from listening_enrich.storage.scratch import materialize
+from listening_enrich.storage.paths import StoragePath, literal_path
+from listening_enrich.storage.scratch import folder_or_scratch, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling selects. Those without a word go."""
+    """Keep the documents that importance resampling selects.
+
+    Those without a word go. Repeated rows stay or go together, and a null id is judged like any.
+    """
     verdicts = resample_by_quality(docs, corpus.read_table(spark, sf_dir, "labels"))
     keys = ["doc_id", "text_hash"]
     rejected = broadcast_if_small(verdicts.where("NOT selected").select(*keys), keys)
@@ -31,13 +38,19 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies. Those without a word or an id all stay."""
+    """Keep one document of each group of near copies, and one row of each repeated doc_id.
+
+    Documents without a word or without an id are in no group, and stay.
+    """
     tune_session(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document already says. A document that loses every word goes."""
+    """Cut out what an earlier document already says. A document that loses every word goes.
+
+    Repeated rows are cut alike. A row without an id or without a text stays as it is.
+    """
     tune_session(spark)
     rows = docs.selectExpr("doc_id", "text", "struct(*) AS doc")
     cleaned = remove_repeated_spans(rows, corpus.MIN_REPEATED_WORDS)
@@ -49,7 +62,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time that the mix takes a document. Those without a word are not taken."""
+    """One row for each time that the mix takes a document.
+
+    Those without a word are not taken. Null is a source, and a repeated row counts each time.
+    """
     tune_session(spark)
     rows = docs.selectExpr("doc_id", "source", "xxhash64(text) AS text_hash", "struct(*) AS doc")
     mixed = mix_sources(
@@ -64,7 +80,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, source, n_tokens and ids for every row. A null text has no tokens."""
+    """doc_id, source, n_tokens and ids for every row, repeated or not. A null text has no tokens."""
     tune_session(spark)
     tokenizer = BpeTokenizer.compile(docs, corpus.load_vocabulary())
     encoded = docs.select("doc_id", "source", tokenizer.encode("text").alias("ids"))
@@ -80,9 +96,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in `sf_dir`, storing each result as Parquet."""
+def run(spark: SparkSession, sf_dir: str, save_to: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in `sf_dir`, storing each result as Parquet.
+
+    With `save_to`, the results are kept there under the stages' names. A result takes its name only
+    when it is complete, and a stage that has one is not run again, so a stopped run can go on.
+    """
     docs = corpus.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    results = StoragePath(spark, folder_or_scratch(spark, save_to, "pipeline"))
+    for name, stage in STAGES:
+        if not (results / name).exists():
+            with scratch_scope(spark), results.new_subfolder("writing") as staging:
+                stage(spark, docs, sf_dir).write.parquet(str(staging / name))
+                (staging / name).rename(results / name)
+        docs = spark.read.parquet(literal_path(results / name))
     return docs
