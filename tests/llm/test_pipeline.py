@@ -53,13 +53,16 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark):
     assert all(result.isEmpty() for result in results_of_stages(spark, docs.limit(0), data_dir))
 
 
-def test_a_run_encodes_no_junk_and_its_filter_loses_no_good_document(spark):
+def test_a_run_encodes_no_junk_and_its_filter_loses_no_good_document(spark, tmp_path):
     data_dir = study_dir("sf0.001")
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    passed = corpus_pipeline.filter_quality(spark, docs, data_dir)
+    labels = read_table(spark, data_dir, "labels")
+    corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    passed = spark.read.parquet(str(tmp_path / "quality_classifier"))
     assert labels.where("quality = 1").join(passed, "doc_id", "anti").isEmpty()
 
-    tokens = corpus_pipeline.run(spark, data_dir)
+    written = set(tmp_path.rglob("*"))
+    tokens = corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == written
     assert tokens.columns == ["doc_id", "source", "n_tokens", "ids"]
     assert tokens.join(labels.where("quality = 0"), "doc_id").isEmpty()
     assert set(rows_of(tokens, "source")) == set(rows_of(passed, "source"))
