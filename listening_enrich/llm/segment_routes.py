@@ -4,16 +4,17 @@ Streaming every document past every reference shard would cost the square of the
 window of words is fingerprinted, and the fingerprints meet in buckets. That tells which segments
 have anything in common, though not what or where: this is left to the automata.
 
-A window travels as a few bytes in a packed block and not as a row, and a window that repeats
-within a batch travels only once, so a passage that is everywhere does not swell its bucket.
+A window travels as a few bytes in a packed block and not as a row. To keep the blocks full, a large
+corpus reaches its buckets in several steps, by ever more leading bits of the fingerprints. Of equal
+windows only the first goes on at each step, so a passage that is everywhere swells no bucket.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listening_enrich.llm.arrays import compress, decompress, offsets_of, ranges, run_starts
+from listening_enrich.llm.frames import one_part
 from listening_enrich.llm.words import Words, ngram_hashes, text_slices
 
 # A segment holds the windows that start at this many consecutive words.
@@ -31,12 +33,13 @@ SEGMENT_WINDOWS = 128
 BUCKET_TEXT_BYTES = 4 * 1024 * 1024
 _PACKED_TEXT_BYTES = 4 * 1024 * 1024
 
-# A bucket drops its repeats whenever this many more windows have arrived.
-_PENDING_WINDOWS = 1_000_000
+# One shuffle tells apart at most this many more leading bits.
+BITS_PER_STEP = 10
 
-# The bits of a fingerprint. Within a bucket, about one window in 10**9 shares it by chance.
+# The bits of a fingerprint besides its bucket's. About one window in 10**9 shares them by chance.
 _FINGERPRINT_BITS = 48
 
+_BLOCK = "bucket long, windows binary, routes binary"
 _ROUTE = ["doc_id", "segment", "reference_id", "reference_segment"]
 
 Batches = Iterator[pa.RecordBatch]
@@ -49,56 +52,67 @@ def segment_routes(docs: DataFrame, window: int) -> DataFrame:
     segment of such a document that holds it. `docs` has a non-null doc_id and a text.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    buckets = math.ceil(size / BUCKET_TEXT_BYTES)
+    bits = max(math.ceil(math.log2(size / BUCKET_TEXT_BYTES)), 1)
+    steps = math.ceil(bits / BITS_PER_STEP)
+    depths = [math.ceil(bits * step / steps) for step in range(1, steps + 1)]
+
     # Which reference a segment gets depends on the order of the rows. Sorting them makes a task
-    # that is run again after a lost executor send the same routes as before.
-    return (
-        docs.select("doc_id", "text")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_deal, window, buckets), "bucket long, windows binary, routes binary")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", "windows")
-        .mapInArrow(_meet, ", ".join(f"{name} long" for name in _ROUTE))
-        .distinct()
-    )
+    # that is run again after a lost executor send the same blocks as before.
+    in_order = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    blocks = in_order.mapInArrow(partial(_deal, window, bits, depths[0]), _BLOCK)
+    for depth, finer in pairwise(depths):
+        lanes = _gathered(blocks, 1 << bits - depth)
+        blocks = lanes.mapInArrow(partial(_deal_further, finer), _BLOCK)
+    routes = _gathered(blocks, 1).mapInArrow(_meet, ", ".join(f"{name} long" for name in _ROUTE))
+    return routes.distinct()
+
 
+def _gathered(blocks: DataFrame, lanes: int) -> DataFrame:
+    """Bring a bucket's blocks together, in as many `lanes` as it has finer buckets to come."""
+    dealt = blocks.withColumn("lane", one_part(F.lit(lanes), "windows", "routes"))
+    return dealt.repartition("bucket", "lane").sortWithinPartitions("lane", *blocks.columns)
 
-def _deal(window: int, buckets: int, batches: Batches) -> Batches:
-    """Pack the windows of each run of texts by bucket. Routes found on the way ride along."""
+
+def _deal(window: int, bits: int, depth: int, batches: Batches) -> Batches:
     for batch in batches:
         for part in text_slices(batch["text"], _PACKED_TEXT_BYTES):
-            windows, routes = _first_occurrences(_windows(batch[part], window))
-            bucket = ((windows[0] >> 32) + (1 << 31)) * buckets >> 32
-            windows[0] &= (1 << _FINGERPRINT_BITS) - 1
-            order = bucket.astype(np.min_scalar_type(buckets)).argsort(kind="stable")
-            starts = run_starts(bucket[order])
-            if len(starts):
-                blocks = np.split(windows.take(order, axis=1), starts[1:], axis=1)
-                riders = np.array_split(routes, len(starts), axis=1)
-                yield pa.record_batch(
-                    [bucket[order[starts]], list(map(_pack, blocks)), list(map(_pack, riders))],
-                    ["bucket", "windows", "routes"],
-                )
+            windows = _windows(batch[part], window)
+            windows[0] &= -1 << max(64 - bits - _FINGERPRINT_BITS, 0)
+            yield from _blocks(*_first_occurrences(windows), depth)
+
+
+def _deal_further(depth: int, batches: Batches) -> Batches:
+    for windows, routes in _lanes(batches):
+        yield from _blocks(windows, routes, depth)
 
 
 def _meet(batches: Batches) -> Batches:
+    for _, routes in _lanes(batches):
+        yield pa.record_batch(list(routes), _ROUTE)
+
+
+def _blocks(windows: np.ndarray, routes: np.ndarray, depth: int) -> Batches:
+    """Pack windows by their `depth` leading bits. The routes found so far ride along."""
+    if not windows.size:
+        return
+    bucket = windows[0] >> 64 - depth
+    order = (bucket - bucket.min()).astype(np.uint16).argsort(kind="stable")
+    starts = run_starts(bucket[order])
+    blocks = np.split(windows.take(order, axis=1), starts[1:], axis=1)
+    riders = np.array_split(routes, len(starts), axis=1)
+    yield pa.record_batch(
+        [bucket[order[starts]], list(map(_pack, blocks)), list(map(_pack, riders))],
+        ["bucket", "windows", "routes"],
+    )
+
+
+def _lanes(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each lane of a bucket: its first occurrences, and all routes found so far."""
     blocks = (block for batch in batches for block in batch.to_pylist())
-    for _, of_bucket in groupby(blocks, itemgetter("bucket")):
-        for routes in _routes_in_bucket(of_bucket):
-            yield pa.record_batch(list(routes), _ROUTE)
-
-
-def _routes_in_bucket(blocks: Iterable[dict]) -> Iterator[np.ndarray]:
-    windows, riders, pending = [], [], 0
-    for block in blocks:
-        if pending >= _PENDING_WINDOWS:
-            firsts, routes = _first_occurrences(np.hstack(windows))
-            yield np.hstack([routes, *riders])
-            windows, riders, pending = [firsts], [], 0
-        windows.append(_unpack(block["windows"], 3))
-        riders.append(_unpack(block["routes"], len(_ROUTE)))
-        pending += windows[-1].shape[1]
-    yield np.hstack([_first_occurrences(np.hstack(windows))[1], *riders])
+    for _, of_lane in groupby(blocks, itemgetter("bucket", "lane")):
+        windows, riders = zip(*map(itemgetter("windows", "routes"), of_lane))
+        firsts, routes = _first_occurrences(np.hstack([_unpack(each, 3) for each in windows]))
+        yield firsts, np.hstack([routes, *(_unpack(each, len(_ROUTE)) for each in riders)])
 
 
 def _windows(docs: pa.RecordBatch, window: int) -> np.ndarray:

@@ -80,9 +80,9 @@ def test_removed_words_equal_those_of_a_full_scan(spark, monkeypatch, small_task
         monkeypatch.setattr(substring_dedup, "BROADCAST_AUTOMATA_BYTES", 500_000)
         monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_SHARD", 8)
         monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_STREAM", 16)
-        monkeypatch.setattr(segment_routes, "BUCKET_TEXT_BYTES", 100_000)
+        monkeypatch.setattr(segment_routes, "BUCKET_TEXT_BYTES", 20_000)
         monkeypatch.setattr(segment_routes, "_PACKED_TEXT_BYTES", 5000)
-        monkeypatch.setattr(segment_routes, "_PENDING_WINDOWS", 500)
+        monkeypatch.setattr(segment_routes, "BITS_PER_STEP", 2)
     rows = patchwork()
     cleaned = remove_repeated_spans(documents(spark, rows).repartition(3), 13)
     found = rows_of(cleaned, "doc_id", "n_words", "n_removed", "text")
