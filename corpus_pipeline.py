@@ -80,7 +80,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, source, n_tokens and ids for every row, repeated or not. A null text has no tokens."""
+    """doc_id, source, n_tokens and ids for every row, repeats too. A null text has no tokens."""
     tune_session(spark)
     tokenizer = BpeTokenizer.compile(docs, corpus.load_vocabulary())
     encoded = docs.select("doc_id", "source", tokenizer.encode("text").alias("ids"))
