@@ -20,7 +20,7 @@ RUNTIME_SETTINGS = {
     # Where every partition of the track side is measured to be this small, plays need no sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A Python task holds several copies of a batch, and rows may be whole files or texts.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Outputs are many small files, and the default of 4 MB a file starves each task.
     "spark.sql.files.openCostInBytes": "256k",
     # A stream looks up each file of a batch in a task of its own, up to this many tasks.
