@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from listening_enrich.llm.arrays import from_lists, join_lists, scattered, to_lists
 from listening_enrich.llm.bpe_vocabulary import Vocabulary
+from listening_enrich.llm.frames import kth_largest, uniform
 from listening_enrich.llm.transducer import Transducer
 from listening_enrich.llm.words import text_slices
 from listening_enrich.storage.paths import StoragePath
-from listening_enrich.storage.scratch import shared_folder
+from listening_enrich.storage.scratch import materialize, shared_folder
 
 # Longer runs between spaces stay out of the lexicon, which bounds its size.
 MAX_LEXICON_WORD_BYTES = 64
@@ -56,17 +57,16 @@ class BpeTokenizer:
             vocabulary: the tokens and merges.
             lexicon_path: a new file on shared storage to keep the lexicon in, for `open`. By
                 default it is put in ``spark.checkpoint.dir``.
-            frequent_words: how many of the runs between spaces are taken, ties by their text.
+            frequent_words: how many of the runs between spaces are taken, ties by their hash.
         """
         spark = docs.sparkSession
-        frequent = (
+        runs = materialize(
             docs.select(F.make_valid_utf8("text").alias("text"))
             .mapInArrow(_count_runs, "run string, count long")
             .groupBy("run")
-            .agg(F.sum("count").alias("count"))
-            .orderBy(F.desc("count"), "run")
-            .limit(frequent_words)
+            .agg((F.sum("count") + uniform(0, "run")).alias("priority"))
         )
+        frequent = runs.where(F.col("priority") >= kth_largest(runs, "priority", frequent_words))
         single_bytes = pa.array([bytes([byte]) for byte in range(256)])
         words = vocabulary.words(frequent.toArrow()["run"].combine_chunks()).flatten()
         words = pa.concat_arrays([single_bytes, words]).unique()
