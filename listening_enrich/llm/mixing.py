@@ -2,7 +2,8 @@
 
 A source is taken whole as often as its target allows. For the remaining budget its documents are
 counted by exact length, a bounded knapsack decides how many of each length to take, and a seeded
-order decides which ones. Only the counts are planned on, never the documents.
+order decides which ones. Only the counts are planned on, never the documents: the plan is one
+cutoff in that order for each length, which the documents look up where they lie.
 """
 
 from __future__ import annotations
@@ -15,16 +16,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listening_enrich.llm.frames import uniform
-from listening_enrich.operators.joins import join_on
-from listening_enrich.storage.scratch import materialize
+from listening_enrich.operators.joins import broadcast_if_small, join_on, lookup_join
+from listening_enrich.storage.scratch import materialize, materialize_measured
 
 # The part of a budget that is left to the knapsack. The rest is first taken evenly from all
 # lengths, which keeps the table small and the lengths in the mix like those of the source.
 KNAPSACK_BUDGET = 1 << 16
 
-# The seeded order of equally long documents is cut into this many slices, each ranked on its own.
+# The seeded order of equally long documents is cut into this many slices. They are counted, and
+# only the slice that holds the cutoff is ranked.
 _SLICES = 1024
 
+_LENGTH = ["source", "size"]
+
 
 def repeating_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Give the sources of `docs`, in order of code point and null last, the `weights` in turn."""
@@ -62,33 +66,33 @@ def mix_sources(
     0, and such a document gets no copy. However long, a document is taken whole or not at all. A
     repeated row counts as a document each time, and a null id is an id. No rows give no rows.
     """
-    draw = uniform(seed, *identity)
     rows = docs.select(
         F.struct("*").alias("doc"),
         "source",
         F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"),
-        draw.alias("draw"),
-        F.floor(draw * _SLICES).alias("slice"),
+        uniform(seed, *identity).alias("draw"),
     )
-    cell = ["source", "size", "slice"]
-    cells = materialize(rows.groupBy(*cell).count())
-    lengths = cells.groupBy("source", "size").agg(F.sum("count").alias("count"))
-    targets = _source_targets(lengths, weights, budget, max_epochs)
-    plan = (
-        join_on(lengths, targets, ["source"])
+    draws = materialize(rows.drop("doc")).withColumn("slice", F.floor(F.col("draw") * _SLICES))
+    slices = materialize(draws.groupBy(*_LENGTH, "slice").count())
+    lengths = slices.groupBy(*_LENGTH).agg(F.sum("count").alias("count"))
+    plan = materialize(
+        join_on(lengths, _source_targets(lengths, weights, budget, max_epochs), ["source"])
         .groupBy("source")
         .applyInArrow(
             lambda of_source: _plan_source(of_source, seed),
-            "source string, size long, source_size long, target double, epochs long, extra long",
+            "source string, size long, count long, source_size long, target double,"
+            " epochs long, extra long",
         )
     )
-    earlier_slices = Window.partitionBy("source", "size").orderBy("slice")
-    served = F.sum("count").over(earlier_slices) - F.col("count")
-    quotas = join_on(cells, plan, ["source", "size"]).withColumn("extra", F.col("extra") - served)
-
-    place = F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))
-    copies = F.col("epochs") + (place <= F.col("extra")).cast("long")
-    decided = _join_cells(rows, materialize(quotas), cell).withColumn("copies", copies)
+    cutoffs, counted = materialize_measured(
+        _cutoffs(plan, slices, draws), F.count("extra").alias("split_ties")
+    )
+    planned = lookup_join(rows, join_on(plan.drop("extra"), cutoffs, _LENGTH), _LENGTH, "count")
+    decided = planned.withColumn("once_more", F.expr("coalesce(draw <= cutoff, false)"))
+    if counted["split_ties"]:
+        is_tied = F.expr("extra IS NOT NULL AND draw = cutoff")
+        decided = decided.where(~is_tied).unionByName(_split_ties(decided.where(is_tied)))
+    decided = decided.withColumn("copies", F.expr("epochs + bigint(once_more)"))
     added = ["source_size", "target", "copies"]
     kept = F.col("doc").dropFields(*added).alias("doc")
     return decided.select(kept, *added).select("doc.*", *added)
@@ -170,13 +174,36 @@ def _plan_source(lengths: pa.Table, seed: int) -> pa.Table:
     source_size, target = lengths["source_size"][0].as_py(), lengths["target"][0].as_py()
     epochs, rest = divmod(round(target), max(source_size, 1))
     return (
-        lengths.select(["source", "size", "source_size", "target"])
+        lengths.select([*_LENGTH, "count", "source_size", "target"])
         .append_column("epochs", pa.array(np.where(sizes > 0, epochs, 0)))
         .append_column("extra", pa.array(fit_budget(sizes, counts, rest, seed)))
     )
 
 
-def _join_cells(rows: DataFrame, quotas: DataFrame, cell: list[str]) -> DataFrame:
-    """Join on plain equality, so that ranking within the cells needs no shuffle of its own."""
-    never_null = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    return rows.withColumn("source", never_null).join(quotas.withColumn("source", never_null), cell)
+def _cutoffs(plan: DataFrame, slices: DataFrame, draws: DataFrame) -> DataFrame:
+    """For each length, as `cutoff`, the draw of the last document that is taken once more.
+
+    Where several rows have that draw and not all of them are taken, `extra` says how many are.
+    """
+    cell, uses_up = [*_LENGTH, "slice"], "extra BETWEEN 1 AND count"
+    asked = join_on(slices, plan.select(*_LENGTH, "extra"), _LENGTH)
+    last_slices = _extra_left(asked, "slice").where(uses_up).drop("count")
+    candidates = join_on(draws, broadcast_if_small(last_slices, cell), cell, "inner")
+    last = _extra_left(candidates.groupBy(*_LENGTH, "extra", "draw").count(), "draw").where(uses_up)
+    return last.selectExpr(*_LENGTH, "draw AS cutoff", "IF(extra < count, extra, NULL) AS extra")
+
+
+def _split_ties(tied: DataFrame) -> DataFrame:
+    """Leave `once_more` to `extra` of each length's rows. Each task's rows are ranked apart."""
+    stored = materialize(tied.withColumn("part", F.spark_partition_id()))
+    cell = [*_LENGTH, "part"]
+    quotas = _extra_left(stored.groupBy(*cell, "extra").count(), "part").drop("count")
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))
+    with_quota = join_on(stored.drop("extra"), quotas, cell)
+    return with_quota.withColumn("once_more", place <= F.col("extra")).drop("part")
+
+
+def _extra_left(counted: DataFrame, order: str) -> DataFrame:
+    """Lower each row's `extra` by the `count` of its length's rows that come before in `order`."""
+    served = F.sum("count").over(Window.partitionBy(*_LENGTH).orderBy(order)) - F.col("count")
+    return counted.withColumn("extra", F.col("extra") - served)

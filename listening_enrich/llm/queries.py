@@ -17,7 +17,7 @@ from listening_enrich.llm.near_dedup import near_duplicates
 from listening_enrich.llm.substring_dedup import remove_repeated_spans
 from listening_enrich.llm.url_filter import filter_urls
 from listening_enrich.llm.voronoi_join import quantize, top_inner_products
-from listening_enrich.llm.words import word_list
+from listening_enrich.llm.words import word_count, word_list
 from listening_enrich.storage.scratch import materialize
 
 
@@ -36,7 +36,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the sources takes from each document, repeats counted."""
     docs = read_table(spark, data_dir, "documents")
-    sizes = materialize(docs.select("doc_id", "source", _count(word_list("text"), "size")))
+    sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
     weights = repeating_weights(sizes, corpus.SOURCE_WEIGHTS)
     mix = mix_sources(sizes, weights, budget=corpus.MIX_BUDGET, max_epochs=corpus.MAX_EPOCHS)
     return mix.selectExpr(
@@ -79,7 +79,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = BpeTokenizer.compile(docs, corpus.load_vocabulary())
     return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
         "doc_id",
-        _count(F.col("ids"), "n_tokens"),
+        F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.col("ids").cast("array<string>"), "ids"),
         F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
     )
@@ -95,9 +95,5 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
 
 
-def _count(items: Column, name: str) -> Column:
-    return F.size(items).cast("long").alias(name)
-
-
 def _digest(texts: Column, name: str) -> Column:
     return F.sha2(F.array_join(texts, " "), 256).alias(f"{name}_sha256")

@@ -35,6 +35,17 @@ def word_list(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
 
 
+def word_count(text: Column | str) -> Column:
+    """The size of `word_list`, found without making the words."""
+
+    @F.arrow_udf("long")
+    def count_words(texts: pa.Array) -> pa.Array:
+        counts = [np.diff(Words.of(texts[part]).offsets) for part in text_slices(texts)]
+        return pa.array(np.concatenate(counts))
+
+    return count_words(text)
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into runs of whole texts, each of at most `size` bytes plus one text.
 

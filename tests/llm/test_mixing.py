@@ -7,9 +7,12 @@ from itertools import product
 import numpy as np
 import pytest
 
+from listening_enrich.llm.frames import uniform
 from listening_enrich.llm.mixing import fit_budget, mix_sources, repeating_weights
+from listening_enrich.llm.words import word_count
+from listening_enrich.operators import joins
 from tests.helpers import frame, rows_of
-from tests.llm.corpora import with_clashes
+from tests.llm.corpora import documents, with_clashes, words_of
 
 SIZED = "doc_id bigint, source string, size bigint, target string"
 
@@ -79,3 +82,28 @@ def test_a_source_without_weight_is_left_out_and_none_exceeds_its_limit(spark):
     weights = frame(spark, "source string, weight double", [("a", 1.0), ("absent", 9.0)])
     assert rows_of(mix_sources(docs, weights, max_epochs=3), "doc_id", "copies") == [(1, 3), (2, 0)]
     assert rows_of(mix_sources(docs.limit(0), weights)) == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_the_first_in_the_seeded_order_are_taken(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'hot' AS source", "10L AS size")
+    mixed = mix_sources(docs, repeating_weights(docs, [1]), budget=0.3, seed=7)
+    first = docs.orderBy(uniform(7, "doc_id")).limit(1500)
+    assert rows_of(mixed.where("copies = 1"), "doc_id") == rows_of(first, "doc_id")
+
+
+def test_a_cutoff_among_repeated_rows_takes_just_enough_of_them(spark):
+    docs = spark.range(0, 1000, 1, 4).selectExpr("1L AS doc_id", "'a' AS source", "3L AS size")
+    mixed = mix_sources(with_clashes(docs), repeating_weights(docs, [1]), budget=1.6, max_epochs=2)
+    assert Counter(rows_of(mixed, "copies")) == {(1,): 400, (2,): 600}
+
+
+def test_texts_are_sized_and_mixed_without_being_shuffled(spark, capsys):
+    texts = [None, "", " \t", "one", " a\x0bb\r\nc ", "no\xa0break", "long " * 300_000]
+    docs = documents(spark, enumerate(texts)).selectExpr("*", "'a' AS source")
+    mixed = mix_sources(docs.withColumn("size", word_count("text")), repeating_weights(docs, [1]))
+    mixed.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in plan and plan.count("ArrowEvalPython") == 1
+    assert rows_of(mixed, "doc_id", "size") == list(enumerate(map(len, map(words_of, texts))))
