@@ -18,7 +18,7 @@ from listening_enrich.llm.importance import resample_by_quality
 from listening_enrich.llm.mixing import mix_sources, repeating_weights
 from listening_enrich.llm.near_dedup import drop_near_duplicates
 from listening_enrich.llm.substring_dedup import remove_repeated_spans
-from listening_enrich.llm.words import word_list
+from listening_enrich.llm.words import word_count
 from listening_enrich.operators.joins import broadcast_if_small, join_on
 from listening_enrich.session import tune_session
 from listening_enrich.storage.paths import StoragePath, literal_path
@@ -69,7 +69,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     tune_session(spark)
     rows = docs.selectExpr("doc_id", "source", "xxhash64(text) AS text_hash", "struct(*) AS doc")
     mixed = mix_sources(
-        rows.withColumn("size", F.size(word_list("doc.text"))),
+        rows.withColumn("size", word_count("doc.text")),
         repeating_weights(docs, corpus.SOURCE_WEIGHTS),
         budget=corpus.MIX_BUDGET,
         max_epochs=corpus.MAX_EPOCHS,
