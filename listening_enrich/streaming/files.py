@@ -54,11 +54,16 @@ class FileHydration(StreamJob):
             spark, f"{folder}/quarantine", "file_name string, personID string, problem string"
         )
 
-    def arrivals(self, files_per_batch: int = 10_000, named: DataFrame | None = None) -> DataFrame:
+    def arrivals(
+        self, files_per_batch: int | None = None, named: DataFrame | None = None
+    ) -> DataFrame:
         """Add the persons' new files to the manifest, and return it as the stream to `start` with.
 
         The input folder is listed once, unless `named` has the file_name of what is new, as upload
         notifications do. A stream that already runs gets the added files too.
+
+        A batch takes all the files that wait, unless `files_per_batch` limits it. Every batch goes
+        over the whole catalog and may broadcast its tracks, so a limit multiplies those costs.
         """
         path = literal_path(self._manifest)
         with scratch_scope(self.spark):
@@ -68,10 +73,13 @@ class FileHydration(StreamJob):
             new = materialize(owned.join(known, "file_name", "anti").to(known.schema))
             if count := new.count():
                 with StoragePath(self.spark, self.folder).new_subfolder("arriving") as staging:
-                    parts = new.repartition(math.ceil(count / files_per_batch))
-                    parts.write.parquet(str(staging / "names"))
+                    if files_per_batch:
+                        new = new.repartition(math.ceil(count / files_per_batch))
+                    new.write.parquet(str(staging / "names"))
                     (staging / "names").rename(self._manifest / staging.name)
-        stream = self.spark.readStream.schema(_ARRIVAL).option("maxFilesPerTrigger", 1)
+        stream = self.spark.readStream.schema(_ARRIVAL)
+        if files_per_batch:
+            stream = stream.option("maxFilesPerTrigger", 1)
         return stream.parquet(path, recursiveFileLookup=True)
 
     def watch(self, pause_seconds: float) -> None:

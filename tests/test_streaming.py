@@ -170,3 +170,17 @@ def test_retries_equal_those_among_all_calls_so_far(spark, tmp_path):
     schema = "request_id bigint, query_text string, fetched_at timestamp_ntz, http_status int"
     states = deliver(spark, tmp_path, SearchRetries, schema, *deliveries)
     assert states == [retries_in(set().union(*deliveries[: n + 1])) for n in range(3)]
+
+
+def test_a_large_backlog_of_files_takes_one_pass_over_the_catalog(spark, tmp_path, catalog):
+    write_folder(tmp_path / "in", {f"P{n}_H_m_0.json": "[]" for n in range(10_001)})
+
+    def batch_sizes(name, **limit):
+        job, sizes = FileHydration(spark, str(tmp_path / name), str(tmp_path / "in"), catalog), []
+        job.apply = lambda batch, _: sizes.append(batch.count())
+        job.catch_up(job.arrivals(**limit))
+        return sizes
+
+    assert batch_sizes("whole") == [10_001]
+    limited = batch_sizes("limited", files_per_batch=6000)
+    assert (len(limited), sum(limited)) == (2, 10_001)
