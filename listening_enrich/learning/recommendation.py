@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from listening_enrich.analysis.plays import timed, with_artist
 from listening_enrich.learning.folds import Evaluated
 from listening_enrich.matching.catalog import Catalog
-from listening_enrich.operators.joins import join_on
+from listening_enrich.operators.codes import with_codes
+from listening_enrich.operators.joins import SHARES_PER_TASK, join_on
 from listening_enrich.operators.windows import SlicedWindow, top_per_group
+from listening_enrich.session import tasks_for
 from listening_enrich.storage.scratch import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
@@ -23,6 +25,9 @@ NEIGHBOURS = 30
 # The work is thus in proportion to the listening, however many artists one person knows.
 DISCOVERY_SPAN = 12
 
+# Pairs and votes are shuffled as lists. A task unpacks about this many, and adds them up in memory.
+ENTRIES_PER_TASK = 1_000_000
+
 
 def recommend(listeners: DataFrame, count: int = 10) -> DataFrame:
     """For each personID in `audiences`, `count` artists they have not played, by `place`.
@@ -31,22 +36,34 @@ def recommend(listeners: DataFrame, count: int = 10) -> DataFrame:
     optional column `first_play` tells it. A list that the votes leave short is filled with the
     artists who have the most listeners.
     """
-    related = materialize(_discovered_together(listeners))
-    votes = join_on(listeners, related, ["artistID"], "inner").selectExpr(
-        "personID", "other_artistID AS artistID", "affinity AS votes"
+    artists = with_codes(listeners.groupBy("artistID").agg(F.expr("count(*) AS fame")), "artistID")
+    timing = ["first_play"] if "first_play" in listeners.columns else []
+    coded, size = materialize_measured(
+        join_on(listeners, artists, ["artistID"], "inner").selectExpr(
+            "personID", "code", "fame", *timing, "xxhash64(personID, artistID) AS draw"
+        ),
+        F.expr("count(*) AS rows"),
     )
-    fillers = _most_heard(listeners, count).select("personID", "artistID", "fame")
-    known = listeners.selectExpr("personID", "artistID", "true AS known")
-    totals = ["sum(votes) AS votes", "max(fame) AS fame", "any(known) AS known"]
+    tasks = tasks_for(listeners.sparkSession, size["rows"] * NEIGHBOURS, ENTRIES_PER_TASK)
+    related = materialize(_discovered_together(coded, artists, [*timing, "draw"], tasks))
+    votes = join_on(coded, related, ["code"], "inner").select("personID", "codes", "affinities")
+    fillers = _most_heard(coded, artists, count).selectExpr(
+        "personID", "array(code) AS codes", "fame"
+    )
+    known = coded.selectExpr("personID", "array(code) AS codes", "true AS known")
+    totals = ["sum(affinities[entry]) AS votes", "max(fame) AS fame", "any(known) AS known"]
     candidates = (
         votes.unionByName(fillers, allowMissingColumns=True)
         .unionByName(known, allowMissingColumns=True)
-        .groupBy("personID", "artistID")
+        .repartition(tasks, "personID")
+        .selectExpr("*", "posexplode(codes) AS (entry, code)")
+        .groupBy("personID", "code")
         .agg(*map(F.expr, totals))
         .where("known IS NULL")
     )
-    best = top_per_group(candidates, ["personID"], "votes DESC, fame DESC, artistID", count)
-    return best.select("personID", "place", "artistID")
+    best = top_per_group(candidates, ["personID"], "votes DESC, fame DESC, code", count)
+    named = join_on(best, artists.drop("fame"), ["code"], "inner")
+    return named.select("personID", "place", "artistID")
 
 
 def recommend_held_out(history: DataFrame, catalog: Catalog, count: int = 10) -> Evaluated:
@@ -78,33 +95,45 @@ def recommend_held_out(history: DataFrame, catalog: Catalog, count: int = 10) ->
     return Evaluated(lists, quality)
 
 
-def _discovered_together(listeners: DataFrame) -> DataFrame:
-    """Each artist's `NEIGHBOURS` by `affinity`: joint discoveries over the two audiences."""
-    timing = ["first_play"] if "first_play" in listeners.columns else []
-    order = ", ".join([*timing, "xxhash64(personID, artistID)"])
-    frame = f"ROWS BETWEEN 1 FOLLOWING AND {DISCOVERY_SPAN} FOLLOWING"
-    later = f"collect_list(artistID) OVER (PARTITION BY personID ORDER BY {order} {frame}) AS later"
+def _discovered_together(
+    listeners: DataFrame, artists: DataFrame, order: list[str], tasks: int
+) -> DataFrame:
+    """The `codes` of each artist's `NEIGHBOURS`, and their `affinities`.
+
+    Affinity is joint discoveries over the two audiences. The lists of a famous artist are cut into
+    shares by the other artist, so that several tasks count them.
+    """
+    frame = f"ROWS BETWEEN {DISCOVERY_SPAN} PRECEDING AND {DISCOVERY_SPAN} FOLLOWING"
+    around = f"collect_list(code) OVER (PARTITION BY personID ORDER BY {', '.join(order)} {frame})"
+    shares = f"ceil(fame * {2 * DISCOVERY_SPAN * SHARES_PER_TASK} / {ENTRIES_PER_TASK}) AS shares"
+    used = "IF(shares = 1, array(0), array_distinct(transform(near, other -> other % shares)))"
+    in_share = "IF(shares = 1, near, filter(near, other -> other % shares = share))"
     together = (
-        listeners.selectExpr("artistID", later)
-        .selectExpr("artistID AS a", "explode(later) AS b")
-        .selectExpr("stack(2, a, b, b, a) AS (artistID, other_artistID)")
-        .groupBy("artistID", "other_artistID")
+        listeners.selectExpr("code", "fame", f"array_remove({around}, code) AS near", shares)
+        .selectExpr("*", f"explode_outer({used}) AS share")
+        .selectExpr("code", "fame", "share", f"{in_share} AS near")
+        .repartition(tasks, "code", "share")
+        .selectExpr("code", "fame", "share", "explode(near) AS other")
+        .groupBy("code", "share", "fame", "other")
         .agg(F.expr("count(*) AS shared"))
+        .where("shared > 1")
+    )
+    others = artists.selectExpr("code AS other", "fame AS other_fame")
+    rated = join_on(together, others, ["other"]).selectExpr(
+        "code", "other", "shared / (fame + other_fame - shared) AS affinity"
     )
-    sizes = listeners.groupBy("artistID").count()
-    for artist, size in (("artistID", "own"), ("other_artistID", "theirs")):
-        together = join_on(together, sizes.toDF(artist, size), [artist])
-    rated = together.withColumn("affinity", F.expr("shared / (own + theirs - shared)"))
-    return top_per_group(
-        rated.where("shared > 1"), ["artistID"], "affinity DESC, other_artistID", NEIGHBOURS
+    return (
+        top_per_group(rated, ["code"], "affinity DESC, other", NEIGHBOURS)
+        .groupBy("code")
+        .agg(F.expr("collect_list((other, affinity)) AS best"))
+        .selectExpr("code", "best.other AS codes", "best.affinity AS affinities")
     )
 
 
-def _most_heard(listeners: DataFrame, count: int) -> DataFrame:
+def _most_heard(listeners: DataFrame, artists: DataFrame, count: int) -> DataFrame:
     """For each person, enough of the most heard artists that `count` must be new to them."""
-    artists = listeners.groupBy("artistID").agg(F.expr("-count(*) AS obscurity"))
     chart = SlicedWindow([], ["obscurity", "artistID"], "struct(obscurity, left(artistID, 1))")
-    ranked = chart.sum_before(artists, "1", "ahead").selectExpr("*", "-obscurity AS fame")
+    ranked = chart.sum_before(artists.selectExpr("*", "-fame AS obscurity"), "1", "ahead")
     wanted = (
         listeners.groupBy("personID")
         .count()

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -109,6 +110,35 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def shuffle_count(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """The `rows` that the block has shuffled once it ends, from an event log in a new `folder`."""
+    context, jvm, total = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    folder.mkdir()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        conf.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield total
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    with (folder / "events").open() as lines:
+        for line in lines:
+            if line.startswith('{"Event":"SparkListenerTaskEnd"'):
+                written = json.loads(line).get("Task Metrics", {}).get("Shuffle Write Metrics", {})
+                total["rows"] += written.get("Shuffle Records Written", 0)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and the same rows in any order, up to float noise."""
     assert actual.column_names == expected.column_names

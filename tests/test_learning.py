@@ -1,5 +1,7 @@
 """The models on held-out rows, and on inputs with almost nothing to learn from."""
 
+import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from listening_enrich import Study
 from listening_enrich.analysis.taste import audio_profiles
 from listening_enrich.definitions import sql_definition
+from listening_enrich.learning import recommendation
 from listening_enrich.learning.genres import predict_families
 from listening_enrich.learning.imputation import impute_features
 from listening_enrich.learning.listener_types import cluster_profiles
@@ -16,7 +19,7 @@ from listening_enrich.learning.match_scorer import learn_scorer, score_proposals
 from listening_enrich.learning.recommendation import recommend, recommend_held_out
 from listening_enrich.schemas import UNIT_FEATURES
 from listening_enrich.study import TABLE_SCHEMAS
-from tests.helpers import duck_over, frame, rows_of, study_dir
+from tests.helpers import duck_over, frame, rows_of, shuffle_count, study_dir
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +135,34 @@ def test_a_short_list_holds_all_the_artists_that_are_new(spark):
         ("P4", 1, "b"),
         ("P4", 2, "a"),
     ]
+
+
+def test_votes_are_exact_and_not_shuffled_one_by_one(spark, tmp_path, monkeypatch):
+    chance, artists = random.Random(4), [f"a{n}" for n in range(400)]
+    known = {f"P{n}": chance.sample(artists, 40) for n in range(100)}
+    fame = Counter(artist for heard in known.values() for artist in heard)
+    shared = {artist: Counter() for artist in artists}
+    for heard in known.values():
+        for at, artist in enumerate(heard):
+            shared[artist].update(heard[max(at - 12, 0) : at] + heard[at + 1 : at + 13])
+    related = {
+        a: sorted((-n / (fame[a] + fame[b] - n), b) for b, n in counts.items() if n > 1)[:30]
+        for a, counts in shared.items()
+    }
+    rows = [(person, a, at) for person, heard in known.items() for at, a in enumerate(heard)]
+    listeners = frame(spark, "personID string, artistID string, first_play int", rows)
+
+    def check(lists):
+        for person, heard in known.items():
+            votes = Counter()
+            for artist in heard:
+                votes.update({b: -negated for negated, b in related[artist] if b not in heard})
+            listed = [votes[artist] for owner, _, artist in lists if owner == person]
+            assert listed == pytest.approx([total for _, total in votes.most_common(10)])
+
+    with shuffle_count(spark, tmp_path / "log") as shuffled:
+        check(rows_of(recommend(listeners)))
+    assert 0 < shuffled["rows"] < 20 * len(rows)
+    monkeypatch.setattr(recommendation, "ENTRIES_PER_TASK", 10_000)
+    monkeypatch.setattr(recommendation, "SHARES_PER_TASK", 100)
+    check(rows_of(recommend(listeners)))
