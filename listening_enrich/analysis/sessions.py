@@ -73,8 +73,9 @@ def artist_transitions(history: DataFrame, catalog: Catalog) -> DataFrame:
     follows = f"ended_at - lag(ended_at) {in_order} <= {_GAP}"
     return (
         plays.select("personID", "ended_at", "artistID")
-        .distinct()
         .selectExpr("*", f"explode({days}) AS day")
+        .repartition("personID", "day")
+        .distinct()
         .selectExpr("*", f"IF({follows}, lag(artistID) {in_order}, NULL) AS before")
         .where("day = date(ended_at)")
         .groupBy(F.expr("IF(before = artistID, NULL, before) AS previous"), "artistID")
@@ -84,9 +85,10 @@ def artist_transitions(history: DataFrame, catalog: Catalog) -> DataFrame:
 
 def flow_rank(history: DataFrame, catalog: Catalog) -> DataFrame:
     """Each played artist's `inflow` of transitions, and their PageRank `score` over these."""
-    transitions = materialize(artist_transitions(history, catalog))
-    artists = transitions.groupBy("artistID").agg(
+    coded, codes = catalog.with_artist_codes()
+    transitions = materialize(artist_transitions(history, coded))
+    artists = transitions.groupBy(F.expr("artistID AS code")).agg(
         F.expr("sum(IF(previous IS NULL, 0, weight)) AS inflow")
     )
-    scores = page_rank(artists.select("artistID"), transitions.where("previous IS NOT NULL"))
-    return artists.join(scores.toDF("artistID", "score"), "artistID")
+    scores = page_rank(artists.select("code"), transitions.where("previous IS NOT NULL"))
+    return codes.join(artists, "code").join(scores.toDF("code", "score"), "code").drop("code")

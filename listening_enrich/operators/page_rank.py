@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listening_enrich.operators.joins import join_on
+from listening_enrich.session import tasks_for
 from listening_enrich.storage.scratch import discard, materialize_measured
 
 # Steps that are planned and run together before their result is stored.
 STEPS_PER_PASS = 6
 
+# A task sends one sum for each node that its links lead to, so few large tasks send the least.
+LINKS_PER_TASK = 4_000_000
+
 _GAINS = [f"gain{step}" for step in range(STEPS_PER_PASS + 1)]
 
 
@@ -32,16 +36,18 @@ def page_rank(
     rank extrapolation), which about halves the number of steps. It ends when less than `tolerance`
     of the total score is left.
     """
-    links, size = materialize_measured(_links(nodes, edges, damping), F.expr("sum(own) AS nodes"))
+    links, size = materialize_measured(
+        _links(nodes, edges, damping), F.expr("sum(own) AS nodes"), F.expr("count(*) AS links")
+    )
     state = links.where("own = 1").selectExpr("node", "0D AS score", "1D AS gain0")
-    # The links are shuffled and sorted once. Each step leaves the state dealt by node as well.
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The links are shuffled and sorted once. Each step deals the state to them.
+    tasks = tasks_for(links.sparkSession, size["links"], LINKS_PER_TASK)
     links = links.repartition(tasks, "node").sortWithinPartitions("node").persist()
     products = [f"sum({a} * {b}) AS {a}_{b}" for a, b in combinations_with_replacement(_GAINS, 2)]
     left, extrapolate, stored = 1.0 if size["nodes"] else 0.0, True, None
     while left > tolerance:
         for _ in range(STEPS_PER_PASS):
-            state = _pass_on(links, state)
+            state = _pass_on(links, state.repartition(tasks, "node"))
         state, sums = materialize_measured(state, *map(F.expr, products))
         if stored is not None:
             discard(stored)
@@ -73,7 +79,7 @@ def _pass_on(links: DataFrame, state: DataFrame) -> DataFrame:
     _, score, *gains = state.columns
     kept = [f"sum(own * {column}) AS {column}" for column in (score, *gains)]
     received = f"sum(share * {gains[-1]}) AS {_GAINS[len(gains)]}"
-    by_target = links.join(state, "node").groupBy(F.expr("target AS node"))
+    by_target = links.join(state.hint("merge"), "node").groupBy(F.expr("target AS node"))
     return by_target.agg(*map(F.expr, [*kept, received]))
 
 

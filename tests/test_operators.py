@@ -13,7 +13,7 @@ from listening_enrich.operators.neighbours import nearest_neighbours
 from listening_enrich.operators.page_rank import page_rank
 from listening_enrich.operators.similar_sets import similar_sets
 from listening_enrich.operators.windows import SlicedWindow
-from tests.helpers import frame, plan_of, rows_of
+from tests.helpers import frame, plan_of, rows_of, shuffle_count
 
 
 def largest_partition(rows):
@@ -185,3 +185,13 @@ def test_neighbours_do_not_depend_on_how_the_sort_is_divided(spark, monkeypatch)
         points = spark.range(0, 2000, 1, ranges).selectExpr("string(id) AS n", *coordinates)
         results.append(rows_of(nearest_neighbours(points, "n", names, 5, curves=2, ranges=ranges)))
     assert results[0] == results[1] == results[2]
+
+
+def test_page_rank_sends_sums_for_nodes_and_not_a_row_for_each_link(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    edges = spark.range(64 * 64).selectExpr("id DIV 64 AS a", "id % 64 AS b", "1D + id % 64 AS w")
+    with shuffle_count(spark, tmp_path / "log") as shuffled:
+        scores = rows_of(page_rank(spark.range(64), edges))
+    expected = [0.15 / 64 + 0.85 * weight / sum(range(65)) for weight in range(1, 65)]
+    assert [score for _, score in scores] == pytest.approx(expected, rel=1e-8)
+    assert 0 < shuffled["rows"] < 3 * 64 * 64
