@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from listening_enrich.functions.times import valid_time
 from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.enrich import with_track_columns
+from listening_enrich.session import tasks_for
+
+# How many plays a task can group and sort in memory.
+PLAYS_PER_TASK = 500_000
 
 
 def heard(history: DataFrame) -> DataFrame:
@@ -26,3 +30,14 @@ def with_artist(history: DataFrame, catalog: Catalog, *columns: str) -> DataFram
     """The plays that have a person and an artistID, which is added along with `columns`."""
     owned = history.where("personID IS NOT NULL")
     return with_track_columns(owned, catalog, "artistID", *columns).where("artistID IS NOT NULL")
+
+
+def by_person_and_month(history: DataFrame, plays: int) -> DataFrame:
+    """Deal a history of about `plays` rows to tasks by personID and `month`, which is added.
+
+    Groups that include both then need no further shuffle. A person's plays repeat the same names,
+    so kept together they also compress far better than when they are scattered.
+    """
+    tasks = tasks_for(history.sparkSession, plays, PLAYS_PER_TASK)
+    dated = history.withColumn("month", F.expr("left(endTime, 7)"))
+    return dated.repartition(tasks, "personID", "month")

@@ -8,13 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listening_enrich.analysis.plays import by_person_and_month
 from listening_enrich.operators.joins import join_on, lookup_join
-from listening_enrich.schemas import PLAY_COLUMNS, PLAY_FIELDS
+from listening_enrich.schemas import PAIR, PLAY_COLUMNS, PLAY_FIELDS
 from listening_enrich.sources.stored_table import StoredTable
 from listening_enrich.storage.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 
+# A merge that adds this share to the exports writes the table anew, which spares every reader a
+# large join. Smaller merges write only the plays that they change.
+REWRITE_SHARE = 0.25
+
 _PLAY = ["personID", *PLAY_COLUMNS]
 _EXPORT = ["personID", "export"]
 
@@ -46,23 +51,39 @@ class MergedHistory:
         plays = plays.selectExpr(*_PLAY, "string(export) AS export")
         # The ledger is written first, but its entries only count once their merge has committed.
         merged = self._ledger.read().where(F.col("merged_by").isin(self._plays.labels()))
-        new, left_out = materialize_measured(
+        new, size = materialize_measured(
             join_on(plays.groupBy(*_EXPORT).count(), merged, _EXPORT, "anti"),
-            F.expr("sum(IF(personID IS NULL, count, 0)) AS plays"),
+            F.expr("sum(IF(personID IS NULL, count, 0)) AS left_out"),
+            F.expr("coalesce(sum(count), 0) AS plays"),
+            F.expr("count(personID) AS exports"),
         )
-        if left_out["plays"]:
-            logger.warning("Leaving out %(plays)d play(s) without a person", left_out)
+        if size["left_out"]:
+            logger.warning("Leaving out %(left_out)d play(s) without a person", size)
         new, label = new.where("personID IS NOT NULL"), uuid.uuid4().hex
         self._ledger.append(new.withColumn("merged_by", F.lit(label)))
 
-        added = (
-            lookup_join(plays, new, _EXPORT, "count", "inner")
-            .groupBy(*_PLAY, "export")
-            .count()
-            .groupBy(*_PLAY)
-            .agg(F.expr("max(count) AS most"), F.expr("count(*) AS holders"))
-        )
-        changed = join_on(added, self.read(), _PLAY).selectExpr(
-            *_PLAY, "greatest(copies, most) AS copies", "coalesce(exports, 0) + holders AS exports"
+        totals = self._totals(lookup_join(plays, new, _EXPORT, "count", "inner"), size["plays"])
+        whole = size["exports"] >= REWRITE_SHARE * merged.count()
+        self._plays.merge(totals if whole else totals.where("changed"), label, "false", whole)
+
+    def _totals(self, added: DataFrame, plays: int) -> DataFrame:
+        """The table with about `plays` rows `added`, and whether each play is `changed` by them."""
+        both = added.unionByName(self.read(), allowMissingColumns=True)
+        per_export = [
+            "count_if(copies IS NULL) AS sent",
+            "max(copies) AS copies",
+            "max(exports) AS exports",
+        ]
+        per_play = [
+            "greatest(max(copies), max(sent)) AS copies",
+            "coalesce(max(exports), 0) + count_if(sent > 0) AS exports",
+            "max(sent) > 0 AS changed",
+        ]
+        return (
+            by_person_and_month(both, plays + self._plays.stored_rows())
+            .groupBy(*_PLAY, "month", "export")
+            .agg(*map(F.expr, per_export))
+            .groupBy(*_PLAY, "month")
+            .agg(*map(F.expr, per_play))
+            .sortWithinPartitions("personID", *PAIR, "endTime")
         )
-        self._plays.merge(changed, label)

@@ -9,7 +9,7 @@ from listening_enrich.sources.stored_table import StoredTable
 from listening_enrich.upkeep import refresh, relations
 from listening_enrich.upkeep.exports import MergedHistory
 from listening_enrich.upkeep.resolved_tracks import ResolvedTracks
-from tests.helpers import call_log, catalog_of, history, play, rows_of, track
+from tests.helpers import call_log, catalog_of, history, play, rows_of, shuffle_count, track
 
 
 def test_exports_merge_once_even_after_a_stop(spark, tmp_path, monkeypatch, caplog):
@@ -124,3 +124,24 @@ def test_genres_carry_over_along_shared_credits(spark):
         ("id-Di", None, None, None),
         ("id-Ed", None, None, None),
     ]
+
+
+def test_a_merge_shuffles_each_play_once_and_a_small_one_stores_only_changes(
+    spark, settings, tmp_path
+):
+    def sent(name, plays):
+        return history(spark, *plays).selectExpr("*", f"'{name}' AS export")
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plays = [play("Ada", "Harbor", ms=n, person=f"P{n % 20}") for n in range(1000)]
+    merged = MergedHistory(spark, str(tmp_path / "history"))
+    with shuffle_count(spark, tmp_path / "log") as shuffled:
+        merged.merge(sent("may", plays))
+        merged.merge(sent("june", plays[:200]))
+        assert rows_of(merged.read(), "copies", "exports") == [(1, 1)] * 800 + [(1, 2)] * 200
+    assert 0 < shuffled["rows"] < 2500
+
+    merged.merge(sent("july", [plays[0], plays[0], play(None, None, at=None, person="P0")]))
+    expected = [(1, 1)] * 801 + [(1, 2)] * 199 + [(2, 3)]
+    assert rows_of(merged.read(), "copies", "exports") == expected
+    assert StoredTable(spark, str(tmp_path / "history" / "plays")).stored_rows() == 1002
