@@ -50,11 +50,14 @@ def replayed_search(log: DataFrame) -> Lookup:
 
 def table_lookup(table: DataFrame, id_column: str) -> Lookup:
     """A batch lookup that answers each id with its row of `table`, and an unknown one with null."""
-    entries = table.withColumnRenamed(id_column, "id").selectExpr(
-        "id AS key", "to_json(struct(*)) AS request"
-    )
+    entries = table.withColumnRenamed(id_column, "id").selectExpr("id AS key", "struct(*) AS entry")
+
+    def requests(keys: DataFrame) -> DataFrame:
+        # JSON is several times the size of a row, so only the rows that are asked for become text.
+        return keys.join(entries, "key", "left").selectExpr("key", "to_json(entry) AS request")
+
     client = _artist_list if id_column == "artistID" else _bare_list
-    return Lookup(lambda: client, requests=lambda keys: keys.join(entries, "key", "left"))
+    return Lookup(lambda: client, requests=requests)
 
 
 def _next_logged_call(calls: list[dict] | None) -> str:

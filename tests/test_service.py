@@ -11,9 +11,10 @@ import pytest
 from listening_enrich import CallFailed, CatalogFirst, FolderJob, Lookup, Service, hydrate
 from listening_enrich.service import lookup, queries
 from listening_enrich.service.lookup import batched_lookup
+from listening_enrich.service.replay import table_lookup
 from listening_enrich.service.responses import ARTISTS, extract_hit, flatten_responses
 from listening_enrich.study import TABLE_SCHEMAS
-from tests.helpers import export, frame, history, play, rows_of, study_dir, write_folder
+from tests.helpers import export, frame, history, play, plan_of, rows_of, study_dir, write_folder
 
 
 def hits(*items):
@@ -240,3 +241,12 @@ def test_flattening_counts_empty_entries_and_each_call_once(spark):
     calls.append({**call, "request_id": 2, "response_body": body[:-1]})
     entries = flatten_responses(frame(spark, TABLE_SCHEMAS["artist_responses"], calls), ARTISTS)
     assert rows_of(entries) == [(1, 3, datetime(2024, 1, 1), "a", ["x", None, "x"], None)]
+
+
+def test_a_table_lookup_makes_text_only_of_the_rows_that_are_asked_for(spark):
+    table = spark.range(100).selectExpr("'t' || id AS trackID", "id AS key", "int(NULL) AS mode")
+    keys = frame(spark, "key string", [("t7",), ("x",)])
+    requests = table_lookup(table, "trackID").requests(keys)
+    after_join, before_join = plan_of(requests).lower().split("join", 1)
+    assert "json" in after_join and "json" not in before_join
+    assert rows_of(requests) == [("t7", '{"id":"t7","key":7}'), ("x", None)]
