@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listening_enrich.analysis.plays import by_person_and_month
 from listening_enrich.analysis.sessions import slot_totals, slotted, with_session_start
 from listening_enrich.functions.names import outcome_counts, search_query
 from listening_enrich.functions.times import valid_time
 from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.enrich import with_track_columns
 from listening_enrich.matching.resolve import distinct_pairs
-from listening_enrich.operators.joins import join_on
 from listening_enrich.schemas import MISSING, PAIR, PLAY_COLUMNS, PLAY_FIELDS
 from listening_enrich.sources.stored_table import StoredTable
 from listening_enrich.storage.scratch import materialize
@@ -94,7 +94,15 @@ class LiveSessions(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived = slotted(batch).select("personID", *PLAY_COLUMNS)
         counted = self._counted.read(near=arrived)
-        plays = materialize(join_on(arrived.distinct(), counted, arrived.columns, "anti"))
+        both = arrived.selectExpr("*", "false AS known").union(counted.selectExpr("*", "true"))
+        plays = materialize(
+            by_person_and_month(both, batch.count() + counted.count())
+            .groupBy(*arrived.columns, "month")
+            .agg(F.expr("any(known) AS known"))
+            .where("NOT known")
+            .select(*arrived.columns)
+            .sortWithinPartitions("personID", *PAIR, "endTime")
+        )
         # The plays are recorded last, so a batch that stops halfway finds the same ones new again.
         self._extend_sessions(slot_totals(slotted(plays)).drop("slot"), label)
         self._counted.append(plays, label)

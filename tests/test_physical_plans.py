@@ -9,7 +9,17 @@ from listening_enrich.cli import named_queries
 from listening_enrich.definitions import sql_definition
 from listening_enrich.operators import joins
 from listening_enrich.sources.histories import parse_files, plays_in
-from tests.helpers import assert_same_rows, duck_over, plan_of, study_dir
+from listening_enrich.streaming.plays import LiveSessions
+from tests.helpers import (
+    assert_same_rows,
+    duck_over,
+    history,
+    plan_of,
+    play,
+    rows_of,
+    shuffle_count,
+    study_dir,
+)
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +59,15 @@ def test_a_large_join_back_does_not_read_the_plays_again(spark, monkeypatch, nam
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     plan = plan_of(named_queries()[name](spark, study_dir("sf0.001")))
     assert len(re.findall(r"FileScan parquet \[[^\]]*artist_name", plan)) == scans
+
+
+def test_live_sessions_find_the_new_plays_in_one_shuffle(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plays = [play("Ada", "Harbor", ms=n) for n in range(1000)]
+    job = LiveSessions(spark, str(tmp_path / "job"))
+    job.apply(history(spark, *plays[:100]), "first")
+    with shuffle_count(spark, tmp_path / "log") as shuffled:
+        job.apply(history(spark, *plays), "second")
+    assert rows_of(job.read(), "plays", "ms_played") == [(1000, sum(range(1000)))]
+    compared, stored = 1000 + 100, 900
+    assert 0 < shuffled["rows"] < 1.1 * (compared + stored)
