@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,14 @@ HASHES_PER_BAND = 5
 # The chance of missing two texts that only just reach the threshold. Closer ones are missed less.
 MISS_RATE = 0.005
 
-# A bucket with more texts than this on both sides is searched, and not paired up.
-CROWD = 32
+# A bucket with more texts than this on both sides is searched, and not paired up. A search shuffles
+# every trigram of a text several times, whereas a pair costs one comparison of two numbers.
+CROWD = 2048
+
+# The most bits in the filter of the buckets that are asked for. A fuller filter lets more through.
+MAX_FILTER_BITS = 2**27
+
+_BUCKETS = "id bigint, size int, parities bigint, bucket bigint"
 
 
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -65,27 +72,57 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFram
     """The `id` and `other_id` of the texts that share a bucket and may be similar."""
     bands = max(1, math.ceil(math.log(MISS_RATE, max(1 - threshold**HASHES_PER_BAND, MISS_RATE))))
 
-    def buckets(texts: DataFrame) -> DataFrame:
-        return texts.mapInArrow(partial(_band_buckets, bands), "id bigint, bucket bigint")
+    def buckets(texts: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+        return texts.mapInArrow(partial(_band_buckets, bands, wanted), _BUCKETS)
 
-    asking = materialize(buckets(left))
+    asking, asked = materialize_measured(buckets(left), F.expr("count(*) AS buckets"))
     demand = asking.groupBy("bucket").count().selectExpr("*", "count AS askers")
-    offered = materialize(lookup_join(buckets(right), demand, ["bucket"], "count", "inner"))
+    likely = buckets(right, _bucket_filter(asking, asked["buckets"]))
+    offered = materialize(lookup_join(likely, demand, ["bucket"], "count", "inner"))
     crowded, found = materialize_measured(
         offered.where(f"askers > {CROWD}").groupBy("bucket").count().where(f"count > {CROWD}"),
         F.expr("count(*) AS buckets"),
     )
-    calm = offered.join(crowded, "bucket", "anti").selectExpr("id AS other_id", "bucket")
-    pairs = join_on(asking, calm, ["bucket"], "inner").select("id", "other_id")
+    offered = offered.drop("askers")
+    pairs = _close_pairs(asking, offered.join(crowded, "bucket", "anti"), threshold)
     if found["buckets"]:
         sides = [
-            side.join(crowded, "bucket", "semi").join(texts, "id").select("id", "bucket", "text")
+            side.join(crowded, "bucket", "semi").join(texts, "id")
             for side, texts in ((asking, left), (offered, right))
         ]
         pairs = pairs.union(_search_crowds(*sides, threshold))
     return pairs.distinct()
 
 
+def _bucket_filter(asking: DataFrame, buckets: int) -> Broadcast:
+    """Words of 64 bits, in which the bit that each `bucket` falls on is set."""
+    bits = min(64 << (buckets // 4).bit_length(), MAX_FILTER_BITS)
+    filled = (
+        asking.groupBy(F.expr(f"(bucket & {bits - 1}) DIV 64 AS place"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS word"))
+        .toArrow()
+    )
+    words = np.zeros(bits // 64, np.int64)
+    words[filled["place"].to_numpy()] = filled["word"].to_numpy()
+    return asking.sparkSession.sparkContext.broadcast(words.view(np.uint64))
+
+
+def _close_pairs(asking: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
+    """Pair up texts by `bucket`, and drop on the spot those that are proven to differ too much.
+
+    Each bit in which two texts' `parities` differ takes a trigram that only one of them has.
+    """
+    others = offered.selectExpr(
+        "bucket", "id AS other_id", "size AS other_size", "parities AS other_parities"
+    )
+    needed = least_overlap(threshold / (1 + threshold), "size + other_size")
+    return (
+        bucket_join(others, asking)
+        .where(f"bit_count(parities ^ other_parities) <= size + other_size - 2 * {needed}")
+        .select("id", "other_id")
+    )
+
+
 def _search_crowds(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Candidates within crowded buckets, by a prefix filter that loses no similar pair.
 
@@ -94,21 +131,26 @@ def _search_crowds(left: DataFrame, right: DataFrame, threshold: float) -> DataF
     texts = left.selectExpr("*", "true AS asks").union(right.selectExpr("*", "false AS asks"))
     members = materialize(
         texts.selectExpr("*", f"{once(_trigrams('text'))} AS trigrams")
-        .selectExpr("*", "size(trigrams) AS size")
         .selectExpr("* EXCEPT (trigrams)", "explode(trigrams) AS trigram")
-        .selectExpr("(id, bucket, asks) AS id", "size", "xxhash64(bucket, trigram) AS token")
+        .selectExpr(
+            "(id, bucket, asks) AS id", "size", "parities", "xxhash64(bucket, trigram) AS token"
+        )
     )
     prefixes = materialize(
         with_tokens_behind(members)
         .where(f"behind >= {least_overlap(threshold)} - 1")
-        .selectExpr("id.id", "id.asks", "token AS bucket")
+        .selectExpr("id.id", "id.asks", "size", "parities", "token AS bucket")
     )
-    offered = prefixes.where("NOT asks").selectExpr("id AS other_id", "bucket")
-    return bucket_join(prefixes.where("asks").drop("asks"), offered).select("id", "other_id")
+    return _close_pairs(prefixes.where("asks").drop("asks"), prefixes.where("NOT asks"), threshold)
+
 
+def _band_buckets(
+    bands: int, wanted: Broadcast | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One bucket for each text and band; texts share it if all the band's smallest hashes agree.
 
-def _band_buckets(bands: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One bucket for each text and band; texts share it if all the band's smallest hashes agree."""
+    With a `_bucket_filter`, the buckets that are certainly not `wanted` are left out.
+    """
     factors = _scramble(np.arange(1, bands * HASHES_PER_BAND + 1, dtype=np.uint64)) | 1
     for batch in batches:
         texts = batch["text"].to_pylist()
@@ -118,11 +160,28 @@ def _band_buckets(bands: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         across_texts = np.concatenate([ends[:-1] - 2, ends[:-1] - 1])
         trigrams = _scramble(np.delete(runs, across_texts))
         starts = np.concatenate([[0], ends[:-1]]) - 2 * np.arange(len(texts))
+        described = {"id": batch["id"], **_size_and_parities(trigrams, starts)}
         for band in factors.reshape(bands, -1):
             bucket = np.zeros(len(texts), np.uint64)
             for factor in band:
                 bucket = _scramble(bucket + np.minimum.reduceat(trigrams * factor, starts))
-            yield pa.record_batch({"id": batch["id"], "bucket": bucket.view(np.int64)})
+            rows = pa.record_batch({**described, "bucket": bucket.view(np.int64)})
+            if wanted is not None:
+                words = wanted.value[(bucket >> 6) % len(wanted.value)]
+                rows = rows.filter(pa.array((words >> (bucket & 63) & 1) == 1))
+            yield rows
+
+
+def _size_and_parities(trigrams: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """Each text's number of distinct trigrams, and 64 bits of which each of these flips one."""
+    owners = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(trigrams)))
+    ordered = trigrams[np.lexsort((trigrams, owners))]
+    is_first = (ordered != np.roll(ordered, 1)).astype(np.uint64)
+    is_first[starts] = 1
+    return {
+        "size": np.add.reduceat(is_first, starts).astype(np.int32),
+        "parities": np.bitwise_xor.reduceat(is_first << (ordered & 63), starts).view(np.int64),
+    }
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

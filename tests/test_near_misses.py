@@ -10,7 +10,7 @@ import pytest
 from listening_enrich.matching.near_misses import correct_typos, near_names
 from listening_enrich.matching.text_search import UNKNOWN_WORD_WEIGHT, search_by_words
 from listening_enrich.operators import joins, similar_texts
-from tests.helpers import PAIRS, catalog_of, frame, rows_of, track
+from tests.helpers import PAIRS, catalog_of, frame, rows_of, shuffle_count, track
 
 
 def misspell(name, edits, letters, chance):
@@ -123,3 +123,18 @@ def test_word_index_finds_the_best_of_all_tracks(spark):
         agreements = [(agreement(0, artist, a), agreement(1, title, t)) for a, t in names]
         best = max((x * y for x, y in agreements if min(x, y) >= 0.55), default=None)
         assert scores[artist, title] == pytest.approx(best)
+
+
+def test_names_that_only_share_an_artist_are_not_shuffled_as_pairs(
+    spark, settings, monkeypatch, tmp_path
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    chance, letters = random.Random(3), "abcdefghijklmnopqrstuvwxyz"
+    texts = ["prolific artist " + "".join(chance.choices(letters, k=14)) for _ in range(1100)]
+    asked, known = [*texts[1000:], texts[0] + "x"], texts[:1000]
+    left, right = (frame(spark, "text string", zip(side)) for side in (asked, known))
+    with shuffle_count(spark, tmp_path / "log") as shuffled:
+        found = rows_of(similar_texts.similar_texts(left, right, 0.7))
+    assert found == [(asked[-1], known[0], jaccard(asked[-1], known[0]))]
+    assert 0 < shuffled["rows"] < 30 * len(texts)
