stream_listening_sessions: stop rereading each batch's plays

Symptom: Keeping sessions up to date read nearly nine rows for every play that arrived.
Evidence: Each batch was scanned three times and a scratch copy of its new plays four times; 3,591,458 plays took 31,747,938 rows read in 30 scans and 57 stages.
Fix: One pass over personID gives a batch's size, persons and buckets. New plays are found in one sort, go straight into the stored table and are read back once under the batch's label, so a stopped batch still resumes.
Effect: at 1 GB of input CPU 1324 -> 807 s, shuffle 4.64 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.02 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5538 -> 4424 s, shuffle 27.97 -> 27.47 GB, spill 16.00 -> 16.13 GB, read 29.45 -> 18.79 GB, longest task 42 -> 51 s, peak JVM execution memory of a task 1208 -> 1409 MB; with hot keys, at 1 GB of input CPU 1552 -> 898 s, shuffle 4.83 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.93 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listening_enrich.operators.joins import join_on
@@ -54,7 +55,7 @@ class StoredTable:
         self._known = sorted(map(_parse_commit, self._log.names()))
         self._bucket = None
         if bucket_by:
-            self._bucket = f"pmod(xxhash64({', '.join(bucket_by)}), {self._buckets()}) AS _bucket"
+            self._bucket = f"pmod(xxhash64({', '.join(bucket_by)}), {self._buckets()})"
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -64,9 +65,15 @@ class StoredTable:
         """The labels of the changes that are part of the table."""
         return [commit.label for commit in self._commits() if commit.label]
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The rows as of now, or only the buckets that the rows of `near` would be stored in."""
-        buckets = None
+    def bucket_list(self) -> Column:
+        """An aggregate that lists the buckets that rows would be stored in."""
+        return F.collect_set(F.expr(self._bucket))
+
+    def read(self, near: DataFrame | None = None, *, buckets: list[int] | None = None) -> DataFrame:
+        """The rows as of now, or only the buckets that the rows of `near` would be stored in.
+
+        A caller that passes over those rows anyway can give their `bucket_list` as `buckets`.
+        """
         if near is not None and self._bucket and self.exists():
             buckets = [bucket for (bucket,) in near.selectExpr(self._bucket).distinct().collect()]
         commits = self._current_commits()
@@ -79,6 +86,11 @@ class StoredTable:
             settled = unchanged.union(newest.where("NOT _deleted"))
         return settled.drop("_commit", "_deleted")
 
+    def appended(self, label: str) -> DataFrame:
+        """The rows that the latest `append` with this label added."""
+        commits = [c for c in self._commits() if c.kind == "append" and c.label == label]
+        return self._scan(commits[-1:], None).drop("_commit", "_deleted")
+
     def stored_rows(self) -> int:
         """How many rows a full read opens, including those that pending merges replace."""
         return self._scan(self._current_commits(), None).count()
@@ -161,8 +173,8 @@ class StoredTable:
         columns = [f"`{name}`" for name in self._schema.names]
         stamped = rows.selectExpr(*columns, f"{number} AS _commit", f"{delete_if} AS _deleted")
         if self._bucket:
-            bucketed = stamped.selectExpr("*", self._bucket).hint("rebalance", "_bucket")
-            bucketed.write.partitionBy("_bucket").parquet(str(folder))
+            bucketed = stamped.selectExpr("*", f"{self._bucket} AS _bucket")
+            bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(str(folder))
         else:
             stamped.write.parquet(str(folder))
         entry = f"{number:09d}.{kind}.{folder.name}.{quote(label, safe='')}"

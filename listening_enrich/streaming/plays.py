@@ -12,9 +12,10 @@ from listening_enrich.functions.times import valid_time
 from listening_enrich.matching.catalog import Catalog
 from listening_enrich.matching.enrich import with_track_columns
 from listening_enrich.matching.resolve import distinct_pairs
+from listening_enrich.operators.windows import first_per_group
 from listening_enrich.schemas import MISSING, PAIR, PLAY_COLUMNS, PLAY_FIELDS
 from listening_enrich.sources.stored_table import StoredTable
-from listening_enrich.storage.scratch import materialize
+from listening_enrich.storage.scratch import materialize, materialize_measured
 from listening_enrich.streaming.base import StreamJob
 
 
@@ -92,24 +93,29 @@ class LiveSessions(StreamJob):
         return self._sessions.read()
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        persons, extent = materialize_measured(
+            batch.where("personID IS NOT NULL").groupBy("personID").count(),
+            F.expr("coalesce(sum(count), 0) AS plays"),
+            self._counted.bucket_list().alias("play_buckets"),
+            self._sessions.bucket_list().alias("session_buckets"),
+        )
+        counted = self._counted.read(buckets=extent["play_buckets"])
+        self._counted.append(self._new_plays(batch, extent["plays"], counted), label)
+        # A batch that stops here finds the same new plays under its label when it is run again.
+        pieces = slot_totals(slotted(self._counted.appended(label))).drop("slot")
+        stored = self._sessions.read(buckets=extent["session_buckets"])
+        self._extend_sessions(stored.join(persons, "personID", "semi"), pieces, label)
+
+    @staticmethod
+    def _new_plays(batch: DataFrame, size: int, counted: DataFrame) -> DataFrame:
         arrived = slotted(batch).select("personID", *PLAY_COLUMNS)
-        counted = self._counted.read(near=arrived)
         both = arrived.selectExpr("*", "false AS known").union(counted.selectExpr("*", "true"))
-        plays = materialize(
-            by_person_and_month(both, batch.count() + counted.count())
-            .groupBy(*arrived.columns, "month")
-            .agg(F.expr("any(known) AS known"))
-            .where("NOT known")
-            .select(*arrived.columns)
-            .sortWithinPartitions("personID", *PAIR, "endTime")
-        )
-        # The plays are recorded last, so a batch that stops halfway finds the same ones new again.
-        self._extend_sessions(slot_totals(slotted(plays)).drop("slot"), label)
-        self._counted.append(plays, label)
+        dealt = by_person_and_month(both, size + counted.count())
+        # Sorted by these keys, a person's equal names stay together and compress well.
+        same_play = ["personID", *PAIR, "month", "endTime", "msPlayed"]
+        return first_per_group(dealt, same_play, "known DESC").where("NOT known")
 
-    def _extend_sessions(self, pieces: DataFrame, label: str) -> None:
-        persons = pieces.select("personID").distinct()
-        stored = self._sessions.read(near=persons).join(persons, "personID", "semi")
+    def _extend_sessions(self, stored: DataFrame, pieces: DataFrame, label: str) -> None:
         new = pieces.selectExpr("*", "true AS is_new")
         chained = with_session_start(stored.selectExpr("*", "false AS is_new").union(new))
         # A chain's earliest piece becomes the whole session, and stored ones after it are deleted.

@@ -112,7 +112,10 @@ def plan_of(result: DataFrame) -> str:
 
 @contextmanager
 def shuffle_count(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """The `rows` that the block has shuffled once it ends, from an event log in a new `folder`."""
+    """The `rows` that the block has shuffled, and those it has `read`, once it ends.
+
+    They are taken from an event log in a new `folder`.
+    """
     context, jvm, total = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     folder.mkdir()
     conf = context.getConf().set("spark.eventLog.compress", "false")
@@ -135,8 +138,10 @@ def shuffle_count(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     with (folder / "events").open() as lines:
         for line in lines:
             if line.startswith('{"Event":"SparkListenerTaskEnd"'):
-                written = json.loads(line).get("Task Metrics", {}).get("Shuffle Write Metrics", {})
+                metrics = json.loads(line).get("Task Metrics", {})
+                written = metrics.get("Shuffle Write Metrics", {})
                 total["rows"] += written.get("Shuffle Records Written", 0)
+                total["read"] += metrics.get("Input Metrics", {}).get("Records Read", 0)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

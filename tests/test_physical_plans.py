@@ -71,3 +71,15 @@ def test_live_sessions_find_the_new_plays_in_one_shuffle(spark, settings, tmp_pa
     assert rows_of(job.read(), "plays", "ms_played") == [(1000, sum(range(1000)))]
     compared, stored = 1000 + 100, 900
     assert 0 < shuffled["rows"] < 1.1 * (compared + stored)
+
+
+def test_live_sessions_read_a_batch_twice_and_its_new_plays_once(spark, tmp_path):
+    plays = [play("Ada", "Harbor", ms=n) for n in range(1000)]
+    history(spark, *plays).write.parquet(str(tmp_path / "batch"))
+    job = LiveSessions(spark, str(tmp_path / "job"))
+    job.apply(history(spark, *plays[:100]), "first")
+    with shuffle_count(spark, tmp_path / "log") as counted:
+        job.apply(spark.read.parquet(str(tmp_path / "batch")), "second")
+    assert rows_of(job.read(), "plays") == [(1000,)]
+    arrived, stored, new = 1000, 100, 900
+    assert 0 < counted["read"] < 1.1 * (2 * (arrived + stored) + new)

@@ -10,8 +10,10 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
+import pytest
 
 from listening_enrich import hydrate, read_histories
+from listening_enrich.sources.stored_table import StoredTable
 from listening_enrich.streaming.calls import ArtistUpserts, SearchRetries
 from listening_enrich.streaming.files import FileHydration
 from listening_enrich.streaming.plays import DailyMatchRates, LiveSessions, LookupQueue
@@ -135,6 +137,29 @@ def test_sessions_equal_those_of_all_distinct_plays_so_far(spark, tmp_path):
     assert states == [sessions_of(set().union(*deliveries[: n + 1])) for n in range(3)]
 
 
+def test_empty_odd_and_repeated_batches_change_no_session(spark, tmp_path):
+    odd = [play("a", "b", person=None), play("a", "b", at=None), play("a", "b", at="soon")]
+    good = [play(None, None, ms=None), play("a", "b", at="2024-01-01 10:30")]
+    job, states = LiveSessions(spark, str(tmp_path)), []
+    for number, batch in enumerate([[], odd, good * 2, good + odd, []]):
+        job.apply(history(spark, *batch), f"batch-{number}")
+        states.append(rows_of(job.read(), "personID", "plays", "ms_played"))
+    assert states == [[], [], *[[("P1", 2, 1000)]] * 3]
+
+
+@pytest.mark.parametrize("step", ["append", "merge"])
+def test_a_stop_between_plays_and_sessions_loses_nothing(spark, tmp_path, monkeypatch, step):
+    early, late, between = (play("a", "b", at=f"2024-01-01 10:{m}") for m in ("00", "50", "25"))
+    job = LiveSessions(spark, str(tmp_path))
+    job.apply(history(spark, early, late), "first")
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(StoredTable, step, lambda *_, **__: 1 / 0)
+        job.apply(history(spark, late, between), "second")
+    job = LiveSessions(spark, str(tmp_path))
+    job.apply(history(spark, late, between), "second")
+    assert rows_of(job.read(), "plays", "ms_played") == [(3, 3000)]
+
+
 def test_an_older_answer_that_comes_late_replaces_nothing(spark, tmp_path, catalog):
     def call(request, day, *entries):
         return request, START + timedelta(days=day), json.dumps({"artists": entries}), 200
