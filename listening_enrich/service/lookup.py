hydrate_from_service: stop redoing work between search passes

Symptom: A search of several waves built all its requests twice, and each fallback pass went through all names and all earlier answers again.
Evidence: The second pass over the requests repeated three stages and 56 MB of shuffle, and the first answers were scanned four times to choose 12,677 fallbacks; 3,591,458 plays took 10,903,122 rows read in 31 scans and 50 stages.
Fix: Each pass hands the next only the queries that are still open, and their number. Many searches are cut into waves by hash and stored once; other lookups learn from their first wave whether more follow. The service gets the same calls.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1662 -> 1426 s, shuffle 6.42 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.23 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 6211 -> 5244 s, shuffle 45.79 -> 35.26 GB, spill 0.00 -> 0.00 GB, read 27.99 -> 19.31 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 805 -> 673 MB; with hot keys, at 1 GB of input CPU 1822 -> 1590 s, shuffle 7.08 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.41 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -27,7 +28,7 @@ ship_with_tasks(__name__)
 MAX_CALLS = 2
 
 # The batches that each parallel caller sends before all answers so far are stored. A stop or a lost
-# executor repeats no more than that.
+# executor repeats no more than one such wave. Waves that are cut by hash may be slightly larger.
 BATCHES_PER_WAVE = 20_000
 
 # What a failed call is put down to, by its HTTP status. Any other status is an ``http_error``.
@@ -95,6 +96,7 @@ def batched_lookup(
     *,
     on_error: str = "raise",
     check: Callable[[str], int] | None = None,
+    expected_keys: int = 0,
 ) -> DataFrame:
     """Call `lookup` for the distinct non-null values of the one column of `keys`.
 
@@ -110,6 +112,8 @@ def batched_lookup(
             http_error or bad_response.
         check: Says how many entries a body has, which is kept as `found`. If it raises, the call
             counts as failed.
+        expected_keys: About how many keys there are, if that is known. It never changes an answer,
+            but saves a pass over the requests when single keys take several waves.
     """
     if on_error not in ("raise", "mark"):
         raise ValueError(f"on_error must be 'raise' or 'mark', not {on_error!r}")
@@ -119,12 +123,18 @@ def batched_lookup(
     if lookup.answers_folder:
         kept = StoredTable(spark, lookup.answers_folder, schema)
         wanted, earlier = _split_off_answered(wanted, kept.read())
+        if kept.exists():
+            # Any number of the expected keys may have an answer already.
+            expected_keys = 0
 
-    folder, run = scratch_folder(spark, "answers"), uuid.uuid4().hex[:12]
+    folder = scratch_folder(spark, "answers")
+    folder.make_folder()
     caller = _Caller(lookup.connect, check, lookup.retry_wait)
-    call = partial(_call_in_batches, caller, run, batch_size > 1, on_error == "raise")
-    waves = _waves((lookup.requests or _keys_as_requests)(wanted), lookup, batch_size)
-    for number, wave in enumerate(waves):
+    callers = lookup.parallel_calls or spark.sparkContext.defaultParallelism
+    requests = (lookup.requests or _keys_as_requests)(wanted).select("key", "request")
+    for number, wave in enumerate(_waves(requests, callers, batch_size, expected_keys)):
+        run = uuid.uuid4().hex[:12]
+        call = partial(_call_in_batches, caller, run, batch_size > 1, on_error == "raise")
         outcome, stored = Observation(), f"{folder}/{number}"
         measures = F.count("*").alias("batches"), F.min("error").alias("error")
         wave.mapInArrow(call, schema).observe(outcome, *measures).write.parquet(stored)
@@ -132,8 +142,6 @@ def batched_lookup(
             kept.append(spark.read.schema(schema).parquet(stored).where("error IS NULL"))
         if on_error == "raise" and outcome.get["error"]:
             raise RuntimeError(f"A lookup failed {MAX_CALLS} times: {outcome.get['error']}")
-        if outcome.get["batches"] < BATCHES_PER_WAVE:
-            break
     answers = spark.read.schema(schema).parquet(str(folder), recursiveFileLookup=True)
     return answers if earlier is None else answers.unionByName(earlier)
 
@@ -205,28 +213,51 @@ def _split_off_answered(wanted: DataFrame, stored: DataFrame) -> tuple[DataFrame
     return wanted.join(answered, "key", "anti"), stored.drop("keys").join(keys, "batch")
 
 
-def _waves(requests: DataFrame, lookup: Lookup, batch_size: int) -> Iterator[DataFrame]:
-    """The requests with their `caller` and `batch_no`, wave by wave, in one task for each caller.
+def _waves(
+    requests: DataFrame, callers: int, batch_size: int, expected_keys: int
+) -> Iterator[DataFrame]:
+    """The requests `_in_batches`, wave by wave. Each must be run before the next is asked for.
 
-    Most runs are a single wave, so the later ones are only stored apart when they are asked for.
+    Single keys fill no batches, so if they are known to be many, their hash chooses their wave.
+    Most other runs are a single wave, so later ones are only stored once the first has seen any.
     """
+    waves = math.ceil(expected_keys / (callers * BATCHES_PER_WAVE))
+    if batch_size == 1 and waves > 1:
+        share = F.expr(f"int(pmod(xxhash64(key), {waves * callers}))")
+        shared = requests.withColumn("share", share).repartitionById(waves * callers, "share")
+        yield from _stored_waves(shared, f"share div {callers}", waves, callers, batch_size)
+        return
+
+    wave, seen = f"batch_no div {BATCHES_PER_WAVE}", Observation()
+    numbered = _in_batches(requests, callers, batch_size)
+    measured = numbered.observe(seen, F.expr(f"coalesce(max({wave}), 0) + 1 AS waves"))
+    yield measured.where(f"{wave} = 0")
+    if (waves := seen.get["waves"]) > 1:
+        yield from _stored_waves(numbered.where(f"{wave} > 0"), wave, waves, callers, batch_size)
+
+
+def _stored_waves(
+    requests: DataFrame, wave: str, waves: int, callers: int, batch_size: int
+) -> Iterator[DataFrame]:
+    """Store the requests apart by the SQL `wave`, and give each wave that has any `_in_batches`."""
     spark = requests.sparkSession
-    callers = lookup.parallel_calls or spark.sparkContext.defaultParallelism
+    folder = scratch_folder(spark, "waves")
+    rows = requests.selectExpr("key", "request", f"{wave} AS wave")
+    rows.write.partitionBy("wave").parquet(str(folder))
+    reader = spark.read.schema(rows.drop("wave").schema)
+    for number in range(waves):
+        if (stored := folder / f"wave={number}").exists():
+            yield _in_batches(reader.parquet(str(stored)), callers, batch_size)
+
+
+def _in_batches(requests: DataFrame, callers: int, batch_size: int) -> DataFrame:
+    """The requests with their `caller` and `batch_no`, in one task for each caller."""
     place = "row_number() OVER (PARTITION BY caller ORDER BY key) - 1"
-    numbered = (
-        requests.selectExpr("key", "request", f"int(pmod(xxhash64(key), {callers})) AS caller")
+    return (
+        requests.withColumn("caller", F.expr(f"int(pmod(xxhash64(key), {callers}))"))
         .repartitionById(callers, "caller")
         .withColumn("batch_no", F.expr(f"({place}) div {batch_size}"))
-        .withColumn("wave", F.expr(f"batch_no div {BATCHES_PER_WAVE}"))
     )
-    yield numbered.where("wave = 0")
-
-    folder, wave = scratch_folder(spark, "waves"), 1
-    numbered.where("wave > 0").write.partitionBy("wave").parquet(str(folder))
-    while (stored := folder / f"wave={wave}").exists():
-        dealt = spark.read.parquet(str(stored)).repartitionById(callers, "caller")
-        yield dealt.sortWithinPartitions("key")
-        wave += 1
 
 
 def _call_in_batches(

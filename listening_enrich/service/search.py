@@ -14,7 +14,7 @@ from listening_enrich.operators.windows import first_per_group, top_per_group
 from listening_enrich.schemas import ERROR, MATCH_COLUMNS, MISSING, PAIR
 from listening_enrich.service.lookup import MAX_CALLS, Lookup, batched_lookup, count_entries
 from listening_enrich.service.responses import SEARCH, distinct_calls, extract_hit
-from listening_enrich.storage.scratch import materialize
+from listening_enrich.storage.scratch import materialize_measured
 
 
 def search_queries(pairs: DataFrame) -> DataFrame:
@@ -37,17 +37,21 @@ def search_requests(pairs: DataFrame, log: DataFrame) -> DataFrame:
 def resolve_by_search(pairs: DataFrame, search: Lookup) -> DataFrame:
     """Add the match columns to distinct pairs by calling `search`.
 
-    There is one pass of calls for each attempt. A pass asks only for pairs whose every search so
-    far came back empty, and never for a query that has been asked before. A query that fails twice
-    marks its pairs ERROR, and their `failure` says why.
+    There is at most one pass of calls for each attempt. A pass asks only for pairs whose every
+    search so far came back empty, and never for a query that has been asked before. A query that
+    fails twice marks its pairs ERROR, and their `failure` says why.
     """
-    waiting = planned = materialize(_with_queries(pairs))
-    calls = send_searches(planned.selectExpr("queries[0] AS query_text"), search)
-    for step in range(1, len(ATTEMPT_REMOVALS)):
-        came_back_empty = F.expr(f"query_text = get(queries, {step - 1}) AND hits = 0")
-        waiting = waiting.where(f"size(queries) > {step}").join(calls, came_back_empty, "semi")
-        fallbacks = waiting.selectExpr(f"get(queries, {step}) AS query_text")
-        calls = calls.union(send_searches(fallbacks.join(calls, "query_text", "anti"), search))
+    planned, size = materialize_measured(_with_queries(pairs), F.expr("count(queries[0]) AS due"))
+    first = planned.selectExpr("queries[0] AS query_text")
+    calls = latest = send_searches(first, search, size["due"])
+    waiting = _steps(planned.where("size(queries) > 1"))
+    for _ in ATTEMPT_REMOVALS[1:]:
+        needed = _still_needed(waiting, latest)
+        waiting, size = materialize_measured(needed, F.expr("count_if(is_next) AS due"))
+        if not size["due"]:
+            break
+        latest = send_searches(waiting.where("is_next"), search, size["due"])
+        calls = calls.union(latest)
     cause = "IF(error IS NULL, NULL, struct(reason, query_text, http_status, error)) AS cause"
     responses = calls.selectExpr("query_text", cause, "200 AS http_status", "response_body")
     attempt = F.array_position(_queries(), F.col("cause.query_text")).cast("int")
@@ -70,7 +74,7 @@ def first_calls(log: DataFrame) -> DataFrame:
     return top_per_group(calls, ["query_text"], "fetched_at, request_id", MAX_CALLS, "call_no")
 
 
-def send_searches(queries: DataFrame, search: Lookup) -> DataFrame:
+def send_searches(queries: DataFrame, search: Lookup, expected_keys: int = 0) -> DataFrame:
     """Send each distinct query_text, and give its `hits` and the rest of `batched_lookup`."""
     calls = batched_lookup(
         queries.select("query_text"),
@@ -78,6 +82,7 @@ def send_searches(queries: DataFrame, search: Lookup) -> DataFrame:
         SEARCH.batch_size,
         on_error="mark",
         check=partial(count_entries, SEARCH.list_path, first_needs_id=True),
+        expected_keys=expected_keys,
     )
     return calls.selectExpr("keys[0] AS query_text", "found AS hits", "* EXCEPT (keys, found)")
 
@@ -96,9 +101,30 @@ def _with_queries(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("queries", F.array_distinct(_queries()))
 
 
+def _steps(planned: DataFrame) -> DataFrame:
+    """One row for each of a pair's `queries`, with its `step` and `query_text`."""
+    return planned.selectExpr("* EXCEPT (queries)", "posexplode(queries) AS (step, query_text)")
+
+
+def _still_needed(waiting: DataFrame, calls: DataFrame) -> DataFrame:
+    """The `waiting` steps that a pass of `calls` has left open. Each pair's first `is_next`.
+
+    An empty answer settles its own step. A hit or a failure also settles the pair's later ones.
+    """
+    so_far = f"OVER (PARTITION BY {', '.join(PAIR)} ORDER BY step)"
+    return (
+        waiting.join(calls.selectExpr("query_text", "hits <=> 0 AS is_empty"), "query_text", "left")
+        .where("is_empty IS NOT TRUE")
+        .withColumn("is_next", F.expr(f"step = min(step) {so_far}"))
+        .withColumn("settled", F.expr(f"any(is_empty IS FALSE) {so_far}"))
+        .where("NOT settled")
+        .select(*PAIR, "step", "query_text", "is_next")
+    )
+
+
 def _matches(planned: DataFrame, answers: DataFrame, *kept: str) -> DataFrame:
     """Give each pair its first answer that is not empty, or an empty one if all are."""
-    tried = planned.selectExpr("* EXCEPT (queries)", "posexplode(queries) AS (step, query_text)")
+    tried = _steps(planned)
     answered = join_on(tried, answers.select("query_text", *MATCH_COLUMNS, *kept), ["query_text"])
     return first_per_group(answered, PAIR, f"trackID <=> '{MISSING}', step").selectExpr(
         *planned.drop("queries").columns,

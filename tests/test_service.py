@@ -13,8 +13,20 @@ from listening_enrich.service import lookup, queries
 from listening_enrich.service.lookup import batched_lookup
 from listening_enrich.service.replay import table_lookup
 from listening_enrich.service.responses import ARTISTS, extract_hit, flatten_responses
+from listening_enrich.service.search import resolve_by_search
 from listening_enrich.study import TABLE_SCHEMAS
-from tests.helpers import export, frame, history, play, plan_of, rows_of, study_dir, write_folder
+from tests.helpers import (
+    PAIRS,
+    export,
+    frame,
+    history,
+    plan_of,
+    play,
+    rows_of,
+    shuffle_count,
+    study_dir,
+    write_folder,
+)
 
 
 def hits(*items):
@@ -165,6 +177,53 @@ def test_a_stopped_lookup_goes_on_without_repeating_an_answered_call(spark, tmp_
     assert run("third", None, keys.where("id = 35")) == [["35"]]
 
 
+def test_searches_in_many_waves_build_their_requests_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "BATCHES_PER_WAVE", 5)
+    stored = spark.range(5000).selectExpr("'artist:Ada track:' || id AS key", "id AS request")
+    stored.write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    search = replace(
+        logged(tmp_path / "log", lambda number, _: hits(hit(f"t{number}")), 2),
+        requests=lambda keys: keys.join(table, "key", "left"),
+        answers_folder=str(tmp_path / "kept"),
+    )
+    pairs = frame(spark, PAIRS, [("Ada", str(n)) for n in range(25)])
+    with shuffle_count(spark, tmp_path / "events") as counted:
+        matches = rows_of(resolve_by_search(pairs, search), "trackName", "trackID")
+    assert matches == sorted((str(n), f"t{n}") for n in range(25))
+    assert rows_of(resolve_by_search(pairs, search), "trackName", "trackID") == matches
+    assert sorted(calls_in(tmp_path / "log")) == list(range(25))
+    assert 5000 <= counted["read"] < 2 * 5000
+
+
+def test_later_fallbacks_read_only_the_pairs_that_still_wait(spark, tmp_path):
+    search = logged(tmp_path / "log", lambda query, _: hits() if "-" in query else hits(hit("t1")))
+    pairs = frame(spark, PAIRS, [("Ada", "A - B's"), *(("Ada", str(n)) for n in range(999))])
+    with shuffle_count(spark, tmp_path / "events") as counted:
+        matches = resolve_by_search(pairs, search)
+    assert rows_of(matches, "trackID") == [("t1",)] * 1000
+    assert 0 < counted["read"] < 3.1 * 1000
+
+
+def test_fallbacks_share_the_answers_of_other_and_repeated_pairs(spark, tmp_path, monkeypatch):
+    answers = {"A - B's": hits(), "A - Bs": hits(), "A B's": hits(hit("t1")), "A Bs": hits()}
+    answers |= {"C - D's": hits(), "C - Ds": "{", "E - F's": hits(), "E - Fs": hits(hit("t2"))}
+    answers |= {"E F's": hits(hit("t3")), "'": hits(), "": hits()}
+    search = logged(tmp_path / "log", lambda query, _: answers[query.rpartition(":")[2]])
+    expected = {"A - B's": "t1", "A - Bs": "MISSING", "C - D's": "ERROR", "C - Ds": "ERROR"}
+    expected |= {"E - F's": "t2", "E F's": "t3", "'": "MISSING", None: "ERROR"}
+    pairs = frame(spark, PAIRS, [("Ada", title) for title in expected] * 2)
+    monkeypatch.setattr(lookup, "BATCHES_PER_WAVE", 7)
+
+    matches = rows_of(resolve_by_search(pairs, search), "trackName", "trackID")
+    assert Counter(matches) == Counter(expected.items())
+    nameless = resolve_by_search(pairs.where("trackName IS NULL"), search)
+    assert rows_of(nameless, "trackID") == [("ERROR",)]
+    assert resolve_by_search(pairs.limit(0), search).isEmpty()
+    asked = [query.rpartition(":")[2] for query in calls_in(tmp_path / "log")]
+    assert Counter(asked) == Counter([*answers, "C - Ds"])
+
+
 def test_a_retry_waits_as_long_as_it_is_told(spark, tmp_path):
     def limited(key, _):
         with open(tmp_path / key, "a") as times:
