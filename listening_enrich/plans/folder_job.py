@@ -149,7 +149,7 @@ class FolderJob:
             logger.warning("No file name has a person, so all files are enriched together")
             return self._write_combined(files, single_file)
         if not overwrite:
-            chosen = skip_done(chosen, list_outputs(self.spark, self.output_folder))
+            chosen = materialize(skip_done(chosen, list_outputs(self.spark, self.output_folder)))
         return self._write_persons(files, chosen, hold_back=True)
 
     def redo_stale(self) -> RunReport:
@@ -200,14 +200,17 @@ class FolderJob:
 
     def _write_persons(self, files: DataFrame, chosen: DataFrame, *, hold_back: bool) -> RunReport:
         histories = self._load(chosen)
-        plays, ready = histories.plays, chosen
+        plays, malformed, ready = histories.plays, histories.malformed, chosen
         if hold_back:
-            spoiled = histories.malformed.select("personID")
+            # These few rows lie among all the plays. Stored apart they are looked for once, and the
+            # planner sees their real size and need not shuffle the plays to meet them.
+            malformed = materialize(malformed)
+            spoiled = malformed.select("personID")
             plays = join_on(plays, spoiled, ["personID"], "anti")
             ready = join_on(chosen, spoiled, ["personID"], "anti")
         enriched, errors = self._hydrate(plays)
         write_person_tsv(enriched, self.output_folder, persons=ready)
-        outcomes = _outcomes(files, chosen, ready, histories.malformed)
+        outcomes = _outcomes(files, chosen, malformed, hold_back=hold_back)
         return RunReport(enriched, outcomes, errors).log()
 
     def _write_combined(self, files: DataFrame, single_file: bool) -> RunReport:
@@ -215,25 +218,25 @@ class FolderJob:
         histories = self._load(chosen)
         enriched, errors = self._hydrate(histories.plays.drop("personID"))
         write_combined_tsv(enriched, self.output_folder, single_file=single_file)
-        outcomes = _outcomes(files, chosen, chosen, histories.malformed)
+        outcomes = _outcomes(files, chosen, histories.malformed, hold_back=False)
         return RunReport(enriched, outcomes, errors).log()
 
 
 def _outcomes(
-    files: DataFrame, chosen: DataFrame, ready: DataFrame, malformed: DataFrame
+    files: DataFrame, chosen: DataFrame, malformed: DataFrame, *, hold_back: bool
 ) -> DataFrame:
-    """Say how far each of `files` got: to be `chosen` for reading, and to be `ready` to write."""
-    return (
-        files.join(chosen.selectExpr("file_name", "true AS chosen"), "file_name", "left")
-        .join(ready.selectExpr("file_name", "true AS ready"), "file_name", "left")
-        .join(malformed.select("file_name", "problem"), "file_name", "left")
-        .selectExpr(
-            "file_name",
-            "personID",
-            """CASE WHEN ready THEN IF(problem IS NULL, 'written', 'left_out')
-                    WHEN chosen THEN 'held_back'
-                    WHEN personID IS NOT NULL THEN 'skipped'
-                    ELSE 'ignored' END AS outcome""",
-            "problem",
-        )
+    """Say how far each of `files` got: to be `chosen` for reading, and to be written."""
+    spoiled = "count(problem) OVER (PARTITION BY personID) > 0" if hold_back else "false"
+    read = chosen.join(malformed.select("file_name", "problem"), "file_name", "left").selectExpr(
+        "file_name",
+        f"""CASE WHEN {spoiled} THEN 'held_back'
+                 WHEN problem IS NULL THEN 'written'
+                 ELSE 'left_out' END AS outcome""",
+        "problem",
+    )
+    return files.join(read, "file_name", "left").selectExpr(
+        "file_name",
+        "personID",
+        "coalesce(outcome, IF(personID IS NULL, 'ignored', 'skipped')) AS outcome",
+        "problem",
     )

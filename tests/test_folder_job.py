@@ -11,7 +11,7 @@ from listening_enrich import FolderJob, MalformedHistoryError
 from listening_enrich.cli import main
 from listening_enrich.plans.progress import written_counts
 from listening_enrich.sources.stored_table import StoredTable
-from tests.helpers import contents, export, rows_of, study_dir, write_folder
+from tests.helpers import contents, export, rows_of, shuffle_count, study_dir, write_folder
 
 UPLOADS = {
     "P1_History_music_0.json": export(("Ada", "Harbor"), ("Nobody", "Nothing")),
@@ -77,6 +77,36 @@ def test_a_run_writes_the_pending_and_a_second_run_only_the_mended(job, tmp_path
     assert contents(tmp_path / "out") == second
 
 
+def test_the_plays_are_searched_for_malformed_files_once(job, tmp_path):
+    many = export(*[("Ada", "Harbor")] * 2000)
+    write_folder(tmp_path / "in", {**UPLOADS, "P1_History_music_2.json": many})
+    with shuffle_count(job.spark, tmp_path / "log") as counted:
+        job.run()
+    assert len(read_output(tmp_path, "P1_hydrated.tsv")) == 2004
+    passes = ["malformed files", "names", "sample for the ranges", "output"]
+    assert 0 < counted["read"] < 1.1 * len(passes) * 2000
+
+
+def test_null_names_repeats_and_odd_files_are_all_accounted_for(job, tmp_path):
+    odd = export((None, None), (None, None), ("Ada", "Harbor"), ("Ada", "Harbor"))
+    uploads = {"_H_m_0.json": odd, "_H_m_1.json": "[{}]", "P2_H_m_0.json": odd}
+    # The empty and cut-off files are made up for this test.
+    uploads |= {"P2_H_m_1.json": "", "P2_H_m_2.json": "[", "P3_H_m_0.json": "[", "x.json": "["}
+    write_folder(tmp_path / "in", uploads)
+    write_folder(tmp_path / "out", {"P3_hydrated.tsv": ""})
+    report = job.run()
+    assert set(contents(tmp_path / "out")) == {"%5Fhydrated.tsv", "P3_hydrated.tsv"}
+    assert rows_of(report.plays, "personID", "trackID") == [("", "ERROR")] * 3 + [("", "t1")] * 2
+    assert rows_of(report.files, "personID", "outcome", "problem") == [
+        (None, "ignored", None),
+        *[("", "written", None)] * 2,
+        ("P2", "held_back", None),
+        ("P2", "held_back", "broken or cut-off JSON"),
+        ("P2", "held_back", "no content"),
+        ("P3", "skipped", None),
+    ]
+
+
 def test_a_malformed_file_fails_the_run_before_anything_is_written(job, tmp_path):
     write_folder(tmp_path / "in", UPLOADS)
     with pytest.raises(MalformedHistoryError, match="P4_History_music_1.json"):
